@@ -1,0 +1,25 @@
+"""Submitting independent Spark jobs side by side, so that small ones do not idle the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def map_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run ``job`` for all items at once. A failure is raised after every job has ended."""
+    if len(items) <= 1:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Each thread gets its own copy of the caller's job group and scheduler pool.
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

@@ -1,0 +1,63 @@
+"""Folder operations on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute URI."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def make(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent`` that lasts until the Spark application ends."""
+    folder = f"{parent}/playmart-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def published_whole(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Yield a new hidden folder to fill, and rename it to ``parent/name`` if all goes well.
+
+    Spark's readers skip names that start with an underscore, so they see all of the content or
+    none of it. After a failure the hidden folder, which was made here, is removed.
+    """
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    file_system, draft_path = _resolve(spark, draft)
+    _, final_path = _resolve(spark, f"{parent}/{name}")
+    try:
+        yield draft
+        if file_system.exists(final_path) or not file_system.rename(draft_path, final_path):
+            raise OSError(f"could not publish {parent}/{name}; is another job writing there?")
+    except Exception:
+        file_system.delete(draft_path, True)
+        raise
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playmart.storage import folders
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scratch_roots: dict[tuple[str, str], str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """An unused location in the shared folder, which lasts until the application ends."""
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _scratch_roots:
+        _scratch_roots[key] = folders.new_temporary_folder(spark, parent)
+    return f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. Partitions and row order are fixed from here."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    This costs a little more than :func:`checkpoint`. In return, later steps read only the
+    columns they need, and joins are planned from the true size of the rows.
+    """
+    spark = rows.sparkSession
+    location = scratch_location(spark, "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
