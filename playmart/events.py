@@ -28,6 +28,11 @@ def is_error() -> Column:
     return F.col("status") >= FIRST_ERROR_STATUS
 
 
+def played_seconds() -> Column:
+    """A play's length if it is a real one, and 0 for every other event."""
+    return F.when(is_play() & (F.col("length") > 0), F.col("length")).otherwise(0.0)
+
+
 def logged_plays(events: DataFrame, *present: str) -> DataFrame:
     """The plays that have a value in each ``present`` column, repeated deliveries included."""
     return events.where(is_play() & all_present(present))

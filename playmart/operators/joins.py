@@ -74,7 +74,30 @@ def lookup_join(
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
 
 
-def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of the distinct ``rows`` that equal no ``stored`` row in their columns, nulls equal."""
-    same = " AND ".join(f"offered.`{name}` <=> stored.`{name}`" for name in rows.columns)
+class RepeatedLookup:
+    """Rows that an iteration joins to a new lookup on every pass, prepared so they never move.
+
+    ``broadcast`` says that the caller has checked the lookups to be small. Otherwise the rows are
+    salted and partitioned once, and each lookup is shuffled to them.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, *, broadcast: bool) -> None:
+        self._key = key
+        self._rows = checkpoint(rows)
+        self._hot = None if broadcast else HotKeys(self._rows, [key])
+        if self._hot:
+            tasks = shuffle_partitions(rows.sparkSession)
+            placed = self._hot.scatter(self._rows).repartition(tasks, key, SALT)
+            self._rows = checkpoint(placed.sortWithinPartitions(key, SALT))
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join of the rows with ``lookup``."""
+        if self._hot is None:
+            return self._rows.join(F.broadcast(lookup), self._key)
+        return self._rows.join(self._hot.replicate(lookup), [self._key, SALT]).drop(SALT)
+
+
+def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that equal no ``stored`` row in ``keys``, which are unique; nulls are equal."""
+    same = " AND ".join(f"offered.`{name}` <=> stored.`{name}`" for name in keys)
     return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.storage.scratch import materialize
 
 # The length of every published top list.
 CHART_SIZE = 8
@@ -36,6 +37,7 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame
     Only the different counts are sorted. Counts that add up to n take fewer than sqrt(2n) values,
     so the window stays small for a group of any size.
     """
+    rows = materialize(rows)
     histogram = rows.groupBy(*keys, count).agg(F.count("*").alias("_rows"))
     group = Window.partitionBy(*keys)
     at_or_above = F.sum("_rows").over(group.orderBy(F.desc(count)))
@@ -50,7 +52,7 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame
 
 def with_share(rows: DataFrame, key: str, amount: str, name: str) -> DataFrame:
     """Add each row's part of the total ``amount`` of its ``key``; null is a key like any other."""
-    keyed = rows.withColumn("_group", F.struct(key))
+    keyed = materialize(rows).withColumn("_group", F.struct(key))
     totals = keyed.groupBy("_group").agg(F.sum(amount).alias("_total"))
     share = (F.col(amount) / F.col("_total")).alias(name)
     return lookup_join(keyed, totals, ["_group"]).select(*rows.columns, share)

@@ -20,6 +20,7 @@ class TableSpec:
         sort_key: The column that the co-located layout sorts the table by.
         dated_by: A date or timestamp column. The table is then filed by month and clustered by
             day, so that incremental jobs read only the days they touch.
+        partition_by: The folder columns of a table that is replaced partition by partition.
     """
 
     name: str
@@ -30,6 +31,7 @@ class TableSpec:
     distribution_key: str | None = None
     sort_key: str | None = None
     dated_by: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

@@ -17,7 +17,7 @@ class Feeds:
     """The input of one warehouse load.
 
     Attributes:
-        log_lines: ``file_path``, ``body`` and either ``line_no`` or a :func:`locate_lines` place.
+        log_lines: ``file_path``, ``line_no`` and ``body``, or what :func:`read_log_lines` gives.
         json_paths: One JSON path per event column; ``None`` matches keys to column names.
         song_files: ``file_path`` and ``body``.
     """
@@ -35,7 +35,7 @@ def read_feeds(spark: SparkSession, logs: str, json_paths: str | None, songs: st
 
 def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of all files below ``location``. Large files are split over tasks."""
-    return locate_lines(spark.read.text(location, recursiveFileLookup=True))
+    return with_scan_position(lines_of(spark.read.text(location, recursiveFileLookup=True)))
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
@@ -52,20 +52,24 @@ def read_json_paths(spark: SparkSession, location: str) -> list[str]:
     return document.jsonpaths
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Turn a text scan into ``file_path``, ``split_start``, ``scan_position`` and ``body``.
-
-    A task does not know how many lines precede its split. It notes where it saw each line, and
-    :func:`with_line_numbers` works out the numbers later, for the lines that need one.
-    """
+def lines_of(text: DataFrame) -> DataFrame:
+    """Turn a scan or stream of text files into ``file_path``, ``split_start`` and ``body``."""
     return text.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_position"),
         F.col("value").alias("body"),
     )
 
 
+def with_scan_position(lines: DataFrame) -> DataFrame:
+    """Note the order in which freshly scanned lines were read.
+
+    A task does not know how many lines precede its split. :func:`with_line_numbers` works that
+    out later, for the lines that need a number.
+    """
+    return lines.withColumn("scan_position", F.monotonically_increasing_id())
+
+
 def with_line_numbers(records: DataFrame) -> DataFrame:
     """Give all of a feed's checkpointed records a ``line_no``; it is 1 for whole files."""
     if "line_no" in records.columns:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +45,21 @@ def insert(table: Table, rows: DataFrame, load: str, *, strict: bool = False) ->
     table.commit(load, accepted, quarantine)
 
 
-def insert_new(table: Table, rows: DataFrame, load: str, **labels: Column) -> None:
+def insert_new(
+    table: Table, rows: DataFrame, load: str, compared: Sequence[str] | None = None
+) -> None:
     """Insert those of the distinct ``rows`` that a dated table does not hold yet.
 
     Equal rows have equal dates, so only the days that ``rows`` touch are compared, however late
-    they arrive. ``labels`` are further columns to store, which take no part in the comparison.
+    they arrive. Rows are equal if their ``compared`` columns are; by default, all columns.
     """
     if table.has_load(load):
         return
     if table.loads():
         rows = checkpoint(rows)
-        rows = rows_not_in(rows, table.read_days(days_of(rows, F.col(table.spec.dated_by))))
-    insert(table, rows.withColumns(labels), load)
+        stored = table.read_days(days_of(rows, F.col(table.spec.dated_by)))
+        rows = rows_not_in(rows, stored, compared or rows.columns)
+    insert(table, rows, load)
 
 
 def days_of(rows: DataFrame, time: Column) -> list[dt.date]:

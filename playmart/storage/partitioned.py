@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import TableSpec
 
 
 class PartitionedTable:
-    """A table with one folder per value of ``partition_by``; nulls get a folder of their own."""
+    """A table with one folder per partition value; nulls get a folder of their own."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, spec: TableSpec, partition_by: Sequence[str]
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         self.spark = spark
         self.folder = folder
         self.spec = spec
-        self.partition_by = list(partition_by)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others as they are."""
         # Rebalancing gives small partitions one file each and splits large ones over tasks.
-        balanced = rows.select(*self.spec.columns).hint("rebalance", *self.partition_by)
+        balanced = rows.select(*self.spec.columns).hint("rebalance", *self.spec.partition_by)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.folder)
+        writer.partitionBy(*self.spec.partition_by).parquet(self.folder)
 
     def read(self) -> DataFrame:
         """The table as it is now."""

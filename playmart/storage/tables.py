@@ -81,14 +81,15 @@ class Table:
 
     def read_since(self, first_day: dt.date) -> DataFrame:
         """The rows of a dated table from ``first_day`` on, without reading earlier ones."""
-        return self._scan_since(first_day).select(*self.spec.columns)
+        return self._scan_since(self._current_loads(), first_day).select(*self.spec.columns)
 
-    def read_days(self, days: Collection[dt.date]) -> DataFrame:
+    def read_days(self, days: Collection[dt.date], except_load: str | None = None) -> DataFrame:
         """The rows of a dated table on the given days, without reading other months."""
         if not days:
             return self._scan([]).select(*self.spec.columns)
         in_months = F.col(_MONTH).isin(sorted({day.replace(day=1) for day in days}))
-        rows = self._scan_since(min(days)).where(in_months & self._day().isin(sorted(days)))
+        loads = [load for load in self._current_loads() if load.name != except_load]
+        rows = self._scan_since(loads, min(days)).where(in_months & self._day().isin(sorted(days)))
         return rows.select(*self.spec.columns)
 
     def read_quarantine(self) -> DataFrame | None:
@@ -133,11 +134,11 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*(load.folder for load in loads))
 
-    def _scan_since(self, first_day: dt.date) -> DataFrame:
+    def _scan_since(self, loads: Sequence[Load], first_day: dt.date) -> DataFrame:
         dated_by = self.spec.dated_by
         start = F.lit(first_day).cast(self.spec.columns[dated_by])
         recent = (F.col(_MONTH) >= first_day.replace(day=1)) & (F.col(dated_by) >= start)
-        return self._scan(self._current_loads()).where(recent)
+        return self._scan(loads).where(recent)
 
 
 class SnapshotTable(Table):

@@ -39,9 +39,9 @@ class Warehouse:
         """A table that each load replaces."""
         return SnapshotTable(self.spark, self.folder(spec.name), spec)
 
-    def partitioned(self, spec: TableSpec, *partition_by: str) -> PartitionedTable:
+    def partitioned(self, spec: TableSpec) -> PartitionedTable:
         """A table that is replaced partition by partition."""
-        return PartitionedTable(self.spark, self.folder(spec.name), spec, partition_by)
+        return PartitionedTable(self.spark, self.folder(spec.name), spec)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new version of a result table, and return them read back."""
