@@ -43,7 +43,7 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, load: str) -> N
     sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.snapshot(LEVEL_HISTORY)
     if not sightings.has_load(load):
         plays = logged_plays(events, "userid", "ts", "level")
-        seen = plays.select(F.col("userid").alias("user_id"), utc_time("ts").alias("seen_at"), "level")
+        seen = plays.select("userid", utc_time("ts"), "level").toDF(*LEVEL_SIGHTINGS.columns)
         sightings.commit(load, seen)
     if not history.has_load(load):
         evidence = sightings.read_load(load)
@@ -55,7 +55,7 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, load: str) -> N
 def level_periods(sightings: DataFrame) -> DataFrame:
     """The maximal runs of one level per user. Of several levels at one time the greatest counts."""
     user = ["user_id"]
-    moments = materialize(sightings.groupBy("user_id", "seen_at").agg(F.max("level").alias("level")))
+    moments = materialize(sightings.groupBy(*user, "seen_at").agg(F.max("level").alias("level")))
     state = F.struct("seen_at", "level")
     preceded = with_earlier_max(moments, user, ["seen_at"], _day("seen_at"), state, "previous")
     changed = ~F.col("level").eqNullSafe(F.col("previous.level"))

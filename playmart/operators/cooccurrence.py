@@ -73,7 +73,8 @@ def _add_crowded(shared: DataFrame, members: DataFrame, basket: Sequence[str], k
 
     # Any other partner has to be among the first k + 1 by overlap alone, one being the item itself.
     leaders = top_per_group(partner_profiles, ["partner_profile"], ["partner"], k + 1).drop("place")
-    offers = lookup_join(overlaps.where(F.col("overlap") >= MIN_SHARED), leaders, ["partner_profile"])
+    related = overlaps.where(F.col("overlap") >= MIN_SHARED)
+    offers = lookup_join(related, leaders, ["partner_profile"])
     shortlists = top_per_group(offers, ["profile"], [F.desc("overlap"), "partner"], k + 1)
     others = lookup_join(profiles, materialize(shortlists), ["profile"]).where("item != partner")
 

@@ -97,7 +97,7 @@ def _with_signatures(
         f"'_shift', {shift})"
         for first, second, growth, shift in cases
     )
-    expanded = rows.withColumn("_length", F.length(text)).selectExpr("*", f"inline(array({listed}))")
+    expanded = rows.select("*", F.length(text).alias("_length"), F.expr(f"inline(array({listed}))"))
     size, first, second = F.col("_length") - F.col("_growth"), F.col("_first"), F.col("_second")
 
     def start_of(piece: Column) -> Column:

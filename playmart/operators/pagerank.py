@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import RepeatedLookup, fits_broadcast, lookup_join
 from playmart.operators.numbering import number_rows
+from playmart.operators.relational import literal_rows
 from playmart.storage.scratch import checkpoint, materialize
 
 # The node that holds the part of the score which all nodes have alike.
@@ -33,7 +34,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     all_flows = flows.unionByName(common_flows.withColumn("id", F.lit(_EVERYONE)))
     graph = RepeatedLookup(all_flows, "id", broadcast=fits_broadcast(numbered))
 
-    parts = nodes.sparkSession.range(_EVERYONE, 0, numPartitions=1).withColumn("part", F.lit(1 / size))
+    parts = literal_rows(nodes.sparkSession, [(_EVERYONE, 1 / size)], ["id", "part"])
+    parts = parts.withColumn("id", F.col("id").cast("bigint"))
     for iteration in range(1, iterations + 1):
         received = graph.join(parts).groupBy(F.col("target").alias("id"))
         parts = received.agg(F.sum(F.col("part") * F.col("share")).alias("part"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,9 @@ def count_by(rows: DataFrame, key: str, counted: str = "*", name: str = "count")
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], names: Sequence[str]) -> DataFrame:
+    """A handful of Python rows as a frame that needs no Python worker to be read."""
+    structs = (F.struct(*map(F.lit, row)) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))).toDF(*names)

@@ -54,9 +54,7 @@ def _nulls_in(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def _keys_of(spec: TableSpec, dimension: DataFrame, songplays: DataFrame) -> DataFrame:
     """Check both keys of a dimension in one aggregation; a join would have hot keys."""
     key = spec.primary_key
-    uses = stack(
-        [dimension.select(key, F.lit(1).alias("held")), songplays.select(key, F.lit(1).alias("used"))]
-    )
+    uses = stack([dimension.selectExpr(key, "1 AS held"), songplays.selectExpr(key, "1 AS used")])
     per_key = uses.groupBy(key).agg(F.count("held").alias("rows"), F.count("used").alias("facts"))
     totals = per_key.agg(
         F.count_if(F.col("rows") > 1).alias(f"pk_{spec.name}"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.nulls import sum_or_zero
 from playmart.functions.strict_json import object_key_types
 from playmart.functions.times import to_epoch_ms
-from playmart.operators.relational import stack
+from playmart.operators.relational import literal_rows, stack
 from playmart.schemas import TableSpec
 from playmart.sources.records import split_json_path
 
@@ -22,9 +22,9 @@ DISTRIBUTION_KEY_CANDIDATES = ("start_time", "user_id", "song_id", "artist_id",
 
 def column_profile(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Nulls and exact distinct values of each column; for text also empty and overlong values."""
-    names = F.explode(F.lit(list(spec.columns))).alias("column_name")
     # One row without a value per column, so that an empty table is profiled too.
-    values = stack([value_counts(rows, list(spec.columns)), rows.sparkSession.range(1).select(names)])
+    names = literal_rows(rows.sparkSession, zip(spec.columns), ["column_name"])
+    values = stack([value_counts(rows, list(spec.columns)), names])
 
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))

@@ -17,9 +17,7 @@ def plays_by_weekday_hour(facts: DataFrame) -> DataFrame:
     slots = facts.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
         "int(id div 24) AS weekday", "int(id % 24) AS hour"
     )
-    timed = facts.select(
-        weekday("start_time").alias("weekday"), F.hour("start_time").alias("hour"), "user_id", "level"
-    )
+    timed = facts.withColumns({"weekday": weekday("start_time"), "hour": F.hour("start_time")})
     return stack([timed, slots]).groupBy("weekday", "hour").agg(*play_measures())
 
 

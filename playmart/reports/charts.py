@@ -36,7 +36,7 @@ def weekly_song_chart(facts: DataFrame, k: int = CHART_SIZE) -> DataFrame:
 
 
 def top_artists_by_location(facts: DataFrame, k: int = CHART_SIZE) -> DataFrame:
-    """Each listener location's top artists, and the ``lift`` of their share there over everywhere."""
+    """Each location's top artists, and the ``lift`` of their share there over that everywhere."""
     located = facts.where(F.col("location") != "")
     counts = materialize(located.groupBy("location", "artist_id").agg(F.count("*").alias("plays")))
     by_location = counts.groupBy("location").agg(F.sum("plays").alias("location_plays"))

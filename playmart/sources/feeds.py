@@ -17,7 +17,7 @@ class Feeds:
     """The input of one warehouse load.
 
     Attributes:
-        log_lines: ``file_path``, ``line_no`` and ``body``, or what :func:`read_log_lines` gives.
+        log_lines: ``file_path``, ``line_no`` and ``body``, or what :func:`read_lines` gives.
         json_paths: One JSON path per event column; ``None`` matches keys to column names.
         song_files: ``file_path`` and ``body``.
     """
@@ -30,15 +30,15 @@ class Feeds:
 def read_feeds(spark: SparkSession, logs: str, json_paths: str | None, songs: str) -> Feeds:
     """Open the feeds at the given locations."""
     paths = read_json_paths(spark, json_paths) if json_paths else None
-    return Feeds(read_log_lines(spark, logs), paths, read_song_files(spark, songs))
+    return Feeds(read_lines(spark, logs), paths, read_documents(spark, songs))
 
 
-def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of all files below ``location``. Large files are split over tasks."""
     return with_scan_position(lines_of(spark.read.text(location, recursiveFileLookup=True)))
 
 
-def read_song_files(spark: SparkSession, location: str) -> DataFrame:
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """One row per file at any depth below ``location``. Spark packs small files into tasks."""
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     return files.select("_metadata.file_path", F.col("value").alias("body"))

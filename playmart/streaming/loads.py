@@ -32,7 +32,8 @@ def event_loading(log_lines: DataFrame, json_paths: Sequence[str] | None) -> Str
     def apply_batch(warehouse: Warehouse, lines: DataFrame, load: str) -> None:
         table = warehouse.table(TRACED_STAGING_EVENTS)
         if not table.has_load(load):
-            parsed = checkpoint(parse_records(with_scan_position(lines), STAGING_EVENTS, json_paths))
+            records = with_scan_position(lines)
+            parsed = checkpoint(parse_records(records, STAGING_EVENTS, json_paths))
             loadable = with_line_numbers(parsed).where(has_verdict(LOADED))
             table.commit(load, loadable, rejected_records(parsed))
 

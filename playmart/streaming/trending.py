@@ -39,13 +39,14 @@ def _update_charts(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     counts, charts = warehouse.table(WINDOW_PLAYS), warehouse.snapshot(TRENDING_ARTISTS)
     if not counts.has_load(load):
         new = first_seen_events(warehouse, "trending_artist_plays", plays, load)
-        window = F.window("played_at", WINDOW_LENGTH, WINDOW_SLIDE)
-        added = new.withColumn("played_at", utc_time("ts")).groupBy(window["start"], "artist").count()
+        window = F.window(utc_time("ts"), WINDOW_LENGTH, WINDOW_SLIDE)
+        added = new.groupBy(window["start"], "artist").count()
         counts.commit(load, added.toDF(*WINDOW_PLAYS.columns))
     if not charts.has_load(load):
         window_start = F.col("window_start")
         days = days_of(counts.read_load(load), window_start)
-        totals = counts.read_days(days).groupBy(window_start, "artist").agg(F.sum("plays").alias("plays"))
+        touched = counts.read_days(days).groupBy(window_start, "artist")
+        totals = touched.agg(F.sum("plays").alias("plays"))
         redrawn = top_per_group(totals, ["window_start"], [F.desc("plays"), "artist"])
         unchanged = charts.read().where(~window_start.cast("date").isin(days))
         charts.commit(load, unchanged.unionByName(redrawn))

@@ -40,7 +40,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     if "songplay_id" in result.columns:
         assert sorted(row.songplay_id for row in rows) == list(range(len(rows)))
     places = [result.columns.index(name) for name, _ in expected_types]
-    assert_same_rows(([row[place] for place in places] for row in rows), run_sql(statement, data_dir))
+    compared = [[row[place] for place in places] for row in rows]
+    assert_same_rows(compared, run_sql(statement, data_dir))
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
