@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TableSpec
 from playmart.sources.feeds import Feeds
 
 INCOMING_EVENTS = TableSpec("incoming_events", {"batch_date": "date", **STAGING_EVENTS.columns})
@@ -12,6 +12,7 @@ INCOMING_SONGS = TableSpec("incoming_songs", {"batch_date": "date", **STAGING_SO
 LOG_LINES = TableSpec("log_lines", {"file_path": "string", "line_no": "bigint", "body": "string"})
 SONG_FILES = TableSpec("song_files", {"file_path": "string", "body": "string"})
 LOG_JSONPATHS = TableSpec("log_jsonpaths", {"column_no": "bigint", "json_path": "string"})
+TABLES = (*STAGING_TABLES, INCOMING_EVENTS, INCOMING_SONGS, LOG_LINES, SONG_FILES, LOG_JSONPATHS)
 
 
 class Dataset:
