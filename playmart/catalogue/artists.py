@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
 from playmart.operators.components import smallest_connected
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.relational import with_key
 
 
@@ -58,6 +58,6 @@ def identity_groups(songs: DataFrame) -> DataFrame:
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     ids = credited.select("artist_id").distinct().join(followers, "artist_id", "left")
     members = ids.withColumn("group_id", F.coalesce("group_id", "artist_id"))
-    return lookup_join(members, sizes, ["group_id"], "left").select(
+    return enrich(members, (sizes, ["group_id"]), how="left").select(
         "artist_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

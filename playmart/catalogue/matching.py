@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.events import TRACK, distinct_plays, logged_plays
 from playmart.functions.nulls import all_present
 from playmart.functions.text import relaxed_text
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.near_matches import nearest_value, within_two_edits
 from playmart.operators.relational import project, stack, with_key
 from playmart.star.rows import TRACK_COLUMNS, catalog_tracks
@@ -30,16 +30,18 @@ def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     tracks = lost.groupBy(*TRACK).agg(
         F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners")
     )
-    for names, flag in ((["artist"], "artist_known"), (["artist", "song"], "title_known")):
-        known = _known(songs, names).withColumn(flag, F.lit(True))
-        tracks = lookup_join(tracks, known, names, "left")
+    flags = (
+        (_known(songs, names).withColumn(flag, F.lit(True)), names)
+        for names, flag in ((["artist"], "artist_known"), (["artist", "song"], "title_known"))
+    )
     reason = (
         F.when(~all_present(TRACK), "incomplete")
         .when(F.col("artist_known").isNull(), "unknown_artist")
         .when(F.col("title_known").isNull(), "unknown_title")
         .otherwise("length_differs")
     )
-    return tracks.select(*TRACK, reason.alias("reason"), "plays", "listeners")
+    flagged = enrich(tracks, *flags, how="left")
+    return flagged.select(*TRACK, reason.alias("reason"), "plays", "listeners")
 
 
 def ambiguous_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:

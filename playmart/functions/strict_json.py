@@ -38,29 +38,27 @@ def object_values(body: Column, keys: Sequence[str]) -> Column:
     return _only_object(body, by_key).cast(by_place)
 
 
-def object_key_types(body: Column) -> Column:
-    """The different ``(json_key, json_type)`` entries at the top level of an object.
+def marked_entries(body: Column) -> Column:
+    """The top-level entries of an object as a map, to be read with :func:`key_and_type`.
 
-    The array is null unless ``body`` is exactly one JSON object.
+    The map is null unless ``body`` is exactly one JSON object.
     """
     # Decoding drops the quotes that tell "1" from 1, so every string first gets a leading "s".
     marked = F.regexp_replace(body, _STRING_LITERAL, '"s$1"')
-
-    def key_and_type(entry: Column) -> Column:
-        initial = F.left(entry["value"], F.lit(1))
-        json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
-            .when(initial == "{", "object")
-            .when(initial == "[", "array")
-            .when(initial.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        key = F.substr(entry["key"], F.lit(2))
-        return F.struct(key.alias("json_key"), json_type.alias("json_type"))
-
-    entries = F.map_entries(_only_object(marked, MapType(StringType(), StringType())))
-    return F.array_distinct(F.transform(entries, key_and_type))
+    return _only_object(marked, MapType(StringType(), StringType()))
+
+
+def key_and_type(key: Column, value: Column) -> tuple[Column, Column]:
+    """The decoded key of one of the :func:`marked_entries`, and the JSON type of its value."""
+    json_type = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+    return F.substr(key, F.lit(2)), json_type
 
 
 def typed_value(text: Column, data_type: str) -> Column:

@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.events import TRACK, logged_plays
+from playmart.events import TRACK
 from playmart.operators.joins import lookup_join
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, TableSpec
 from playmart.star.rows import catalog_tracks, match_plays, play_rows
 from playmart.storage.inserts import insert_new
 from playmart.storage.warehouse import Warehouse
 
-PENDING_PLAYS = TableSpec("pending_plays", STAGING_EVENTS.columns)
-
-_FACT = SONGPLAYS.supplied_columns
+_FACT = {name: SONGPLAYS.columns[name] for name in SONGPLAYS.supplied_columns}
 
+# A pending play is a fact that still has its track in place of the two ids.
+PENDING_PLAYS = TableSpec(
+    "pending_plays",
+    {name: STAGING_EVENTS.columns[name] for name in TRACK}
+    | {name: kind for name, kind in _FACT.items() if name not in ("song_id", "artist_id")},
+)
 RECOVERED_SONGPLAYS = TableSpec(
     "recovered_songplays",
-    {**{name: SONGPLAYS.columns[name] for name in _FACT}, "recovered_on": "date"},
+    {**_FACT, "recovered_on": "date"},
     required=tuple(SONGPLAYS.checked_columns),
     dated_by="start_time",
 )
@@ -27,10 +31,11 @@ RECOVERED_SONGPLAYS = TableSpec(
 def park_unmatched_plays(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, load: str
 ) -> None:
-    """Add the plays that match none of ``songs`` to the pending ones."""
+    """Add the plays that match none of ``songs`` to the pending ones, each once."""
     pending = warehouse.snapshot(PENDING_PLAYS)
     if not pending.has_load(load):
-        pending.commit(load, pending.read().unionByName(_unmatched(logged_plays(events), songs)))
+        plays = pending.read().unionByName(_unmatched(play_rows(events), songs))
+        pending.commit(load, plays.distinct())
 
 
 def recover_plays(warehouse: Warehouse, new_songs: DataFrame, load: str) -> None:
@@ -45,9 +50,9 @@ def recover_plays(warehouse: Warehouse, new_songs: DataFrame, load: str) -> None
         return
     plays = pending.read()
     tracks = catalog_tracks(new_songs, "song_id", "artist_id", "batch_date")
-    matches = match_plays(play_rows(plays), tracks)
+    matches = match_plays(plays, tracks)
     facts = matches.groupBy(*_FACT).agg(F.min("batch_date").alias("recovered_on"))
-    insert_new(warehouse.table(RECOVERED_SONGPLAYS), facts, load, compared=_FACT)
+    insert_new(warehouse.table(RECOVERED_SONGPLAYS), facts, load, compared=list(_FACT))
     pending.commit(load, _unmatched(plays, new_songs))
 
 

@@ -32,9 +32,9 @@ class Delivery:
 
 def in_delivery_order(staged: DataFrame, incoming: DataFrame) -> list[Delivery]:
     """The staged rows as the initial delivery, then the incoming ones day by day."""
-    batch_date = F.col("batch_date")
     return [Delivery(staged)] + [
-        Delivery(incoming.where(batch_date == day), day) for day in days_of(incoming, batch_date)
+        Delivery(incoming.where(F.col("batch_date") == day), day)
+        for day in days_of(incoming, "batch_date")
     ]
 
 

@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.incremental.deliveries import Delivery
+from playmart.operators.relational import literal_rows
 from playmart.schemas import SONGPLAYS, TableSpec
-from playmart.star.rows import offered_songplays
-from playmart.storage.inserts import days_of, insert_new
+from playmart.star.rows import match_plays, offered_songplays, play_rows, track_ids
+from playmart.storage.inserts import days_of, insert_new, insert_new_by_day
+from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
 
 MERGED_SONGPLAYS = replace(
@@ -25,28 +26,54 @@ DAILY_SONG_PLAYS = TableSpec(
     {"play_date": "date", "song_id": "string", "plays": "bigint", "listeners": "bigint"},
     partition_by=("play_date",),
 )
+# One load for each load of the fact table that the daily plays have caught up with.
+DAILY_REFRESHES = TableSpec("daily_song_plays_refreshes", {"days_rewritten": "int"})
 
+_FACT = SONGPLAYS.supplied_columns
 
-def merge_songplays(warehouse: Warehouse, events: Delivery, tracks: DataFrame) -> None:
-    """Insert the delivery's facts that are not stored yet, under new ids.
 
-    ``tracks`` are the catalogue's :func:`~playmart.star.rows.track_ids`.
+def store_initial_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
+    """Store the facts of the staged log, which have no ``first_batch``."""
+    offered = offered_songplays(events, track_ids(songs))
+    undated = offered.withColumn("first_batch", F.lit(None).cast("date"))
+    insert_new(warehouse.table(MERGED_SONGPLAYS), undated, INITIAL_LOAD, compared=_FACT)
+
+
+def merge_deliveries(warehouse: Warehouse, incoming: DataFrame, songs: DataFrame) -> None:
+    """Insert the facts that each ``batch_date`` brings for the first time, oldest batch first.
+
+    Each batch is committed on its own, and committed batches are skipped. A backlog of several
+    is matched to the catalogue and compared with the stored facts in one go.
     """
-    offered = offered_songplays(events.rows, tracks).withColumn("first_batch", events.batch_date)
     table = warehouse.table(MERGED_SONGPLAYS)
-    insert_new(table, offered, events.name, compared=SONGPLAYS.supplied_columns)
+    due = [day for day in days_of(incoming, "batch_date") if not table.has_load(day.isoformat())]
+    if not due:
+        return
+    plays = play_rows(incoming.where(F.col("batch_date").isin(due)), "batch_date")
+    matches = match_plays(plays, track_ids(songs))
+    offered = matches.groupBy(*_FACT).agg(F.min("batch_date").alias("first_batch"))
+    insert_new_by_day(table, offered, "first_batch", due, compared=_FACT)
 
 
-def refresh_daily_song_plays(warehouse: Warehouse, events: Delivery, tracks: DataFrame) -> None:
-    """Merge a delivery, then count again the days that it added facts to.
+def refresh_daily_song_plays(warehouse: Warehouse) -> None:
+    """For each batch merged since the last refresh, count again the days that it added facts to.
 
     Listeners cannot be added up, so those days are recounted from the stored facts. That also
     makes it safe to repeat a refresh that stopped half-way.
     """
-    merge_songplays(warehouse, events, tracks)
-    facts = warehouse.table(MERGED_SONGPLAYS)
-    touched = facts.read_days(days_of(facts.read_load(events.name), F.col("start_time")))
-    counts = touched.groupBy(F.col("start_time").cast("date").alias("play_date"), "song_id").agg(
+    facts, refreshes = warehouse.table(MERGED_SONGPLAYS), warehouse.table(DAILY_REFRESHES)
+    up_to_date = set()
+    for load in facts.loads():
+        if refreshes.has_load(load.name):
+            continue
+        days = set(days_of(facts.read_load(load.name), "start_time")) - up_to_date
+        warehouse.partitioned(DAILY_SONG_PLAYS).replace_partitions(_per_day(facts.read_days(days)))
+        up_to_date |= days
+        record = literal_rows(warehouse.spark, [(len(days),)], list(DAILY_REFRESHES.columns))
+        refreshes.commit(load.name, record)
+
+
+def _per_day(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(F.col("start_time").cast("date").alias("play_date"), "song_id").agg(
         F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
-    warehouse.partitioned(DAILY_SONG_PLAYS).replace_partitions(counts)

@@ -14,7 +14,6 @@ from playmart.schemas import SONGPLAYS
 from playmart.sources.dataset import Dataset
 from playmart.star.rows import offered_songplays, track_ids
 from playmart.storage.inserts import insert
-from playmart.storage.scratch import materialize
 from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
 
@@ -41,9 +40,8 @@ def append_songplays(spark: SparkSession, data_dir: str, location: str | None =
 def merge_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge each delivery into the fact table, so that resent and late plays count once."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    tracks = materialize(track_ids(data.songs()))
-    for delivery in in_delivery_order(data.events(), data.incoming_events()):
-        facts.merge_songplays(warehouse, delivery, tracks)
+    facts.store_initial_facts(warehouse, *data.staging())
+    facts.merge_deliveries(warehouse, data.incoming_events(), data.songs())
     return warehouse.table(facts.MERGED_SONGPLAYS).read()
 
 
@@ -52,9 +50,10 @@ def refresh_daily_song_plays(
 ) -> DataFrame:
     """Keep plays and listeners per day and song, rewriting only the days a delivery touches."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    tracks = materialize(track_ids(data.songs()))
-    for delivery in in_delivery_order(data.events(), data.incoming_events()):
-        facts.refresh_daily_song_plays(warehouse, delivery, tracks)
+    facts.store_initial_facts(warehouse, *data.staging())
+    facts.refresh_daily_song_plays(warehouse)
+    facts.merge_deliveries(warehouse, data.incoming_events(), data.songs())
+    facts.refresh_daily_song_plays(warehouse)
     return warehouse.partitioned(facts.DAILY_SONG_PLAYS).read()
 
 

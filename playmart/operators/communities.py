@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.functions.nulls import sum_or_zero
+from playmart.operators.joins import lookup_join, repeated_lookups
+from playmart.session import fits_broadcast
 from playmart.storage.scratch import materialize
 
 MAX_TURNS = 12
@@ -23,18 +25,25 @@ def item_communities(rows: DataFrame, member: str, item: str) -> DataFrame:
     advance: every member starts in that of its most characteristic item, and weak ones die out.
     """
     edges = _weighed_edges(rows.select(member, item).toDF("member", "item"))
-    total = edges.count()
+    total = max(edges.count(), 1)
     favourite = F.min(F.struct(-F.col("excess"), "item"))["item"].alias("community")
     members = edges.groupBy("member", F.col("member_degree").alias("degree")).agg(favourite)
+    members = materialize(members)
 
+    # Neither side has more nodes than there are edges.
+    small = fits_broadcast(edges)
     modularity = 0.0
-    for _ in range(MAX_TURNS):
-        items = _choose(edges, "item", members, "member", total)
-        reached = (items.agg(F.sum("surplus")).first()[0] or 0.0) / max(total, 1)
-        if reached - modularity < MIN_MODULARITY_GAIN:
-            break
-        modularity = reached
-        members = _choose(edges, "member", items, "item", total)
+    with (
+        repeated_lookups(edges, "member", broadcast=small) as edges_of_members,
+        repeated_lookups(edges, "item", broadcast=small) as edges_of_items,
+    ):
+        for _ in range(MAX_TURNS):
+            items = _choose("item", edges_of_members(_with_volumes(members, "member")), total)
+            reached = items.agg(sum_or_zero("surplus")).first()[0] / total
+            if reached - modularity < MIN_MODULARITY_GAIN:
+                break
+            modularity = reached
+            members = _choose("member", edges_of_items(_with_volumes(items, "item")), total)
     return items.select("item", "community", "degree", "inside")
 
 
@@ -52,16 +61,17 @@ def _weighed_edges(rows: DataFrame) -> DataFrame:
     return materialize(weighed.select("member", "member_degree", "item", "item_degree", excess))
 
 
-def _choose(edges: DataFrame, side: str, settled: DataFrame, other: str, total: int) -> DataFrame:
-    """Put each node of one side into its best community, given those of the ``other`` side."""
-    volumes = settled.groupBy("community").agg(F.sum("degree").alias("volume"))
-    links = lookup_join(edges, settled.select(other, "community"), [other])
-    options = (
-        links.join(volumes.hint("rebalance"), "community")
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
-        .agg(F.count("*").alias("inside"))
-    )
-    by_chance = F.col("degree") * (F.col("volume") / max(total, 1))
+def _with_volumes(nodes: DataFrame, side: str) -> DataFrame:
+    """Each node's community, with the ``volume`` of links that this side has in it."""
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    return lookup_join(nodes.select(side, "community"), volumes, ["community"])
+
+
+def _choose(side: str, links: DataFrame, total: int) -> DataFrame:
+    """Put each node of one side into the best of the communities that its links lead to."""
+    degree = F.col(f"{side}_degree").alias("degree")
+    options = links.groupBy(side, degree, "community", "volume").agg(F.count("*").alias("inside"))
+    by_chance = F.col("degree") * (F.col("volume") / total)
     surplus = (F.col("inside") - by_chance).alias("surplus")
     best = F.max(F.struct(surplus, "community", "inside")).alias("best")
     return materialize(options.groupBy(side, "degree").agg(best).select(side, "degree", "best.*"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.hashes import set_fingerprint
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_group
 from playmart.session import shuffle_partitions
@@ -45,7 +45,7 @@ def top_partners(
     best = top_per_group(related, ["item"], [F.desc("shared"), "partner"], k)
     totals = members.groupBy("item").count()
     best = best.join(totals.toDF("item", "own"), "item")
-    best = lookup_join(best, totals.toDF("partner", "theirs"), ["partner"])
+    best = enrich(best, (totals.toDF("partner", "theirs"), ["partner"]))
     cosine = F.col("shared") / F.sqrt(F.col("own").cast("double") * F.col("theirs"))
     return best.select("item", "place", "partner", "shared", cosine.alias("cosine"))
 
@@ -66,10 +66,10 @@ def _add_crowded(shared: DataFrame, members: DataFrame, basket: Sequence[str], k
     overlaps = _profile_overlaps(lookup_join(members, profiles, ["item"]), basket)
 
     # Pairs that also meet in an ordinary basket are known, and look up their profiles' overlap.
-    known = lookup_join(materialize(shared), profiles, ["item"], "left")
-    known = lookup_join(known, partner_profiles, ["partner"], "left")
-    known = lookup_join(known, overlaps, ["profile", "partner_profile"], "left")
-    known = known.select("item", "partner", F.col("shared") + F.zeroifnull("overlap"))
+    shared = materialize(shared)
+    known = enrich(lookup_join(shared, profiles, ["item"]), (partner_profiles, ["partner"]))
+    known = enrich(known, (overlaps, ["profile", "partner_profile"]))
+    known = known.select("item", "partner", F.col("shared") + F.col("overlap"))
 
     # Any other partner has to be among the first k + 1 by overlap alone, one being the item itself.
     leaders = top_per_group(partner_profiles, ["partner_profile"], ["partner"], k + 1).drop("place")
@@ -78,7 +78,7 @@ def _add_crowded(shared: DataFrame, members: DataFrame, basket: Sequence[str], k
     shortlists = top_per_group(offers, ["profile"], [F.desc("overlap"), "partner"], k + 1)
     others = lookup_join(profiles, materialize(shortlists), ["profile"]).where("item != partner")
 
-    candidates = known.union(others.select("item", "partner", "overlap")).toDF(*shared.columns)
+    candidates = shared.union(known).union(others.select("item", "partner", "overlap"))
     return candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
 

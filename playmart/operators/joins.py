@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_partitions
-from playmart.storage.scratch import checkpoint
+from playmart.session import fits_broadcast, shuffle_partitions
+from playmart.storage.scratch import checkpoint, materialize
 
 SALT = "_salt"
 SALTS = "_salts"
+# At 8 bytes each, this bounds a broadcast to 32 MB.
+MAX_SIFTING_HASHES = 4_000_000
 
 _KEY_HASH = "_key_hash"
 # Hot keys are cut into pieces well below a task's fair share, as several may meet in one task.
@@ -19,12 +22,6 @@ _PIECES_PER_TASK = 4
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class HotKeys:
     """The keys that hold more than ``1 / pieces`` of some rows, and how far to split each.
 
@@ -62,42 +59,71 @@ def lookup_join(
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
 
     A lookup within the broadcast limit is broadcast and ``rows`` are not shuffled. Beyond it, one
-    pass over the key columns finds the hot keys, and only those are salted.
+    pass over the key columns finds the hot keys, and only those are salted. ``rows`` should
+    therefore be cheap to read twice; for others, see :func:`enrich`.
     """
-    if how not in _LOOKUP_JOINS:
-        raise ValueError(f"a lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    hot = HotKeys(rows, keys)
-    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
-
+    return _join(rows, lookup, keys, how, counted=rows)
 
-class RepeatedLookup:
-    """Rows that an iteration joins to a new lookup on every pass, prepared so they never move.
 
-    ``broadcast`` says that the caller has checked the lookups to be small. Otherwise the rows are
-    salted and partitioned once, and each lookup is shuffled to them.
-    """
+def enrich(
+    rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]], how: str = "inner"
+) -> DataFrame:
+    """One :func:`lookup_join` per ``(lookup, keys)``, for rows that must be computed only once."""
+    if not all(fits_broadcast(lookup) for lookup, _ in lookups):
+        rows = materialize(rows)
+    joined = rows
+    for lookup, keys in lookups:
+        joined = _join(joined, lookup, keys, how, counted=rows)
+    return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
-    def __init__(self, rows: DataFrame, key: str, *, broadcast: bool) -> None:
-        self._key = key
-        self._rows = checkpoint(rows)
-        self._hot = None if broadcast else HotKeys(self._rows, [key])
-        if self._hot:
-            tasks = shuffle_partitions(rows.sparkSession)
-            placed = self._hot.scatter(self._rows).repartition(tasks, key, SALT)
-            self._rows = checkpoint(placed.sortWithinPartitions(key, SALT))
 
-    def join(self, lookup: DataFrame) -> DataFrame:
-        """The inner join of the rows with ``lookup``."""
-        if self._hot is None:
-            return self._rows.join(F.broadcast(lookup), self._key)
-        return self._rows.join(self._hot.replicate(lookup), [self._key, SALT]).drop(SALT)
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, key: str, *, broadcast: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins stored ``rows`` to a new lookup on each pass of an iteration.
 
+    ``broadcast`` says that the caller has checked the lookups to be small. Otherwise the rows are
+    salted, partitioned and cached once, and only the lookups are shuffled.
+    """
+    if broadcast:
+        yield lambda lookup: rows.join(F.broadcast(lookup), key)
+        return
+    hot = HotKeys(rows, [key])
+    placed = hot.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), key, SALT)
+    placed = placed.sortWithinPartitions(key, SALT).persist()
+    try:
+        placed.count()
+        yield lambda lookup: placed.join(hot.replicate(lookup), [key, SALT]).drop(SALT)
+    finally:
+        placed.unpersist()
+
+
+def rows_not_in(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], row_count: int
+) -> DataFrame:
+    """The ``rows`` that equal no ``stored`` row in ``keys``, which are unique; nulls are equal.
 
-def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` that equal no ``stored`` row in ``keys``, which are unique; nulls are equal."""
+    If ``row_count`` is small, the rows' hashes first sift the stored ones where they lie, so that
+    a small batch never shuffles a large table.
+    """
+    if row_count <= MAX_SIFTING_HASHES and not fits_broadcast(stored):
+        key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
+        hashes = F.broadcast(rows.select(key_hash))
+        stored = stored.select(*keys, key_hash).join(hashes, _KEY_HASH, "left_semi")
     same = " AND ".join(f"offered.`{name}` <=> stored.`{name}`" for name in keys)
     return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame
+) -> DataFrame:
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"a lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
+    # Equal values of different types hash differently, and would not find each other's salts.
+    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = HotKeys(counted, keys)
+    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)

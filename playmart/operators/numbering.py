@@ -14,7 +14,7 @@ _PLACE_MASK = (1 << 33) - 1
 
 
 def number_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
-    """Lead ``rows`` with a column that numbers them ``first``, ``first + 1``, ... in any order."""
+    """Lead ``rows`` with a column that counts up from ``first``; sorted rows keep their order."""
     return number_checkpointed_rows(checkpoint(rows), name, first)
 
 

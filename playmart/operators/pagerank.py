@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import RepeatedLookup, fits_broadcast, lookup_join
+from playmart.operators.joins import enrich, repeated_lookups
 from playmart.operators.numbering import number_rows
 from playmart.operators.relational import literal_rows
+from playmart.session import fits_broadcast
 from playmart.storage.scratch import checkpoint, materialize
 
 # The node that holds the part of the score which all nodes have alike.
@@ -31,16 +32,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     flows = _flows(numbered, edges, size, damping)
     common_flows = flows.groupBy("target").agg(F.sum("share").alias("share"))
-    all_flows = flows.unionByName(common_flows.withColumn("id", F.lit(_EVERYONE)))
-    graph = RepeatedLookup(all_flows, "id", broadcast=fits_broadcast(numbered))
+    flows = checkpoint(flows.unionByName(common_flows.withColumn("id", F.lit(_EVERYONE))))
 
     parts = literal_rows(nodes.sparkSession, [(_EVERYONE, 1 / size)], ["id", "part"])
     parts = parts.withColumn("id", F.col("id").cast("bigint"))
-    for iteration in range(1, iterations + 1):
-        received = graph.join(parts).groupBy(F.col("target").alias("id"))
-        parts = received.agg(F.sum(F.col("part") * F.col("share")).alias("part"))
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            parts = checkpoint(parts)
+    with repeated_lookups(flows, "id", broadcast=fits_broadcast(numbered)) as flows_of:
+        for iteration in range(1, iterations + 1):
+            received = flows_of(parts).groupBy(F.col("target").alias("id"))
+            parts = received.agg(F.sum(F.col("part") * F.col("share")).alias("part"))
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                parts = checkpoint(parts)
 
     common = parts.where(F.col("id") == _EVERYONE).select("part").scalar()
     score = (F.zeroifnull("part") + common).alias("score")
@@ -51,8 +52,8 @@ def _flows(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
     """The ``share`` of its score that node ``id`` passes to each ``target`` in an iteration."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     sources = materialize(numbered.toDF("id", "source").join(totals, "source", "left"))
-    followed = lookup_join(edges, numbered.toDF("target_id", "target"), ["target"])
-    followed = lookup_join(followed, sources, ["source"])
+    targets = numbered.toDF("target_id", "target")
+    followed = enrich(edges, (sources, ["source"]), (targets, ["target"]))
     along_edges = followed.select("id", "target_id", damping * F.col("weight") / F.col("total"))
     spread = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping) / size
     to_everyone = sources.select("id", F.lit(_EVERYONE), spread)

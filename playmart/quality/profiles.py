@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import sum_or_zero
-from playmart.functions.strict_json import object_key_types
+from playmart.functions.strict_json import key_and_type, marked_entries
 from playmart.functions.times import to_epoch_ms
 from playmart.operators.relational import literal_rows, stack
 from playmart.schemas import TableSpec
@@ -47,9 +47,10 @@ def column_profile(spec: TableSpec, rows: DataFrame) -> DataFrame:
 def log_key_inventory(log_lines: DataFrame, json_paths: Sequence[str]) -> DataFrame:
     """Each top-level key and value type in the logs: where it occurs, and whether it is loaded."""
     mapped_keys = [split_json_path(path)[0] for path in json_paths]
-    entries = log_lines.select("file_path", F.inline(object_key_types(F.col("body"))))
+    entries = log_lines.select("file_path", F.explode(marked_entries(F.col("body"))))
+    key, json_type = key_and_type(F.col("key"), F.col("value"))
     return (
-        entries.groupBy("json_key", "json_type", "file_path")
+        entries.groupBy(key.alias("json_key"), json_type.alias("json_type"), "file_path")
         .count()
         .groupBy("json_key", "json_type")
         .agg(

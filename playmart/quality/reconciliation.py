@@ -20,6 +20,7 @@ def reconcile_daily_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     Matched plays and facts differ because repeats merge and ambiguous tracks multiply.
     """
     play_date = F.col("start_time").cast("date").alias("play_date")
+    # Counting first leaves even a hit song only one row per day to join.
     played = play_rows(events).groupBy(play_date, *TRACK).agg(F.count("*").alias("logged"))
     known = catalog_tracks(songs).withColumn("known", F.lit(True))
     candidates = offered_songplays(events, track_ids(songs)).select(
@@ -28,7 +29,7 @@ def reconcile_daily_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     logged, matched = F.sum("logged"), sum_or_zero(F.when(F.col("known"), F.col("logged")))
     return (
-        stack([lookup_join(played, known, TRACK, "left"), candidates])
+        stack([played.join(known, list(TRACK), "left"), candidates])
         .groupBy("play_date")
         .agg(
             logged.alias("logged_rows"),
@@ -45,6 +46,8 @@ def audit_deliveries(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per ``batch_date``: its rows, different events, and those resent, new and late among them."""
     event = list(STAGING_EVENTS.columns)
     # A resent event has the time of its original, which rules out nearly all of the history.
+    earliest = deliveries.agg(F.min("ts")).first()[0]
+    history = history.where((F.col("ts") >= earliest) | F.col("ts").isNull())
     moment = F.xxhash64("ts", "userid", "sessionid", "iteminsession")
     moments = deliveries.select(moment.alias("moment")).distinct()
     originals = lookup_join(history.withColumn("moment", moment), moments, ["moment"], "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.nulls import nulls_last_tuple, sum_or_zero
 from playmart.functions.times import weekday
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich
 from playmart.operators.relational import stack, with_key
 
 GRID_DEGREES = 5
@@ -24,15 +24,14 @@ def songplay_details(
     """Each fact once, with the smallest row of each of its dimensions and its hour and weekday."""
     songs = songs.withColumnRenamed("year", "release_year")
     artists = artists.withColumnRenamed("name", "artist_name")
-    described_by = [
-        (songs, "song_id", ["title", "release_year", "duration"]),
-        (artists, "artist_id", ["artist_name"]),
-        (users, "user_id", ["first_name", "last_name", "gender"]),
-    ]
-    for dimension, key, attributes in described_by:
-        described = lookup_join(facts, _smallest_row(dimension, key, attributes), [key], "left")
-        facts = described.select(*facts.columns, *attributes)
-    return facts.withColumns({"hour": F.hour("start_time"), "weekday": weekday("start_time")})
+    wide = enrich(
+        facts,
+        (_smallest_row(songs, "song_id", ["title", "release_year", "duration"]), ["song_id"]),
+        (_smallest_row(artists, "artist_id", ["artist_name"]), ["artist_id"]),
+        (_smallest_row(users, "user_id", ["first_name", "last_name", "gender"]), ["user_id"]),
+        how="left",
+    )
+    return wide.withColumns({"hour": F.hour("start_time"), "weekday": weekday("start_time")})
 
 
 def plays_by_release_decade(facts: DataFrame, staged_songs: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def plays_by_release_decade(facts: DataFrame, staged_songs: DataFrame) -> DataFr
     songs = with_key(staged_songs, "song_id").groupBy("song_id")
     decades = songs.agg(_floor_to(year, 10).alias("decade"))
 
-    played = lookup_join(facts.select("song_id", "user_id"), decades, ["song_id"])
+    played = enrich(facts.select("song_id", "user_id"), (decades, ["song_id"]))
     listening = _plays_and_audience(played, ["decade"], "song_id", "played_songs")
     return (
         stack([decades, listening])
@@ -63,7 +62,7 @@ def plays_by_artist_origin(
     positions = _smallest_row(artists.where(on_earth), "artist_id", ["latitude", "longitude"])
     cell = {f"cell_{axis}": _floor_to(F.col(axis), degrees) for axis in ("latitude", "longitude")}
     cells = positions.withColumns(cell).select("artist_id", *cell)
-    placed = lookup_join(facts.select("artist_id", "user_id"), cells, ["artist_id"], "left")
+    placed = enrich(facts.select("artist_id", "user_id"), (cells, ["artist_id"]), how="left")
     return _plays_and_audience(placed, list(cell), "artist_id", "artists")
 
 

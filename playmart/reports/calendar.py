@@ -25,7 +25,8 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
     """Exact plays, listeners and songs per period of each grain, by level and over all (null).
 
     Each fact belongs to ten groups. Facts are first reduced to one row per day and listener and
-    one per day and song, so that only those are repeated.
+    one per day and song. With each listener's or song's days on one task, the tenfold repeats
+    are merged again before they reach a shuffle.
     """
     dated = facts.withColumn("day", F.col("start_time").cast("date"))
     daily = dated.groupingSets(
@@ -34,7 +35,8 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
     ).count()
     group = ("grain", "period_start", "level")
     members = (
-        daily.select("*", periods_of(F.col("day"), ROLLUP_GRAINS))
+        daily.repartition("user_id", "song_id")
+        .select("*", periods_of(F.col("day"), ROLLUP_GRAINS))
         .withColumn("level", F.explode(F.array("level", F.lit(None))))
         .groupBy(*group, "user_id", "song_id")
         .agg(F.sum("count").alias("count"))

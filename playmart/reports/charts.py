@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import period_start
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich
 from playmart.operators.ranking import CHART_SIZE, rank_by_count, top_per_group
 from playmart.reports.measures import play_measures
 from playmart.storage.scratch import materialize
@@ -45,7 +45,7 @@ def top_artists_by_location(facts: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     lift = F.col("plays") / F.col("location_plays") / everywhere
 
     leaders = top_per_group(counts, ["location"], [F.desc("plays"), "artist_id"], k)
-    compared = lookup_join(leaders.join(by_location, "location"), by_artist, ["artist_id"])
+    compared = enrich(leaders.join(by_location, "location"), (by_artist, ["artist_id"]))
     return compared.select("location", "place", "artist_id", "plays", lift.alias("lift"))
 
 

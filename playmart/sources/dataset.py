@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TableSpec
+from playmart.session import estimated_bytes
 from playmart.sources.feeds import Feeds
 
 INCOMING_EVENTS = TableSpec("incoming_events", {"batch_date": "date", **STAGING_EVENTS.columns})
@@ -14,6 +15,8 @@ SONG_FILES = TableSpec("song_files", {"file_path": "string", "body": "string"})
 LOG_JSONPATHS = TableSpec("log_jsonpaths", {"column_no": "bigint", "json_path": "string"})
 TABLES = (*STAGING_TABLES, INCOMING_EVENTS, INCOMING_SONGS, LOG_LINES, SONG_FILES, LOG_JSONPATHS)
 
+_SMALL_FEED_BYTES_PER_CORE = 8 << 20
+
 
 class Dataset:
     """Reads the tables of a data folder with their declared schemas; nothing is inferred."""
@@ -68,8 +71,8 @@ class Dataset:
         return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        """Give every core some records to parse when they come packed into very few splits."""
+        """Give every core some records to parse; a small feed may be a single row group."""
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * records.rdd.getNumPartitions() > cores:
+        if estimated_bytes(records) > cores * _SMALL_FEED_BYTES_PER_CORE:
             return records
         return records.repartition(cores, *records.drop("body").columns)

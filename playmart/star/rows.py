@@ -35,8 +35,8 @@ ARTIST_COLUMNS = {
 TRACK_COLUMNS = {"artist_name": "artist", "title": "song", "duration": "length"}
 
 
-def play_rows(events: DataFrame) -> DataFrame:
-    """Each logged play as the track it names and the values that it brings to a fact."""
+def play_rows(events: DataFrame, *carried: str) -> DataFrame:
+    """Each logged play as its track, the values it brings to a fact, and ``carried`` columns."""
     return logged_plays(events).select(
         *TRACK,
         utc_time("ts", SECOND_MS).alias("start_time"),
@@ -45,6 +45,7 @@ def play_rows(events: DataFrame) -> DataFrame:
         F.col("sessionid").alias("session_id"),
         "location",
         F.col("useragent").alias("user_agent"),
+        *carried,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import MissingValuesError
@@ -25,12 +25,41 @@ def insert(table: Table, rows: DataFrame, load: str, *, strict: bool = False) ->
     Raises:
         MissingValuesError: If ``strict`` is set and a row lacks a required value.
     """
-    if table.has_load(load):
-        return
+    if not table.has_load(load):
+        rows = rows.select(*table.spec.supplied_columns)
+        _commit_checked(table, checkpoint(rows) if table.spec.identity else rows, load, strict)
+
+
+def insert_new(
+    table: Table, rows: DataFrame, load: str, compared: Sequence[str] | None = None
+) -> None:
+    """Insert those of the distinct ``rows`` that a dated table does not hold yet.
+
+    Rows are equal if their ``compared`` columns are; by default, all columns.
+    """
+    if not table.has_load(load):
+        insert(table, _not_stored(table, rows, compared or rows.columns), load)
+
+
+def insert_new_by_day(
+    table: Table, rows: DataFrame, batch: str, days: Sequence[dt.date], compared: Sequence[str]
+) -> None:
+    """One :func:`insert_new` for each of ``days`` in the date column ``batch``, named after it.
+
+    The rows must be distinct across days. They are then compared with the table only once.
+    """
+    new = checkpoint(_not_stored(table, rows, compared).select(*table.spec.supplied_columns))
+    for day in days:
+        _commit_checked(table, new.where(F.col(batch) == day), day.isoformat(), strict=False)
+
+
+def days_of(rows: DataFrame, time: str) -> list[dt.date]:
+    """The different dates in a date or timestamp column, ascending."""
+    return sorted(filter(None, _rows_per_day(rows, time)))
+
+
+def _commit_checked(table: Table, rows: DataFrame, load: str, strict: bool) -> None:
     spec = table.spec
-    rows = rows.select(*spec.supplied_columns)
-    if spec.identity:
-        rows = checkpoint(rows)
     complete = all_present(spec.checked_columns)
     accepted, refused = rows.where(complete), rows.where(~complete)
 
@@ -45,24 +74,16 @@ def insert(table: Table, rows: DataFrame, load: str, *, strict: bool = False) ->
     table.commit(load, accepted, quarantine)
 
 
-def insert_new(
-    table: Table, rows: DataFrame, load: str, compared: Sequence[str] | None = None
-) -> None:
-    """Insert those of the distinct ``rows`` that a dated table does not hold yet.
+def _not_stored(table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Equal rows have equal dates, so however late they are, only their own days are read."""
+    if not table.loads():
+        return rows
+    rows = checkpoint(rows)
+    per_day = _rows_per_day(rows, table.spec.dated_by)
+    stored = table.read_days(per_day.keys() - {None})
+    return rows_not_in(rows, stored, compared, sum(per_day.values()))
 
-    Equal rows have equal dates, so only the days that ``rows`` touch are compared, however late
-    they arrive. Rows are equal if their ``compared`` columns are; by default, all columns.
-    """
-    if table.has_load(load):
-        return
-    if table.loads():
-        rows = checkpoint(rows)
-        stored = table.read_days(days_of(rows, F.col(table.spec.dated_by)))
-        rows = rows_not_in(rows, stored, compared or rows.columns)
-    insert(table, rows, load)
-
-
-def days_of(rows: DataFrame, time: Column) -> list[dt.date]:
-    """The different dates of ``time``, ascending. The calendar bounds how many there can be."""
-    days = rows.select(time.cast("date").alias("day")).where("day IS NOT NULL").distinct()
-    return sorted(row.day for row in days.collect())
+
+def _rows_per_day(rows: DataFrame, time: str) -> dict[dt.date | None, int]:
+    # The calendar bounds what is collected here.
+    return dict(rows.groupBy(F.col(time).cast("date")).count().collect())

@@ -46,7 +46,7 @@ def _append_pairs(warehouse: Warehouse, arrivals: DataFrame, load: str) -> None:
         return
     new_plays = first_seen(plays, with_key(arrivals, "play_ts"), load)
     new_errors = first_seen(errors, with_key(arrivals, "error_ts"), load)
-    touched = days_of(stack([new_plays, new_errors]), F.col("day"))
+    touched = days_of(stack([new_plays, new_errors]), "day")
     nearby = {day + dt.timedelta(days=offset) for day in touched for offset in (-1, 0, 1)}
     with_new_play = _paired(new_plays, errors.read_days(nearby))
     with_old_play = _paired(plays.read_days(nearby, except_load=load), new_errors)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import logged_plays
-from playmart.functions.times import utc_time
+from playmart.functions.times import DAY_MS, HOUR_MS, utc_time, whole_units
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import TableSpec
 from playmart.storage.inserts import days_of
@@ -14,8 +14,8 @@ from playmart.storage.warehouse import Warehouse
 from playmart.streaming.jobs import StreamJob
 from playmart.streaming.novelty import first_seen_events
 
-WINDOW_LENGTH = "24 hours"
-WINDOW_SLIDE = "6 hours"
+WINDOW_MS = DAY_MS
+SLIDE_MS = 6 * HOUR_MS
 
 TRENDING_ARTISTS = TableSpec(
     "trending_artists",
@@ -39,14 +39,19 @@ def _update_charts(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     counts, charts = warehouse.table(WINDOW_PLAYS), warehouse.snapshot(TRENDING_ARTISTS)
     if not counts.has_load(load):
         new = first_seen_events(warehouse, "trending_artist_plays", plays, load)
-        window = F.window(utc_time("ts"), WINDOW_LENGTH, WINDOW_SLIDE)
-        added = new.groupBy(window["start"], "artist").count()
-        counts.commit(load, added.toDF(*WINDOW_PLAYS.columns))
+        counts.commit(load, _window_plays(new))
     if not charts.has_load(load):
-        window_start = F.col("window_start")
-        days = days_of(counts.read_load(load), window_start)
-        touched = counts.read_days(days).groupBy(window_start, "artist")
+        days = days_of(counts.read_load(load), "window_start")
+        touched = counts.read_days(days).groupBy("window_start", "artist")
         totals = touched.agg(F.sum("plays").alias("plays"))
         redrawn = top_per_group(totals, ["window_start"], [F.desc("plays"), "artist"])
-        unchanged = charts.read().where(~window_start.cast("date").isin(days))
+        unchanged = charts.read().where(~F.col("window_start").cast("date").isin(days))
         charts.commit(load, unchanged.unionByName(redrawn))
+
+
+def _window_plays(plays: DataFrame) -> DataFrame:
+    newest = whole_units("ts", SLIDE_MS)
+    windows = F.explode(F.sequence(newest - WINDOW_MS // SLIDE_MS + 1, newest))
+    counts = plays.withColumn("window_no", windows).groupBy("window_no", "artist").count()
+    window_start = utc_time(F.col("window_no") * SLIDE_MS)
+    return counts.select(window_start, "artist", "count").toDF(*WINDOW_PLAYS.columns)

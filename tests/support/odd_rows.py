@@ -14,9 +14,11 @@ from tests.support.rows import at, event, log_line, song
 
 # Includes one name in both Unicode forms, and two that UTF-16 and code points order differently.
 ARTISTS = ["Ann", "ann", " Ann ", "Ann / Bo", "Zoë", "Zoë", "Ａ", "\U0001f3b5", "", "Cy"]
-TITLES = ["One", "one", "Once", "On  e", "On e", 'Say "Hi" \\', "", "Long " * 70, "Long " * 69 + "Lon"]
+LONG_TITLE = "Long " * 70
+TITLES = ["One", "one", "Once", "On  e", "On e", 'Say "Hi" \\', "", LONG_TITLE, LONG_TITLE[:-2]]
 LENGTHS = [100.5, 100.50001, 102.5, 98.5, 0.0, -1.0, 7300.2, 86400.5]
-PAGES = ["NextSong"] * 14 + ["nextsong", "Home", "Like", "Dislike", "Upgrade", "Confirm Upgrade", ""]
+OTHER_PAGES = ["nextsong", "Home", "Like", "Dislike", "Upgrade", "Confirm Upgrade", ""]
+PAGES = ["NextSong"] * 14 + OTHER_PAGES
 # Week, month and year ends, a leap day, and an hour that US Pacific clocks skip.
 MOMENTS = [
     "2024-02-29 23:30:00",
@@ -28,6 +30,7 @@ MOMENTS = [
     "2025-03-09 02:00:00",
 ]
 OFFSETS_MS = [0, 1, 999, 1000, 50_249, 50_250, 60_000, 60_001, 1_800_000, 3_600_000, 5_400_001]
+NEVER_PAYING_USER = 5
 BATCH_DATES = [dt.date(2025, 1, 1), dt.date(2025, 1, 9)]
 BROKEN_JSON = ["", " \t", "null", "[1]", "7", '{"ts": 1', "timed out", '{"ts": 1} {"ts": 2}']
 ODD_NUMBERS = ["", "12", "-3", "x", 2.5, [1], True, 2**31, 2**63, " 1"]
@@ -40,7 +43,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     new_songs = _with_copies(rng, [_song(rng) for _ in range(40)] + staged_songs[:5])
     catalogue = staged_songs + new_songs
     staged_events = _with_copies(rng, [_event(rng, catalogue) for _ in range(900)])
-    new_events = _with_copies(rng, [_event(rng, catalogue) for _ in range(150)] + staged_events[:30])
+    resent = staged_events[:30]
+    new_events = _with_copies(rng, [_event(rng, catalogue) for _ in range(150)] + resent)
     lines = [log_line(_spoiled(rng, row)) for row in staged_events[:300]] + BROKEN_JSON
     documents = [json.dumps(_spoiled(rng, row), indent=1) for row in staged_songs] + BROKEN_JSON
     return {
@@ -90,6 +94,8 @@ def _event(rng: random.Random, catalogue: list[dict]) -> dict:
         ts=at(rng.choice(MOMENTS)) + rng.choice(OFFSETS_MS),
         userid=1 if in_hot_session else rng.choice([-1, 0, 1, 2, 3, 4, 5, 2**40]),
     )
+    if row["userid"] == NEVER_PAYING_USER:
+        row["level"] = "free"
     return _with_nulls(rng, row)
 
 

@@ -29,7 +29,8 @@ JSON_PATHS = [f"$['{key}']" for key in LOG_KEYS.values()]
 
 def at(time: str) -> int:
     """The epoch milliseconds of an ISO time in UTC."""
-    return (dt.datetime.fromisoformat(time) - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=0.001)
+    since_epoch = dt.datetime.fromisoformat(time) - dt.datetime(1970, 1, 1)
+    return since_epoch // dt.timedelta(milliseconds=1)
 
 
 def event(**values: object) -> dict:
@@ -102,9 +103,11 @@ def songs(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
-    """Write a complete data folder; tables that are not given are empty."""
+    """Write the tables that a data folder still lacks; those not given are empty."""
     paths = [{"column_no": n, "json_path": path} for n, path in enumerate(JSON_PATHS, start=1)]
     tables = {"log_jsonpaths": paths[::-1], **tables}
     for spec in dataset.TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        path = folder / f"{spec.name}.parquet"
+        if not path.exists():
+            pq.write_table(arrow_table(spec, tables.get(spec.name, [])), path)
     return str(folder)
