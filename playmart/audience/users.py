@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from playmart.events import FREE, PAID, logged_plays
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import count_by, with_key
-from playmart.operators.sequences import with_place
+from playmart.operators.sequences import OrderedGroups
 from playmart.operators.similar_sets import similar_sets
 from playmart.storage.scratch import materialize
 
-# Lots are sorted in 4096 ranges, by their leading 12 bits.
-_LOT_RANGE_SHIFT = 64 - 12
-
 
 def similar_listeners(events: DataFrame, threshold: float = 0.5, min_tracks: int = 10) -> DataFrame:
     """The pairs of users whose sets of played tracks have at least this Jaccard similarity."""
@@ -35,10 +32,8 @@ def draw_users(events: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
         .groupBy(F.col("userid").alias("user_id"))
         .agg(stratum.alias("stratum"), F.count("*").alias("events"))
     )
-    lot = F.xxhash64(F.lit(seed), "user_id")
-    lined_up = with_place(
-        users, ["stratum"], [lot, "user_id"], F.shiftright(lot, _LOT_RANGE_SHIFT), "place"
-    )
+    lots = users.withColumn("lot", F.xxhash64(F.lit(seed), "user_id"))
+    lined_up = OrderedGroups(lots, ["stratum"], ["lot", "user_id"]).with_place("place")
     both_strata = F.broadcast(count_by(users, "stratum"))
     drawn = F.col("place") <= F.ceil(F.col("count") / one_in)
     return lined_up.join(both_strata, "stratum").where(drawn).select(*users.columns)

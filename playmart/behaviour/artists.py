@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import SESSION, logged_plays
-from playmart.functions.times import HOUR_MS, whole_units
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.pagerank import pagerank
-from playmart.operators.sequences import successive_rows
+from playmart.operators.sequences import OrderedGroups
 from playmart.storage.scratch import materialize
 
 
@@ -32,7 +31,7 @@ def frequent_artist_sets(
 def artist_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score artists by PageRank, where each change of artist within a session is a link."""
     plays = logged_plays(events, *SESSION, "ts", "artist").select(*SESSION, "ts", "artist")
-    steps = successive_rows(plays.distinct(), SESSION, ["ts", "artist"], whole_units("ts", HOUR_MS))
+    steps = OrderedGroups(plays.distinct(), SESSION, ["ts", "artist"]).with_next()
     moves = steps.groupBy("this.artist", "next.artist").count().toDF("source", "target", "weight")
     moves = materialize(moves)
     artists = moves.select(F.col("source").alias("node")).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import (
@@ -15,10 +15,9 @@ from playmart.events import (
     played_seconds,
 )
 from playmart.functions.nulls import all_present
-from playmart.functions.times import HOUR_MS, SECOND_MS, utc_time, whole_units
+from playmart.functions.times import SECOND_MS, utc_time
 from playmart.operators.ranking import with_share
-from playmart.operators.sequences import successive_rows, with_earlier_max
-from playmart.storage.scratch import materialize
+from playmart.operators.sequences import OrderedGroups
 
 LIKE_PAGE = "Like"
 DISLIKE_PAGE = "Dislike"
@@ -46,8 +45,9 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """The moves from page to page within sessions; null stands for a session's start or end."""
-    visits = distinct_events(events, *SESSION, "ts", "page")
-    steps = successive_rows(visits, SESSION, ["ts", "iteminsession", "page"], _hour())
+    order = ["ts", "iteminsession", "page"]
+    visits = distinct_events(events, *SESSION, "ts", "page").select(*SESSION, *order)
+    steps = OrderedGroups(visits, SESSION, order).with_next()
     onward = steps.groupBy(
         F.col("this.page").alias("from_page"), F.col("next.page").alias("to_page")
     ).count()
@@ -70,7 +70,7 @@ def track_skip_rates(events: DataFrame) -> DataFrame:
     """
     usable = logged_plays(events, *SESSION, "ts", "artist", "song").where(F.col("length") > 0)
     plays = usable.groupBy(*SESSION, "iteminsession", *TRACK).agg(F.min("ts").alias("ts"))
-    followed = successive_rows(plays, SESSION, ["ts", *TRACK], _hour()).where("next IS NOT NULL")
+    followed = OrderedGroups(plays, SESSION, ["ts", *TRACK]).with_next().where("next IS NOT NULL")
     heard_ms = F.col("next.ts") - F.col("this.ts")
     skips = F.count_if(heard_ms < F.col("this.length") * (SKIP_FRACTION * SECOND_MS))
     return followed.groupBy("this.artist", "this.song").agg(
@@ -85,14 +85,14 @@ def track_feedback(events: DataFrame) -> DataFrame:
     names_track = is_play() & all_present(["artist", "song"])
     relevant = events.where(names_track | F.col("page").isin(LIKE_PAGE, DISLIKE_PAGE))
     play = F.when(is_play(), F.struct("ts", "artist", "song")).alias("play")
-    timeline = materialize(
-        distinct_events(relevant, *SESSION, "ts").select(*SESSION, "ts", "page", play)
+    steps = distinct_events(relevant, *SESSION, "ts").select(
+        *SESSION, "ts", "page", play, (~is_play()).alias("is_rating")
     )
     # At equal times plays come first, so that a rating can go to a play of the same instant.
-    order = ["ts", F.col("play").isNull()]
-    placed = with_earlier_max(timeline, SESSION, order, _hour(), F.col("play"), "playing")
     return (
-        placed.select(F.coalesce("play", "playing").alias("track"), "page")
+        OrderedGroups(steps, SESSION, ["ts", "is_rating"])
+        .with_earlier_max(F.col("play"), "playing")
+        .select(F.coalesce("play", "playing").alias("track"), "page")
         .where(F.col("track").isNotNull())
         .groupBy("track.artist", "track.song")
         .agg(
@@ -102,7 +102,3 @@ def track_feedback(events: DataFrame) -> DataFrame:
         )
         .where(F.col("likes") + F.col("dislikes") > 0)
     )
-
-
-def _hour() -> Column:
-    return whole_units("ts", HOUR_MS)

@@ -6,14 +6,18 @@ compete, so the result does not depend on how versions are batched, ordered or r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import logged_plays
 from playmart.functions.nulls import all_present, missing_names
 from playmart.incremental.deliveries import Delivery
+from playmart.operators.joins import lookup_join
 from playmart.operators.relational import project
 from playmart.schemas import SONGS, USERS, TableSpec
+from playmart.session import fits_broadcast
 from playmart.star.rows import USER_COLUMNS
 from playmart.storage.warehouse import Warehouse
 
@@ -33,11 +37,8 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     if table.has_load(load):
         return
     seen = project(logged_plays(events, "userid", "ts"), USER_COLUMNS | {"ts": "last_ts"})
-    versions = table.read().unionByName(seen.withColumn("first_ts", F.col("last_ts")))
-    users = versions.groupBy("user_id").agg(
-        F.min("first_ts").alias("first_ts"), F.max(F.struct(*_USER_PRECEDENCE)).alias("current")
-    )
-    table.commit(load, users.select("user_id", "first_ts", "current.*"))
+    versions = seen.withColumn("first_ts", F.col("last_ts"))
+    table.commit(load, _upserted(table.read(), versions, "user_id", _current_users))
 
 
 def upsert_songs(warehouse: Warehouse, songs: Delivery) -> None:
@@ -47,7 +48,30 @@ def upsert_songs(warehouse: Warehouse, songs: Delivery) -> None:
         return
     offered = songs.rows.select(*SONGS.columns, songs.batch_date.alias("last_batch"))
     complete = all_present(SONGS.required)
-    versions = table.read().unionByName(offered.where(complete))
-    current = versions.groupBy("song_id").agg(F.max(F.struct(*_SONG_PRECEDENCE)).alias("current"))
+    current = _upserted(table.read(), offered.where(complete), "song_id", _current_songs)
     refused = offered.where(~complete).withColumn("missing_columns", missing_names(SONGS.required))
-    table.commit(songs.name, current.select("song_id", "current.*"), refused)
+    table.commit(songs.name, current, refused)
+
+
+def _current_users(versions: DataFrame) -> DataFrame:
+    users = versions.groupBy("user_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max(F.struct(*_USER_PRECEDENCE)).alias("current")
+    )
+    return users.select("user_id", "first_ts", "current.*")
+
+
+def _current_songs(versions: DataFrame) -> DataFrame:
+    songs = versions.groupBy("song_id").agg(F.max(F.struct(*_SONG_PRECEDENCE)).alias("current"))
+    return songs.select("song_id", "current.*")
+
+
+def _upserted(
+    stored: DataFrame, versions: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let versions compete with stored rows. A small batch shuffles only the rows it touches."""
+    keys = versions.select(key).distinct()
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return choose(stored.unionByName(versions))
+    touched = lookup_join(stored, keys, [key], "left_semi")
+    untouched = lookup_join(stored, keys, [key], "left_anti")
+    return untouched.unionByName(choose(touched.unionByName(versions)))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import logged_plays
 from playmart.functions.times import utc_time
 from playmart.operators.joins import lookup_join
-from playmart.operators.sequences import successive_rows, with_earlier_max, with_place
+from playmart.operators.sequences import OrderedGroups
 from playmart.schemas import TableSpec
-from playmart.storage.scratch import materialize
 from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse
 
@@ -55,14 +54,13 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, load: str) -> N
 def level_periods(sightings: DataFrame) -> DataFrame:
     """The maximal runs of one level per user. Of several levels at one time the greatest counts."""
     user = ["user_id"]
-    moments = materialize(sightings.groupBy(*user, "seen_at").agg(F.max("level").alias("level")))
+    moments = sightings.groupBy(*user, "seen_at").agg(F.max("level").alias("level"))
     state = F.struct("seen_at", "level")
-    preceded = with_earlier_max(moments, user, ["seen_at"], _day("seen_at"), state, "previous")
-    changed = ~F.col("level").eqNullSafe(F.col("previous.level"))
-    starts = materialize(preceded.where(changed).drop("previous"))
+    preceded = OrderedGroups(moments, user, ["seen_at"]).with_earlier_max(state, "previous")
+    starts = preceded.where(~F.col("level").eqNullSafe(F.col("previous.level"))).drop("previous")
 
-    numbered = with_place(starts, user, ["seen_at"], _day("seen_at"), "period_no")
-    periods = successive_rows(numbered, user, ["seen_at", "period_no", "level"], _day("seen_at"))
+    numbered = OrderedGroups(starts, user, ["seen_at"]).with_place("period_no")
+    periods = OrderedGroups(numbered, user, ["period_no", "seen_at", "level"]).with_next()
     return periods.select(
         "user_id",
         F.col("this.period_no").cast("int").alias("period_no"),
@@ -76,13 +74,9 @@ def level_periods(sightings: DataFrame) -> DataFrame:
 def _with_stored_evidence(new: DataFrame, sightings: Table, periods: DataFrame) -> DataFrame:
     """The starts of the stored periods, and all sightings from each user's earliest new one on."""
     starts = periods.select("user_id", F.col("valid_from").alias("seen_at"), "level")
-    first_day = new.agg(F.min(_day("seen_at"))).first()[0]
+    first_day = new.agg(F.min("seen_at").cast("date")).first()[0]
     if first_day is None:
         return starts
     repairs = new.groupBy("user_id").agg(F.min("seen_at").alias("repair_from"))
     recent = lookup_join(sightings.read_since(first_day), repairs, ["user_id"])
     return starts.unionByName(recent.where("seen_at >= repair_from").drop("repair_from"))
-
-
-def _day(time: str) -> Column:
-    return F.col(time).cast("date")

@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import WEEK_MS, to_epoch_ms, whole_units
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_group
 from playmart.operators.relational import count_by, stack
-from playmart.operators.sequences import context_counts
+from playmart.operators.sequences import OrderedGroups
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
@@ -52,8 +51,8 @@ def train(warehouse: Warehouse, history: DataFrame) -> SongModel:
     ranking = number_rows(audiences.orderBy(F.desc("listeners"), "song_id"), "rank", first=1)
     ranking = warehouse.publish("song_model_ranking", ranking)
 
-    week = whole_units(to_epoch_ms(F.col("first_heard")), WEEK_MS)
-    pairs = context_counts(history, ["user_id"], "first_heard", "song_id", week, DISCOVERY_SPAN)
+    discoveries = OrderedGroups(history, ["user_id"], ["first_heard", "song_id"])
+    pairs = discoveries.context_counts("song_id", DISCOVERY_SPAN)
     pairs = pairs.where(F.col("count") >= MIN_LINK_LISTENERS)
     for end, listeners in (("item", "own"), ("other", "theirs")):
         pairs = pairs.join(ranking.select("song_id", "listeners").toDF(end, listeners), end)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, to_epoch_ms, whole_units
 from playmart.operators.cooccurrence import top_partners
 from playmart.operators.ranking import CHART_SIZE, with_share
-from playmart.operators.sequences import successive_rows
+from playmart.operators.sequences import OrderedGroups
 
 SESSION = ("user_id", "session_id")
 
@@ -28,9 +27,9 @@ def song_transitions(facts: DataFrame) -> DataFrame:
     Songs that start in the same second, as an ambiguous track's do, do not follow each other.
     """
     starts = facts.select(*SESSION, "start_time", "song_id").distinct()
-    hour = whole_units(to_epoch_ms(F.col("start_time")), HOUR_MS)
     counts = (
-        successive_rows(starts, SESSION, ["start_time", "song_id"], hour)
+        OrderedGroups(starts, SESSION, ["start_time", "song_id"])
+        .with_next()
         .where(F.col("this.start_time") < F.col("next.start_time"))
         .groupBy("this.song_id", F.col("next.song_id").alias("next_song_id"))
         .agg(F.count("*").alias("transitions"))

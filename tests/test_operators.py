@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.operators import joins, sequences
+from playmart.operators import joins
 from playmart.operators.components import smallest_connected
 from playmart.operators.cooccurrence import top_partners
 from playmart.operators.itemsets import frequent_sets
@@ -22,6 +22,7 @@ from playmart.operators.near_matches import nearest_value, within_two_edits
 from playmart.operators.numbering import number_rows
 from playmart.operators.pagerank import pagerank
 from playmart.operators.pairs import tiled_pairs
+from playmart.operators.sequences import OrderedGroups
 from playmart.operators.similar_sets import similar_sets
 from playmart.operators.vector_search import nearest_vectors
 from tests.support.compare import assert_same_rows
@@ -63,36 +64,40 @@ def test_numbering_keeps_a_sort_order(spark):
     assert all(row.no + row.id == 499 for row in numbered.collect())
 
 
-def test_sliced_passes_equal_windows_over_whole_groups(spark, rng):
-    values = {(rng.choice([0, 0, 1, 2]), rng.randrange(400)) for _ in range(200)}
-    values = [(*pair, rng.choice([None, *range(9)])) for pair in values]
+@pytest.mark.parametrize("slice_rows", [7, 1000])
+def test_ordered_passes_equal_windows_over_whole_groups(spark, rng, slice_rows):
+    times = {(rng.choice([0, 1, rng.randrange(30)]), rng.randrange(400)) for _ in range(200)}
+    values = [(key, time, rng.choice([None, time % 97])) for key, time in sorted(times)]
     rows = table(spark, values, key="int", time="int", value="int")
-    slices, whole = F.floor(F.col("time") / 10), Window.partitionBy("key").orderBy("time")
+    groups = OrderedGroups(rows, ["key"], ["time"], slice_rows)
+    whole = Window.partitionBy("key").orderBy("time")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
 
-    pairs = sequences.successive_rows(rows.union(rows), ["key"], ["time"], slices)
     assert_same_rows(
-        pairs.select("key", "this.time", "next.time").collect(),
-        rows.union(rows).select("key", "time", F.lead("time").over(whole)).collect(),
-    )
-    assert_same_rows(
-        sequences.with_place(rows, ["key"], ["time"], slices, "place").collect(),
+        groups.with_place("place").collect(),
         rows.withColumn("place", F.row_number().over(whole)).collect(),
     )
     assert_same_rows(
-        sequences.with_earlier_max(rows, ["key"], ["time"], slices, rows.value, "most").collect(),
+        groups.with_earlier_max(F.col("value"), "most").collect(),
         rows.withColumn("most", F.max("value").over(earlier)).collect(),
     )
+    contexts = Counter(
+        way
+        for step in (1, 2, 3)
+        for (key, _, one), (other_key, _, other) in zip(values, values[step:])
+        if key == other_key and one != other and None not in (one, other)
+        for way in permutations((one, other))
+    )
+    expected = [(*way, count) for way, count in contexts.items()]
+    assert_same_rows(groups.context_counts("value", span=3).collect(), expected)
 
 
-def test_a_context_crosses_into_the_next_slice_but_not_over_an_empty_one(spark):
-    values = [(1, 8, "a"), (1, 9, "b"), (1, 10, "c"), (1, 11, "a"), (1, 30, "d"), (2, 9, "e")]
-    rows = table(spark, values, key="int", time="int", song="string")
-    slice_no = F.floor(rows.time / 10)
-    counts = sequences.context_counts(rows, ["key"], "time", "song", slice_no, span=2)
-    expected = {("a", "b"): 2, ("a", "c"): 2, ("b", "c"): 1}
-    both_ways = [(*way, count) for pair, count in expected.items() for way in permutations(pair)]
-    assert_same_rows(counts.collect(), both_ways)
+def test_successors_are_found_across_slices_of_equal_and_null_values(spark, rng):
+    values = [(rng.choice([0, 1, rng.randrange(30)]), rng.choice([None, 1, 2])) for _ in range(200)]
+    rows = table(spark, values, key="int", time="int")
+    pairs = OrderedGroups(rows, ["key"], ["time"], slice_rows=7).with_next()
+    this, whole = F.struct("time"), Window.partitionBy("key").orderBy("time")
+    assert_same_rows(pairs.collect(), rows.select("key", this, F.lead(this).over(whole)).collect())
 
 
 def test_tiles_give_each_pair_once(spark):

@@ -4,14 +4,32 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from playmart.operators import joins, sequences
+from playmart.cli import named_queries
+from playmart.incremental.dimensions import CURRENT_USERS, upsert_users
+from playmart.operators import joins
+from playmart.operators.sequences import SLICE_ROWS, OrderedGroups
+from playmart.plain_sql import plain_sql
 from playmart.reports.queries import user_top_songs
 from playmart.star.queries import top_artists
 from playmart.storage.scratch import materialize
+from playmart.storage.warehouse import Warehouse
+from tests.support.background import started_ahead
+from tests.support.compare import assert_matches_sql
 from tests.support.plans import final_plan, largest_partition_share
+from tests.support.rows import event, events, write_data_folder
+
+SESSION_STATEMENTS = {
+    "page_transitions": "page_transitions",
+    "track_skip_rates": "track_skip_rates",
+    "track_feedback": "track_feedback",
+    "user_level_history": "user_level_history",
+    "artist_pagerank": "artist_pagerank",
+    "artist_colistening": "related_artists",
+    "frequent_artist_sets": "frequent_artist_sets",
+}
 
 
 @pytest.fixture(scope="module")
@@ -34,11 +52,47 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(wide_spark, payload):
     assert largest_partition_share(joins.lookup_join(rows, lookup, ["key"])) < 0.08
 
 
-def test_ordered_passes_spread_a_single_group(wide_spark):
-    rows = wide_spark.range(30_000).selectExpr("0 AS key", "id AS time")
-    hour = F.floor(F.col("time") / 60)
-    assert largest_partition_share(sequences.successive_rows(rows, ["key"], ["time"], hour)) < 0.08
-    assert largest_partition_share(sequences.with_place(rows, ["key"], ["time"], hour, "n")) < 0.08
+def test_ordered_passes_spread_one_group_at_one_instant(wide_spark):
+    rows = wide_spark.range(30_000).selectExpr("0 AS key", "0 AS time")
+    groups = OrderedGroups(rows, ["key"], ["time"], slice_rows=60)
+    assert largest_partition_share(groups.with_next().where("next IS NOT NULL")) < 0.08
+    assert largest_partition_share(groups.with_place("place").where("place > 0")) < 0.08
+
+
+@pytest.fixture(scope="module")
+def giant_session_runs(request, spark, data_dir, tmp_path_factory):
+    """Sample data in which three quarters of the events are moved into one session."""
+    tables = {
+        name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        for name in ("staging_events", "staging_songs", "incoming_events")
+    }
+    moved = [row for number, row in enumerate(tables["staging_events"]) if number % 4]
+    assert len(moved) > 1.5 * SLICE_ROWS
+    for row in moved:
+        row.update(userid=1, sessionid=1)
+    folder = write_data_folder(tmp_path_factory.mktemp("giant"), **tables)
+
+    def check(query: str) -> None:
+        result = named_queries()[query](spark, folder)
+        assert_matches_sql(result, plain_sql(SESSION_STATEMENTS[query]), folder)
+
+    with started_ahead(request, check) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", SESSION_STATEMENTS)
+def test_a_giant_session_is_counted_whole(request, giant_session_runs, query):
+    giant_session_runs[request.node.nodeid].result()
+
+
+def test_a_small_batch_updates_a_large_dimension(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    warehouse = Warehouse(session, str(tmp_path))
+    upsert_users(warehouse, events(session, *(event(userid=n, ts=1) for n in range(500))), "first")
+    upsert_users(warehouse, events(session, event(userid=7, ts=2), event(userid=500, ts=2)), "next")
+    stored = warehouse.snapshot(CURRENT_USERS).read()["user_id", "last_ts"].collect()
+    assert sorted(stored) == [(n, 2 if n in (7, 500) else 1) for n in range(501)]
 
 
 def test_a_small_batch_sifts_a_large_table_before_it_is_shuffled(wide_spark):
