@@ -22,7 +22,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     """
     timed = events.where((F.col("length") > 0) & (F.col("length") <= MAX_PLAY_SECONDS))
     start = whole_units("ts", SECOND_MS)
-    spans = distinct_plays(timed, "ts").select(
+    spans = distinct_plays(timed, "ts", "length").select(
         start.alias("start"), (start + F.ceil("length")).alias("end")
     )
     hours = F.sequence(

@@ -16,7 +16,8 @@ ACTIVE_SPANS_DAYS = (1, 7, 28)
 
 def listening_summary(events: DataFrame) -> DataFrame:
     """Each user's volume and variety of listening, and their favourite artist."""
-    plays = distinct_plays(events, "userid", "ts").withColumn("day", utc_date("ts"))
+    plays = distinct_plays(events, "userid", "ts", also=["page", "sessionid", "artist", "length"])
+    plays = plays.withColumn("day", utc_date("ts"))
     facets = ("sessionid", "day", "artist")
     tallies = plays.groupingSets([("userid", facet) for facet in facets], "userid", *facets).agg(
         F.count("*").alias("count"), F.sum(played_seconds()).alias("seconds")

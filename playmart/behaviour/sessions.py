@@ -29,7 +29,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     """Each session's span, events, plays and errors, and the numbered requests the log lost."""
     item = F.when(F.col("iteminsession") >= 0, F.col("iteminsession").cast("bigint"))
     return (
-        distinct_events(events, *SESSION, "ts")
+        distinct_events(events, *SESSION, "ts", also=["page", "status", "length", "iteminsession"])
         .groupBy(F.col("userid").alias("user_id"), F.col("sessionid").alias("session_id"))
         .agg(
             utc_time(F.min("ts")).alias("started"),
@@ -45,9 +45,8 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """The moves from page to page within sessions; null stands for a session's start or end."""
-    order = ["ts", "iteminsession", "page"]
-    visits = distinct_events(events, *SESSION, "ts", "page").select(*SESSION, *order)
-    steps = OrderedGroups(visits, SESSION, order).with_next()
+    visits = distinct_events(events, *SESSION, "ts", "page", also=["iteminsession"])
+    steps = OrderedGroups(visits, SESSION, ["ts", "iteminsession", "page"]).with_next()
     onward = steps.groupBy(
         F.col("this.page").alias("from_page"), F.col("next.page").alias("to_page")
     ).count()
@@ -85,7 +84,7 @@ def track_feedback(events: DataFrame) -> DataFrame:
     names_track = is_play() & all_present(["artist", "song"])
     relevant = events.where(names_track | F.col("page").isin(LIKE_PAGE, DISLIKE_PAGE))
     play = F.when(is_play(), F.struct("ts", "artist", "song")).alias("play")
-    steps = distinct_events(relevant, *SESSION, "ts").select(
+    steps = distinct_events(relevant, *SESSION, "ts", "page", also=["artist", "song"]).select(
         *SESSION, "ts", "page", play, (~is_play()).alias("is_rating")
     )
     # At equal times plays come first, so that a rating can go to a play of the same instant.

@@ -14,7 +14,7 @@ from playmart.functions.nulls import all_present
 from playmart.functions.text import relaxed_text
 from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.near_matches import nearest_value, within_two_edits
-from playmart.operators.relational import project, stack, with_key
+from playmart.operators.relational import narrowed, project, stack, with_key
 from playmart.star.rows import TRACK_COLUMNS, catalog_tracks
 
 LENGTH_TOLERANCE_SECONDS = 2.0
@@ -26,7 +26,8 @@ def unmatched_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     The ``reason`` is the first of 'incomplete', 'unknown_artist', 'unknown_title' and
     'length_differs' that applies.
     """
-    lost = lookup_join(logged_plays(events), catalog_tracks(songs), TRACK, "left_anti").distinct()
+    plays = narrowed(logged_plays(events), [*TRACK, "userid"])
+    lost = lookup_join(plays, catalog_tracks(songs), TRACK, "left_anti").distinct()
     tracks = lost.groupBy(*TRACK).agg(
         F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners")
     )
@@ -48,7 +49,8 @@ def ambiguous_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The tracks filed under several song ids, with the plays that they turn into several facts."""
     filings = catalog_tracks(with_key(songs, "song_id"), "song_id")
     ambiguous = filings.groupBy(*TRACK).count().where(F.col("count") > 1).select(*TRACK)
-    plays = lookup_join(logged_plays(events), ambiguous, TRACK, "left_semi").distinct()
+    plays = narrowed(logged_plays(events), [*TRACK, "page"])
+    plays = lookup_join(plays, ambiguous, TRACK, "left_semi").distinct()
     return (
         stack([filings, plays.select(*TRACK, "page")])
         .groupBy(*TRACK)
@@ -77,7 +79,7 @@ def title_suggestions(events: DataFrame, songs: DataFrame) -> DataFrame:
     """For each played title that its artist lacks, the artist's closest title within two edits."""
     name = ["artist", "song"]
     named = logged_plays(events).where((F.col("artist") != "") & (F.col("song") != ""))
-    misspelt = lookup_join(named, _known(songs, name), name, "left_anti").distinct()
+    misspelt = lookup_join(narrowed(named, name), _known(songs, name), name, "left_anti").distinct()
     sought = misspelt.groupBy(*name).agg(F.count("*").alias("plays"))
     titles = (
         songs.where(all_present(["artist_name", "title", "song_id"]))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
+from playmart.operators.relational import narrowed
 
 PLAY_PAGE = "NextSong"
 FREE = "free"
@@ -38,11 +41,15 @@ def logged_plays(events: DataFrame, *present: str) -> DataFrame:
     return events.where(is_play() & all_present(present))
 
 
-def distinct_plays(events: DataFrame, *present: str) -> DataFrame:
-    """Like :func:`logged_plays`, but a row that was delivered several times counts once."""
-    return logged_plays(events, *present).distinct()
+def distinct_events(events: DataFrame, *present: str, also: Sequence[str] = ()) -> DataFrame:
+    """One row for each different event that has a value in each ``present`` column.
+
+    Events are told apart by all their columns, but only ``present`` and ``also`` are returned.
+    """
+    kept = [*present, *also]
+    return narrowed(events.where(all_present(present)), kept).distinct().select(*kept)
 
 
-def distinct_events(events: DataFrame, *present: str) -> DataFrame:
-    """The different events, of any page, that have a value in each ``present`` column."""
-    return events.where(all_present(present)).distinct()
+def distinct_plays(events: DataFrame, *present: str, also: Sequence[str] = ()) -> DataFrame:
+    """The :func:`distinct_events` that are plays."""
+    return distinct_events(logged_plays(events), *present, also=also)

@@ -1,15 +1,29 @@
-"""Hashes that stand in for whole sets."""
+"""Fingerprints of 128 bits that stand in for wide rows and whole sets.
+
+Among a trillion different values, the chance that any two share one is below 1 in 10^14.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
+
+def row_fingerprint(names: Sequence[str]) -> list[Column]:
+    """The two ``FINGERPRINT`` columns, which agree where the named columns do; nulls are equal."""
+    # A hash skips nulls, so it also has to be told where they are.
+    hashed = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return [F.expr(f"xxhash64('{half}', {hashed}) AS {half}") for half in FINGERPRINT]
+
 
 def set_fingerprint(*names: str) -> Column:
-    """An aggregate over distinct rows that identifies their set by its size and 128 hashed bits.
+    """An aggregate over distinct rows without nulls that identifies their set.
 
     It has a fixed size and combines in any order, so the set is never gathered in one place.
     """
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), *names))) for half in range(2))
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *names))) for seed in range(2))
     return F.concat_ws(":", F.count("*"), *halves)

@@ -25,9 +25,8 @@ def forecast_week(events: DataFrame, first_day: dt.date) -> DataFrame:
     the rhythm is scaled by how far recent weeks lay above or below it.
     """
     start_ms = midnight_ms(first_day)
-    plays = distinct_plays(
-        events.where(F.col("level").isin(FREE, PAID) & (F.col("ts") < start_ms + WEEK_MS))
-    )
+    relevant = events.where(F.col("level").isin(FREE, PAID) & (F.col("ts") < start_ms + WEEK_MS))
+    plays = distinct_plays(relevant, "level", "ts")
     # Hours count from the start of the forecast week, so the past has negative ones.
     hour = (whole_units("ts", HOUR_MS) - start_ms // HOUR_MS).alias("hour")
     week_ahead = events.sparkSession.range(_WEEK_HOURS, numPartitions=1).select(

@@ -101,7 +101,7 @@ def _activity(events: DataFrame, start_ms: int) -> DataFrame:
     day_bit = F.call_function("shiftleft", F.lit(1), days_left.cast("int"))
     visits = (F.count_if(F.col("page") == page).alias(name) for name, page in PAGE_FEATURES.items())
     return (
-        distinct_events(recent, "userid")
+        distinct_events(recent, "userid", "ts", also=["page", "level"])
         .groupBy(F.col("userid").alias("user_id"), whole_units(elapsed, PERIOD_MS).alias("period"))
         .agg(
             F.count_if(is_play()).alias("plays"),

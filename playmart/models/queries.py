@@ -22,7 +22,7 @@ from playmart.models import (
     segments,
 )
 from playmart.sources.dataset import Dataset
-from playmart.star.rows import songplay_facts
+from playmart.star.rows import CLIENT, songplay_facts
 from playmart.storage.warehouse import Warehouse
 
 RECOMMENDATION_CUTOFF = dt.date(2025, 1, 13)
@@ -39,7 +39,7 @@ def recommend_songs(
     """Give each user the ten songs that they have not heard and are most likely to play."""
     events, songs = Dataset(spark, data_dir).staging()
     warehouse = Warehouse(spark, location)
-    facts = songplay_facts(events.where(F.col("ts") < midnight_ms(cutoff)), songs)
+    facts = songplay_facts(events.where(F.col("ts") < midnight_ms(cutoff)), songs, without=CLIENT)
     history = recommendations.listening_history(facts)
     model = recommendations.train(warehouse, history)
     return warehouse.publish("song_recommendations", recommendations.recommend(model, history))
@@ -86,10 +86,11 @@ def estimate_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the played artists into scenes that share listeners."""
-    return scenes.artist_scenes(songplay_facts(*Dataset(spark, data_dir).staging()))
+    return scenes.artist_scenes(songplay_facts(*Dataset(spark, data_dir).staging(), without=CLIENT))
 
 
 def song_embeddings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Learn and store a vector for each played song, and list its eight nearest songs."""
-    vectors = embeddings.song_vectors(songplay_facts(*Dataset(spark, data_dir).staging()))
-    return embeddings.nearest_songs(Warehouse(spark, location).publish("song_vectors", vectors))
+    facts = songplay_facts(*Dataset(spark, data_dir).staging(), without=CLIENT)
+    vectors = Warehouse(spark, location).publish("song_vectors", embeddings.song_vectors(facts))
+    return embeddings.nearest_songs(vectors)

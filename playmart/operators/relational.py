@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.hashes import row_fingerprint
+
 
 def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the columns that are keys of ``names``, each under the name it maps to."""
@@ -19,6 +21,15 @@ def with_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull())
 
 
+def narrowed(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, with a fingerprint in place of any others.
+
+    Rows stay as different as they were, but take a fraction of the bytes through a shuffle.
+    """
+    others = [name for name in rows.columns if name not in kept]
+    return rows.select(*kept, *row_fingerprint(others)) if others else rows
+
+
 def count_by(rows: DataFrame, key: str, counted: str = "*", name: str = "count") -> DataFrame:
     """The rows per ``key``, or the non-null values of ``counted`` if that is a column."""
     return rows.groupBy(key).agg(F.count(counted).alias(name))

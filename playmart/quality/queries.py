@@ -13,12 +13,14 @@ from playmart.star import rows
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each required column of the star, the offered rows that leave it null."""
-    return constraints.null_violations(rows.offered_star(*Dataset(spark, data_dir).staging()))
+    offered = rows.offered_star(*Dataset(spark, data_dir).staging(), without=rows.CLIENT)
+    return constraints.null_violations(offered)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of the star's primary and foreign keys, which no load enforces."""
-    return constraints.key_violations(rows.accepted_star(*Dataset(spark, data_dir).staging()))
+    star = rows.accepted_star(*Dataset(spark, data_dir).staging(), without=rows.CLIENT)
+    return constraints.key_violations(star)
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def log_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unevenly each candidate distribution key would spread the fact table."""
-    return profiles.key_skew(rows.songplay_facts(*Dataset(spark, data_dir).staging()))
+    facts = rows.songplay_facts(*Dataset(spark, data_dir).staging(), without=rows.CLIENT)
+    return profiles.key_skew(facts)
 
 
 def reconcile_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:

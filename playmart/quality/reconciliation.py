@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.events import TRACK
+from playmart.functions.hashes import FINGERPRINT, row_fingerprint
 from playmart.functions.nulls import all_present, sum_or_zero
 from playmart.functions.times import utc_date
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS
-from playmart.star.rows import catalog_tracks, offered_songplays, play_rows, track_ids
+from playmart.schemas import SONGPLAYS
+from playmart.star.rows import CLIENT, catalog_tracks, offered_songplays, play_rows, track_ids
 
 
 def reconcile_daily_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def reconcile_daily_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     # Counting first leaves even a hit song only one row per day to join.
     played = play_rows(events).groupBy(play_date, *TRACK).agg(F.count("*").alias("logged"))
     known = catalog_tracks(songs).withColumn("known", F.lit(True))
-    candidates = offered_songplays(events, track_ids(songs)).select(
+    candidates = offered_songplays(events, track_ids(songs), without=CLIENT).select(
         play_date, all_present(SONGPLAYS.checked_columns).alias("complete")
     )
 
@@ -44,15 +45,16 @@ def reconcile_daily_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def audit_deliveries(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per ``batch_date``: its rows, different events, and those resent, new and late among them."""
-    event = list(STAGING_EVENTS.columns)
-    # A resent event has the time of its original, which rules out nearly all of the history.
+    delivered = deliveries.select("batch_date", "ts", *row_fingerprint(history.columns))
+    # A resent event has the time of its original, so older history need not be read.
     earliest = deliveries.agg(F.min("ts")).first()[0]
-    history = history.where((F.col("ts") >= earliest) | F.col("ts").isNull())
-    moment = F.xxhash64("ts", "userid", "sessionid", "iteminsession")
-    moments = deliveries.select(moment.alias("moment")).distinct()
-    originals = lookup_join(history.withColumn("moment", moment), moments, ["moment"], "left_semi")
+    recent = history.where((F.col("ts") >= earliest) | F.col("ts").isNull())
+    stored = recent.select("ts", *row_fingerprint(history.columns))
+    sought = delivered.select(*FINGERPRINT).distinct()
+    originals = lookup_join(stored, sought, FINGERPRINT, "left_semi")
 
-    copies = stack([deliveries, originals.select(*event)]).groupBy("batch_date", *event).count()
+    event = originals.columns
+    copies = stack([delivered, originals]).groupBy("batch_date", *event).count()
     # An event has one row per batch here, and the history's null batch comes first.
     is_new = F.row_number().over(Window.partitionBy(*event).orderBy("batch_date")) == 1
     sightings = copies.withColumn("is_new", is_new).where(F.col("batch_date").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.reports import affinity, attributes, calendar, charts
 from playmart.sources.dataset import Dataset
-from playmart.star.rows import artist_rows, song_rows, songplay_facts, user_rows
+from playmart.star.rows import CLIENT, artist_rows, song_rows, songplay_facts, user_rows
 from playmart.storage.warehouse import Warehouse
 
 
@@ -21,14 +21,14 @@ def songplay_details(spark: SparkSession, data_dir: str, location: str | None =
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare catalogue and listening by release decade, including songs that nobody plays."""
-    events, songs = Dataset(spark, data_dir).staging()
-    return attributes.plays_by_release_decade(songplay_facts(events, songs), songs)
+    songs = Dataset(spark, data_dir).songs()
+    return attributes.plays_by_release_decade(_facts(spark, data_dir), songs)
 
 
 def plays_by_artist_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where the played music comes from, on a five-degree grid."""
-    events, songs = Dataset(spark, data_dir).staging()
-    return attributes.plays_by_artist_origin(songplay_facts(events, songs), artist_rows(songs))
+    artists = artist_rows(Dataset(spark, data_dir).songs())
+    return attributes.plays_by_artist_origin(_facts(spark, data_dir), artists)
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each location's eight most played artists, and how local their success is."""
-    return charts.top_artists_by_location(_facts(spark, data_dir))
+    return charts.top_artists_by_location(_facts(spark, data_dir, without=("user_agent",)))
 
 
 def user_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,5 @@ def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.song_transitions(_facts(spark, data_dir))
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return songplay_facts(*Dataset(spark, data_dir).staging())
+def _facts(spark: SparkSession, data_dir: str, without: tuple[str, ...] = CLIENT) -> DataFrame:
+    return songplay_facts(*Dataset(spark, data_dir).staging(), without)

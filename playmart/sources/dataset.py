@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TableSpec
 from playmart.session import estimated_bytes
 from playmart.sources.feeds import Feeds
+from playmart.storage import folders
 
 INCOMING_EVENTS = TableSpec("incoming_events", {"batch_date": "date", **STAGING_EVENTS.columns})
 INCOMING_SONGS = TableSpec("incoming_songs", {"batch_date": "date", **STAGING_SONGS.columns})
@@ -65,6 +66,8 @@ class Dataset:
 
     def stream_source(self, spec: TableSpec) -> str:
         """A table's location as a pattern, the form in which a stream also accepts a lone file."""
+        if f"{spec.name}.parquet" not in folders.child_names(self.spark, self.folder):
+            raise FileNotFoundError(f"{self.folder} has no {spec.name}.parquet")
         return f"{self.folder}/{{{spec.name}.parquet}}"
 
     def _read(self, spec: TableSpec) -> DataFrame:

@@ -58,7 +58,7 @@ def write_star_layout(spark: SparkSession, data_dir: str, location: str | None =
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the two staging tables and of the five tables built from them."""
     events, songs = Dataset(spark, data_dir).staging()
-    star = rows.star_around(rows.songplay_facts(events, songs), events, songs)
+    star = rows.star_around(rows.songplay_facts(events, songs, without=rows.CLIENT), events, songs)
     return questions.row_counts({STAGING_EVENTS.name: events, STAGING_SONGS.name: songs, **star})
 
 
@@ -70,13 +70,15 @@ def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the eight most played artist names."""
     events, songs = Dataset(spark, data_dir).staging()
-    return questions.top_artists(rows.songplay_facts(events, songs), rows.artist_rows(songs))
+    facts = rows.songplay_facts(events, songs, without=rows.CLIENT)
+    return questions.top_artists(facts, rows.artist_rows(songs))
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the eight most played song titles."""
     events, songs = Dataset(spark, data_dir).staging()
-    return questions.top_songs(rows.songplay_facts(events, songs), rows.song_rows(songs))
+    facts = rows.songplay_facts(events, songs, without=rows.CLIENT)
+    return questions.top_songs(facts, rows.song_rows(songs))
 
 
 def _build(spark: SparkSession, data_dir: str, location: str | None, spec: TableSpec) -> DataFrame:

@@ -6,6 +6,8 @@ names, therefore has several dimension rows; :mod:`playmart.quality` reports the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from playmart.functions.nulls import all_present
 from playmart.functions.times import SECOND_MS, calendar_parts, utc_time
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import number_rows
-from playmart.operators.relational import project, with_key
+from playmart.operators.relational import narrowed, project, with_key
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 # Staging columns and the names that they go by in the star, or in the log.
@@ -34,6 +36,9 @@ ARTIST_COLUMNS = {
 }
 TRACK_COLUMNS = {"artist_name": "artist", "title": "song", "duration": "length"}
 
+# The fact's two widest columns. They help to tell facts apart, but few reports read them.
+CLIENT = ("location", "user_agent")
+
 
 def play_rows(events: DataFrame, *carried: str) -> DataFrame:
     """Each logged play as its track, the values it brings to a fact, and ``carried`` columns."""
@@ -68,14 +73,23 @@ def match_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return lookup_join(plays.where(all_present(TRACK)), tracks, TRACK)
 
 
-def offered_songplays(events: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The distinct matches of plays with :func:`track_ids`, whether complete or not."""
-    return match_plays(play_rows(events), tracks).select(*SONGPLAYS.supplied_columns).distinct()
+def offered_songplays(
+    events: DataFrame, tracks: DataFrame, without: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct matches of plays with :func:`track_ids`, whether complete or not.
+
+    Leaving out :data:`CLIENT` columns through ``without`` gives the same rows, but spares the join
+    and the removal of repeats from carrying them.
+    """
+    plays = play_rows(events)
+    matches = match_plays(narrowed(plays, plays.drop(*without).columns), tracks)
+    returned = [name for name in SONGPLAYS.supplied_columns if name not in without]
+    return matches.drop(*TRACK).distinct().select(*returned)
 
 
-def songplay_facts(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The rows that the fact table accepts, without their surrogate ids."""
-    offered = offered_songplays(events, track_ids(songs))
+def songplay_facts(events: DataFrame, songs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """The :func:`offered_songplays` that the fact table accepts, before they get their ids."""
+    offered = offered_songplays(events, track_ids(songs), without)
     return offered.where(all_present(SONGPLAYS.checked_columns))
 
 
@@ -104,15 +118,19 @@ def time_rows(songplays: DataFrame) -> DataFrame:
     return songplays.select("start_time").distinct().withColumns(calendar_parts("start_time"))
 
 
-def offered_star(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
+def offered_star(
+    events: DataFrame, songs: DataFrame, without: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """What each of the five tables is offered, before required columns are checked."""
-    songplays = offered_songplays(events, track_ids(songs))
+    songplays = offered_songplays(events, track_ids(songs), without)
     return star_around(songplays, events, songs) | {SONGS.name: offered_songs(songs)}
 
 
-def accepted_star(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
+def accepted_star(
+    events: DataFrame, songs: DataFrame, without: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """The five tables as a load into an empty warehouse would store them."""
-    songplays = number_rows(songplay_facts(events, songs), SONGPLAYS.identity)
+    songplays = number_rows(songplay_facts(events, songs, without), SONGPLAYS.identity)
     return star_around(songplays, events, songs)
 
 

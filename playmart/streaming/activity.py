@@ -34,7 +34,8 @@ def _update_hours(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     hours = warehouse.snapshot(HOURLY_ACTIVITY)
     if hours.has_load(load):
         return
-    new = first_seen_events(warehouse, "hourly_activity_events", events, load)
+    kept = ["page", "status", "userid"]
+    new = first_seen_events(warehouse, "hourly_activity_events", events, load, kept)
     new = new.withColumn("hour_start", utc_time("ts", HOUR_MS))
     traffic = new.groupBy("hour_start").agg(
         F.count("*").alias("events"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from playmart.functions.times import utc_date
-from playmart.schemas import STAGING_EVENTS, TableSpec
+from playmart.operators.relational import narrowed
+from playmart.schemas import TableSpec
 from playmart.storage.inserts import insert_new
 from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse
@@ -17,7 +20,13 @@ def first_seen(seen: Table, rows: DataFrame, load: str) -> DataFrame:
     return seen.read_load(load)
 
 
-def first_seen_events(warehouse: Warehouse, name: str, events: DataFrame, load: str) -> DataFrame:
-    """:func:`first_seen` for whole events that have a time, recorded in the table ``name``."""
-    spec = TableSpec(name, {**STAGING_EVENTS.columns, "event_date": "date"}, dated_by="event_date")
-    return first_seen(warehouse.table(spec), events.withColumn("event_date", utc_date("ts")), load)
+def first_seen_events(
+    warehouse: Warehouse, name: str, events: DataFrame, load: str, kept: Sequence[str]
+) -> DataFrame:
+    """:func:`first_seen` for whole events that have a time, recorded in the table ``name``.
+
+    Only ``ts`` and the ``kept`` columns are stored and returned, with a fingerprint of the rest.
+    """
+    rows = narrowed(events, ["ts", *kept]).withColumn("event_date", utc_date("ts"))
+    spec = TableSpec(name, dict(rows.dtypes), dated_by="event_date")
+    return first_seen(warehouse.table(spec), rows, load)

@@ -38,7 +38,7 @@ def trending_artists(events: DataFrame) -> StreamJob:
 def _update_charts(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     counts, charts = warehouse.table(WINDOW_PLAYS), warehouse.snapshot(TRENDING_ARTISTS)
     if not counts.has_load(load):
-        new = first_seen_events(warehouse, "trending_artist_plays", plays, load)
+        new = first_seen_events(warehouse, "trending_artist_plays", plays, load, ["artist"])
         counts.commit(load, _window_plays(new))
     if not charts.has_load(load):
         days = days_of(counts.read_load(load), "window_start")

@@ -50,7 +50,8 @@ def _update_visits(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     table = warehouse.table(VISIT_CHANGES)
     if table.has_load(load):
         return
-    pieces = _pieces(first_seen_events(warehouse, "listening_visit_events", events, load))
+    new = first_seen_events(warehouse, "listening_visit_events", events, load, ["userid", "page"])
+    pieces = _pieces(new)
     if not table.loads():
         table.commit(load, _joined(pieces).withColumn("change", F.lit(1)))
         return

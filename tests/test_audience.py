@@ -47,12 +47,7 @@ def test_session_quantiles_have_nearly_the_right_rank(spark, odd_dir):
     start_or_end = "id % 2 * id * 7 % 50021"
     many = made_up_plays(spark, 60_000, userid="id div 2", sessionid="1", ts=start_or_end)
     lengths = {"many": [[number * 7 % 50021 for number in range(1, 60_000, 2)]]}
-    per_day = """
-        SELECT list(length) FROM (
-            SELECT min(ts) // 86400000 AS day, max(ts) - min(ts) AS length FROM staging_events
-            WHERE userid + sessionid + ts IS NOT NULL GROUP BY userid, sessionid
-        ) GROUP BY day ORDER BY day"""
-    lengths["odd"] = [row[0] for row in run_sql(per_day, odd_dir)]
+    lengths["odd"] = [day for _, day in run_sql(plain_sql("daily_session_lengths"), odd_dir)]
     results = {
         "many": sketches.session_length_quantiles(many),
         "odd": queries.approx_session_quantiles(spark, odd_dir),

@@ -99,27 +99,15 @@ def test_recommendations_run_out_with_the_unheard_songs(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("question", "asked_of", "happened", "least_area"),
-    [
-        (propensity.CHURN, "bool_or(before)", "NOT bool_or(NOT before)", 0.65),
-        (
-            propensity.UPGRADE,
-            "bool_or(before AND level = 'free') AND count_if(before AND level = 'paid') = 0",
-            "count(*) FILTER (NOT before AND level = 'paid') > 0",
-            0.6,
-        ),
-    ],
+    ("question", "least_area"),
+    [(propensity.CHURN, 0.65), (propensity.UPGRADE, 0.6)],
     ids=["churn", "upgrade"],
 )
 def test_propensities_rank_users_from_the_past_alone(
-    spark, warehouse, large_data_dir, question, asked_of, happened, least_area
+    spark, warehouse, large_data_dir, question, least_area
 ):
     cutoff, log = queries.PROPENSITY_CUTOFF, Dataset(spark, large_data_dir).events()
-    outcomes = f"""
-        SELECT userid, {happened}
-        FROM (SELECT *, play_date < DATE '{cutoff}' AS before FROM ({plain_sql("user_plays")}))
-        WHERE play_date - DATE '{cutoff}' BETWEEN -28 AND 27
-        GROUP BY userid HAVING {asked_of}"""
+    outcomes = plain_sql(f"{question.name}_outcomes")
     scores = propensity.predict(warehouse, log, question, cutoff).sort("user_id").collect()
     assert_same_rows([row[:2] for row in scores], run_sql(outcomes, large_data_dir))
 
@@ -134,9 +122,7 @@ def test_propensities_rank_users_from_the_past_alone(
 
 def test_segments_are_tight_and_their_shares_exact(spark, data_dir, tmp_path):
     result = queries.listener_segments(spark, data_dir, str(tmp_path))
-    quarters = ", ".join(f"avg((ts // 21600000 % 4 = {part})::INT)" for part in range(4))
-    shares = f"""SELECT userid, {quarters}, avg((isodow(play_date) > 5)::INT)
-                 FROM ({plain_sql("user_plays")}) GROUP BY userid"""
+    shares = plain_sql("listening_habits")
     assert_same_rows(result.drop("segment").collect(), run_sql(shares, data_dir))
 
     habits = result.drop("user_id").toPandas().set_index("segment")
@@ -147,9 +133,8 @@ def test_segments_are_tight_and_their_shares_exact(spark, data_dir, tmp_path):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_data_dir):
-    hourly = f"""SELECT (level, date_trunc('hour', make_timestamp(ts * 1000))), count(*)
-                 FROM ({plain_sql("distinct_plays")}) GROUP BY ALL"""
-    plays = defaultdict(int, run_sql(hourly, large_data_dir))
+    hourly = run_sql(plain_sql("hourly_plays_by_level"), large_data_dir)
+    plays = Counter({(level, hour_start): count for level, hour_start, count in hourly})
     rows = queries.forecast_hourly_plays(spark, large_data_dir).collect()
     actual = [plays[row.level, row.hour_start] for row in rows]
     last_week = [plays[row.level, row.hour_start - dt.timedelta(days=7)] for row in rows]
@@ -169,8 +154,7 @@ def test_a_steady_rhythm_is_forecast_exactly_whatever_the_week_brings(spark):
 
 def test_release_years_beat_the_median(spark, data_dir):
     result = queries.estimate_release_year(spark, data_dir)
-    years = """SELECT song_id, min(year) FILTER (year > 0) FROM staging_songs
-               WHERE song_id IS NOT NULL GROUP BY song_id"""
+    years = plain_sql("known_release_years")
     assert_same_rows(result.drop("estimated_year").collect(), run_sql(years, data_dir))
     found = result.toPandas()
     known = found.known_year

@@ -22,6 +22,7 @@ from playmart.operators.near_matches import nearest_value, within_two_edits
 from playmart.operators.numbering import number_rows
 from playmart.operators.pagerank import pagerank
 from playmart.operators.pairs import tiled_pairs
+from playmart.operators.relational import narrowed
 from playmart.operators.sequences import OrderedGroups
 from playmart.operators.similar_sets import similar_sets
 from playmart.operators.vector_search import nearest_vectors
@@ -57,6 +58,13 @@ def test_lookups_refuse_joins_that_salting_would_change(spark):
         joins.lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+def test_narrowed_rows_stay_as_different_as_they_were(spark):
+    texts = [None, "", "a", "b", "ab"]
+    values = list(product([1, 2], texts, texts, [None, 0.0, -0.0, 1.0]))
+    rows = table(spark, values * 2, key="int", left="string", right="string", real="double")
+    assert narrowed(rows, ["key"]).distinct().count() == rows.distinct().count() == 150
+
+
 def test_numbering_keeps_a_sort_order(spark):
     in_ranges = spark.range(500).repartitionByRange(6, F.desc("id"))
     descending = in_ranges.sortWithinPartitions(F.desc("id"))
