@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.events import SESSION, logged_plays
@@ -72,7 +72,7 @@ def session_length_quantiles(events: DataFrame) -> DataFrame:
 def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Every track with at least ``share`` of the logged plays, and none with less than half that.
 
-    Tracks are dealt to a fixed number of frequent-item summaries, so that no task merges them all.
+    Tracks are dealt to a fixed number of frequent-item summaries, which bounds what is gathered.
     A summary of m counters errs by under 3.5 / m of its rows, here under a quarter of ``share``.
     """
     most_above_half, counters = math.ceil(2 / share), math.ceil(16 / share)
@@ -84,7 +84,7 @@ def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(top.alias("top"), F.count("*").alias("rows"))
     )
     return (
-        summaries.withColumn("total", F.sum("rows").over(Window.partitionBy()))
+        summaries.agg(F.sum("rows").alias("total"), F.flatten(F.collect_list("top")).alias("top"))
         .select("total", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(F.from_json("item", "artist string, song string").alias("track"), "count")

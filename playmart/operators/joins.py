@@ -58,9 +58,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
 
-    A lookup within the broadcast limit is broadcast and ``rows`` are not shuffled. Beyond it, one
-    pass over the key columns finds the hot keys, and only those are salted. ``rows`` should
-    therefore be cheap to read twice; for others, see :func:`enrich`.
+    A lookup within the broadcast limit is broadcast, and ``rows`` are not shuffled. If instead the
+    rows are that small, their keys sift the lookup where it lies. If neither is, one pass over the
+    key columns finds the hot keys, and only those are salted. ``rows`` should therefore be cheap
+    to read twice; for others, see :func:`enrich`.
     """
     return _join(rows, lookup, keys, how, counted=rows)
 
@@ -125,5 +126,8 @@ def _join(
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(counted):
+        wanted = F.broadcast(counted.select(*keys))
+        return rows.join(lookup.join(wanted, list(keys), "left_semi"), list(keys), how)
     hot = HotKeys(counted, keys)
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)

@@ -37,7 +37,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

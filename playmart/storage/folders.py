@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has written and published. It never removes any other.
+_own_folders: set[str] = set()
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI."""
@@ -56,6 +59,15 @@ def published_whole(spark: SparkSession, parent: str, name: str) -> Iterator[str
     except Exception:
         file_system.delete(draft_path, True)
         raise
+    _own_folders.add(f"{parent}/{name}")
+
+
+def discard_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove ``folder`` if this very process published it, and otherwise leave it alone."""
+    if folder in _own_folders:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        _own_folders.remove(folder)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,12 +127,12 @@ class Table:
         filed.write.partitionBy(_MONTH).parquet(folder)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = f"{self.spec.ddl}, load string"
-        if self.spec.dated_by:
-            schema += f", {_MONTH} date"
+        from_folders = {"load": "string"} | ({_MONTH: "date"} if self.spec.dated_by else {})
+        stored = replace(self.spec, columns={**self.spec.columns, **from_folders})
         if not loads:
-            return self.spark.read.schema(schema).parquet().limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in stored.columns.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(stored.ddl).option("basePath", self.folder)
         return reader.parquet(*(load.folder for load in loads))
 
     def _scan_since(self, loads: Sequence[Load], first_day: dt.date) -> DataFrame:
@@ -144,5 +145,10 @@ class Table:
 class SnapshotTable(Table):
     """A table in which each load replaces the one before. Earlier versions stay readable."""
 
+    def discard_own_versions(self, keep: int = 3) -> None:
+        """Remove the versions that this process wrote, except among the newest ``keep``."""
+        for load in self.loads()[: -max(keep, 1)]:
+            folders.discard_if_own(self.spark, load.folder)
+
     def _current_loads(self) -> list[Load]:
         return self.loads()[-1:]

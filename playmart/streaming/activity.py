@@ -26,7 +26,7 @@ _LISTENERS = TableSpec(
 
 def hourly_activity(events: DataFrame) -> StreamJob:
     """Count each different event in the hour of its own time, whenever it arrives."""
-    return StreamJob("hourly_activity", with_key(events, "ts"), _update_hours)
+    return StreamJob("hourly_activity", with_key(events, "ts"), _update_hours, HOURLY_ACTIVITY)
 
 
 def _update_hours(warehouse: Warehouse, events: DataFrame, load: str) -> None:

@@ -39,11 +39,14 @@ class StreamJob:
         stream: The streaming rows.
         apply_batch: Stores one batch in the warehouse under the given load name. It must be safe
             to call again with the same name, wherever an earlier call stopped.
+        snapshot: A table that every batch replaces. The running job discards the versions that it
+            wrote itself once they are a few batches old.
     """
 
     name: str
     stream: DataFrame
     apply_batch: Callable[[Warehouse, DataFrame, str], None]
+    snapshot: TableSpec | None = None
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Continue from the saved progress: at intervals of ``every``, or until caught up."""
@@ -52,6 +55,8 @@ class StreamJob:
             # Batch numbers start over if the progress is lost. The stream's id keeps them apart.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply_batch(warehouse, batch, f"{stream_id}.{batch_id}")
+            if self.snapshot:
+                warehouse.snapshot(self.snapshot).discard_own_versions()
 
         progress = f"{warehouse.folder('stream_progress')}/{self.name}"
         writer = self.stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)

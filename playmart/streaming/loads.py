@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from playmart.events import logged_plays
-from playmart.incremental.dimensions import upsert_users
+from playmart.incremental.dimensions import CURRENT_USERS, upsert_users
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS
 from playmart.sources.feeds import with_line_numbers, with_scan_position
 from playmart.sources.loading import rejected_records
@@ -52,4 +52,5 @@ def songplay_matching(events: DataFrame, songs: DataFrame) -> StreamJob:
 
 def user_upserts(events: DataFrame) -> StreamJob:
     """Keep each user's current row, and the times of their first and latest play."""
-    return StreamJob("user_upserts", logged_plays(events, "userid", "ts"), upsert_users)
+    plays = logged_plays(events, "userid", "ts")
+    return StreamJob("user_upserts", plays, upsert_users, CURRENT_USERS)

@@ -32,7 +32,8 @@ WINDOW_PLAYS = TableSpec(
 
 def trending_artists(events: DataFrame) -> StreamJob:
     """Count each different play in its four windows, and keep every window's top eight."""
-    return StreamJob("trending_artists", logged_plays(events, "ts", "artist"), _update_charts)
+    plays = logged_plays(events, "ts", "artist")
+    return StreamJob("trending_artists", plays, _update_charts, TRENDING_ARTISTS)
 
 
 def _update_charts(warehouse: Warehouse, plays: DataFrame, load: str) -> None:

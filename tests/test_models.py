@@ -190,6 +190,15 @@ def test_planted_scenes_are_recovered_despite_a_star_whom_everyone_plays(spark):
     assert len({(row.artist_id[0], row.community_id) for row in artists}) == 4
 
 
+def test_scenes_hold_far_more_of_their_listeners_than_chance(spark, data_dir):
+    artists = queries.artist_communities(spark, data_dir).toPandas()
+    links = artists.listeners.sum()
+    inside = (artists.inside_share * artists.listeners).sum() / links
+    by_chance = ((artists.groupby("community_id").listeners.sum() / links) ** 2).sum()
+    assert artists.artist_id.is_unique
+    assert inside - by_chance > 0.5
+
+
 def test_song_vectors_predict_what_unseen_users_play_next(spark, large_data_dir):
     facts = songplay_facts(*Dataset(spark, large_data_dir).staging())
     learned = embeddings.song_vectors(facts.where("user_id % 5 != 0")).collect()

@@ -6,10 +6,13 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from playmart.cli import named_queries
 from playmart.incremental.dimensions import CURRENT_USERS, upsert_users
 from playmart.operators import joins
+from playmart.operators.numbering import number_rows
 from playmart.operators.sequences import SLICE_ROWS, OrderedGroups
 from playmart.plain_sql import plain_sql
 from playmart.reports.queries import user_top_songs
@@ -103,6 +106,25 @@ def test_a_small_batch_sifts_a_large_table_before_it_is_shuffled(wide_spark):
         assert sorted(row.id for row in new.collect()) == list(range(1000, 1005))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_few_rows_sift_a_large_lookup_before_it_is_shuffled(spark, how):
+    rows = spark.range(-2, 3).selectExpr("nullif(id, 0) AS id")
+    joined = joins.lookup_join(rows, spark.range(10**7), ["id"], how)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(joined))
+    assert joined.count() == {"inner": 2, "left": 5, "left_anti": 3}[how]
+
+
+def test_a_retried_task_hands_out_the_same_ids(spark):
+    def fail_first_attempt(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return batches
+
+    shuffled = spark.range(1000).repartition(4).sortWithinPartitions(F.rand())
+    numbered = number_rows(shuffled, "no")
+    assert numbered.mapInArrow(fail_first_attempt, numbered.schema).collect() == numbered.collect()
+
+
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, wide_spark, data_dir):
     by_track = r"BroadcastHashJoin \[artist#"
     assert re.search(by_track, final_plan(top_artists(spark, data_dir)))

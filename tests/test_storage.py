@@ -94,6 +94,15 @@ def test_a_snapshot_shows_its_latest_version(spark, warehouse):
     assert first.collect() == [(1, "a")]
 
 
+def test_only_versions_written_by_this_process_are_discarded(spark, warehouse):
+    stored = warehouse.snapshot(NOTES)
+    notes(spark, (0, "from an earlier run")).write.parquet(f"{stored.folder}/load=000001-earlier")
+    for name in "abc":
+        stored.commit(name, notes(spark, (1, name)))
+    stored.discard_own_versions(keep=2)
+    assert [load.name for load in stored.loads()] == ["earlier", "b", "c"]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = local(scratch.shared_folder(spark))
     assert local(scratch.scratch_location(spark, "x")).is_relative_to(shared)
