@@ -19,6 +19,7 @@ from playmart.models import queries as models
 from playmart.plans import queries as plans
 from playmart.plans.acceptance import standard_report
 from playmart.plans.etl import load_warehouse
+from playmart.plans.outcomes import quarantine_summary
 from playmart.quality import queries as quality
 from playmart.reports import queries as reports
 from playmart.schemas import STAR_TABLES
@@ -102,6 +103,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return standard_report(Warehouse(spark, args.warehouse)).orderBy("section", "place")
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    summary = quarantine_summary(Warehouse(spark, args.warehouse))
+    return summary.orderBy(*summary.columns)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).sql(args.statement)
 
@@ -137,8 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     layout = command("layout", _layout, "store a copy of the star co-located by artist")
     layout.add_argument("--buckets", type=int, help="by default, chosen from the number of facts")
     command("report", _report, "answer the ten standard questions")
+    command("quarantine", _quarantine, "count the rows that loads have set aside, and why")
     command("sql", _sql, "run a SQL query on the seven tables").add_argument("statement")
     query = command("query", _query, "run a named query on a data folder")
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="the folder of delivered Parquet tables")
+    query.add_argument("--data", required=True, help="a warehouse, or a folder of Parquet tables")
     return parser

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import midnight_ms
 from playmart.models import (
     embeddings,
     forecast,
@@ -22,7 +21,7 @@ from playmart.models import (
     segments,
 )
 from playmart.sources.dataset import Dataset
-from playmart.star.rows import CLIENT, songplay_facts
+from playmart.star.reading import Star
 from playmart.storage.warehouse import Warehouse
 
 RECOMMENDATION_CUTOFF = dt.date(2025, 1, 13)
@@ -37,9 +36,8 @@ def recommend_songs(
     cutoff: dt.date = RECOMMENDATION_CUTOFF,
 ) -> DataFrame:
     """Give each user the ten songs that they have not heard and are most likely to play."""
-    events, songs = Dataset(spark, data_dir).staging()
     warehouse = Warehouse(spark, location)
-    facts = songplay_facts(events.where(F.col("ts") < midnight_ms(cutoff)), songs, without=CLIENT)
+    facts = Star(spark, data_dir).facts().where(F.col("start_time").cast("date") < cutoff)
     history = recommendations.listening_history(facts)
     model = recommendations.train(warehouse, history)
     return warehouse.publish("song_recommendations", recommendations.recommend(model, history))
@@ -86,11 +84,11 @@ def estimate_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the played artists into scenes that share listeners."""
-    return scenes.artist_scenes(songplay_facts(*Dataset(spark, data_dir).staging(), without=CLIENT))
+    return scenes.artist_scenes(Star(spark, data_dir).facts())
 
 
 def song_embeddings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Learn and store a vector for each played song, and list its eight nearest songs."""
-    facts = songplay_facts(*Dataset(spark, data_dir).staging(), without=CLIENT)
+    facts = Star(spark, data_dir).facts()
     vectors = Warehouse(spark, location).publish("song_vectors", embeddings.song_vectors(facts))
     return embeddings.nearest_songs(vectors)

@@ -36,6 +36,20 @@ def table_census(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """The rows that loads have set aside, by table, reason and first offending column."""
+    columns = "string(NULL) AS table_name", "string(NULL) AS reason", "string(NULL) AS column_name"
+    parts = [warehouse.spark.range(0).selectExpr(*columns)]
+    for spec in WAREHOUSE_TABLES:
+        rows = warehouse.table(spec).read_quarantine()
+        if rows is None:
+            continue
+        if spec in STAR_TABLES:
+            rows = rows.selectExpr("'missing_value' AS reason", "missing_columns[0] AS column_name")
+        parts.append(rows.select(F.lit(spec.name).alias("table_name"), "reason", "column_name"))
+    return stack(parts).groupBy(*parts[0].columns).agg(F.count("*").alias("row_count"))
+
+
 def reset_and_report(warehouse: Warehouse) -> DataFrame:
     """Reset the warehouse, and compare each table's rows before and after."""
     before = checkpoint(row_counts(warehouse.read_tables())).toDF("table_name", "rows_before")

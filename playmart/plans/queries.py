@@ -27,6 +27,15 @@ def run_etl(spark: SparkSession, data_dir: str, location: str | None = None) ->
     return lookup_join(facts, times, [TIME.primary_key])
 
 
+def quarantine_summary(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Run the job, and count what it set aside by table, reason and column."""
+    warehouse = Warehouse(spark, location)
+    EtlRun(warehouse, Dataset(spark, data_dir).feeds(), INITIAL_LOAD).start()
+    return outcomes.quarantine_summary(warehouse)
+
+
 def reset_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load a whole warehouse, reset it, and return each table's rows before and after."""
     warehouse = Warehouse(spark, location)

@@ -8,29 +8,29 @@ from playmart.operators.relational import stack
 from playmart.quality import constraints, profiles, reconciliation
 from playmart.schemas import ARTISTS, SONGS, STAGING_TABLES, USERS
 from playmart.sources.dataset import Dataset
-from playmart.star import rows
+from playmart.star.reading import Star
+from playmart.star.rows import CLIENT, offered_star
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each required column of the star, the offered rows that leave it null."""
-    offered = rows.offered_star(*Dataset(spark, data_dir).staging(), without=rows.CLIENT)
+    offered = offered_star(*Dataset(spark, data_dir).staging(), without=CLIENT)
     return constraints.null_violations(offered)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of the star's primary and foreign keys, which no load enforces."""
-    star = rows.accepted_star(*Dataset(spark, data_dir).staging(), without=rows.CLIENT)
-    return constraints.key_violations(star)
+    return constraints.key_violations(Star(spark, data_dir).tables(without=CLIENT))
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which attributes disagree where a user, song or artist id has several rows."""
-    events, songs = Dataset(spark, data_dir).staging()
+    star = Star(spark, data_dir)
     return stack(
         [
-            constraints.attribute_conflicts(USERS, rows.user_rows(events)),
-            constraints.attribute_conflicts(SONGS, rows.song_rows(songs)),
-            constraints.attribute_conflicts(ARTISTS, rows.artist_rows(songs)),
+            constraints.attribute_conflicts(USERS, star.users()),
+            constraints.attribute_conflicts(SONGS, star.songs()),
+            constraints.attribute_conflicts(ARTISTS, star.artists()),
         ]
     )
 
@@ -48,8 +48,7 @@ def log_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unevenly each candidate distribution key would spread the fact table."""
-    facts = rows.songplay_facts(*Dataset(spark, data_dir).staging(), without=rows.CLIENT)
-    return profiles.key_skew(facts)
+    return profiles.key_skew(Star(spark, data_dir).facts())
 
 
 def reconcile_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,71 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.reports import affinity, attributes, calendar, charts
-from playmart.sources.dataset import Dataset
-from playmart.star.rows import CLIENT, artist_rows, song_rows, songplay_facts, user_rows
+from playmart.star.reading import Star
 from playmart.storage.warehouse import Warehouse
 
 
 def songplay_details(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return one wide row per play, with its song, artist, user and time attributes."""
-    events, songs = Dataset(spark, data_dir).staging()
-    wide = attributes.songplay_details(
-        songplay_facts(events, songs), user_rows(events), song_rows(songs), artist_rows(songs)
-    )
+    star = Star(spark, data_dir)
+    facts = star.facts(without=())
+    wide = attributes.songplay_details(facts, star.users(), star.songs(), star.artists())
     return Warehouse(spark, location).publish("songplay_details", wide)
 
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare catalogue and listening by release decade, including songs that nobody plays."""
-    songs = Dataset(spark, data_dir).songs()
-    return attributes.plays_by_release_decade(_facts(spark, data_dir), songs)
+    star = Star(spark, data_dir)
+    return attributes.plays_by_release_decade(star.facts(), star.data.songs())
 
 
 def plays_by_artist_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where the played music comes from, on a five-degree grid."""
-    artists = artist_rows(Dataset(spark, data_dir).songs())
-    return attributes.plays_by_artist_origin(_facts(spark, data_dir), artists)
+    star = Star(spark, data_dir)
+    return attributes.plays_by_artist_origin(star.facts(), star.artists())
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count plays and listeners for every hour of the week."""
-    return calendar.plays_by_weekday_hour(_facts(spark, data_dir))
+    return calendar.plays_by_weekday_hour(Star(spark, data_dir).facts())
 
 
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count plays, listeners and songs per day, week, month, year and in total, by level."""
-    return calendar.calendar_rollup(_facts(spark, data_dir))
+    return calendar.calendar_rollup(Star(spark, data_dir).facts())
 
 
 def monthly_artist_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all artists by id each month, with their audience and their share of the plays."""
-    return charts.monthly_artist_share(_facts(spark, data_dir))
+    return charts.monthly_artist_share(Star(spark, data_dir).facts())
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's eight most played songs, with their movement since the week before."""
-    return charts.weekly_song_chart(_facts(spark, data_dir))
+    return charts.weekly_song_chart(Star(spark, data_dir).facts())
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each location's eight most played artists, and how local their success is."""
-    return charts.top_artists_by_location(_facts(spark, data_dir, without=("user_agent",)))
+    return charts.top_artists_by_location(Star(spark, data_dir).facts(without=["user_agent"]))
 
 
 def user_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's eight most played songs."""
-    return charts.user_top_songs(_facts(spark, data_dir))
+    return charts.user_top_songs(Star(spark, data_dir).facts())
 
 
 def artist_colistening(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each artist, the eight artists most often heard in the same sessions."""
-    return affinity.related_artists(_facts(spark, data_dir))
+    return affinity.related_artists(Star(spark, data_dir).facts())
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which song follows which within sessions, as a basis for autoplay."""
-    return affinity.song_transitions(_facts(spark, data_dir))
-
-
-def _facts(spark: SparkSession, data_dir: str, without: tuple[str, ...] = CLIENT) -> DataFrame:
-    return songplay_facts(*Dataset(spark, data_dir).staging(), without)
+    return affinity.song_transitions(Star(spark, data_dir).facts())

@@ -1,4 +1,7 @@
-"""A data folder: the delivered tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""A data folder: delivered tables, each a Parquet file or folder called ``<name>.parquet``.
+
+A warehouse can serve as one too, for the tables that it holds.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,8 @@ from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, Tabl
 from playmart.session import estimated_bytes
 from playmart.sources.feeds import Feeds
 from playmart.storage import folders
+from playmart.storage.tables import Table
+from playmart.storage.warehouse import Warehouse
 
 INCOMING_EVENTS = TableSpec("incoming_events", {"batch_date": "date", **STAGING_EVENTS.columns})
 INCOMING_SONGS = TableSpec("incoming_songs", {"batch_date": "date", **STAGING_SONGS.columns})
@@ -25,6 +30,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._as_warehouse = Warehouse(spark, folder)
 
     def events(self) -> DataFrame:
         """The staged activity log: one row per logged request."""
@@ -64,13 +70,22 @@ class Dataset:
         """Both raw feeds and the path list."""
         return Feeds(self.log_lines(), self.json_paths(), self.song_files())
 
+    def stored(self, spec: TableSpec) -> Table | None:
+        """The warehouse table of this kind, if the folder is a warehouse that has loaded it."""
+        table = self._as_warehouse.table(spec)
+        return table if table.loads() else None
+
     def stream_source(self, spec: TableSpec) -> str:
         """A table's location as a pattern, the form in which a stream also accepts a lone file."""
+        if stored := self.stored(spec):
+            return stored.load_pattern
         if f"{spec.name}.parquet" not in folders.child_names(self.spark, self.folder):
             raise FileNotFoundError(f"{self.folder} has no {spec.name}.parquet")
         return f"{self.folder}/{{{spec.name}.parquet}}"
 
     def _read(self, spec: TableSpec) -> DataFrame:
+        if stored := self.stored(spec):
+            return stored.read()
         return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
 
     def _spread(self, records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from playmart.concurrency import map_together
 from playmart.operators.joins import SALTS, HotKeys
 from playmart.operators.relational import count_by
 from playmart.schemas import ARTISTS, SONGPLAYS, STAR_TABLES, TableSpec
-from playmart.star.questions import plays_with_artists
+from playmart.star.questions import BESIDE_A_FACT, plays_with_artists
 from playmart.storage import folders
 from playmart.storage.warehouse import Warehouse, sql_text
 
@@ -85,8 +85,8 @@ class StarLayout:
         """Each fact with every row of its artist. Only the facts of hit artists may be moved."""
         colocated, hits = self._facts()
         artists = self.read(ARTISTS)
-        spread = plays_with_artists(hits, artists)
-        return colocated.join(artists, _KEY).toDF(*spread.columns).unionByName(spread)
+        in_place = colocated.join(artists.withColumnsRenamed(BESIDE_A_FACT), _KEY)
+        return plays_with_artists(hits, artists).unionByName(in_place)
 
     def join_sizes(self) -> DataFrame:
         """Per artist id: its dimension rows, its facts, and the rows that joining them gives."""

@@ -7,20 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schemas import (
-    ARTISTS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    TIME,
-    USERS,
-    TableSpec,
-)
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, TIME, USERS, TableSpec
 from playmart.sources.dataset import Dataset
-from playmart.star import questions, rows
+from playmart.star import questions
 from playmart.star.filling import StarLoad
 from playmart.star.layout import StarLayout
+from playmart.star.reading import Star
+from playmart.star.rows import CLIENT
 from playmart.storage.warehouse import Warehouse
 
 
@@ -51,34 +44,32 @@ def build_time(spark: SparkSession, data_dir: str, location: str | None = None)
 
 def write_star_layout(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the star co-located by artist, and return the size of each artist's join."""
-    star = rows.accepted_star(*Dataset(spark, data_dir).staging())
+    star = Star(spark, data_dir).tables()
     return StarLayout.write(Warehouse(spark, location), star).join_sizes()
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the two staging tables and of the five tables built from them."""
-    events, songs = Dataset(spark, data_dir).staging()
-    star = rows.star_around(rows.songplay_facts(events, songs, without=rows.CLIENT), events, songs)
-    return questions.row_counts({STAGING_EVENTS.name: events, STAGING_SONGS.name: songs, **star})
+    star = Star(spark, data_dir)
+    staging = {spec.name: rows for spec, rows in zip(STAGING_TABLES, star.data.staging())}
+    return questions.row_counts(staging | star.tables(without=CLIENT))
 
 
 def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the user dimension per subscription level."""
-    return questions.users_by_level(rows.user_rows(Dataset(spark, data_dir).events()))
+    return questions.users_by_level(Star(spark, data_dir).users())
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the eight most played artist names."""
-    events, songs = Dataset(spark, data_dir).staging()
-    facts = rows.songplay_facts(events, songs, without=rows.CLIENT)
-    return questions.top_artists(facts, rows.artist_rows(songs))
+    star = Star(spark, data_dir)
+    return questions.top_artists(star.facts(), star.artists())
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the eight most played song titles."""
-    events, songs = Dataset(spark, data_dir).staging()
-    facts = rows.songplay_facts(events, songs, without=rows.CLIENT)
-    return questions.top_songs(facts, rows.song_rows(songs))
+    star = Star(spark, data_dir)
+    return questions.top_songs(star.facts(), star.songs())
 
 
 def _build(spark: SparkSession, data_dir: str, location: str | None, spec: TableSpec) -> DataFrame:

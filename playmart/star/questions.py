@@ -11,10 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich
 from playmart.operators.ranking import CHART_SIZE, top_k
 from playmart.operators.relational import count_by, stack
 
+# What an artist's columns are called next to those of a fact, which has a location of its own.
+BESIDE_A_FACT = {"name": "artist_name", "location": "artist_location"}
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``table_name``."""
@@ -43,13 +46,12 @@ def top_songs(songplays: DataFrame, songs: DataFrame, k: int = CHART_SIZE) -> Da
 
 def plays_with_artists(songplays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each fact with every dimension row of its artist."""
-    described = artists.withColumnsRenamed({"name": "artist_name", "location": "artist_location"})
-    return lookup_join(songplays, described, ["artist_id"])
+    return enrich(songplays, (artists.withColumnsRenamed(BESIDE_A_FACT), ["artist_id"]))
 
 
 def plays_with_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Each fact with every dimension row of its song; a fact without one drops out."""
-    return lookup_join(songplays, songs.drop("artist_id"), ["song_id"])
+    return enrich(songplays, (songs.drop("artist_id"), ["song_id"]))
 
 
 def _most_played(

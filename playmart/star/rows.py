@@ -15,7 +15,6 @@ from playmart.events import TRACK, logged_plays
 from playmart.functions.nulls import all_present
 from playmart.functions.times import SECOND_MS, calendar_parts, utc_time
 from playmart.operators.joins import lookup_join
-from playmart.operators.numbering import number_rows
 from playmart.operators.relational import narrowed, project, with_key
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
@@ -126,14 +125,6 @@ def offered_star(
     return star_around(songplays, events, songs) | {SONGS.name: offered_songs(songs)}
 
 
-def accepted_star(
-    events: DataFrame, songs: DataFrame, without: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """The five tables as a load into an empty warehouse would store them."""
-    songplays = number_rows(songplay_facts(events, songs, without), SONGPLAYS.identity)
-    return star_around(songplays, events, songs)
-
-
 def star_around(songplays: DataFrame, events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
     """The given facts and their four dimensions, by table name."""
     return {

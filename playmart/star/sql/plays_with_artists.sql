@@ -1,4 +1,3 @@
-SELECT f.artist_id, f.* EXCLUDE (artist_id), a.name AS artist_name,
-       a.location AS artist_location, a.latitude, a.longitude
+SELECT f.*, a.name AS artist_name, a.location AS artist_location, a.latitude, a.longitude
 FROM (${songplay_facts}) f
 JOIN (${artist_rows}) a ON a.artist_id = f.artist_id

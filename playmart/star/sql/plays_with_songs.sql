@@ -1,3 +1,3 @@
-SELECT f.song_id, f.* EXCLUDE (song_id), s.title, s.year, s.duration
+SELECT f.*, s.title, s.year, s.duration
 FROM (${songplay_facts}) f
 JOIN (${song_rows}) s ON s.song_id = f.song_id

@@ -15,6 +15,7 @@ from playmart.schemas import SONGPLAYS, USERS
 from playmart.sources.dataset import Dataset
 from playmart.star import questions, rows
 from playmart.star.layout import StarLayout
+from playmart.star.reading import Star
 from playmart.storage.inserts import insert
 from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
@@ -55,14 +56,14 @@ def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_plays_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each fact with every dimension row of its artist."""
-    events, songs = Dataset(spark, data_dir).staging()
-    return questions.plays_with_artists(rows.songplay_facts(events, songs), rows.artist_rows(songs))
+    star = Star(spark, data_dir)
+    return questions.plays_with_artists(star.facts(without=()), star.artists())
 
 
 def join_plays_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each fact with every dimension row of its song."""
-    events, songs = Dataset(spark, data_dir).staging()
-    return questions.plays_with_songs(rows.songplay_facts(events, songs), rows.song_rows(songs))
+    star = Star(spark, data_dir)
+    return questions.plays_with_songs(star.facts(without=()), star.songs())
 
 
 def count_by(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def append_table(spark: SparkSession, data_dir: str, location: str | None = None
 def write_with_layout(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the star in its layout, and show facts joined to artists as a later reader would."""
     warehouse = Warehouse(spark, location)
-    StarLayout.write(warehouse, rows.accepted_star(*Dataset(spark, data_dir).staging()))
+    StarLayout.write(warehouse, Star(spark, data_dir).tables())
     return StarLayout.open(warehouse).plays_with_artists().drop(SONGPLAYS.identity)
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # The folders that this process has written and published. It never removes any other.
@@ -19,12 +19,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside ``folder`` that match a glob; none if there is no such folder."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    matching = file_system.listStatus(path, _hadoop(spark, "GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def make(spark: SparkSession, folder: str) -> None:
@@ -70,6 +71,10 @@ def discard_if_own(spark: SparkSession, folder: str) -> None:
         _own_folders.remove(folder)
 
 
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -44,6 +44,11 @@ class Table:
         self.folder = folder
         self.spec = spec
 
+    @property
+    def load_pattern(self) -> str:
+        """A path pattern for the committed loads, through which a stream can follow the table."""
+        return f"{self.folder}/load=*"
+
     def loads(self) -> list[Load]:
         """The committed loads, oldest first."""
         matches = map(_LOAD_FOLDER.fullmatch, folders.child_names(self.spark, self.folder))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,9 +139,10 @@ class Warehouse:
         self.spark.sql(statement)
 
     def _generation(self, name: str) -> int:
-        pattern = re.compile(rf"{re.escape(name)}\.(\d+)")
-        matches = map(pattern.fullmatch, folders.child_names(self.spark, self.location))
-        return max((int(match[1]) for match in matches if match), default=1)
+        """1, unless a reset had to start the table over in ``<name>.2``, ``<name>.3``, ..."""
+        later = folders.child_names(self.spark, self.location, f"{name}.*")
+        suffixes = (folder.removeprefix(f"{name}.") for folder in later)
+        return max((int(suffix) for suffix in suffixes if suffix.isdigit()), default=1)
 
     def _folder_of(self, name: str, generation: int) -> str:
         return f"{self.location}/{name}" + (f".{generation}" if generation > 1 else "")

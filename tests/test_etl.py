@@ -99,10 +99,23 @@ def test_the_command_line_resets_loads_and_answers(command, inputs, tmp_path):
     assert ("top_songs", 1, "One", 2) in command("report", *target)
     question = "SELECT weekday, count(*) n FROM songplays JOIN time USING (start_time) GROUP BY 1"
     assert command("sql", *target, question) == [(0, 2)]
+    assert command("quarantine", *target) == [("songs", "missing_value", "year", 1)]
     assert sorted(count for _, count in command("layout", *target)) == [1, 1, 1, 2, 2]
     assert dict(command("reset", *target)) == dict.fromkeys(FULL_COUNTS, 0)
 
 
+def test_named_queries_read_the_stored_tables_of_a_warehouse(spark, command, warehouse, inputs):
+    for name in ("monday", "again"):
+        EtlRun(warehouse, read_feeds(spark, *inputs), name).start()
+
+    def answer(query):
+        return command("query", query, "--data", warehouse.location)
+
+    assert dict(answer("table_row_counts")) == {name: 2 * n for name, n in FULL_COUNTS.items()}
+    assert answer("top_songs") == [("One", 8)]
+    assert [hour.events for hour in answer("stream_hourly_activity")] == [3]
+
+
 def test_the_command_line_lists_and_runs_named_queries(command, data_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "top_artists" in capsys.readouterr().out

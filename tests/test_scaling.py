@@ -114,6 +114,14 @@ def test_a_few_rows_sift_a_large_lookup_before_it_is_shuffled(spark, how):
     assert joined.count() == {"inner": 2, "left": 5, "left_anti": 3}[how]
 
 
+def test_an_iteration_shuffles_only_its_lookups(shuffling_spark):
+    edges = materialize(shuffling_spark.range(1000).selectExpr("id % 7 AS node", "id AS target"))
+    with joins.repeated_lookups(edges, "node", broadcast=False) as edges_of:
+        plan = final_plan(edges_of(shuffling_spark.range(7).toDF("node")))
+    between_join_and_edges = plan[plan.index("Join") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in between_join_and_edges
+
+
 def test_a_retried_task_hands_out_the_same_ids(spark):
     def fail_first_attempt(batches):
         if TaskContext.get().attemptNumber() == 0:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart.errors import MissingValuesError
+from playmart.operators.numbering import number_rows
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES
 from playmart.star import questions, rows
 from playmart.star.filling import StarLoad
@@ -21,6 +22,11 @@ from tests.support.plans import final_plan
 from tests.support.rows import at, event, events, song, songs
 
 
+def star_of(log, catalogue):
+    songplays = number_rows(rows.songplay_facts(log, catalogue), SONGPLAYS.identity)
+    return rows.star_around(songplays, log, catalogue)
+
+
 @pytest.fixture(scope="module")
 def star(spark):
     catalogue = songs(
@@ -43,7 +49,7 @@ def star(spark):
         event(userid=4, page="Home"),
         event(userid=None, page="Login", artist=None, song=None, length=None),
     )
-    return rows.accepted_star(log, catalogue)
+    return star_of(log, catalogue)
 
 
 def test_facts_are_exact_matches_merged_within_a_second(star):
@@ -96,7 +102,7 @@ def layout(shuffling_spark, tmp_path_factory):
     catalogue = [song(song_id=f"S{n}", artist_id=f"A{n}", title=f"T{n}") for n in range(60)]
     log = [event(song=f"T{n % 2 and n % 59}", ts=-n % 977 * 1000, userid=n % 9) for n in range(600)]
     warehouse = Warehouse(spark, location)
-    star = rows.accepted_star(events(spark, *log), songs(spark, *catalogue))
+    star = star_of(events(spark, *log), songs(spark, *catalogue))
     written = StarLayout.write(warehouse, star)
     for spec in STAR_TABLES:
         spark.sql(f"DROP TABLE {written.catalog_name(spec)}")
@@ -125,7 +131,8 @@ def test_an_artist_has_the_same_bucket_in_both_tables(layout):
 
 
 def test_facts_and_artists_join_without_a_shuffle(layout):
-    joined = layout.read(SONGPLAYS).join(layout.read(ARTISTS), "artist_id")
+    facts, artists = layout.read(SONGPLAYS), layout.read(ARTISTS)
+    joined = facts.join(artists, facts.artist_id == artists.artist_id).drop(artists.artist_id)
     assert "Exchange" not in final_plan(joined)
     assert_same_rows(layout.plays_with_artists().collect(), joined.collect())
 
