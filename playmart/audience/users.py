@@ -10,7 +10,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.relational import count_by, with_key
 from playmart.operators.sequences import OrderedGroups
 from playmart.operators.similar_sets import similar_sets
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 
 def similar_listeners(events: DataFrame, threshold: float = 0.5, min_tracks: int = 10) -> DataFrame:

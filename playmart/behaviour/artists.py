@@ -11,7 +11,7 @@ from playmart.events import SESSION, logged_plays
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.pagerank import pagerank
 from playmart.operators.sequences import OrderedGroups
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 
 def frequent_artist_sets(

@@ -12,7 +12,7 @@ from playmart.functions.nulls import all_present
 from playmart.functions.times import SECOND_MS
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 UPGRADE_PAGE = "Upgrade"
 CONFIRM_UPGRADE_PAGE = "Confirm Upgrade"

@@ -22,8 +22,8 @@ from playmart.plans.etl import load_warehouse
 from playmart.plans.outcomes import quarantine_summary
 from playmart.quality import queries as quality
 from playmart.reports import queries as reports
+from playmart.runtime.session import build_session
 from playmart.schemas import STAR_TABLES
-from playmart.session import build_session
 from playmart.sources import queries as sources
 from playmart.star import queries as star
 from playmart.star import steps

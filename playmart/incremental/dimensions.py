@@ -16,8 +16,8 @@ from playmart.functions.nulls import all_present, missing_names
 from playmart.incremental.deliveries import Delivery
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import project
+from playmart.runtime.session import fits_broadcast
 from playmart.schemas import SONGS, USERS, TableSpec
-from playmart.session import fits_broadcast
 from playmart.star.rows import USER_COLUMNS
 from playmart.storage.warehouse import Warehouse
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import literal_rows
+from playmart.runtime.scratch import materialize
 from playmart.schemas import SONGPLAYS, TableSpec
 from playmart.star.rows import match_plays, offered_songplays, play_rows, track_ids
-from playmart.storage.inserts import days_of, insert_new, insert_new_by_day
+from playmart.storage.inserts import days_of, insert, insert_new, not_stored
 from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
 
@@ -52,7 +53,10 @@ def merge_deliveries(warehouse: Warehouse, incoming: DataFrame, songs: DataFrame
     plays = play_rows(incoming.where(F.col("batch_date").isin(due)), "batch_date")
     matches = match_plays(plays, track_ids(songs))
     offered = matches.groupBy(*_FACT).agg(F.min("batch_date").alias("first_batch"))
-    insert_new_by_day(table, offered, "first_batch", due, compared=_FACT)
+    new = not_stored(table, offered, _FACT).hint("rebalance", "first_batch")
+    new = materialize(new, "first_batch")
+    for day in due:
+        insert(table, new.where(F.col("first_batch") == day), day.isoformat())
 
 
 def refresh_daily_song_plays(warehouse: Warehouse) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playmart.events import FREE, PAID, distinct_events, is_play
 from playmart.functions.times import DAY_MS, WEEK_MS, midnight_ms, whole_units
 from playmart.operators.relational import literal_rows
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.runtime.scratch import checkpoint, materialize
 from playmart.storage.warehouse import Warehouse
 
 PERIOD_MS = 4 * WEEK_MS

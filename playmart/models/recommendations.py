@@ -17,7 +17,7 @@ from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_group
 from playmart.operators.relational import count_by, stack
 from playmart.operators.sequences import OrderedGroups
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 RECOMMENDATIONS_PER_USER = 10

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import with_key
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 # Careers are short next to the catalogue's span, so one dated song outweighs the wider average.
 PRIOR_SONGS = 0.1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.events import distinct_plays
 from playmart.functions.times import HOUR_MS, utc_date, weekday, whole_units
 from playmart.operators.relational import literal_rows
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.runtime.scratch import checkpoint, materialize
 from playmart.storage.warehouse import Warehouse
 
 SEGMENTS = 6

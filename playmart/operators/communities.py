@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.nulls import sum_or_zero
 from playmart.operators.joins import lookup_join, repeated_lookups
-from playmart.session import fits_broadcast
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
+from playmart.runtime.session import fits_broadcast
 
 MAX_TURNS = 12
 MIN_MODULARITY_GAIN = 0.01

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:

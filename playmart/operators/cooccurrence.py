@@ -17,8 +17,8 @@ from playmart.functions.hashes import set_fingerprint
 from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_group
-from playmart.session import shuffle_partitions
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
+from playmart.runtime.session import shuffle_partitions
 
 MIN_SHARED = 2
 CROWDED_ABOVE = 256

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup_join
 from playmart.operators.numbering import number_rows
 from playmart.operators.relational import stack
-from playmart.session import shuffle_partitions
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.runtime.scratch import checkpoint, materialize
+from playmart.runtime.session import shuffle_partitions
 
 
 def frequent_sets(

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import fits_broadcast, shuffle_partitions
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.runtime.scratch import checkpoint, materialize
+from playmart.runtime.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 SALTS = "_salts"

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.storage.scratch import checkpoint
+from playmart.runtime.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1

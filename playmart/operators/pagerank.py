@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import enrich, repeated_lookups
 from playmart.operators.numbering import number_rows
 from playmart.operators.relational import literal_rows
-from playmart.session import fits_broadcast
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.runtime.scratch import checkpoint, materialize
+from playmart.runtime.session import fits_broadcast
 
 # The node that holds the part of the score which all nodes have alike.
 _EVERYONE = -1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.session import shuffle_partitions
+from playmart.runtime.session import shuffle_partitions
 
 TILE_SIZE = 256
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 # The length of every published top list.
 CHART_SIZE = 8

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playmart.functions.hashes import set_fingerprint
 from playmart.operators.joins import lookup_join
 from playmart.operators.pairs import tiled_pairs
-from playmart.session import shuffle_partitions
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
+from playmart.runtime.session import shuffle_partitions
 
 CHUNK_SIZE = 4096
 # The chance of overlooking a pair that just meets the threshold. It falls steeply above that.

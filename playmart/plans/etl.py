@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from playmart.concurrency import map_together
+from playmart.runtime.concurrency import map_together
 from playmart.schemas import (
     DIMENSIONS,
     SONGPLAYS,

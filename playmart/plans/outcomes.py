@@ -11,10 +11,10 @@ from playmart.errors import MissingValuesError
 from playmart.functions.nulls import all_present
 from playmart.operators.relational import stack
 from playmart.plans.etl import EtlRun
+from playmart.runtime.scratch import checkpoint
 from playmart.schemas import STAR_TABLES, WAREHOUSE_TABLES
 from playmart.star.filling import StarLoad
 from playmart.star.questions import row_counts
-from playmart.storage.scratch import checkpoint
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -9,7 +9,7 @@ from playmart.functions.times import period_start
 from playmart.operators.joins import enrich
 from playmart.operators.ranking import CHART_SIZE, rank_by_count, top_per_group
 from playmart.reports.measures import play_measures
-from playmart.storage.scratch import materialize
+from playmart.runtime.scratch import materialize
 
 
 def monthly_artist_share(facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage import folders
+from playmart.runtime import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,13 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     This costs a little more than :func:`checkpoint`. In return, later steps read only the
-    columns they need, and joins are planned from the true size of the rows.
+    columns and partitions they need, and joins are planned from the true size of the rows.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
+    return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.runtime import folders
+from playmart.runtime.session import estimated_bytes
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TableSpec
-from playmart.session import estimated_bytes
 from playmart.sources.feeds import Feeds
-from playmart.storage import folders
 from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse
 

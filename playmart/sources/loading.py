@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from playmart.errors import RejectedRecordsError
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
+from playmart.runtime.scratch import checkpoint
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 from playmart.sources.feeds import Feeds, with_line_numbers
 from playmart.sources.records import LOADED, REJECTED, has_verdict, parse_records
-from playmart.storage.scratch import checkpoint
 from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse
 

@@ -13,12 +13,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import map_together
 from playmart.operators.joins import SALTS, HotKeys
 from playmart.operators.relational import count_by
+from playmart.runtime import folders
+from playmart.runtime.concurrency import map_together
 from playmart.schemas import ARTISTS, SONGPLAYS, STAR_TABLES, TableSpec
 from playmart.star.questions import BESIDE_A_FACT, plays_with_artists
-from playmart.storage import folders
 from playmart.storage.warehouse import Warehouse, sql_text
 
 FACTS_PER_BUCKET = 8_000_000

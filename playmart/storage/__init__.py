@@ -1 +1 @@
-"""Where results are kept: Parquet tables, the warehouse that groups them, and scratch space."""
+"""Where results are kept: Parquet tables, inserts into them, and the warehouse that groups them."""

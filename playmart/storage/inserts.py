@@ -12,7 +12,7 @@ from playmart.errors import MissingValuesError
 from playmart.functions.nulls import all_present, missing_names
 from playmart.operators.joins import rows_not_in
 from playmart.operators.numbering import number_checkpointed_rows
-from playmart.storage.scratch import checkpoint
+from playmart.runtime.scratch import checkpoint
 from playmart.storage.tables import Table
 
 
@@ -25,41 +25,12 @@ def insert(table: Table, rows: DataFrame, load: str, *, strict: bool = False) ->
     Raises:
         MissingValuesError: If ``strict`` is set and a row lacks a required value.
     """
-    if not table.has_load(load):
-        rows = rows.select(*table.spec.supplied_columns)
-        _commit_checked(table, checkpoint(rows) if table.spec.identity else rows, load, strict)
-
-
-def insert_new(
-    table: Table, rows: DataFrame, load: str, compared: Sequence[str] | None = None
-) -> None:
-    """Insert those of the distinct ``rows`` that a dated table does not hold yet.
-
-    Rows are equal if their ``compared`` columns are; by default, all columns.
-    """
-    if not table.has_load(load):
-        insert(table, _not_stored(table, rows, compared or rows.columns), load)
-
-
-def insert_new_by_day(
-    table: Table, rows: DataFrame, batch: str, days: Sequence[dt.date], compared: Sequence[str]
-) -> None:
-    """One :func:`insert_new` for each of ``days`` in the date column ``batch``, named after it.
-
-    The rows must be distinct across days. They are then compared with the table only once.
-    """
-    new = checkpoint(_not_stored(table, rows, compared).select(*table.spec.supplied_columns))
-    for day in days:
-        _commit_checked(table, new.where(F.col(batch) == day), day.isoformat(), strict=False)
-
-
-def days_of(rows: DataFrame, time: str) -> list[dt.date]:
-    """The different dates in a date or timestamp column, ascending."""
-    return sorted(filter(None, _rows_per_day(rows, time)))
-
-
-def _commit_checked(table: Table, rows: DataFrame, load: str, strict: bool) -> None:
+    if table.has_load(load):
+        return
     spec = table.spec
+    rows = rows.select(*spec.supplied_columns)
+    if spec.identity:
+        rows = checkpoint(rows)
     complete = all_present(spec.checked_columns)
     accepted, refused = rows.where(complete), rows.where(~complete)
 
@@ -74,8 +45,19 @@ def _commit_checked(table: Table, rows: DataFrame, load: str, strict: bool) -> N
     table.commit(load, accepted, quarantine)
 
 
-def _not_stored(table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """Equal rows have equal dates, so however late they are, only their own days are read."""
+def insert_new(
+    table: Table, rows: DataFrame, load: str, compared: Sequence[str] | None = None
+) -> None:
+    """Insert the rows that are :func:`not_stored` yet, by default comparing all their columns."""
+    if not table.has_load(load):
+        insert(table, not_stored(table, rows, compared or rows.columns), load)
+
+
+def not_stored(table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Those of the distinct ``rows`` that no row of a dated table equals in ``compared``.
+
+    Equal rows have equal dates, so however late they arrive, only their own days are read.
+    """
     if not table.loads():
         return rows
     rows = checkpoint(rows)
@@ -84,6 +66,11 @@ def _not_stored(table: Table, rows: DataFrame, compared: Sequence[str]) -> DataF
     return rows_not_in(rows, stored, compared, sum(per_day.values()))
 
 
+def days_of(rows: DataFrame, time: str) -> list[dt.date]:
+    """The different dates in a date or timestamp column, ascending."""
+    return sorted(filter(None, _rows_per_day(rows, time)))
+
+
 def _rows_per_day(rows: DataFrame, time: str) -> dict[dt.date | None, int]:
     # The calendar bounds what is collected here.
     return dict(rows.groupBy(F.col(time).cast("date")).count().collect())

@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.runtime import folders
 from playmart.schemas import TableSpec
-from playmart.storage import folders
 
 # The usual name for the load that first fills a table.
 INITIAL_LOAD = "initial"

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import stack
+from playmart.runtime import folders
+from playmart.runtime.scratch import scratch_location
 from playmart.schemas import WAREHOUSE_TABLES, TableSpec
-from playmart.storage import folders
 from playmart.storage.partitioned import PartitionedTable
-from playmart.storage.scratch import scratch_location
 from playmart.storage.tables import SnapshotTable, Table
 
 logger = logging.getLogger(__name__)

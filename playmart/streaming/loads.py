@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from playmart.events import logged_plays
 from playmart.incremental.dimensions import CURRENT_USERS, upsert_users
+from playmart.runtime.scratch import checkpoint, materialize
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS
 from playmart.sources.feeds import with_line_numbers, with_scan_position
 from playmart.sources.loading import rejected_records
 from playmart.sources.records import LOADED, has_verdict, parse_records
 from playmart.star.rows import offered_songplays, track_ids
 from playmart.storage.inserts import insert_new
-from playmart.storage.scratch import checkpoint, materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.jobs import StreamJob
 

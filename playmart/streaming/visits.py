@@ -11,8 +11,8 @@ from playmart.events import is_play
 from playmart.functions.nulls import all_present
 from playmart.functions.times import MINUTE_MS, utc_time, whole_units
 from playmart.operators.joins import lookup_join
+from playmart.runtime.scratch import checkpoint, materialize
 from playmart.schemas import TableSpec
-from playmart.storage.scratch import checkpoint, materialize
 from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.jobs import StreamJob

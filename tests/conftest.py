@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from playmart.session import build_session
+from playmart.runtime.session import build_session
 from playmart.storage.warehouse import Warehouse
 from tests.support.odd_rows import odd_tables
 from tests.support.rows import write_data_folder

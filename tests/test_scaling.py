@@ -16,8 +16,8 @@ from playmart.operators.numbering import number_rows
 from playmart.operators.sequences import SLICE_ROWS, OrderedGroups
 from playmart.plain_sql import plain_sql
 from playmart.reports.queries import user_top_songs
+from playmart.runtime.scratch import materialize
 from playmart.star.queries import top_artists
-from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 from tests.support.background import started_ahead
 from tests.support.compare import assert_matches_sql

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans.queries import reset_warehouse
+from playmart.runtime import scratch
 from playmart.schemas import STAGING_SONGS, WAREHOUSE_TABLES, TableSpec
-from playmart.storage import scratch
 from playmart.storage.inserts import insert, insert_new
 from playmart.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
