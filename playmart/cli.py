@@ -25,12 +25,15 @@ from playmart.reports import queries as reports
 from playmart.runtime.session import build_session
 from playmart.schemas import STAR_TABLES
 from playmart.sources import queries as sources
+from playmart.sources.feeds import read_json_paths
 from playmart.star import queries as star
 from playmart.star import steps
 from playmart.star.layout import StarLayout
 from playmart.star.questions import row_counts
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import queries as streaming
+from playmart.streaming.jobs import log_file_stream
+from playmart.streaming.loads import event_loading
 
 _QUERY_MODULES = (
     plans,
@@ -93,6 +96,14 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_counts(warehouse.read_tables())
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_tables()
+    job = event_loading(log_file_stream(spark, args.logs), read_json_paths(spark, args.json_paths))
+    job.start(warehouse, args.every).awaitTermination()
+    return row_counts(warehouse.read_tables())
+
+
 def _layout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     layout = StarLayout.write(warehouse, warehouse.read_tables(STAR_TABLES), args.buckets)
@@ -135,8 +146,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("reset", _reset, "drop the seven tables and create them empty")
     etl = command("etl", _etl, "load both JSON feeds and fill the star")
-    etl.add_argument("--logs", required=True, help="the folder of JSON-lines activity logs")
-    etl.add_argument("--json-paths", required=True, help="the path list for the event columns")
+    follow = command("follow", _follow, "load log files into staging as they arrive, each once")
+    for loader in (etl, follow):
+        loader.add_argument("--logs", required=True, help="the folder of JSON-lines activity logs")
+        loader.add_argument("--json-paths", required=True, help="the event columns' path list")
+    follow.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     etl.add_argument("--songs", required=True, help="the folder of song JSON files")
     etl.add_argument("--run-name", required=True, help="reuse a name to resume that run")
     etl.add_argument("--strict", action="store_true", help="fail instead of quarantining")

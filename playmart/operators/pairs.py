@@ -18,8 +18,8 @@ def tiled_pairs(
 ) -> DataFrame:
     """Each two different members of a group once, as the ``keys`` with ``first < second``.
 
-    A group is dealt into tiles of about ``tile_size`` members, and each two tiles meet in a task
-    of their own choosing, so no task holds or pairs up a whole group. Members must not repeat.
+    A group is dealt into tiles of about ``tile_size`` members, and each two tiles meet under a
+    key of their own, so no task holds or pairs up a whole group. Members must not repeat.
     """
     sizes = rows.groupBy(*keys).count().where(F.col("count") > 1)
     tile_counts = sizes.select(*keys, F.ceil(F.col("count") / tile_size).alias("_tiles"))

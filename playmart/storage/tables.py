@@ -51,22 +51,18 @@ class Table:
 
     def loads(self) -> list[Load]:
         """The committed loads, oldest first."""
-        matches = map(_LOAD_FOLDER.fullmatch, folders.child_names(self.spark, self.folder))
-        return sorted(Load(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches if m)
+        return self._matching("load=*")
 
     def has_load(self, name: str) -> bool:
         """Whether a load of this name is committed."""
-        return any(load.name == name for load in self.loads())
+        return bool(self._named(name))
 
     def commit(self, name: str, rows: DataFrame, quarantine: DataFrame | None = None) -> None:
         """Store ``rows``, matched to the columns by name, together with those set aside."""
-        if not re.fullmatch(_LOAD_NAME, name):
-            raise ValueError(f"a load name may hold letters, digits and '_.-', unlike {name!r}")
-        loads = self.loads()
-        if any(load.name == name for load in loads):
+        if self.has_load(name):
             raise ValueError(f"{self.spec.name} already has a load called {name!r}")
-        number = loads[-1].number + 1 if loads else 1
-        with folders.published_whole(self.spark, self.folder, f"load={number:06d}-{name}") as draft:
+        load = f"load={self.next_load_no():06d}-{name}"
+        with folders.published_whole(self.spark, self.folder, load) as draft:
             self._write(rows, draft)
             if quarantine is not None:
                 quarantine.hint("rebalance").write.parquet(f"{draft}/{_QUARANTINE}")
@@ -77,8 +73,7 @@ class Table:
 
     def read_load(self, name: str) -> DataFrame:
         """The rows that one load has stored; none before it is committed."""
-        loads = [load for load in self.loads() if load.name == name]
-        return self._scan(loads).select(*self.spec.columns)
+        return self._scan(self._named(name)).select(*self.spec.columns)
 
     def read_with_load_no(self) -> DataFrame:
         """The table, led by the number of the load that stored each row."""
@@ -104,6 +99,10 @@ class Table:
         places = [place for place in places if folders.child_names(self.spark, place)]
         return self.spark.read.parquet(*places) if places else None
 
+    def next_load_no(self) -> int:
+        """The number that the next load will get."""
+        return max((load.number for load in self.loads()), default=0) + 1
+
     def next_identity(self) -> int:
         """The first unused id. Ids rise from load to load, so the newest rows hold the greatest."""
         for load in reversed(self.loads()):
@@ -112,6 +111,16 @@ class Table:
                 return greatest + 1
         return 0
 
+    def _matching(self, pattern: str) -> list[Load]:
+        names = folders.child_names(self.spark, self.folder, pattern)
+        matches = filter(None, map(_LOAD_FOLDER.fullmatch, names))
+        return sorted(Load(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches)
+
+    def _named(self, name: str) -> list[Load]:
+        if not re.fullmatch(_LOAD_NAME, name):
+            raise ValueError(f"a load name may hold letters, digits and '_.-', unlike {name!r}")
+        return [load for load in self._matching(f"load=*-{name}") if load.name == name]
+
     def _current_loads(self) -> list[Load]:
         return self.loads()
 

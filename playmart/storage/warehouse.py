@@ -45,7 +45,7 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new version of a result table, and return them read back."""
         table = self.snapshot(TableSpec(name, dict(rows.dtypes)))
-        table.commit(f"version-{max((load.number for load in table.loads()), default=0) + 1}", rows)
+        table.commit(f"version-{table.next_load_no()}", rows)
         return table.read()
 
     def read_tables(self, specs: Sequence[TableSpec] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:

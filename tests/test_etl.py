@@ -104,6 +104,13 @@ def test_the_command_line_resets_loads_and_answers(command, inputs, tmp_path):
     assert dict(command("reset", *target)) == dict.fromkeys(FULL_COUNTS, 0)
 
 
+def test_following_the_logs_loads_each_file_once(command, inputs, tmp_path):
+    logs, paths, _ = inputs
+    options = ("--warehouse", str(tmp_path / "warehouse"), "--logs", logs, "--json-paths", paths)
+    for _ in range(2):
+        assert dict(command("follow", *options))["staging_events"] == 3
+
+
 def test_named_queries_read_the_stored_tables_of_a_warehouse(spark, command, warehouse, inputs):
     for name in ("monday", "again"):
         EtlRun(warehouse, read_feeds(spark, *inputs), name).start()
