@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.storage.inserts import days_of
-from playmart.storage.tables import INITIAL_LOAD
+from playmart.storage.tables import INITIAL_LOAD, Table
+
+_DAY_NAME = re.compile(r"\d{4}-\d\d-\d\d")
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,9 @@ def in_delivery_order(staged: DataFrame, incoming: DataFrame) -> list[Delivery]:
     ]
 
 
-def taken_together(incoming: DataFrame) -> Delivery:
-    """All incoming rows as one delivery, which goes by its last day."""
+def taken_together(incoming: DataFrame, table: Table) -> Delivery:
+    """All rows delivered since ``table`` was last updated, as one delivery of their last day."""
+    applied = [load.name for load in table.loads() if _DAY_NAME.fullmatch(load.name)]
+    if applied:
+        incoming = incoming.where(F.col("batch_date") > dt.date.fromisoformat(max(applied)))
     return Delivery(incoming, incoming.agg(F.max("batch_date")).first()[0])

@@ -32,7 +32,7 @@ def append_songplays(spark: SparkSession, data_dir: str, location: str | None =
     data, table = Dataset(spark, data_dir), Warehouse(spark, location).table(SONGPLAYS)
     tracks = track_ids(data.songs())
     insert(table, offered_songplays(data.events(), tracks), INITIAL_LOAD)
-    later = taken_together(data.incoming_events())
+    later = taken_together(data.incoming_events(), table)
     insert(table, offered_songplays(later.rows, tracks), later.name)
     return table.read_with_load_no()
 
@@ -79,9 +79,10 @@ def user_level_history(
     """Keep each user's subscription periods, and repair them with the delivered events."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     level_history.merge_level_history(warehouse, data.events(), INITIAL_LOAD)
-    later = taken_together(data.incoming_events())
+    history = warehouse.snapshot(level_history.LEVEL_HISTORY)
+    later = taken_together(data.incoming_events(), history)
     level_history.merge_level_history(warehouse, later.rows, later.name)
-    return warehouse.snapshot(level_history.LEVEL_HISTORY).read()
+    return history.read()
 
 
 def backfill_late_songs(
@@ -90,6 +91,6 @@ def backfill_late_songs(
     """Park the plays that match no staged song, and recover those that later songs match."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     backfill.park_unmatched_plays(warehouse, *data.staging(), INITIAL_LOAD)
-    later = taken_together(data.incoming_songs())
+    later = taken_together(data.incoming_songs(), warehouse.snapshot(backfill.PENDING_PLAYS))
     backfill.recover_plays(warehouse, later.rows, later.name)
     return warehouse.table(backfill.RECOVERED_SONGPLAYS).read()

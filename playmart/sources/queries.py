@@ -1,4 +1,8 @@
-"""The staging loads, run on a data folder. They write to ``location``, or to scratch space."""
+"""The staging loads, run on a data folder.
+
+They write to ``location``, or to scratch space. Run again on the same location, a load finds its
+work done and only reads it back.
+"""
 
 from __future__ import annotations
 

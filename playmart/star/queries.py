@@ -1,6 +1,7 @@
 """Building and questioning the star, run on a data folder.
 
-Jobs that store tables write to ``location``, or to scratch space.
+Jobs that store tables write to ``location``, or to scratch space. Run again on the same location,
+a build finds its table filled and only reads it back.
 """
 
 from __future__ import annotations

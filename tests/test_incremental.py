@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from playmart.incremental import archive, backfill, dimensions, facts, level_history
+from playmart.incremental import archive, backfill, dimensions, facts, level_history, queries
 from playmart.incremental.deliveries import Delivery
 from playmart.sources.dataset import INCOMING_EVENTS, INCOMING_SONGS
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, event, events, frame, song, songs
+from tests.support.rows import at, event, events, frame, song, songs, write_data_folder
 
 MONDAY, TUESDAY = dt.date(2025, 1, 27), dt.date(2025, 1, 28)
 
@@ -34,6 +34,16 @@ def test_merging_keeps_stored_ids_and_ignores_resent_and_replayed_plays(spark, w
     assert table.read_quarantine().count() == 1
 
 
+def test_a_later_run_appends_only_the_deliveries_that_came_since(spark, warehouse, tmp_path):
+    delivered = [{"batch_date": MONDAY, **event()}, {"batch_date": TUESDAY, **event(userid=2)}]
+    for run, known in enumerate((delivered[:1], delivered, delivered)):
+        folder = tmp_path / str(run)
+        folder.mkdir()
+        data_dir = write_data_folder(folder, staging_songs=[song()], incoming_events=known)
+        stored = queries.append_songplays(spark, data_dir, warehouse.location)
+    assert_same_rows(stored["load_no", "songplay_id", "user_id"].collect(), [(2, 0, 1), (3, 1, 2)])
+
+
 def test_a_refresh_rewrites_only_the_days_with_new_facts(spark, warehouse, tmp_path):
     catalogue = songs(spark, song())
     first, second = event(ts=at("2024-12-01 23:59:59")), event(ts=at("2024-12-02 00:00:00"))
