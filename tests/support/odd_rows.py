@@ -12,8 +12,9 @@ import random
 
 from tests.support.rows import at, event, log_line, song
 
-# Includes one name in both Unicode forms, and two that UTF-16 and code points order differently.
-ARTISTS = ["Ann", "ann", " Ann ", "Ann / Bo", "Zoë", "Zoë", "Ａ", "\U0001f3b5", "", "Cy"]
+# One name in both Unicode forms, and two that UTF-16 and code points order differently.
+UNICODE_NAMES = ["Zo\xeb", "Zoe\u0308", "\uff21", "\U0001f3b5"]
+ARTISTS = ["Ann", "ann", " Ann ", "Ann / Bo", *UNICODE_NAMES, "", "Cy"]
 LONG_TITLE = "Long " * 70
 TITLES = ["One", "one", "Once", "On  e", "On e", 'Say "Hi" \\', "", LONG_TITLE, LONG_TITLE[:-2]]
 LENGTHS = [100.5, 100.50001, 102.5, 98.5, 0.0, -1.0, 7300.2, 86400.5]

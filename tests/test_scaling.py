@@ -17,6 +17,7 @@ from playmart.operators.sequences import SLICE_ROWS, OrderedGroups
 from playmart.plain_sql import plain_sql
 from playmart.reports.queries import user_top_songs
 from playmart.runtime.scratch import materialize
+from playmart.schemas import TableSpec
 from playmart.star.queries import top_artists
 from playmart.storage.warehouse import Warehouse
 from tests.support.background import started_ahead
@@ -122,6 +123,16 @@ def test_an_iteration_shuffles_only_its_lookups(shuffling_spark):
     assert "Exchange" not in between_join_and_edges
 
 
+def test_one_busy_day_is_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(60_000, numPartitions=20).selectExpr("DATE '2024-12-01' AS day", "id")
+    spec = TableSpec("busy", {"day": "date", "id": "bigint"}, dated_by="day")
+    table = Warehouse(session, str(tmp_path)).table(spec)
+    table.commit("first", rows)
+    assert len(table.read().inputFiles()) >= 10
+
+
 def test_a_retried_task_hands_out_the_same_ids(spark):
     def fail_first_attempt(batches):
         if TaskContext.get().attemptNumber() == 0:
