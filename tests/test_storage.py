@@ -159,3 +159,8 @@ def test_awkward_characters_in_the_location_do_no_harm(spark, tmp_path):
     warehouse.reset()
     insert(warehouse.table(STAGING_SONGS), songs(spark, song()), "first")
     assert warehouse.sql("SELECT * FROM staging_songs").count() == 1
+
+
+def test_session_defaults_yield_to_chosen_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
