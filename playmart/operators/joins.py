@@ -9,32 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.runtime.scratch import checkpoint, materialize
-from playmart.runtime.session import fits_broadcast, shuffle_partitions
+from playmart.runtime.session import broadcast_limit, fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 SALTS = "_salts"
-# At 8 bytes each, this bounds a broadcast to 32 MB.
-MAX_SIFTING_HASHES = 4_000_000
+# This bounds a broadcast of key hashes to 32 MB.
+MAX_SIFTING_HASHES = 2_000_000
 
 _KEY_HASH = "_key_hash"
+_HASH_ROW_BYTES = 16
 # Hot keys are cut into pieces well below a task's fair share, as several may meet in one task.
 _PIECES_PER_TASK = 4
+_SAMPLED_ROWS_PER_PIECE = 64
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 class HotKeys:
     """The keys that hold more than ``1 / pieces`` of some rows, and how far to split each.
 
-    Fewer than ``pieces`` keys can be that large, which bounds what is broadcast here.
+    Fewer than ``pieces`` keys can be that large, which bounds what is broadcast here. They are
+    told from a sample of fixed size. It decides only where rows are sent, never a result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], pieces: int | None = None) -> None:
         pieces = pieces or _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
         self._key_hash = F.xxhash64(*keys)
-        counts = rows.groupBy(self._key_hash.alias(_KEY_HASH)).count()
-        salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces)
+        self.row_count = rows.count()
+        sampled = min(self.row_count, _SAMPLED_ROWS_PER_PIECE * pieces)
+        hashes = rows.select(self._key_hash.alias(_KEY_HASH))
+        counts = hashes.sample(sampled / max(self.row_count, 1), seed=0).groupBy(_KEY_HASH).count()
+        salts = F.ceil(F.col("count") * pieces / max(sampled, pieces))
         hot = counts.select(_KEY_HASH, salts.alias(SALTS)).where(F.col(SALTS) > 1)
-        self._hot = F.broadcast(checkpoint(hot))
+        self._hot = F.broadcast(checkpoint(hot.coalesce(1)))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SALTS``: the number of pieces for the row's key, 1 unless it is hot."""
@@ -44,7 +50,8 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SALT``, which deals the rows of each hot key out over its pieces."""
         # The partition id separates exact copies. A retried task gets the same id and salts.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        spread = F.xxhash64(F.spark_partition_id(), *hashable)
         return self.mark(rows).select(*rows.columns, F.pmod(spread, F.col(SALTS)).alias(SALT))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -58,23 +65,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
 
-    A lookup within the broadcast limit is broadcast, and ``rows`` are not shuffled. If instead the
-    rows are that small, their keys sift the lookup where it lies. If neither is, one pass over the
-    key columns finds the hot keys, and only those are salted. ``rows`` should therefore be cheap
-    to read twice; for others, see :func:`enrich`.
+    A lookup that is measured to be within the broadcast limit is broadcast, and ``rows`` are not
+    shuffled. Otherwise the key columns are read first to find the hot keys, and only those are
+    salted. ``rows`` should therefore be cheap to read again; for others, see :func:`enrich`.
     """
-    return _join(rows, lookup, keys, how, counted=rows)
+    _check_join(rows, lookup, keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, keys, how, counted=rows)
 
 
 def enrich(
     rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]], how: str = "inner"
 ) -> DataFrame:
     """One :func:`lookup_join` per ``(lookup, keys)``, for rows that must be computed only once."""
-    if not all(fits_broadcast(lookup) for lookup, _ in lookups):
+    small = [fits_broadcast(lookup) for lookup, _ in lookups]
+    if not all(small):
         rows = materialize(rows)
     joined = rows
-    for lookup, keys in lookups:
-        joined = _join(joined, lookup, keys, how, counted=rows)
+    for (lookup, keys), is_small in zip(lookups, small):
+        _check_join(rows, lookup, keys, how)
+        if is_small:
+            joined = joined.join(F.broadcast(lookup), list(keys), how)
+        else:
+            joined = _salted_join(joined, lookup, keys, how, counted=rows)
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
 
@@ -100,34 +114,44 @@ def repeated_lookups(
         placed.unpersist()
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
+    """Thin ``rows`` out where they lie, ahead of a join to ``wanted_count`` rows of ``wanted``.
+
+    Every row whose ``keys`` are wanted stays. If those are too many to broadcast, all rows do.
+    """
+    if wanted_count > MAX_SIFTING_HASHES:
+        return rows
+    key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
+    hashes = F.broadcast(wanted.select(key_hash).distinct())
+    return rows.select("*", key_hash).join(hashes, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+
+
 def rows_not_in(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], row_count: int
 ) -> DataFrame:
     """The ``rows`` that equal no ``stored`` row in ``keys``, which are unique; nulls are equal.
 
-    If ``row_count`` is small, the rows' hashes first sift the stored ones where they lie, so that
-    a small batch never shuffles a large table.
+    The stored rows are sifted first, so that a small batch never shuffles a large table.
     """
-    if row_count <= MAX_SIFTING_HASHES and not fits_broadcast(stored):
-        key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
-        hashes = F.broadcast(rows.select(key_hash))
-        stored = stored.select(*keys, key_hash).join(hashes, _KEY_HASH, "left_semi")
+    stored = sifted(stored.select(*keys), rows, keys, row_count)
     same = " AND ".join(f"offered.`{name}` <=> stored.`{name}`" for name in keys)
     return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")
 
 
-def _join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame
-) -> DataFrame:
+def _check_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
     # Equal values of different types hash differently, and would not find each other's salts.
     if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(counted):
-        wanted = F.broadcast(counted.select(*keys))
-        return rows.join(lookup.join(wanted, list(keys), "left_semi"), list(keys), how)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counted: DataFrame
+) -> DataFrame:
     hot = HotKeys(counted, keys)
-    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+    if hot.row_count * _HASH_ROW_BYTES <= broadcast_limit(rows.sparkSession):
+        lookup = sifted(lookup, counted, keys, hot.row_count)
+    # The hint keeps Spark from broadcasting on the strength of its estimate after all.
+    pieces = hot.replicate(lookup).hint("merge")
+    return hot.scatter(rows).join(pieces, [*keys, SALT], how).drop(SALT)

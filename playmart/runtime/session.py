@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # All of these only affect speed and housekeeping: a job returns the same rows on any session.
 STARTUP_SETTINGS = {
@@ -26,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+_SLOT_BYTES = 8
+
 
 def build_session(
     app_name: str = "playmart",
@@ -43,6 +47,22 @@ def build_session(
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session ``settings`` for a while. A stream started meanwhile keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
@@ -53,7 +73,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows one side of a join to broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within the session's broadcast limit."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether ``rows`` are measured to be within the session's broadcast limit.
+
+    The estimate knows nothing of compression or exploded arrays, so it only serves to spare
+    plainly large inputs the measuring.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= limit and _measured_bytes(rows) <= limit
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory: a slot per row and value, and the content of long values."""
+    size = F.lit(_SLOT_BYTES * (1 + len(rows.columns))).cast("long")
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            size += F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0))
+    return rows.agg(F.sum(size)).collect()[0][0] or 0
