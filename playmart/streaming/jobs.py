@@ -14,20 +14,30 @@ from playmart.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of this much input, each committed on its own.
 BYTES_PER_BATCH = 64 << 30
+# Spark skips a new file that is this much older than the newest, as moved or restored files are.
+_MAX_FILE_AGE = "1000000d"
+
+
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, however old it is, in batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def parquet_stream(
     spark: SparkSession, source: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear at ``source``, read with a declared schema."""
-    return _reader(spark, files_per_batch).schema(spec.ddl).parquet(source)
+    return file_reader(spark, files_per_batch).schema(spec.ddl).parquet(source)
 
 
 def log_file_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the raw log files that appear at any depth below ``source``."""
-    return lines_of(_reader(spark, files_per_batch).text(source, recursiveFileLookup=True))
+    return lines_of(file_reader(spark, files_per_batch).text(source, recursiveFileLookup=True))
 
 
 @dataclass(frozen=True)
@@ -66,9 +76,3 @@ class StreamJob:
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process all files that have arrived so far, then stop."""
         self.start(warehouse).awaitTermination()
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
