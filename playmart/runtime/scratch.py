@@ -54,3 +54,22 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     location = scratch_location(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
+
+
+def parquet_location(rows: DataFrame) -> str:
+    """A Parquet file or folder that holds just ``rows``: their own, or else a scratch copy."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
+        roots = plan.relation().location().rootPaths()
+        if roots.size() == 1 and set(rows.inputFiles()) == _plain_files(rows, str(roots.head())):
+            return str(roots.head())
+    location = scratch_location(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return location
+
+
+def _plain_files(rows: DataFrame, root: str) -> set[str]:
+    """The files that a reader without options finds at ``root``, leaving out subfolders."""
+    files = rows.sparkSession.read.schema(rows.schema).parquet(root).inputFiles()
+    name = root.rpartition("/")[2]
+    return {file for file in files if name in file.split("/")[-2:]}
