@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 _INTEGER = r"\A-?(?:0|[1-9][0-9]*)\z"
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 _SEAL = "__seal__"
 _OPTIONS = {
@@ -30,7 +33,7 @@ def is_blank(body: Column) -> Column:
 def object_values(body: Column, keys: Sequence[str]) -> Column:
     """The values of some different top-level keys, as a struct with the fields ``v0``, ``v1``, ...
 
-    Strings are decoded, other values keep their JSON text, and a missing key or JSON null gives
+    Strings are decoded, other values are printed as JSON, and a missing key or JSON null gives
     null. Keys are case-sensitive. The struct is null unless ``body`` is exactly one JSON object.
     """
     by_key = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
@@ -38,6 +41,25 @@ def object_values(body: Column, keys: Sequence[str]) -> Column:
     return _only_object(body, by_key).cast(by_place)
 
 
+def may_be_reprinted(value: Column) -> Column:
+    """Whether one of the :func:`object_values` may be or hold a number, which parsing respells."""
+    return F.contains(F.lit('0123456789-"[{'), F.left(value, F.lit(1)))
+
+
+def values_as_written(body: Column, keys: Sequence[str]) -> Column:
+    """The :func:`object_values` of a valid ``body`` as an array, with numbers spelt as they are.
+
+    Every number is made a string between two marks, which are taken out again after parsing. The
+    marks hold a hash of the body, so text in the body cannot pass for one.
+    """
+    mark = F.concat(F.lit("<"), F.xxhash64(body).cast("string"), F.lit(">"))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    quoted = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    entries = F.from_json(F.regexp_replace(body, _NEXT_NUMBER, quoted), "map<string, string>")
+    values = F.transform(F.array(entries), lambda found: F.array(*(found[key] for key in keys)))[0]
+    return F.transform(values, lambda text: reduce(F.replace, (opening, closing, mark), text))
+
+
 def marked_entries(body: Column) -> Column:
     """The top-level entries of an object as a map, to be read with :func:`key_and_type`.
 

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.strict_json import is_blank, object_values, typed_value
+from playmart.functions.strict_json import (
+    is_blank,
+    may_be_reprinted,
+    object_values,
+    typed_value,
+    values_as_written,
+)
 from playmart.schemas import TableSpec
 
 LOADED = "loaded"
@@ -46,9 +54,20 @@ def parse_records(
     values = F.explode(F.array(object_values(F.col("body"), keys)))
     decoded = records.select("*", values.alias("_values"))
 
+    def parsed(key: str) -> Column:
+        return F.col(f"_values.v{keys.index(key)}")
+
+    # A text column shows how a number was spelt. The few records where it may are parsed again.
+    text_keys = [steps[name][0] for name, kind in spec.columns.items() if kind == "string"]
+    doubtful = reduce(or_, (may_be_reprinted(parsed(key)) for key in text_keys), F.lit(False))
+    as_written = F.when(doubtful, values_as_written(F.col("body"), keys))
+    decoded = decoded.select("*", F.explode(F.array(as_written)).alias("_as_written"))
+
     def text(name: str) -> Column:
         key, inner_path = steps[name]
-        value = F.col(f"_values.v{keys.index(key)}")
+        value = parsed(key)
+        if key in text_keys:
+            value = F.coalesce(F.col("_as_written")[keys.index(key)], value)
         return F.get_json_object(value, inner_path) if inner_path else value
 
     typed = decoded.withColumns(

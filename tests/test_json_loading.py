@@ -190,3 +190,10 @@ def test_a_bad_line_keeps_only_its_own_file_out(spark, warehouse):
             record.collect(), [("good", 3, 0, None, "loaded", 2), ("bad", 3, 2, 2, "failed", 0)]
         )
         assert [row.userid for row in warehouse.table(STAGING_EVENTS).read().collect()] == [1, 1]
+
+
+def test_numbers_in_a_text_column_keep_their_spelling(spark):
+    texts = ["1.50", "1e3", "12345678901234567890.123", "1e999", "-0", '[1.10,{"2":"3\\"4.0"},5]']
+    rows = parse(spark, *(f'{{"real": 2.50, "text": {text}}}' for text in [*texts, '"1.0 <1>"']))
+    assert [row.text for row in rows] == [*texts, "1.0 <1>"]
+    assert {row.real for row in rows} == {2.5}
