@@ -28,6 +28,7 @@ from playmart.sources import queries as sources
 from playmart.sources.feeds import read_json_paths
 from playmart.star import queries as star
 from playmart.star import steps
+from playmart.star.filling import add_staged_loads
 from playmart.star.layout import StarLayout
 from playmart.star.questions import row_counts
 from playmart.storage.warehouse import Warehouse
@@ -104,9 +105,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_counts(warehouse.read_tables())
 
 
+def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_tables()
+    add_staged_loads(warehouse)
+    return row_counts(warehouse.read_tables())
+
+
 def _layout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    layout = StarLayout.write(warehouse, warehouse.read_tables(STAR_TABLES), args.buckets)
+    layout = StarLayout.write(warehouse, buckets=args.buckets)
     return row_counts({layout.catalog_name(spec): layout.read(spec) for spec in STAR_TABLES})
 
 
@@ -125,9 +133,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = named_queries()[args.name]
-    if "location" in inspect.signature(query).parameters:
-        return query(spark, args.data, location=args.warehouse)
-    return query(spark, args.data)
+    accepted = inspect.signature(query).parameters
+    given = {"location": args.warehouse, "load": args.load_name}
+    options = {name: value for name, value in given.items() if value and name in accepted}
+    return query(spark, args.data, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--songs", required=True, help="the folder of song JSON files")
     etl.add_argument("--run-name", required=True, help="reuse a name to resume that run")
     etl.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    command("transform", _transform, "fill the star from the staged loads that it still lacks")
     layout = command("layout", _layout, "store a copy of the star co-located by artist")
     layout.add_argument("--buckets", type=int, help="by default, chosen from the number of facts")
     command("report", _report, "answer the ten standard questions")
@@ -162,4 +172,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a named query on a data folder")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="a warehouse, or a folder of Parquet tables")
+    query.add_argument("--load-name", help="a new name lets a build or staging load append again")
     return parser

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.events import TRACK
 from playmart.operators.joins import lookup_join
+from playmart.runtime.scratch import materialize
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, TableSpec
+from playmart.star.filling import add_facts, add_songs
 from playmart.star.rows import catalog_tracks, match_plays, play_rows
 from playmart.storage.inserts import insert_new
 from playmart.storage.warehouse import Warehouse
@@ -19,12 +21,15 @@ PENDING_PLAYS = TableSpec(
     "pending_plays",
     {name: STAGING_EVENTS.columns[name] for name in TRACK}
     | {name: kind for name, kind in _FACT.items() if name not in ("song_id", "artist_id")},
+    bookkeeping=True,
 )
+# The record of which facts were recovered when. They are added to the fact table as well.
 RECOVERED_SONGPLAYS = TableSpec(
     "recovered_songplays",
     {**_FACT, "recovered_on": "date"},
     required=tuple(SONGPLAYS.checked_columns),
     dated_by="start_time",
+    bookkeeping=True,
 )
 
 
@@ -42,8 +47,8 @@ def recover_plays(warehouse: Warehouse, new_songs: DataFrame, load: str) -> None
     """Turn the pending plays that ``new_songs`` match into facts, and leave the rest pending.
 
     ``new_songs`` may span several deliveries; a fact is dated by the first ``batch_date`` that
-    gives it. Facts are committed before their plays leave the pending table, so a stop in
-    between loses nothing, and the restart repeats nothing.
+    gives it. The songs and then the facts enter the star before the plays leave the pending
+    table, so a stop in between loses nothing, and the restart repeats nothing.
     """
     pending = warehouse.snapshot(PENDING_PLAYS)
     if pending.has_load(load):
@@ -51,8 +56,10 @@ def recover_plays(warehouse: Warehouse, new_songs: DataFrame, load: str) -> None
     plays = pending.read()
     tracks = catalog_tracks(new_songs, "song_id", "artist_id", "batch_date")
     matches = match_plays(plays, tracks)
-    facts = matches.groupBy(*_FACT).agg(F.min("batch_date").alias("recovered_on"))
+    facts = materialize(matches.groupBy(*_FACT).agg(F.min("batch_date").alias("recovered_on")))
     insert_new(warehouse.table(RECOVERED_SONGPLAYS), facts, load, compared=list(_FACT))
+    add_songs(warehouse, new_songs, f"backfill-{load}")
+    add_facts(warehouse, facts, f"backfill-{load}")
     pending.commit(load, _unmatched(plays, new_songs))
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.storage.inserts import days_of
+from playmart.operators.relational import literal_rows
+from playmart.schemas import TableSpec
+from playmart.storage.inserts import days_of, insert
 from playmart.storage.tables import INITIAL_LOAD, Table
-
-_DAY_NAME = re.compile(r"\d{4}-\d\d-\d\d")
+from playmart.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,28 @@ def in_delivery_order(staged: DataFrame, incoming: DataFrame) -> list[Delivery]:
     ]
 
 
-def taken_together(incoming: DataFrame, table: Table) -> Delivery:
-    """All rows delivered since ``table`` was last updated, as one delivery of their last day."""
-    applied = [load.name for load in table.loads() if _DAY_NAME.fullmatch(load.name)]
-    if applied:
-        incoming = incoming.where(F.col("batch_date") > dt.date.fromisoformat(max(applied)))
-    return Delivery(incoming, incoming.agg(F.max("batch_date")).first()[0])
+def backlog_name(days: Sequence[dt.date]) -> str:
+    """The name of the load that takes in the deliveries of just these sorted ``days`` at once."""
+    checksum = zlib.crc32(" ".join(map(str, days)).encode())
+    return f"{days[0]}_{days[-1]}_{checksum:08x}"
+
+
+def backlog(
+    warehouse: Warehouse, incoming: DataFrame, table: Table
+) -> tuple[DataFrame, str] | None:
+    """The rows of all deliveries that ``table`` has not had, and the name to load them under.
+
+    The days that a name covers are recorded in advance, and count as applied once the table has a
+    load of that name. So deliveries may arrive in any order. Without new ones, this gives ``None``.
+    """
+    columns = {"load_name": "string", "batch_date": "date"}
+    record = warehouse.table(TableSpec(f"{table.spec.name}_deliveries", columns))
+    committed = {load.name for load in table.loads()}
+    # The calendar bounds what is collected here.
+    applied = {day for name, day in record.read().collect() if name in committed}
+    due = [day for day in days_of(incoming, "batch_date") if day not in applied]
+    if not due:
+        return None
+    name = backlog_name(due)
+    insert(record, literal_rows(warehouse.spark, ((name, day) for day in due), list(columns)), name)
+    return incoming.where(F.col("batch_date").isin(due)), name

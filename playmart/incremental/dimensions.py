@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from playmart.events import logged_plays
 from playmart.functions.nulls import all_present, missing_names
 from playmart.incremental.deliveries import Delivery
-from playmart.operators.joins import lookup_join
 from playmart.operators.relational import project
-from playmart.runtime.session import fits_broadcast
+from playmart.runtime.scratch import materialize
 from playmart.schemas import SONGS, USERS, TableSpec
 from playmart.star.rows import USER_COLUMNS
+from playmart.storage.tables import KeyedTable
 from playmart.storage.warehouse import Warehouse
 
 CURRENT_USERS = TableSpec(
-    "current_users", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"}
+    "current_users",
+    {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"},
+    updated_by="user_id",
+)
+CURRENT_SONGS = TableSpec(
+    "current_songs", {**SONGS.columns, "last_batch": "date"}, updated_by="song_id"
 )
-CURRENT_SONGS = TableSpec("current_songs", {**SONGS.columns, "last_batch": "date"})
 
 # The newest version wins, and the remaining columns break ties. Null is the lowest value.
 _USER_PRECEDENCE = ("last_ts", "level", "last_name", "first_name", "gender")
@@ -33,22 +37,22 @@ _SONG_PRECEDENCE = ("last_batch", "year", "duration", "title", "artist_id")
 
 def upsert_users(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     """Bring each user's row up to their latest play. A late play never overwrites a newer one."""
-    table = warehouse.snapshot(CURRENT_USERS)
+    table = warehouse.keyed(CURRENT_USERS)
     if table.has_load(load):
         return
     seen = project(logged_plays(events, "userid", "ts"), USER_COLUMNS | {"ts": "last_ts"})
     versions = seen.withColumn("first_ts", F.col("last_ts"))
-    table.commit(load, _upserted(table.read(), versions, "user_id", _current_users))
+    table.commit(load, _winners(table, versions, _current_users))
 
 
 def upsert_songs(warehouse: Warehouse, songs: Delivery) -> None:
     """Insert new songs and replace corrected ones whole. Incomplete records are quarantined."""
-    table = warehouse.snapshot(CURRENT_SONGS)
+    table = warehouse.keyed(CURRENT_SONGS)
     if table.has_load(songs.name):
         return
     offered = songs.rows.select(*SONGS.columns, songs.batch_date.alias("last_batch"))
     complete = all_present(SONGS.required)
-    current = _upserted(table.read(), offered.where(complete), "song_id", _current_songs)
+    current = _winners(table, offered.where(complete), _current_songs)
     refused = offered.where(~complete).withColumn("missing_columns", missing_names(SONGS.required))
     table.commit(songs.name, current, refused)
 
@@ -65,13 +69,11 @@ def _current_songs(versions: DataFrame) -> DataFrame:
     return songs.select("song_id", "current.*")
 
 
-def _upserted(
-    stored: DataFrame, versions: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]
+def _winners(
+    table: KeyedTable, versions: DataFrame, choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Let versions compete with stored rows. A small batch shuffles only the rows it touches."""
-    keys = versions.select(key).distinct()
-    if fits_broadcast(stored) or not fits_broadcast(keys):
-        return choose(stored.unionByName(versions))
-    touched = lookup_join(stored, keys, [key], "left_semi")
-    untouched = lookup_join(stored, keys, [key], "left_anti")
-    return untouched.unionByName(choose(touched.unionByName(versions)))
+    """The new current rows of the keys that have ``versions``. No other stored row is moved."""
+    if not table.loads():
+        return choose(versions)
+    challengers = materialize(choose(versions))
+    return choose(table.read_keys(challengers).unionByName(challengers))

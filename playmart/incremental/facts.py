@@ -1,60 +1,66 @@
-"""A fact table that holds each play once, however often or late it comes, and what follows it."""
+"""Adding each play to the fact table once, however often or late it comes, and what follows it."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
+from playmart.incremental.deliveries import backlog_name
 from playmart.operators.relational import literal_rows
+from playmart.runtime.concurrency import map_together
 from playmart.runtime.scratch import materialize
-from playmart.schemas import SONGPLAYS, TableSpec
-from playmart.star.rows import match_plays, offered_songplays, play_rows, track_ids
+from playmart.schemas import SONGPLAYS, TIME, USERS, TableSpec
+from playmart.star.filling import add_plays
+from playmart.star.rows import match_plays, play_rows, time_rows, track_ids, user_rows
 from playmart.storage.inserts import days_of, insert, insert_new, not_stored
 from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
 
-MERGED_SONGPLAYS = replace(
-    SONGPLAYS,
-    name="merged_songplays",
-    columns={**SONGPLAYS.columns, "first_batch": "date"},
-    dated_by="start_time",
-)
-
 DAILY_SONG_PLAYS = TableSpec(
     "daily_song_plays",
     {"play_date": "date", "song_id": "string", "plays": "bigint", "listeners": "bigint"},
     partition_by=("play_date",),
 )
 # One load for each load of the fact table that the daily plays have caught up with.
-DAILY_REFRESHES = TableSpec("daily_song_plays_refreshes", {"days_rewritten": "int"})
+DAILY_REFRESHES = TableSpec(
+    "daily_song_plays_refreshes", {"days_rewritten": "int"}, bookkeeping=True
+)
 
 _FACT = SONGPLAYS.supplied_columns
 
 
 def store_initial_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
     """Store the facts of the staged log, which have no ``first_batch``."""
-    offered = offered_songplays(events, track_ids(songs))
-    undated = offered.withColumn("first_batch", F.lit(None).cast("date"))
-    insert_new(warehouse.table(MERGED_SONGPLAYS), undated, INITIAL_LOAD, compared=_FACT)
+    add_plays(warehouse, events, track_ids(songs), INITIAL_LOAD)
+
+
+def facts_with_first_batch(warehouse: Warehouse) -> DataFrame:
+    """The fact table, with the ``first_batch`` of the facts that a merged delivery brought."""
+    facts = warehouse.table(SONGPLAYS).read_with_load_name()
+    return facts.withColumn("first_batch", F.col("load_name").try_cast("date")).drop("load_name")
 
 
 def merge_deliveries(warehouse: Warehouse, incoming: DataFrame, songs: DataFrame) -> None:
     """Insert the facts that each ``batch_date`` brings for the first time, oldest batch first.
 
     Each batch is committed on its own, and committed batches are skipped. A backlog of several
-    is matched to the catalogue and compared with the stored facts in one go.
+    is matched to the catalogue and compared with the stored facts in one go. Its new users and
+    times are stored first, so that no fact ever points at a row that is missing.
     """
-    table = warehouse.table(MERGED_SONGPLAYS)
+    table = warehouse.table(SONGPLAYS)
     due = [day for day in days_of(incoming, "batch_date") if not table.has_load(day.isoformat())]
     if not due:
         return
-    plays = play_rows(incoming.where(F.col("batch_date").isin(due)), "batch_date")
-    matches = match_plays(plays, track_ids(songs))
+    events = incoming.where(F.col("batch_date").isin(due))
+    matches = match_plays(play_rows(events, "batch_date"), track_ids(songs))
     offered = matches.groupBy(*_FACT).agg(F.min("batch_date").alias("first_batch"))
     new = not_stored(table, offered, _FACT).hint("rebalance", "first_batch")
     new = materialize(new, "first_batch")
+
+    times = time_rows(new.where(all_present(SONGPLAYS.checked_columns)))
+    offers = [(warehouse.table(USERS), user_rows(events)), (warehouse.table(TIME), times)]
+    map_together(warehouse.spark, lambda offer: insert_new(*offer, backlog_name(due)), offers)
     for day in due:
         insert(table, new.where(F.col("first_batch") == day), day.isoformat())
 
@@ -65,7 +71,7 @@ def refresh_daily_song_plays(warehouse: Warehouse) -> None:
     Listeners cannot be added up, so those days are recounted from the stored facts. That also
     makes it safe to repeat a refresh that stopped half-way.
     """
-    facts, refreshes = warehouse.table(MERGED_SONGPLAYS), warehouse.table(DAILY_REFRESHES)
+    facts, refreshes = warehouse.table(SONGPLAYS), warehouse.table(DAILY_REFRESHES)
     up_to_date = set()
     for load in facts.loads():
         if refreshes.has_load(load.name):

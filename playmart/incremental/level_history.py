@@ -9,8 +9,9 @@ from playmart.events import logged_plays
 from playmart.functions.times import utc_time
 from playmart.operators.joins import lookup_join
 from playmart.operators.sequences import OrderedGroups
+from playmart.runtime.scratch import materialize
 from playmart.schemas import TableSpec
-from playmart.storage.tables import Table
+from playmart.storage.tables import KeyedTable, Table
 from playmart.storage.warehouse import Warehouse
 
 # A late event can split a period. Where the old level resumes is only known from the events.
@@ -30,16 +31,17 @@ LEVEL_HISTORY = TableSpec(
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
     },
+    updated_by="user_id",
 )
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     """Merge the levels at which users played songs into their stored periods.
 
-    A user's periods are derived again only from their earliest new event on. Before it, each
-    stored period stands in for all the events that it covers.
+    Only the periods of users with new events are derived and written again, and only from their
+    earliest new event on. Before it, each stored period stands in for the events that it covers.
     """
-    sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.snapshot(LEVEL_HISTORY)
+    sightings, history = warehouse.table(LEVEL_SIGHTINGS), warehouse.keyed(LEVEL_HISTORY)
     if not sightings.has_load(load):
         plays = logged_plays(events, "userid", "ts", "level")
         seen = plays.select("userid", utc_time("ts"), "level").toDF(*LEVEL_SIGHTINGS.columns)
@@ -47,7 +49,7 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, load: str) -> N
     if not history.has_load(load):
         evidence = sightings.read_load(load)
         if history.loads():
-            evidence = _with_stored_evidence(evidence, sightings, history.read())
+            evidence = _with_stored_evidence(evidence, sightings, history)
         history.commit(load, level_periods(evidence))
 
 
@@ -71,12 +73,13 @@ def level_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _with_stored_evidence(new: DataFrame, sightings: Table, periods: DataFrame) -> DataFrame:
-    """The starts of the stored periods, and all sightings from each user's earliest new one on."""
-    starts = periods.select("user_id", F.col("valid_from").alias("seen_at"), "level")
+def _with_stored_evidence(new: DataFrame, sightings: Table, history: KeyedTable) -> DataFrame:
+    """For users with ``new`` sightings: their periods' starts, and all sightings from then on."""
     first_day = new.agg(F.min("seen_at").cast("date")).first()[0]
     if first_day is None:
-        return starts
-    repairs = new.groupBy("user_id").agg(F.min("seen_at").alias("repair_from"))
+        return new
+    repairs = materialize(new.groupBy("user_id").agg(F.min("seen_at").alias("repair_from")))
+    periods = history.read_keys(repairs)
+    starts = periods.select("user_id", F.col("valid_from").alias("seen_at"), "level")
     recent = lookup_join(sightings.read_since(first_day), repairs, ["user_id"])
     return starts.unionByName(recent.where("seen_at >= repair_from").drop("repair_from"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.incremental import archive, backfill, dimensions, facts, level_history
-from playmart.incremental.deliveries import in_delivery_order, taken_together
+from playmart.incremental.deliveries import backlog, in_delivery_order
 from playmart.schemas import SONGPLAYS
 from playmart.sources.dataset import Dataset
 from playmart.star.rows import offered_songplays, track_ids
@@ -29,11 +29,12 @@ def archive_distinct_events(
 
 def append_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the staged facts, then append those of all deliveries under the ids that follow."""
-    data, table = Dataset(spark, data_dir), Warehouse(spark, location).table(SONGPLAYS)
-    tracks = track_ids(data.songs())
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    table, tracks = warehouse.table(SONGPLAYS), track_ids(data.songs())
     insert(table, offered_songplays(data.events(), tracks), INITIAL_LOAD)
-    later = taken_together(data.incoming_events(), table)
-    insert(table, offered_songplays(later.rows, tracks), later.name)
+    if due := backlog(warehouse, data.incoming_events(), table):
+        events, load = due
+        insert(table, offered_songplays(events, tracks), load)
     return table.read_with_load_no()
 
 
@@ -42,7 +43,7 @@ def merge_songplays(spark: SparkSession, data_dir: str, location: str | None = N
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     facts.store_initial_facts(warehouse, *data.staging())
     facts.merge_deliveries(warehouse, data.incoming_events(), data.songs())
-    return warehouse.table(facts.MERGED_SONGPLAYS).read()
+    return facts.facts_with_first_batch(warehouse)
 
 
 def refresh_daily_song_plays(
@@ -62,7 +63,7 @@ def upsert_users(spark: SparkSession, data_dir: str, location: str | None = None
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     for delivery in in_delivery_order(data.events(), data.incoming_events()):
         dimensions.upsert_users(warehouse, delivery.rows, delivery.name)
-    return warehouse.snapshot(dimensions.CURRENT_USERS).read().drop("first_ts")
+    return warehouse.keyed(dimensions.CURRENT_USERS).read().drop("first_ts")
 
 
 def upsert_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def upsert_songs(spark: SparkSession, data_dir: str, location: str | None = None
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     for delivery in in_delivery_order(data.songs(), data.incoming_songs()):
         dimensions.upsert_songs(warehouse, delivery)
-    return warehouse.snapshot(dimensions.CURRENT_SONGS).read()
+    return warehouse.keyed(dimensions.CURRENT_SONGS).read()
 
 
 def user_level_history(
@@ -79,9 +80,9 @@ def user_level_history(
     """Keep each user's subscription periods, and repair them with the delivered events."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     level_history.merge_level_history(warehouse, data.events(), INITIAL_LOAD)
-    history = warehouse.snapshot(level_history.LEVEL_HISTORY)
-    later = taken_together(data.incoming_events(), history)
-    level_history.merge_level_history(warehouse, later.rows, later.name)
+    history = warehouse.keyed(level_history.LEVEL_HISTORY)
+    if due := backlog(warehouse, data.incoming_events(), history):
+        level_history.merge_level_history(warehouse, *due)
     return history.read()
 
 
@@ -91,6 +92,6 @@ def backfill_late_songs(
     """Park the plays that match no staged song, and recover those that later songs match."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     backfill.park_unmatched_plays(warehouse, *data.staging(), INITIAL_LOAD)
-    later = taken_together(data.incoming_songs(), warehouse.snapshot(backfill.PENDING_PLAYS))
-    backfill.recover_plays(warehouse, later.rows, later.name)
+    if due := backlog(warehouse, data.incoming_songs(), warehouse.snapshot(backfill.PENDING_PLAYS)):
+        backfill.recover_plays(warehouse, *due)
     return warehouse.table(backfill.RECOVERED_SONGPLAYS).read()

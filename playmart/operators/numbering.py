@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -15,17 +16,18 @@ _PLACE_MASK = (1 << 33) - 1
 
 def number_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     """Lead ``rows`` with a column that counts up from ``first``; sorted rows keep their order."""
-    return number_checkpointed_rows(checkpoint(rows), name, first)
+    rows = checkpoint(rows)
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    return number_by_sizes(rows, sizes, name, first)
 
 
-def number_checkpointed_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
-    """Like :func:`number_rows`, for a checkpoint or a filter of one.
+def number_by_sizes(rows: DataFrame, sizes: Mapping[int, int], name: str, first: int) -> DataFrame:
+    """Like :func:`number_rows`, for a checkpoint or a filter of one with known partition ``sizes``.
 
-    An id is the row's place in its partition plus the sizes of the partitions before it. Only
-    those sizes are collected, and the rows are not shuffled. As a checkpoint fixes partitions and
-    order, a task that runs again after an executor is lost hands out the same ids.
+    An id is the row's place in its partition plus the sizes of the partitions before it, so the
+    rows are not shuffled. As a checkpoint fixes partitions and order, a task that runs again after
+    an executor is lost hands out the same ids.
     """
-    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
     offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=first))
     offset = F.get(F.expr(f"array({offsets})"), F.spark_partition_id())

@@ -19,7 +19,8 @@ from playmart.schemas import (
 )
 from playmart.sources.feeds import Feeds, read_feeds
 from playmart.sources.loading import load_events, load_songs
-from playmart.star.filling import StarLoad
+from playmart.star.filling import StarLoad, add_staged_loads
+from playmart.storage.tables import STREAMED
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -48,7 +49,10 @@ class EtlRun:
     strict: bool = False
 
     def start(self, stop_after: TableSpec | None = None) -> list[str]:
-        """Write the tables that this run has not committed yet, and return their names."""
+        """Write the tables that this run has not committed yet, and return their names.
+
+        A run that reaches its end also takes the events that streams have staged into the star.
+        """
         self.warehouse.create_tables()
         end = WAREHOUSE_TABLES.index(stop_after) + 1 if stop_after else None
         missing = [
@@ -60,6 +64,8 @@ class EtlRun:
         for phase in phases:
             due = [spec for spec in phase if spec in missing]
             map_together(self.warehouse.spark, self._write, due)
+        if stop_after is None:
+            add_staged_loads(self.warehouse, STREAMED)
         return [spec.name for spec in missing]
 
     def _write(self, spec: TableSpec) -> None:

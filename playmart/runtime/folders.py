@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-# The folders that this process has written and published. It never removes any other.
+# The folders that this process has made. It never removes any other.
 _own_folders: set[str] = set()
 
 
@@ -44,27 +44,35 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def published_whole(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
-    """Yield a new hidden folder to fill, and rename it to ``parent/name`` if all goes well.
+def hidden_draft(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new folder to work in, and remove what is left of it afterwards.
 
-    Spark's readers skip names that start with an underscore, so they see all of the content or
-    none of it. After a failure the hidden folder, which was made here, is removed.
+    Its name starts with an underscore, so Spark's readers skip it.
     """
-    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-    file_system, draft_path = _resolve(spark, draft)
-    _, final_path = _resolve(spark, f"{parent}/{name}")
+    draft = claim(f"{parent}/_draft-{uuid.uuid4().hex}")
     try:
         yield draft
-        if file_system.exists(final_path) or not file_system.rename(draft_path, final_path):
-            raise OSError(f"could not publish {parent}/{name}; is another job writing there?")
-    except Exception:
-        file_system.delete(draft_path, True)
-        raise
-    _own_folders.add(f"{parent}/{name}")
+    finally:
+        discard_if_own(spark, draft)
+
+
+def publish(spark: SparkSession, draft: str, folder: str) -> None:
+    """Rename a finished ``draft`` to ``folder``, so that readers see all of it or nothing."""
+    file_system, draft_path = _resolve(spark, draft)
+    _, final_path = _resolve(spark, folder)
+    if file_system.exists(final_path) or not file_system.rename(draft_path, final_path):
+        raise OSError(f"could not publish {folder}; is another job writing there?")
+    claim(folder)
+
+
+def claim(new_folder: str) -> str:
+    """Note that this process is the one that makes ``new_folder``, and return it."""
+    _own_folders.add(new_folder)
+    return new_folder
 
 
 def discard_if_own(spark: SparkSession, folder: str) -> None:
-    """Remove ``folder`` if this very process published it, and otherwise leave it alone."""
+    """Remove ``folder`` if this very process made it, and otherwise leave it alone."""
     if folder in _own_folders:
         file_system, path = _resolve(spark, folder)
         file_system.delete(path, True)

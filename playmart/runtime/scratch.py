@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from playmart.runtime import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder, which lasts until the application ends."""
+    """An unused location in the shared folder, which lasts at most as long as the application."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _scratch_roots:
         _scratch_roots[key] = folders.new_temporary_folder(spark, parent)
-    return f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex}"
+    return f"{_scoped_root.get() or _scratch_roots[key]}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, release the scratch locations that this thread has taken meanwhile."""
+    root = folders.claim(scratch_location(spark, "scope"))
+    token = _scoped_root.set(root)
+    try:
+        yield
+    finally:
+        _scoped_root.reset(token)
+        folders.discard_if_own(spark, root)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -17,10 +17,13 @@ class TableSpec:
         primary_key: The declared key. It is reported on, not enforced.
         identity: A column that inserts fill with consecutive ids.
         distribution_key: The column that the co-located layout buckets the table by.
-        sort_key: The column that the co-located layout sorts the table by.
+        sort_key: The column that the table's files are sorted by.
         dated_by: A date or timestamp column. The table is then filed by month and clustered by
             day, so that incremental jobs read only the days they touch.
         partition_by: The folder columns of a table that is replaced partition by partition.
+        updated_by: The column for whose values a keyed table's loads replace the rows.
+        bookkeeping: The table says what has been done to the seven main tables, and so starts over
+            when they are reset.
     """
 
     name: str
@@ -32,6 +35,8 @@ class TableSpec:
     sort_key: str | None = None
     dated_by: str | None = None
     partition_by: tuple[str, ...] = ()
+    updated_by: str | None = None
+    bookkeeping: bool = False
 
     @property
     def ddl(self) -> str:
@@ -115,6 +120,7 @@ SONGPLAYS = TableSpec(
     identity="songplay_id",
     distribution_key="artist_id",
     sort_key="songplay_id",
+    dated_by="start_time",
 )
 
 USERS = TableSpec(

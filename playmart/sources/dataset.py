@@ -30,7 +30,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._as_warehouse = Warehouse(spark, folder)
+        self.as_warehouse = Warehouse(spark, folder)
 
     def events(self) -> DataFrame:
         """The staged activity log: one row per logged request."""
@@ -72,7 +72,7 @@ class Dataset:
 
     def stored(self, spec: TableSpec) -> Table | None:
         """The warehouse table of this kind, if the folder is a warehouse that has loaded it."""
-        table = self._as_warehouse.table(spec)
+        table = self.as_warehouse.table(spec)
         return table if table.loads() else None
 
     def stream_source(self, spec: TableSpec) -> str:

@@ -71,7 +71,7 @@ def with_scan_position(lines: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(records: DataFrame) -> DataFrame:
-    """Give all of a feed's checkpointed records a ``line_no``; it is 1 for whole files."""
+    """Give all of a feed's stored records a ``line_no``; it is 1 for whole files."""
     if "line_no" in records.columns:
         return records
     if "scan_position" not in records.columns:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from playmart.errors import RejectedRecordsError
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
-from playmart.runtime.scratch import checkpoint
+from playmart.runtime.scratch import materialize
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 from playmart.sources.feeds import Feeds, with_line_numbers
 from playmart.sources.records import LOADED, REJECTED, has_verdict, parse_records
 from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOG_FILE_LOADS = TableSpec(
     "log_file_loads",
     {
@@ -43,10 +46,8 @@ def load_events(
     Raises:
         RejectedRecordsError: If ``strict`` is set and a line is rejected.
     """
-    table = warehouse.table(STAGING_EVENTS)
-    if not table.has_load(load):
-        table.commit(load, *_sort_out(log_lines, STAGING_EVENTS, json_paths, strict))
-    return table
+    parsed = parse_records(log_lines, STAGING_EVENTS, json_paths)
+    return _store_parsed(warehouse.table(STAGING_EVENTS), parsed, load, strict)
 
 
 def load_songs(
@@ -59,11 +60,8 @@ def load_songs(
     Raises:
         RejectedRecordsError: If ``strict`` is set and a file is rejected.
     """
-    table = warehouse.table(STAGING_SONGS)
-    if not table.has_load(load):
-        loadable, rejected = _sort_out(song_files, STAGING_SONGS, None, strict)
-        table.commit(load, loadable.hint("rebalance"), rejected)
-    return table
+    parsed = parse_records(song_files, STAGING_SONGS).hint("rebalance")
+    return _store_parsed(warehouse.table(STAGING_SONGS), parsed, load, strict)
 
 
 def load_whole_log_files(
@@ -76,7 +74,7 @@ def load_whole_log_files(
     """
     events, files = warehouse.table(STAGING_EVENTS), warehouse.table(LOG_FILE_LOADS)
     if not events.has_load(load):
-        parsed = checkpoint(parse_records(log_lines, STAGING_EVENTS, json_paths))
+        parsed = materialize(parse_records(log_lines, STAGING_EVENTS, json_paths))
         if not files.has_load(load):
             files.commit(load, _file_outcomes(parsed))
         failed = files.read_load(load).where(F.col("outcome") == "failed").select("file_path")
@@ -93,7 +91,7 @@ def load_errors(feeds: Feeds) -> DataFrame:
         "song": parse_records(feeds.song_files, STAGING_SONGS),
     }
     if "line_no" not in feeds.log_lines.columns:
-        parsed["log"] = checkpoint(parsed["log"].drop(*STAGING_EVENTS.columns))
+        parsed["log"] = materialize(parsed["log"].drop(*STAGING_EVENTS.columns))
     return stack(
         rejected_records(records).select(F.lit(feed).alias("feed"), "*")
         for feed, records in parsed.items()
@@ -106,17 +104,22 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_path", "line_no", "reason", "column_name", "body")
 
 
-def _sort_out(
-    records: DataFrame, spec: TableSpec, json_paths: Sequence[str] | None, strict: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Parse the records once, and split them into loadable rows and rejected records."""
-    parsed = checkpoint(parse_records(records, spec, json_paths))
-    rejected = rejected_records(parsed)
-    if strict and not rejected.isEmpty():
-        first = rejected.orderBy("file_path", "line_no").drop("body").first()
-        detail = f"were rejected, first {first.file_path}:{first.line_no} ({first.reason})"
-        raise RejectedRecordsError(spec.name, rejected.count(), detail)
-    return parsed.where(has_verdict(LOADED)).select(*spec.columns), rejected
+def _store_parsed(table: Table, parsed: DataFrame, load: str, strict: bool) -> Table:
+    """Parse and write the records in one pass: the loadable ones become the load."""
+
+    def set_aside(written: DataFrame) -> DataFrame:
+        rejected = rejected_records(written)
+        if strict and not rejected.isEmpty():
+            first = rejected.orderBy("file_path", "line_no").drop("body").first()
+            detail = f"were rejected, first {first.file_path}:{first.line_no} ({first.reason})"
+            raise RejectedRecordsError(table.spec.name, rejected.count(), detail)
+        return rejected
+
+    if table.has_load(load):
+        logger.warning("%s already has the load %s, which is skipped", table.spec.name, load)
+    else:
+        table.commit_part(load, parsed, ("verdict", LOADED), set_aside)
+    return table
 
 
 def _file_outcomes(parsed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The staging loads, run on a data folder.
 
-They write to ``location``, or to scratch space. Run again on the same location, a load finds its
-work done and only reads it back.
+They write to ``location``, or to scratch space. A table takes each ``load`` name once, so a
+repeat only reads it back; give new data a new name.
 """
 
 from __future__ import annotations
@@ -15,28 +15,28 @@ from playmart.storage.warehouse import Warehouse
 
 
 def load_staging_events(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
 ) -> DataFrame:
     """Load the JSON activity logs through their path list, and return the staged events."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    return loading.load_events(warehouse, data.log_lines(), data.json_paths(), INITIAL_LOAD).read()
+    return loading.load_events(warehouse, data.log_lines(), data.json_paths(), load).read()
 
 
 def load_staging_songs(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
 ) -> DataFrame:
     """Load the song files, matching keys to column names, and return the staged songs."""
     song_files = Dataset(spark, data_dir).song_files()
-    return loading.load_songs(Warehouse(spark, location), song_files, INITIAL_LOAD).read()
+    return loading.load_songs(Warehouse(spark, location), song_files, load).read()
 
 
 def load_log_files_strict(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
 ) -> DataFrame:
     """Load each log file whole or not at all, and return which files went in."""
     data = Dataset(spark, data_dir)
     return loading.load_whole_log_files(
-        Warehouse(spark, location), data.log_lines(), data.json_paths(), INITIAL_LOAD
+        Warehouse(spark, location), data.log_lines(), data.json_paths(), load
     )
 
 

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playmart.runtime.scratch import materialize
+from playmart.schemas import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    TableSpec,
+)
 from playmart.star import rows
-from playmart.storage.inserts import insert
+from playmart.storage.inserts import insert, insert_new
 from playmart.storage.tables import INITIAL_LOAD, Table
 from playmart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StarLoad:
@@ -47,9 +60,50 @@ class StarLoad:
 
     def fill(self, spec: TableSpec) -> Table:
         """Append this load to one table, whole or not at all, and return the table."""
-        if spec is TIME:
+        if spec is TIME and not self.warehouse.table(SONGPLAYS).has_load(self.name):
             self.fill(SONGPLAYS)
         table = self.warehouse.table(spec)
-        if not table.has_load(self.name):
+        if table.has_load(self.name):
+            logger.warning("%s already has the load %s, which is skipped", spec.name, self.name)
+        else:
             insert(table, self.offered(spec), self.name, strict=self.strict)
         return table
+
+
+def add_facts(warehouse: Warehouse, offered: DataFrame, load: str) -> None:
+    """Store those of the distinct ``offered`` facts that are new, and then their new times."""
+    facts = warehouse.table(SONGPLAYS)
+    insert_new(facts, offered.select(*SONGPLAYS.supplied_columns), load)
+    insert_new(warehouse.table(TIME), rows.time_rows(facts.read_load(load)), load)
+
+
+def add_plays(warehouse: Warehouse, events: DataFrame, tracks: DataFrame, load: str) -> None:
+    """Store the users, facts and times that ``events`` bring and the star lacks."""
+    insert_new(warehouse.table(USERS), rows.user_rows(events), load)
+    add_facts(warehouse, rows.offered_songplays(events, tracks), load)
+
+
+def add_songs(warehouse: Warehouse, songs: DataFrame, load: str) -> None:
+    """Store the song and artist rows that staged ``songs`` bring and the star lacks."""
+    insert_new(warehouse.table(SONGS), rows.offered_songs(songs), load)
+    insert_new(warehouse.table(ARTISTS), rows.artist_rows(songs), load)
+
+
+def add_staged_loads(warehouse: Warehouse, name_prefix: str = "") -> None:
+    """Bring the star up to date with the staging loads that have not reached it yet.
+
+    Plays are matched to all staged songs, and nothing that the star holds is stored again.
+    """
+
+    def waiting(staged: Table, filled_last: TableSpec) -> list[str]:
+        done = {load.name for load in warehouse.table(filled_last).loads()}
+        names = (load.name for load in staged.loads())
+        return [name for name in names if name.startswith(name_prefix) and name not in done]
+
+    events, songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
+    for name in waiting(songs, ARTISTS):
+        add_songs(warehouse, songs.read_load(name), name)
+    if names := waiting(events, TIME):
+        tracks = materialize(rows.track_ids(songs.read()))
+        for name in names:
+            add_plays(warehouse, events.read_load(name), tracks, name)

@@ -7,6 +7,7 @@ of such artists are therefore kept in a partition of their own, which is read sp
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Mapping
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import SALTS, HotKeys
-from playmart.operators.relational import count_by
+from playmart.operators.relational import count_by, literal_rows
 from playmart.runtime import folders
 from playmart.runtime.concurrency import map_together
 from playmart.schemas import ARTISTS, SONGPLAYS, STAR_TABLES, TableSpec
@@ -26,8 +27,9 @@ MIN_BUCKETS = 8
 # Spark's default limit on the buckets of a table.
 MAX_BUCKETS = 100_000
 
-# One row, committed after the five tables: it says which copy is complete and how it is bucketed.
-LAYOUT = TableSpec("star_layout", {"copy_no": "int", "buckets": "int"})
+# One row, committed after the five tables: it says which copy is complete, how it is bucketed, and
+# which state of the warehouse's own star it shows, if it was made from that.
+LAYOUT = TableSpec("star_layout", {"copy_no": "int", "buckets": "int", "star_version": "string"})
 
 _COPIES = "star_copies"
 _KEY = SONGPLAYS.distribution_key
@@ -46,9 +48,14 @@ class StarLayout:
 
     @classmethod
     def write(
-        cls, warehouse: Warehouse, star: Mapping[str, DataFrame], buckets: int | None = None
+        cls,
+        warehouse: Warehouse,
+        star: Mapping[str, DataFrame] | None = None,
+        buckets: int | None = None,
     ) -> StarLayout:
-        """Store a new copy of the five tables. By default, buckets grow with the facts."""
+        """Store a new copy of five tables, by default the warehouse's. Buckets grow with facts."""
+        version = "" if star else _star_version(warehouse)
+        star = star or warehouse.read_tables(STAR_TABLES)
         if buckets is None:
             needed = math.ceil(star[SONGPLAYS.name].count() / FACTS_PER_BUCKET)
             buckets = min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
@@ -57,7 +64,7 @@ class StarLayout:
         copy_no = max((int(name) for name in copies if name.isdigit()), default=0) + 1
         layout = cls(warehouse, copy_no, buckets)
         map_together(spark, lambda spec: layout._store(spec, star[spec.name]), STAR_TABLES)
-        record = spark.sql(f"SELECT {copy_no} AS copy_no, {buckets} AS buckets")
+        record = literal_rows(spark, [(copy_no, buckets, version)], list(LAYOUT.columns))
         warehouse.snapshot(LAYOUT).commit(f"copy-{copy_no}", record)
         return layout
 
@@ -73,24 +80,35 @@ class StarLayout:
         layout.spark.catalog.recoverPartitions(layout.catalog_name(SONGPLAYS))
         return layout
 
+    @classmethod
+    def current(cls, warehouse: Warehouse) -> StarLayout | None:
+        """The newest copy if it shows the warehouse's star as that is now, and else ``None``."""
+        records = warehouse.snapshot(LAYOUT)
+        if records.loads() and records.read().first().star_version == _star_version(warehouse):
+            return cls.open(warehouse)
+        return None
+
     def catalog_name(self, spec: TableSpec) -> str:
         """The table's full name in Spark SQL."""
         return self._name_prefix + spec.name
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """One of the five tables."""
+        """One of the five tables. No task has to read all the facts of a hit artist."""
+        if spec is SONGPLAYS:
+            colocated, hits = self.facts()
+            return colocated.unionByName(hits)
         return self.spark.table(self.catalog_name(spec)).select(*spec.columns)
 
     def plays_with_artists(self) -> DataFrame:
         """Each fact with every row of its artist. Only the facts of hit artists may be moved."""
-        colocated, hits = self._facts()
+        colocated, hits = self.facts()
         artists = self.read(ARTISTS)
         in_place = colocated.join(artists.withColumnsRenamed(BESIDE_A_FACT), _KEY)
         return plays_with_artists(hits, artists).unionByName(in_place)
 
     def join_sizes(self) -> DataFrame:
         """Per artist id: its dimension rows, its facts, and the rows that joining them gives."""
-        colocated, hits = self._facts()
+        colocated, hits = self.facts()
         counts = (
             count_by(self.read(ARTISTS), _KEY, name="artist_rows")
             .join(count_by(colocated, _KEY, name="colocated_plays"), _KEY, "left")
@@ -100,7 +118,7 @@ class StarLayout:
         joined_rows = (F.col("artist_rows") * plays).alias("joined_rows")
         return counts.select(_KEY, "artist_rows", plays.alias("plays"), joined_rows)
 
-    def _facts(self) -> tuple[DataFrame, DataFrame]:
+    def facts(self) -> tuple[DataFrame, DataFrame]:
         """The facts to read by bucket, and those of hit artists to read as plain files."""
         bucketed = self.spark.table(self.catalog_name(SONGPLAYS))
         files = self.spark.read.schema(bucketed.schema).parquet(f"{self.folder}/{SONGPLAYS.name}")
@@ -141,3 +159,9 @@ class StarLayout:
         bucket = F.pmod(F.hash(_KEY), F.lit(self.buckets))
         gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket", *apart_by)
         return gathered.drop("_bucket")
+
+
+def _star_version(warehouse: Warehouse) -> str:
+    """A checksum that changes with every load of the star's tables, and with every reset."""
+    loads = [[load[:2] for load in warehouse.table(spec).loads()] for spec in STAR_TABLES]
+    return hashlib.sha256(f"{warehouse.reset_count()} {loads}".encode()).hexdigest()

@@ -1,7 +1,7 @@
 """Building and questioning the star, run on a data folder.
 
-Jobs that store tables write to ``location``, or to scratch space. Run again on the same location,
-a build finds its table filled and only reads it back.
+Jobs that store tables write to ``location``, or to scratch space. A table takes each ``load`` name
+once, so a repeated build only reads it back; give new data a new name.
 """
 
 from __future__ import annotations
@@ -15,32 +15,43 @@ from playmart.star.filling import StarLoad
 from playmart.star.layout import StarLayout
 from playmart.star.reading import Star
 from playmart.star.rows import CLIENT
+from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
 
 
-def build_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_songplays(
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
+) -> DataFrame:
     """Fill the fact table with the distinct plays that match a song, each under a surrogate id."""
-    return _build(spark, data_dir, location, SONGPLAYS)
+    return _build(spark, data_dir, location, load, SONGPLAYS)
 
 
-def build_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_users(
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
+) -> DataFrame:
     """Fill the user dimension with every name and level under which a user has played a song."""
-    return _build(spark, data_dir, location, USERS)
+    return _build(spark, data_dir, location, load, USERS)
 
 
-def build_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_songs(
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
+) -> DataFrame:
     """Fill the song dimension with every complete version of a song."""
-    return _build(spark, data_dir, location, SONGS)
+    return _build(spark, data_dir, location, load, SONGS)
 
 
-def build_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_artists(
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
+) -> DataFrame:
     """Fill the artist dimension with every name and place under which an artist is filed."""
-    return _build(spark, data_dir, location, ARTISTS)
+    return _build(spark, data_dir, location, load, ARTISTS)
 
 
-def build_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_time(
+    spark: SparkSession, data_dir: str, location: str | None = None, load: str = INITIAL_LOAD
+) -> DataFrame:
     """Fill the time dimension with the calendar parts of the stored facts' start times."""
-    return _build(spark, data_dir, location, TIME)
+    return _build(spark, data_dir, location, load, TIME)
 
 
 def write_star_layout(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -53,7 +64,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the two staging tables and of the five tables built from them."""
     star = Star(spark, data_dir)
     staging = {spec.name: rows for spec, rows in zip(STAGING_TABLES, star.data.staging())}
-    return questions.row_counts(staging | star.tables(without=CLIENT))
+    return questions.row_counts(staging | star.tables(without=(*CLIENT, SONGPLAYS.identity)))
 
 
 def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +84,8 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.top_songs(star.facts(), star.songs())
 
 
-def _build(spark: SparkSession, data_dir: str, location: str | None, spec: TableSpec) -> DataFrame:
-    load = StarLoad(Warehouse(spark, location), *Dataset(spark, data_dir).staging())
-    return load.fill(spec).read()
+def _build(
+    spark: SparkSession, data_dir: str, location: str | None, load: str, spec: TableSpec
+) -> DataFrame:
+    staged = Dataset(spark, data_dir).staging()
+    return StarLoad(Warehouse(spark, location), *staged, load).fill(spec).read()

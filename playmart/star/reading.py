@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.numbering import number_rows
+from playmart.runtime.scratch import checkpoint
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
 from playmart.sources.dataset import Dataset
-from playmart.star import rows
+from playmart.star import questions, rows
+from playmart.star.layout import StarLayout
 
 
 class Star:
@@ -39,9 +41,16 @@ class Star:
         stored = self.data.stored(ARTISTS)
         return stored.read() if stored else rows.artist_rows(self.data.songs())
 
+    def plays_with_artists(self) -> DataFrame:
+        """Each fact with every row of its artist, joined in place if there is a current layout."""
+        if layout := StarLayout.current(self.data.as_warehouse):
+            return layout.plays_with_artists().drop(SONGPLAYS.identity)
+        return questions.plays_with_artists(self.facts(without=()), self.artists())
+
     def tables(self, without: Sequence[str] = ()) -> dict[str, DataFrame]:
-        """All five tables by name. Derived facts are computed once, and get their ids."""
+        """All five tables by name. Derived facts are computed once, less any ``without``."""
         if all(self.data.stored(spec) for spec in STAR_TABLES):
             return {spec.name: self.data.stored(spec).read() for spec in STAR_TABLES}
-        songplays = number_rows(self.facts(without), SONGPLAYS.identity)
+        facts, identity = self.facts(without), SONGPLAYS.identity
+        songplays = checkpoint(facts) if identity in without else number_rows(facts, identity)
         return rows.star_around(songplays, *self.data.staging())

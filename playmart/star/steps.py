@@ -56,8 +56,7 @@ def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_plays_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each fact with every dimension row of its artist."""
-    star = Star(spark, data_dir)
-    return questions.plays_with_artists(star.facts(without=()), star.artists())
+    return Star(spark, data_dir).plays_with_artists()
 
 
 def join_plays_songs(spark: SparkSession, data_dir: str) -> DataFrame:

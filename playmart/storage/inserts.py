@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from playmart.errors import MissingValuesError
 from playmart.functions.nulls import all_present, missing_names
 from playmart.operators.joins import rows_not_in
-from playmart.operators.numbering import number_checkpointed_rows
+from playmart.operators.numbering import number_by_sizes
 from playmart.runtime.scratch import checkpoint
 from playmart.storage.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def insert(table: Table, rows: DataFrame, load: str, *, strict: bool = False) -> None:
     """Append ``rows`` as one load, unless the table has that load already.
@@ -25,24 +28,33 @@ def insert(table: Table, rows: DataFrame, load: str, *, strict: bool = False) ->
     Raises:
         MissingValuesError: If ``strict`` is set and a row lacks a required value.
     """
+    spec = table.spec
     if table.has_load(load):
+        logger.info("%s already has the load %s, which is skipped", spec.name, load)
         return
-    spec = table.spec
     rows = rows.select(*spec.supplied_columns)
-    if spec.identity:
-        rows = checkpoint(rows)
     complete = all_present(spec.checked_columns)
-    accepted, refused = rows.where(complete), rows.where(~complete)
-
-    quarantine = None
-    if spec.checked_columns and not refused.isEmpty():
-        if strict:
-            detail = f"lack one of {', '.join(spec.checked_columns)}"
-            raise MissingValuesError(spec.name, refused.count(), detail)
-        quarantine = refused.withColumn("missing_columns", missing_names(spec.checked_columns))
     if spec.identity:
-        accepted = number_checkpointed_rows(accepted, spec.identity, table.next_identity())
-    table.commit(load, accepted, quarantine)
+        rows = checkpoint(rows)
+        # One pass gives both what the numbering needs and the number of refused rows.
+        tallies = rows.groupBy(F.spark_partition_id(), complete).count().collect()
+        sizes = {partition: size for partition, is_complete, size in tallies if is_complete}
+        first = table.next_identity()
+        accepted = number_by_sizes(rows.where(complete), sizes, spec.identity, first)
+        any_refused = len(sizes) < len(tallies)
+    else:
+        accepted = rows.where(complete)
+        any_refused = bool(spec.checked_columns) and not rows.where(~complete).isEmpty()
+
+    refused = rows.where(~complete)
+    if not any_refused:
+        table.commit(load, accepted)
+    elif strict:
+        detail = f"lack one of {', '.join(spec.checked_columns)}"
+        raise MissingValuesError(spec.name, refused.count(), detail)
+    else:
+        missing = missing_names(spec.checked_columns)
+        table.commit(load, accepted, refused.withColumn("missing_columns", missing))
 
 
 def insert_new(
@@ -54,13 +66,15 @@ def insert_new(
 
 
 def not_stored(table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """Those of the distinct ``rows`` that no row of a dated table equals in ``compared``.
+    """Those of the distinct ``rows`` that no row of the table equals in ``compared``.
 
-    Equal rows have equal dates, so however late they arrive, only their own days are read.
+    Equal rows have equal dates, so of a dated table only their own days are read.
     """
     if not table.loads():
         return rows
     rows = checkpoint(rows)
+    if table.spec.dated_by is None:
+        return rows_not_in(rows, table.read(), compared, rows.count())
     per_day = _rows_per_day(rows, table.spec.dated_by)
     stored = table.read_days(per_day.keys() - {None})
     return rows_not_in(rows, stored, compared, sum(per_day.values()))

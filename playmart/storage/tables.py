@@ -9,23 +9,30 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import enrich, lookup_join
 from playmart.runtime import folders
+from playmart.runtime.scratch import materialize
 from playmart.schemas import TableSpec
 
 # The usual name for the load that first fills a table.
 INITIAL_LOAD = "initial"
+# How the names of the loads that streams commit begin.
+STREAMED = "stream-"
+# A keyed table is written whole again once readers have to merge this many loads.
+LOADS_PER_COMPACTION = 16
 
 _LOAD_NAME = r"[A-Za-z0-9_.-]+"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-({_LOAD_NAME})")
 _QUARANTINE = "_quarantine/rows"
 _MONTH = "filed_month"
+_WHOLE = "_whole"
 
 
 class Load(NamedTuple):
@@ -59,13 +66,31 @@ class Table:
 
     def commit(self, name: str, rows: DataFrame, quarantine: DataFrame | None = None) -> None:
         """Store ``rows``, matched to the columns by name, together with those set aside."""
-        if self.has_load(name):
-            raise ValueError(f"{self.spec.name} already has a load called {name!r}")
-        load = f"load={self.next_load_no():06d}-{name}"
-        with folders.published_whole(self.spark, self.folder, load) as draft:
+        with folders.hidden_draft(self.spark, self.folder) as draft:
+            load_folder = self._new_load_folder(name)
             self._write(rows, draft)
-            if quarantine is not None:
-                quarantine.hint("rebalance").write.parquet(f"{draft}/{_QUARANTINE}")
+            self._publish(draft, load_folder, quarantine)
+
+    def commit_part(
+        self,
+        name: str,
+        rows: DataFrame,
+        part: tuple[str, str],
+        set_aside: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Store those ``rows``, already of the table's types, in which a column has a given value.
+
+        All rows are computed and written just once, in a folder for each value of that column, and
+        the folder of the ``part`` becomes the load. Before that, ``set_aside`` is given all the
+        written rows. It returns the quarantine, or raises to prevent the load.
+        """
+        column, value = part
+        with folders.hidden_draft(self.spark, self.folder) as draft:
+            load_folder = self._new_load_folder(name)
+            written, accepted = f"{draft}/rows", f"{draft}/rows/{column}={value}"
+            rows.write.partitionBy(column).parquet(written)
+            quarantine = set_aside(self.spark.read.schema(rows.schema).parquet(written))
+            self._publish(accepted, load_folder, quarantine)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -80,6 +105,11 @@ class Table:
         load_no = F.substring_index("load", "-", 1).cast("int").alias("load_no")
         return self._scan(self._current_loads()).select(load_no, *self.spec.columns)
 
+    def read_with_load_name(self) -> DataFrame:
+        """The table, followed by the name of the load that stored each row."""
+        load_name = F.regexp_replace("load", r"^\d+-", "").alias("load_name")
+        return self._scan(self._current_loads()).select(*self.spec.columns, load_name)
+
     def read_since(self, first_day: dt.date) -> DataFrame:
         """The rows of a dated table from ``first_day`` on, without reading earlier ones."""
         return self._scan_since(self._current_loads(), first_day).select(*self.spec.columns)
@@ -111,6 +141,16 @@ class Table:
                 return greatest + 1
         return 0
 
+    def _new_load_folder(self, name: str) -> str:
+        if self.has_load(name):
+            raise ValueError(f"{self.spec.name} already has a load called {name!r}")
+        return f"{self.folder}/load={self.next_load_no():06d}-{name}"
+
+    def _publish(self, draft: str, load_folder: str, quarantine: DataFrame | None) -> None:
+        if quarantine is not None:
+            quarantine.hint("rebalance").write.parquet(f"{draft}/{_QUARANTINE}")
+        folders.publish(self.spark, draft, load_folder)
+
     def _matching(self, pattern: str) -> list[Load]:
         names = folders.child_names(self.spark, self.folder, pattern)
         matches = filter(None, map(_LOAD_FOLDER.fullmatch, names))
@@ -131,14 +171,14 @@ class Table:
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
         )
+        order = self.spec.sort_key or self.spec.distribution_key or self.spec.dated_by
         if self.spec.dated_by is None:
-            rows.write.parquet(folder)
+            (rows.sortWithinPartitions(order) if order else rows).write.parquet(folder)
             return
         # Rebalancing gathers each day into few files, and splits a day too large for one task.
         by_day = rows.withColumn("_day", self._day()).hint("rebalance", "_day")
         filed = by_day.withColumn(_MONTH, F.trunc("_day", "month")).drop("_day")
-        filed = filed.sortWithinPartitions(_MONTH, self.spec.dated_by)
-        filed.write.partitionBy(_MONTH).parquet(folder)
+        filed.sortWithinPartitions(_MONTH, order).write.partitionBy(_MONTH).parquet(folder)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         from_folders = {"load": "string"} | ({_MONTH: "date"} if self.spec.dated_by else {})
@@ -166,3 +206,52 @@ class SnapshotTable(Table):
 
     def _current_loads(self) -> list[Load]:
         return self.loads()[-1:]
+
+
+class KeyedTable(Table):
+    """A table in which a load holds only the keys that it changes, and replaces all their rows.
+
+    Now and then a load also takes in the other keys and is marked as whole. Readers start at the
+    last such load. The names of earlier loads stay on record, so replays remain harmless.
+    """
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Only the changes since the last whole load are sorted out."""
+        loads = self._current_loads()
+        whole = self._scan(loads[:1]).select(*self.spec.columns)
+        if len(loads) <= 1:
+            return whole
+        changes, key = self._scan(loads[1:]), self.spec.updated_by
+        unchanged = lookup_join(whole, changes.select(key).distinct(), [key], "left_anti")
+        return self._newest(changes).unionByName(unchanged)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, in which none repeats."""
+        key, stored = self.spec.updated_by, self._scan(self._current_loads())
+        return self._newest(lookup_join(stored, wanted.select(key), [key], "left_semi"))
+
+    def discard_own_versions(self) -> None:
+        """Remove the loads that this process wrote and that a whole one has long replaced."""
+        for load in self.loads()[: -len(self._current_loads()) - LOADS_PER_COMPACTION]:
+            folders.discard_if_own(self.spark, load.folder)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        load_no = F.substring_index("load", "-", 1).cast("int")
+        age = F.rank().over(Window.partitionBy(self.spec.updated_by).orderBy(load_no.desc()))
+        return versions.withColumn("_age", age).where("_age = 1").select(*self.spec.columns)
+
+    def _current_loads(self) -> list[Load]:
+        loads = self.loads()
+        for place in range(len(loads) - 1, 0, -1):
+            if folders.child_names(self.spark, loads[place].folder, _WHOLE):
+                return loads[place:]
+        return loads
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if len(self._current_loads()) < LOADS_PER_COMPACTION:
+            super()._write(rows, folder)
+            return
+        rows, key = materialize(rows.select(*self.spec.columns)), self.spec.updated_by
+        others = enrich(self.read(), (rows.select(key).distinct(), [key]), how="left_anti")
+        super()._write(rows.unionByName(others), folder)
+        folders.make(self.spark, f"{folder}/{_WHOLE}")

@@ -14,12 +14,13 @@ from playmart.runtime import folders
 from playmart.runtime.scratch import scratch_location
 from playmart.schemas import WAREHOUSE_TABLES, TableSpec
 from playmart.storage.partitioned import PartitionedTable
-from playmart.storage.tables import SnapshotTable, Table
+from playmart.storage.tables import KeyedTable, SnapshotTable, Table
 
 logger = logging.getLogger(__name__)
 
 # Spark forgets NOT NULL on Parquet tables, so the catalog carries it as a column comment.
 _REQUIRED = "required"
+_RESETS = "resets"
 
 
 class Warehouse:
@@ -32,15 +33,19 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table that loads append to."""
-        return Table(self.spark, self.folder(spec.name), spec)
+        return Table(self.spark, self._table_folder(spec), spec)
 
     def snapshot(self, spec: TableSpec) -> SnapshotTable:
         """A table that each load replaces."""
-        return SnapshotTable(self.spark, self.folder(spec.name), spec)
+        return SnapshotTable(self.spark, self._table_folder(spec), spec)
+
+    def keyed(self, spec: TableSpec) -> KeyedTable:
+        """A table in which each load replaces the rows of some keys."""
+        return KeyedTable(self.spark, self._table_folder(spec), spec)
 
     def partitioned(self, spec: TableSpec) -> PartitionedTable:
         """A table that is replaced partition by partition."""
-        return PartitionedTable(self.spark, self.folder(spec.name), spec)
+        return PartitionedTable(self.spark, self._table_folder(spec), spec)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new version of a result table, and return them read back."""
@@ -56,6 +61,16 @@ class Warehouse:
         """Where the table called ``name`` lives now."""
         return self._folder_of(name, self._generation(name))
 
+    def bookkeeping_folder(self, name: str) -> str:
+        """A folder for progress and the like, which is a new one after every reset."""
+        resets = self.reset_count()
+        return f"{self.location}/{_RESETS}/{resets}/{name}" if resets else self.folder(name)
+
+    def reset_count(self) -> int:
+        """How often the seven tables have been reset."""
+        numbers = folders.child_names(self.spark, f"{self.location}/{_RESETS}", "[0-9]*")
+        return max(map(int, numbers), default=0)
+
     def catalog_name(self, spec: TableSpec) -> str:
         """The table's full name in Spark SQL."""
         return f"{self.database}.`{spec.name}`"
@@ -72,24 +87,30 @@ class Warehouse:
         for spec in WAREHOUSE_TABLES:
             self._create_table(spec, self._generation(spec.name))
 
-    def reset(self) -> None:
-        """Drop the seven tables with their data, and create them again empty.
+    def reset(self) -> list[str]:
+        """Drop the seven tables with their data, create them again empty, and list any leftovers.
 
-        Other tables are left alone. Dropping is the catalog's work: it deletes the files of the
-        tables that it manages. Files that it does not manage, because another session wrote them
-        without a shared metastore, are never deleted here. Such a table starts over in a new
-        folder, and the old one is logged for its owner to dispose of.
+        Other tables are left alone, but jobs that fill the seven forget their progress. The catalog
+        deletes the tables that it manages, and this process the loads that it wrote. Files that
+        another process wrote without a shared metastore are never deleted here. Their table starts
+        over in a new folder, and the old one is returned for its owner to dispose of.
         """
         self.create_database()
+        leftovers = []
         for spec in WAREHOUSE_TABLES:
+            for load in self.table(spec).loads():
+                folders.discard_if_own(self.spark, load.folder)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(spec)}")
             generation = self._generation(spec.name)
-            left_behind = self._folder_of(spec.name, generation)
-            if folders.child_names(self.spark, left_behind):
-                logger.warning("%s is no longer part of the warehouse", left_behind)
+            folder = self._folder_of(spec.name, generation)
+            if folders.child_names(self.spark, folder):
+                logger.warning("%s is no longer part of the warehouse", folder)
+                leftovers.append(folder)
                 generation += 1
                 folders.make(self.spark, self._folder_of(spec.name, generation))
             self._create_table(spec, generation)
+        folders.make(self.spark, f"{self.location}/{_RESETS}/{self.reset_count() + 1}")
+        return leftovers
 
     def sql(self, statement: str) -> DataFrame:
         """Answer a SQL question in which the seven tables go by their plain names."""
@@ -138,6 +159,9 @@ class Warehouse:
             statement += f" LOCATION {sql_text(folder)}"
         self.spark.sql(statement)
 
+    def _table_folder(self, spec: TableSpec) -> str:
+        return self.bookkeeping_folder(spec.name) if spec.bookkeeping else self.folder(spec.name)
+
     def _generation(self, name: str) -> int:
         """1, unless a reset had to start the table over in ``<name>.2``, ``<name>.3``, ..."""
         later = folders.child_names(self.spark, self.location, f"{name}.*")

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from playmart.runtime.scratch import scratch_scope
 from playmart.schemas import TableSpec
 from playmart.sources.feeds import lines_of
+from playmart.storage.tables import STREAMED
 from playmart.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of this much input, each committed on its own.
@@ -49,14 +51,16 @@ class StreamJob:
         stream: The streaming rows.
         apply_batch: Stores one batch in the warehouse under the given load name. It must be safe
             to call again with the same name, wherever an earlier call stopped.
-        snapshot: A table that every batch replaces. The running job discards the versions that it
-            wrote itself once they are a few batches old.
+        snapshot: A table that every batch replaces, whole or by key. The running job discards the
+            versions that it wrote itself once they are a few batches old.
+        fills_main_tables: The job writes to tables that a reset empties, and so starts over then.
     """
 
     name: str
     stream: DataFrame
     apply_batch: Callable[[Warehouse, DataFrame, str], None]
     snapshot: TableSpec | None = None
+    fills_main_tables: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Continue from the saved progress: at intervals of ``every``, or until caught up."""
@@ -64,11 +68,14 @@ class StreamJob:
         def apply(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers start over if the progress is lost. The stream's id keeps them apart.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply_batch(warehouse, batch, f"{stream_id}.{batch_id}")
+            with scratch_scope(warehouse.spark):
+                self.apply_batch(warehouse, batch, f"{STREAMED}{stream_id}.{batch_id}")
             if self.snapshot:
-                warehouse.snapshot(self.snapshot).discard_own_versions()
+                open_table = warehouse.keyed if self.snapshot.updated_by else warehouse.snapshot
+                open_table(self.snapshot).discard_own_versions()
 
-        progress = f"{warehouse.folder('stream_progress')}/{self.name}"
+        folder = warehouse.bookkeeping_folder if self.fills_main_tables else warehouse.folder
+        progress = f"{folder('stream_progress')}/{self.name}"
         writer = self.stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from playmart.events import logged_plays
 from playmart.incremental.dimensions import CURRENT_USERS, upsert_users
-from playmart.runtime.scratch import checkpoint, materialize
-from playmart.schemas import SONGPLAYS, STAGING_EVENTS
+from playmart.runtime.scratch import materialize
+from playmart.schemas import STAGING_EVENTS
 from playmart.sources.feeds import with_line_numbers, with_scan_position
 from playmart.sources.loading import rejected_records
 from playmart.sources.records import LOADED, has_verdict, parse_records
-from playmart.star.rows import offered_songplays, track_ids
-from playmart.storage.inserts import insert_new
+from playmart.star.filling import add_plays
+from playmart.star.rows import track_ids
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.jobs import StreamJob
 
@@ -23,7 +23,6 @@ from playmart.streaming.jobs import StreamJob
 TRACED_STAGING_EVENTS = replace(
     STAGING_EVENTS, columns={"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns}
 )
-STREAMED_SONGPLAYS = replace(SONGPLAYS, name="streamed_songplays", dated_by="start_time")
 
 
 def event_loading(log_lines: DataFrame, json_paths: Sequence[str] | None) -> StreamJob:
@@ -33,21 +32,21 @@ def event_loading(log_lines: DataFrame, json_paths: Sequence[str] | None) -> Str
         table = warehouse.table(TRACED_STAGING_EVENTS)
         if not table.has_load(load):
             records = with_scan_position(lines)
-            parsed = checkpoint(parse_records(records, STAGING_EVENTS, json_paths))
+            parsed = materialize(parse_records(records, STAGING_EVENTS, json_paths))
             loadable = with_line_numbers(parsed).where(has_verdict(LOADED))
             table.commit(load, loadable, rejected_records(parsed))
 
-    return StreamJob("event_loading", log_lines, apply_batch)
+    return StreamJob("event_loading", log_lines, apply_batch, fills_main_tables=True)
 
 
 def songplay_matching(events: DataFrame, songs: DataFrame) -> StreamJob:
-    """Match plays against a fixed catalogue, and store each fact once under a new id."""
+    """Match plays against a fixed catalogue, and add each new fact, user and time to the star."""
     tracks = materialize(track_ids(songs))
 
     def apply_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-        insert_new(warehouse.table(STREAMED_SONGPLAYS), offered_songplays(plays, tracks), load)
+        add_plays(warehouse, plays, tracks, load)
 
-    return StreamJob("songplay_matching", logged_plays(events), apply_batch)
+    return StreamJob("songplay_matching", logged_plays(events), apply_batch, fills_main_tables=True)
 
 
 def user_upserts(events: DataFrame) -> StreamJob:

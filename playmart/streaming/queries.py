@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.incremental.dimensions import CURRENT_USERS
-from playmart.schemas import STAGING_EVENTS, TableSpec
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, TableSpec
 from playmart.sources.dataset import LOG_LINES, Dataset
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import activity, faults, loads, trending, visits
@@ -26,10 +26,10 @@ def stream_load_events(
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep a fact table current by matching arriving events against the catalogue."""
+    """Keep the fact table current by matching arriving events against the catalogue."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     loads.songplay_matching(_stream(data), data.songs()).catch_up(warehouse)
-    return warehouse.table(loads.STREAMED_SONGPLAYS).read()
+    return warehouse.table(SONGPLAYS).read()
 
 
 def stream_upsert_users(
@@ -38,7 +38,7 @@ def stream_upsert_users(
     """Keep one current row per user from the arriving events."""
     warehouse = Warehouse(spark, location)
     loads.user_upserts(_stream(Dataset(spark, data_dir))).catch_up(warehouse)
-    return warehouse.snapshot(CURRENT_USERS).read()
+    return warehouse.keyed(CURRENT_USERS).read()
 
 
 def stream_hourly_activity(

@@ -129,3 +129,17 @@ def test_the_command_line_lists_and_runs_named_queries(command, data_dir, tmp_pa
     assert len(command("query", "top_artists", "--data", data_dir)) == 8
     command("query", "build_artists", "--data", data_dir, "--warehouse", str(tmp_path))
     assert (tmp_path / "artists").is_dir()
+
+
+def test_followed_events_become_facts_once_and_again_after_a_reset(command, inputs, tmp_path):
+    logs, paths, songs = inputs
+    target = ("--warehouse", str(tmp_path / "warehouse"))
+    follow = ("follow", *target, "--logs", logs, "--json-paths", paths)
+    (tmp_path / "none").mkdir()
+    feeds = ("--logs", str(tmp_path / "none"), "--json-paths", paths, "--songs", songs)
+
+    command(*follow)
+    assert dict(command("etl", *target, *feeds, "--run-name", "songs")) == FULL_COUNTS
+    assert dict(command("transform", *target)) == FULL_COUNTS
+    command("reset", *target)
+    assert dict(command(*follow))["staging_events"] == 3

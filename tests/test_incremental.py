@@ -6,7 +6,12 @@ import datetime as dt
 
 from playmart.incremental import archive, backfill, dimensions, facts, level_history, queries
 from playmart.incremental.deliveries import Delivery
+from playmart.quality.constraints import key_violations
+from playmart.schemas import SONGPLAYS, STAR_TABLES
 from playmart.sources.dataset import INCOMING_EVENTS, INCOMING_SONGS
+from playmart.star.filling import StarLoad
+from playmart.star.queries import top_artists
+from playmart.streaming.queries import stream_songplays
 from tests.support.compare import assert_same_rows
 from tests.support.rows import at, event, events, frame, song, songs, write_data_folder
 
@@ -20,7 +25,7 @@ def files_in(tmp_path, table, partition):
 
 
 def test_merging_keeps_stored_ids_and_ignores_resent_and_replayed_plays(spark, warehouse):
-    catalogue, table = songs(spark, song()), warehouse.table(facts.MERGED_SONGPLAYS)
+    catalogue, table = songs(spark, song()), warehouse.table(SONGPLAYS)
     facts.store_initial_facts(warehouse, events(spark, event(location=None)), catalogue)
     late = event(ts=at("2020-01-01 00:00:00"))
     monday = [{"batch_date": MONDAY, **row} for row in (event(location=None), late)]
@@ -28,9 +33,8 @@ def test_merging_keeps_stored_ids_and_ignores_resent_and_replayed_plays(spark, w
     for delivered in (monday, monday + tuesday, tuesday):
         facts.merge_deliveries(warehouse, frame(spark, INCOMING_EVENTS, delivered), catalogue)
 
-    assert_same_rows(
-        table.read()["songplay_id", "first_batch"].collect(), [(0, None), (1, MONDAY), (2, TUESDAY)]
-    )
+    stored = facts.facts_with_first_batch(warehouse)["songplay_id", "first_batch"]
+    assert_same_rows(stored.collect(), [(0, None), (1, MONDAY), (2, TUESDAY)])
     assert table.read_quarantine().count() == 1
 
 
@@ -78,7 +82,7 @@ def test_archiving_again_replaces_only_the_months_it_writes(spark, warehouse, tm
 def test_a_late_play_never_overwrites_a_newer_user_row(spark, warehouse):
     dimensions.upsert_users(warehouse, events(spark, event(ts=20, lastname=None)), "first")
     dimensions.upsert_users(warehouse, events(spark, event(ts=10, level="paid")), "late")
-    stored = warehouse.snapshot(dimensions.CURRENT_USERS).read().collect()
+    stored = warehouse.keyed(dimensions.CURRENT_USERS).read().collect()
     assert stored == [(1, "Uma", None, "F", "free", 10, 20)]
 
 
@@ -90,7 +94,7 @@ def test_the_latest_complete_song_wins_in_any_batch_order(spark, warehouse):
         Delivery(songs(spark, song(year=1990), song(year=2030, title=None)), TUESDAY),
     ):
         dimensions.upsert_songs(warehouse, delivery)
-    table = warehouse.snapshot(dimensions.CURRENT_SONGS)
+    table = warehouse.keyed(dimensions.CURRENT_SONGS)
     assert table.read()["year", "last_batch"].collect() == [(1990, TUESDAY)]
     assert [row.missing_columns for row in table.read_quarantine().collect()] == [["title"]]
 
@@ -99,7 +103,7 @@ def test_a_late_event_splits_a_period_and_another_mends_it(spark, warehouse):
     def merge(load, *sightings):
         log = events(spark, *(event(ts=second * 1000, level=level) for second, level in sightings))
         level_history.merge_level_history(warehouse, log, load)
-        periods = warehouse.snapshot(level_history.LEVEL_HISTORY).read().orderBy("period_no")
+        periods = warehouse.keyed(level_history.LEVEL_HISTORY).read().orderBy("period_no")
         return [(p.level, p.valid_from.second, p.is_current) for p in periods.collect()]
 
     assert merge("first", (1, "paid"), (5, "paid"), (9, "paid")) == [("paid", 1, True)]
@@ -117,3 +121,49 @@ def test_recovered_plays_leave_the_pending_table_once(spark, warehouse):
         assert [row.recovered_on for row in recovered.collect()] == [MONDAY]
         pending = warehouse.snapshot(backfill.PENDING_PLAYS).read()
         assert [row.song for row in pending.collect()] == ["Never"]
+
+
+def test_a_delivery_that_arrives_after_a_later_one_is_applied_once(spark, tmp_path):
+    late_events = [{"batch_date": TUESDAY, **event()}, {"batch_date": MONDAY, **event(userid=2)}]
+    late_songs = [{"batch_date": day, **song(title=str(day))} for day in (TUESDAY, MONDAY)]
+    jobs = (queries.append_songplays, queries.user_level_history, queries.backfill_late_songs)
+    for run, arrived in enumerate((1, 2, 2)):
+        (tmp_path / str(run)).mkdir()
+        data_dir = write_data_folder(
+            tmp_path / str(run),
+            staging_events=[event(userid=n, song=row["title"]) for n, row in enumerate(late_songs)],
+            staging_songs=[song()],
+            incoming_events=late_events[:arrived],
+            incoming_songs=late_songs[:arrived],
+        )
+        results = [job(spark, data_dir, str(tmp_path / job.__name__)) for job in jobs]
+    users = [sorted(row.user_id for row in result.collect()) for result in results]
+    assert users == [[1, 2], [0, 1, 2], [0, 1]]
+
+
+def test_merged_streamed_and_recovered_plays_reach_the_reports(spark, warehouse, tmp_path):
+    staged = [event(), event(ts=1000, artist="Bo")]
+    for spec in STAR_TABLES:
+        StarLoad(warehouse, events(spark, *staged), songs(spark, song())).fill(spec)
+    late_song = song(song_id="S2", artist_id="A2", artist_name="Bo")
+    data_dir = write_data_folder(
+        tmp_path,
+        staging_events=[*staged, event(ts=2000, userid=2)],
+        staging_songs=[song()],
+        incoming_events=[{"batch_date": MONDAY, **event(ts=3000, userid=3)}],
+        incoming_songs=[{"batch_date": MONDAY, **late_song}],
+    )
+    for job in (queries.merge_songplays, stream_songplays, queries.backfill_late_songs):
+        job(spark, data_dir, warehouse.location)
+    assert top_artists(spark, warehouse.location).collect() == [("Ann", 3), ("Bo", 1)]
+    assert {row.violations for row in key_violations(warehouse.read_tables()).collect()} == {0}
+
+
+def test_a_batch_about_one_user_writes_only_that_users_rows(spark, warehouse):
+    for load, users in (("all", range(50)), ("one", [7])):
+        log = events(spark, *(event(userid=user, level=load) for user in users))
+        dimensions.upsert_users(warehouse, log, load)
+        level_history.merge_level_history(warehouse, log, load)
+    for table in map(warehouse.keyed, (dimensions.CURRENT_USERS, level_history.LEVEL_HISTORY)):
+        assert table.read_load("one")["user_id", "level"].collect() == [(7, "one")]
+        assert sorted(row.level for row in table.read().collect()) == ["all"] * 49 + ["one"]

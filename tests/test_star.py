@@ -16,6 +16,7 @@ from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES
 from playmart.star import questions, rows
 from playmart.star.filling import StarLoad
 from playmart.star.layout import StarLayout
+from playmart.star.reading import Star
 from playmart.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.plans import final_plan
@@ -132,8 +133,9 @@ def test_an_artist_has_the_same_bucket_in_both_tables(layout):
 
 def test_facts_and_artists_join_without_a_shuffle(layout):
     facts, artists = layout.read(SONGPLAYS), layout.read(ARTISTS)
+    colocated, _ = layout.facts()
+    assert "Exchange" not in final_plan(colocated.join(artists, "artist_id"))
     joined = facts.join(artists, facts.artist_id == artists.artist_id).drop(artists.artist_id)
-    assert "Exchange" not in final_plan(joined)
     assert_same_rows(layout.plays_with_artists().collect(), joined.collect())
 
 
@@ -141,3 +143,16 @@ def test_a_hit_artist_is_kept_out_of_the_buckets_that_one_task_reads(layout):
     hits = layout.spark.table(layout.catalog_name(SONGPLAYS)).where("hit_artist")
     assert {row.artist_id for row in hits.collect()} == {"A0"}
     assert sum(row.plays for row in layout.join_sizes().collect()) == 600
+
+
+def test_a_layout_is_current_only_until_the_next_load(spark, warehouse):
+    for spec in STAR_TABLES:
+        StarLoad(warehouse, events(spark, event()), songs(spark, song())).fill(spec)
+    layout = StarLayout.write(warehouse)
+    joined = Star(spark, warehouse.location).plays_with_artists()
+    assert joined.count() == 1
+    assert all(urlparse(layout.folder).path in path for path in joined.inputFiles())
+
+    StarLoad(warehouse, events(spark, event(ts=0)), songs(spark, song()), "next").fill(SONGPLAYS)
+    again = Star(spark, warehouse.location).plays_with_artists()
+    assert again.columns == joined.columns and again.count() == 2

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.plans.queries import reset_warehouse
 from playmart.runtime import scratch
 from playmart.schemas import STAGING_SONGS, WAREHOUSE_TABLES, TableSpec
+from playmart.storage import tables
 from playmart.storage.inserts import insert, insert_new
 from playmart.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
@@ -129,10 +130,18 @@ def test_reset_drops_the_data_and_leaves_other_tables(spark, warehouse):
         assert warehouse.table(NOTES).read().collect() == [(1, "kept")]
 
 
-def test_reset_starts_over_beside_files_that_the_catalog_does_not_manage(spark, warehouse):
+def test_reset_drops_the_loads_of_tables_that_were_never_declared(spark, warehouse):
+    for _ in range(2):
+        insert(warehouse.table(STAGING_SONGS), songs(spark, song()), "first")
+        assert warehouse.reset() == []
+    assert not list(local(warehouse.location).rglob("*.parquet"))
+    assert not list(local(warehouse.location).glob("*.2"))
+
+
+def test_reset_starts_over_beside_files_that_another_process_wrote(spark, warehouse):
     before = warehouse.table(STAGING_SONGS)
-    insert(before, songs(spark, song(title="old")), "first")
-    warehouse.reset()
+    songs(spark, song(title="old")).write.parquet(f"{before.folder}/load=000001-first")
+    assert warehouse.reset() == [before.folder]
 
     reopened = Warehouse(spark, warehouse.location)
     insert(reopened.table(STAGING_SONGS), songs(spark, song(title="new")), "first")
@@ -164,3 +173,40 @@ def test_awkward_characters_in_the_location_do_no_harm(spark, tmp_path):
 def test_session_defaults_yield_to_chosen_settings(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
+
+
+def test_keyed_loads_are_compacted_and_stay_on_record(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_COMPACTION", 2)
+    stored = warehouse.keyed(TableSpec("notes", NOTES.columns, updated_by="id"))
+    stored.commit("a", notes(spark, (0, "a"), (1, "a"), (1, "b"), (9, "kept")))
+    for number, name in enumerate("bcdef"):
+        stored.commit(name, notes(spark, (number % 3, name)))
+    expected = [(0, "e"), (1, "f"), (2, "d"), (9, "kept")]
+    assert_same_rows(stored.read().collect(), expected)
+    assert {local(path).parent.name[-1] for path in stored.read().inputFiles()} == {"e", "f"}
+    assert stored.has_load("a")
+
+    stored.discard_own_versions()
+    assert [load.name for load in stored.loads()] == list("cdef")
+    assert_same_rows(stored.read().collect(), expected)
+
+
+def test_files_are_sorted_by_the_declared_key(spark, warehouse):
+    stored = warehouse.table(TableSpec("notes", NOTES.columns, sort_key="id"))
+    stored.commit("first", notes(spark, (3, "c"), (1, "a"), (2, "b")).coalesce(1))
+    assert [row.id for row in stored.read().collect()] == [1, 2, 3]
+
+
+def test_a_scope_releases_only_its_own_scratch(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(spark.range(3)).inputFiles()
+    assert inside and not any(local(path).exists() for path in inside)
+    assert outside.count() == 3
+
+
+def test_only_a_plain_scan_is_taken_for_its_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert local(scratch.parquet_location(rows)) == tmp_path / "rows"
+    assert spark.read.parquet(scratch.parquet_location(rows.where("id > 1"))).collect() == [(2,)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -53,6 +55,8 @@ def interrupted_runs(request, spark, tmp_path_factory):
         for part in range(3):
             source = folder / f"{streamed.name}.parquet"
             deliver(source, streamed, part, tables[streamed.name][part::3])
+            # Each file is dated 60 days before the last, as if it had been restored from a backup.
+            os.utime(source / f"{part}.parquet", (time.time() - part * 60 * 86_400,) * 2)
             write_data_folder(folder, staging_songs=tables["staging_songs"])
             (crashing.add if part == 1 else crashing.discard)(location)
             result = None
