@@ -12,7 +12,10 @@ def relaxed_text(text: Column | str) -> Column:
 
     # Spark has no Unicode normalisation. Being local, this is sent to the executors by value.
     @F.pandas_udf("string")
-    def composed_lower_case(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC").str.lower()
+    def composed(values: pd.Series) -> pd.Series:
+        return values.str.normalize("NFC")
 
-    return composed_lower_case(F.regexp_replace(F.trim(text), " {2,}", " "))
+    spaced = F.regexp_replace(F.trim(text), " {2,}", " ")
+    # ASCII is in normal form already, so only other text is handed to Python.
+    beyond_ascii = F.when(F.octet_length(spaced) > F.length(spaced), spaced)
+    return F.lower(F.coalesce(composed(beyond_ascii), spaced))

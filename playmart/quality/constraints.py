@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,21 @@ def key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     A primary key counts the values that several rows hold. A foreign key counts the facts whose
     value is in no row of the dimension.
     """
-    songplays = star[SONGPLAYS.name]
-    repeated_ids = songplays.groupBy(SONGPLAYS.primary_key).count().where(F.col("count") > 1)
-    own_key = repeated_ids.agg(
-        F.lit(f"pk_{SONGPLAYS.name}").alias("constraint_name"), F.count("*").alias("violations")
+    held = (_key_values(star[spec.name], [spec], "held") for spec in DIMENSIONS)
+    # The facts are read once for all five keys. Counting in place of joining leaves no key hot.
+    per_value = (
+        stack([_key_values(star[SONGPLAYS.name], STAR_TABLES, "used"), *held])
+        .groupBy("table", *(spec.primary_key for spec in STAR_TABLES))
+        .agg(F.count("held").alias("rows"), F.count("used").alias("facts"))
     )
-    return stack([own_key, *(_keys_of(spec, star[spec.name], songplays) for spec in DIMENSIONS)])
+    rows, facts = F.col("rows"), F.col("facts")
+    totals = {f"pk_{SONGPLAYS.name}": F.count_if((F.col("table") == SONGPLAYS.name) & (facts > 1))}
+    for spec in DIMENSIONS:
+        its_key = F.col("table") == spec.name
+        totals[f"pk_{spec.name}"] = F.count_if(its_key & (rows > 1))
+        totals[f"fk_{spec.name}"] = sum_or_zero(F.when(its_key & (rows == 0), facts))
+    counted = per_value.agg(*(total.alias(name) for name, total in totals.items()))
+    return counted.unpivot([], None, "constraint_name", "violations")
 
 
 def attribute_conflicts(spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -51,13 +60,11 @@ def _nulls_in(spec: TableSpec, rows: DataFrame) -> DataFrame:
     )
 
 
-def _keys_of(spec: TableSpec, dimension: DataFrame, songplays: DataFrame) -> DataFrame:
-    """Check both keys of a dimension in one aggregation; a join would have hot keys."""
-    key = spec.primary_key
-    uses = stack([dimension.selectExpr(key, "1 AS held"), songplays.selectExpr(key, "1 AS used")])
-    per_key = uses.groupBy(key).agg(F.count("held").alias("rows"), F.count("used").alias("facts"))
-    totals = per_key.agg(
-        F.count_if(F.col("rows") > 1).alias(f"pk_{spec.name}"),
-        sum_or_zero(F.when(F.col("rows") == 0, F.col("facts"))).alias(f"fk_{spec.name}"),
+def _key_values(rows: DataFrame, specs: Sequence[TableSpec], flag: str) -> DataFrame:
+    """Each row once per ``table`` in ``specs``, with only that table's key and a ``flag`` set."""
+    repeated = rows.withColumn("table", F.explode(F.lit([spec.name for spec in specs])))
+    keys = (
+        F.when(F.col("table") == spec.name, F.col(spec.primary_key)).alias(spec.primary_key)
+        for spec in specs
     )
-    return totals.unpivot([], None, "constraint_name", "violations")
+    return repeated.select("table", *keys, F.lit(True).alias(flag))
