@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from playmart.events import SESSION, logged_plays
 from playmart.functions.nulls import all_present
 from playmart.functions.times import periods_of, utc_date
+from playmart.runtime.scratch import materialize
+from playmart.runtime.session import shuffle_partitions
 from playmart.schemas import TableSpec
 from playmart.storage.inserts import insert
 from playmart.storage.warehouse import Warehouse
@@ -29,8 +31,6 @@ DAILY_AUDIENCES = TableSpec(
     "daily_audiences", {"day": "date", "location": "string", "sketch": "binary"}, dated_by="day"
 )
 
-_TRACK_SHARDS = 32
-
 
 def artist_listeners(events: DataFrame) -> DataFrame:
     """The estimated number of different users who have played each artist."""
@@ -72,21 +72,21 @@ def session_length_quantiles(events: DataFrame) -> DataFrame:
 def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Every track with at least ``share`` of the logged plays, and none with less than half that.
 
-    Tracks are dealt to a fixed number of frequent-item summaries, which bounds what is gathered.
+    Tracks are dealt to one frequent-item summary per task, and each is filtered where it lies.
     A summary of m counters errs by under 3.5 / m of its rows, here under a quarter of ``share``.
     """
     most_above_half, counters = math.ceil(2 / share), math.ceil(16 / share)
+    shards = shuffle_partitions(events.sparkSession)
     track = F.to_json(F.struct("artist", "song"))
     top = F.call_function("approx_top_k", track, F.lit(most_above_half), F.lit(counters))
-    summaries = (
+    summaries = materialize(
         logged_plays(events, "artist", "song")
-        .groupBy(F.pmod(F.xxhash64("artist", "song"), F.lit(_TRACK_SHARDS)))
+        .groupBy(F.pmod(F.xxhash64("artist", "song"), F.lit(shards)))
         .agg(top.alias("top"), F.count("*").alias("rows"))
     )
     return (
-        summaries.agg(F.sum("rows").alias("total"), F.flatten(F.collect_list("top")).alias("top"))
-        .select("total", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
+        summaries.select(F.inline("top"))
+        .where(F.col("count") >= 0.75 * share * summaries.agg(F.sum("rows")).scalar())
         .select(F.from_json("item", "artist string, song string").alias("track"), "count")
         .select("track.*", F.col("count").alias("plays"))
     )

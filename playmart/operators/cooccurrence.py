@@ -1,9 +1,8 @@
 """Each item's most frequent companions in baskets of any size, counted exactly.
 
-Ordinary baskets are small enough to count companions directly. Items are never paired within a
-crowded basket. Items that lie in exactly the same crowded baskets are interchangeable there, so
-they are reduced to one *profile*, and overlaps are counted between profiles. A basket that holds
-the whole catalogue, or any number of copies of it, thus costs only as much as reading it.
+Items with a single basket are left out, as they cannot share two. Ordinary baskets are small enough
+to count companions directly. In crowded ones, only the pairs that can still reach a top list are
+counted (see :mod:`playmart.operators.crowds`).
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.hashes import set_fingerprint
+from playmart.operators.crowds import PAIR, Crowds
 from playmart.operators.joins import enrich, lookup_join
-from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_group
 from playmart.runtime.scratch import materialize
 from playmart.runtime.session import shuffle_partitions
@@ -33,6 +31,8 @@ def top_partners(
     partner. ``crowded_above`` only decides how a basket is counted, never the result.
     """
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
+    totals = materialize(members.groupBy("item").count().where(F.col("count") >= MIN_SHARED))
+    members = materialize(lookup_join(members, totals.select("item"), ["item"], "left_semi"))
     sizes = members.groupBy(*basket).count()
     crowded = materialize(sizes.where(F.col("count") > crowded_above).select(*basket))
     if crowded.isEmpty():
@@ -43,7 +43,6 @@ def top_partners(
 
     related = shared.where(F.col("shared") >= MIN_SHARED)
     best = top_per_group(related, ["item"], [F.desc("shared"), "partner"], k)
-    totals = members.groupBy("item").count()
     best = best.join(totals.toDF("item", "own"), "item")
     best = enrich(best, (totals.toDF("partner", "theirs"), ["partner"]))
     cosine = F.col("shared") / F.sqrt(F.col("own").cast("double") * F.col("theirs"))
@@ -61,17 +60,19 @@ def _shared_in_ordinary(members: DataFrame, basket: Sequence[str]) -> DataFrame:
 
 def _add_crowded(shared: DataFrame, members: DataFrame, basket: Sequence[str], k: int) -> DataFrame:
     """Add what crowded baskets contribute, for every pair that can still reach a top list."""
-    profiles = materialize(members.groupBy("item").agg(set_fingerprint(*basket).alias("profile")))
+    crowds = Crowds(members, basket)
+    profiles = crowds.profiles
     partner_profiles = profiles.toDF("partner", "partner_profile")
-    overlaps = _profile_overlaps(lookup_join(members, profiles, ["item"]), basket)
 
     # Pairs that also meet in an ordinary basket are known, and look up their profiles' overlap.
     shared = materialize(shared)
-    known = enrich(lookup_join(shared, profiles, ["item"]), (partner_profiles, ["partner"]))
-    known = enrich(known, (overlaps, ["profile", "partner_profile"]))
+    known = materialize(enrich(shared, (profiles, ["item"]), (partner_profiles, ["partner"])))
+    # Any other partner has to be among the first k + 1 by overlap alone, one being the item itself.
+    contenders = crowds.contenders(k + 1, MIN_SHARED)
+    overlaps = materialize(crowds.overlaps(contenders.union(known.select(*PAIR))))
+    known = lookup_join(known, overlaps, PAIR)
     known = known.select("item", "partner", F.col("shared") + F.col("overlap"))
 
-    # Any other partner has to be among the first k + 1 by overlap alone, one being the item itself.
     leaders = top_per_group(partner_profiles, ["partner_profile"], ["partner"], k + 1).drop("place")
     related = overlaps.where(F.col("overlap") >= MIN_SHARED)
     offers = lookup_join(related, leaders, ["partner_profile"])
@@ -82,14 +83,6 @@ def _add_crowded(shared: DataFrame, members: DataFrame, basket: Sequence[str], k
     return candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
 
-def _profile_overlaps(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The crowded baskets that each two profiles share, a profile and itself included."""
-    present = materialize(members.select(*basket, "profile").distinct())
-    mutual = tiled_pairs(present, basket, "profile").groupBy("first", "second").count()
-    own = present.groupBy("profile", F.col("profile").alias("partner_profile")).count()
-    return materialize(own.union(_both_ways(mutual)).withColumnRenamed("count", "overlap"))
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     one, other, amount = pairs.columns
     return pairs.select(F.stack(F.lit(2), one, other, other, one).alias(one, other), amount)

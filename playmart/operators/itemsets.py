@@ -31,9 +31,9 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` items that enough baskets contain.
 
-    Returns the sorted ``items``, the number of ``baskets`` and their ``support``. Only sets that
-    are frequent get extended, and only by items that are more frequent than their own, so each
-    set is counted once and rare combinations are dropped as early as possible.
+    Returns the sorted ``items``, the number of ``baskets`` and their ``support``. A set is only
+    counted where two frequent sets that differ in their last item make it up. Items are taken from
+    rare to frequent, so each set is counted once and rare combinations are dropped early.
     """
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
     total = members.select(*basket).distinct().count()
@@ -41,16 +41,15 @@ def frequent_sets(
     items = members.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent)
     codes = number_rows(items.orderBy("baskets", "item").select("item"), "code")
 
-    chosen = ["code1"]
-    occurrences = _extend(_coded_baskets(members, codes, basket), "code1")
-    found = []
-    while len(chosen) < max_size:
-        chosen.append(f"code{len(chosen) + 1}")
-        extended = _extend(occurrences, chosen[-1])
-        counts = extended.groupBy(*chosen).agg(F.sum("copies").alias("baskets"))
+    occurrences, chosen, found = _coded_baskets(members, codes, basket), [], []
+    for size in range(2, max_size + 1):
+        chosen.append(f"code{size - 1}")
+        extended = _extend(_stored(occurrences), chosen[-1]).withColumn("last", F.explode("rest"))
+        counts = extended.groupBy(*chosen, "last").agg(F.sum("copies").alias("baskets"))
         sets = materialize(counts.where(is_frequent))
-        found.append(sets.select(F.array(*chosen).alias("codes"), "baskets"))
-        occurrences = lookup_join(extended, sets.drop("baskets"), chosen, "left_semi")
+        found.append(sets.select(F.array(*chosen, "last").alias("codes"), "baskets"))
+        if size < max_size:
+            occurrences = _survivors(extended.drop("rest"), sets, chosen)
 
     named = lookup_join(stack(found).withColumn("code", F.explode("codes")), codes, ["code"])
     return (
@@ -68,8 +67,25 @@ def _coded_baskets(members: DataFrame, codes: DataFrame, basket: Sequence[str])
     """
     coded = lookup_join(members, codes, ["item"])
     contents = coded.groupBy(*basket).agg(F.sort_array(F.collect_list("code")).alias("rest"))
-    distinct = contents.groupBy("rest").agg(F.count("*").alias("copies"))
-    return checkpoint(distinct.repartition(shuffle_partitions(members.sparkSession), "rest"))
+    return contents.groupBy("rest").agg(F.count("*").alias("copies"))
+
+
+def _stored(occurrences: DataFrame) -> DataFrame:
+    """Those that can still grow by two items, spread over all tasks and given an ``id``."""
+    tasks = shuffle_partitions(occurrences.sparkSession)
+    spread = occurrences.where(F.size("rest") > 1).repartition(tasks, *occurrences.columns)
+    return checkpoint(spread).withColumn("id", F.monotonically_increasing_id())
+
+
+def _survivors(extended: DataFrame, sets: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """The ``chosen`` items, with only those as their ``rest`` that made a frequent set of them."""
+    return (
+        lookup_join(extended, sets.drop("baskets"), [*chosen, "last"], "left_semi")
+        .groupBy("id", "copies", *chosen)
+        .agg(F.sort_array(F.collect_list("last")).alias("rest"))
+        .groupBy(*chosen, "rest")
+        .agg(F.sum("copies").alias("copies"))
+    )
 
 
 def _extend(occurrences: DataFrame, name: str) -> DataFrame:

@@ -8,10 +8,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
+from playmart.runtime.scratch import materialize
 
 MAX_EDITS = 2
+CROWDED_ABOVE = 32
+
 _PIECES = 5
+_SIGNATURE, _REST = "_signature", "_rest"
 
 
 def nearest_value(
@@ -61,13 +66,36 @@ def nearest_value(
 
 
 def within_two_edits(
-    rows: DataFrame, candidates: DataFrame, key: str, text: str, candidate_text: str
+    rows: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    text: str,
+    candidate_text: str,
+    crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """Pair rows with the candidates of the same ``key`` whose text is at most two edits away.
 
+    Only the :func:`signature_matches` get their edit ``distance`` computed; a pair may repeat.
+    ``crowded_above`` only decides how pairs are found, never the result.
+    """
+    met = signature_matches(rows, candidates, key, text, candidate_text, crowded_above)
+    distance = F.levenshtein(text, candidate_text, MAX_EDITS)
+    return met.withColumn("distance", distance).where(F.col("distance") >= 0)
+
+
+def signature_matches(
+    rows: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    text: str,
+    candidate_text: str,
+    crowded_above: int = CROWDED_ABOVE,
+) -> DataFrame:
+    """Pairs of a row and a candidate with the same ``key``, among them all within two edits.
+
     Cut into five pieces, a candidate keeps at least three of them through two edits. It is filed
-    under each such triple, and a row looks up the triples that its own text could have kept.
-    Only the pairs that meet this way get their edit ``distance`` computed; a pair may repeat.
+    under each such triple, and a row looks up the triples that its own text could have kept. Texts
+    that crowd under one triple differ only in their other two pieces, so these are cut up in turn.
     """
     edited = list(combinations(range(_PIECES), MAX_EDITS))
     filings = [(first, second, 0, 0) for first, second in edited]
@@ -79,16 +107,31 @@ def within_two_edits(
         for shift in ((0,) if second == first + 1 else (-1, 0, 1))
         if second == first + 1 or abs(growth - shift) <= 1
     ]
-    filed = _with_signatures(candidates, key, candidate_text, filings)
-    met = _with_signatures(rows, key, text, lookups).join(filed, ["_signature", key])
-    distance = F.levenshtein(text, candidate_text, MAX_EDITS)
-    return met.drop("_signature").withColumn("distance", distance).where(F.col("distance") >= 0)
-
-
-def _with_signatures(
-    rows: DataFrame, key: str, text: str, cases: Sequence[tuple[int, int, int, int]]
-) -> DataFrame:
-    """Hash what is left of the text when pieces ``first`` and ``second`` are blanked out.
+    sought, filed = (
+        side.select(
+            F.struct("*").alias(name), F.xxhash64(key).alias(_SIGNATURE), side[words].alias(_REST)
+        )
+        for side, name, words in ((rows, "row", text), (candidates, "candidate", candidate_text))
+    )
+    meetings = []
+    while True:
+        filed = _with_signatures(materialize(filed), filings)
+        sought = _with_signatures(materialize(sought), lookups)
+        sizes = filed.where(F.length(_REST) > MAX_EDITS).groupBy(_SIGNATURE).count()
+        crowded = materialize(sizes.where(F.col("count") > crowded_above).select(_SIGNATURE))
+        if crowded.isEmpty():
+            break
+        settled = lookup_join(filed, crowded, [_SIGNATURE], "left_anti")
+        meetings.append(sought.drop(_REST).join(settled, _SIGNATURE))
+        filed, sought = (lookup_join(side, crowded, [_SIGNATURE]) for side in (filed, sought))
+
+    met = stack([*meetings, sought.drop(_REST).join(filed, _SIGNATURE)])
+    others = (F.col("candidate")[name].alias(name) for name in candidates.drop(key).columns)
+    return met.where(F.col("row")[key] == F.col("candidate")[key]).select("row.*", *others)
+
+
+def _with_signatures(rows: DataFrame, cases: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+    """Hash all of a text into its signature but pieces ``first`` and ``second``, the new rest.
 
     Pieces are those of an original that is ``growth`` characters shorter than the text.
     """
@@ -97,17 +140,26 @@ def _with_signatures(
         f"'_shift', {shift})"
         for first, second, growth, shift in cases
     )
+    text = F.col(_REST)
     expanded = rows.select("*", F.length(text).alias("_length"), F.expr(f"inline(array({listed}))"))
     size, first, second = F.col("_length") - F.col("_growth"), F.col("_first"), F.col("_second")
 
     def start_of(piece: Column) -> Column:
         return (piece * size / _PIECES).cast("int")
 
-    between_at, between_size = start_of(first + 1), start_of(second) - start_of(first + 1)
-    kept = (
-        F.left(F.col(text), start_of(first)),
-        F.substr(F.col(text), between_at + F.col("_shift") + 1, between_size),
-        F.right(F.col(text), size - start_of(second + 1)),
-    )
-    signature = F.xxhash64(key, size, first, second, *kept).alias("_signature")
-    return expanded.where(size >= 0).select(*rows.columns, signature)
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + F.col("_shift"),
+        start_of(second) + F.col("_shift"),
+        start_of(second + 1) + F.col("_growth"),
+        F.col("_length"),
+    ]
+
+    def part(start: int, end: int) -> Column:
+        return F.substr(text, cuts[start] + 1, cuts[end] - cuts[start])
+
+    signature = F.xxhash64(_SIGNATURE, size, first, second, part(0, 1), part(2, 3), part(4, 5))
+    rest = F.when(cuts[2] == cuts[3], part(1, 4)).otherwise(F.concat(part(1, 2), part(3, 4)))
+    signed = expanded.where(size >= 0).withColumns({_SIGNATURE: signature, _REST: rest})
+    return signed.select(*rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.hashes import set_fingerprint
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.pairs import tiled_pairs
 from playmart.runtime.scratch import materialize
 from playmart.runtime.session import shuffle_partitions
@@ -18,7 +18,9 @@ CHUNK_SIZE = 4096
 # The chance of overlooking a pair that just meets the threshold. It falls steeply above that.
 MISS_PROBABILITY = 0.01
 
-_HASHES_PER_BAND = 4
+_MIN_BAND_WIDTH = 4
+# Sets count as unrelated up to this part of the threshold.
+_UNRELATED_SHARE = 0.25
 
 
 def similar_sets(
@@ -63,13 +65,22 @@ def _chunk_count(size: Column, chunk_size: int) -> Column:
     return F.pow(2, F.ceil(F.log2(F.greatest(size / chunk_size, F.lit(1))))).cast("bigint")
 
 
+def banding(sets: int, threshold: float) -> tuple[int, int]:
+    """The number of bands for a search among so many ``sets``, and the hashes in each.
+
+    Bands widen with the sets, so that a set meets at most about one unrelated other in a band.
+    """
+    unrelated = threshold * _UNRELATED_SHARE
+    width = max(math.ceil(math.log(max(sets, 1), 1 / unrelated)), _MIN_BAND_WIDTH)
+    agreement = min(threshold**width, 1 - MISS_PROBABILITY)
+    return math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - agreement)), width
+
+
 def _candidates(chunks: DataFrame, threshold: float) -> DataFrame:
     """The pairs of comparable size whose least hashes agree throughout at least one band."""
-    agreement = min(threshold**_HASHES_PER_BAND, 1 - MISS_PROBABILITY)
-    bands = math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - agreement))
+    bands, width = banding(chunks.count(), threshold)
     least_hashes = (
-        F.min(F.xxhash64(F.col("band") * _HASHES_PER_BAND + place, "element"))
-        for place in range(_HASHES_PER_BAND)
+        F.min(F.xxhash64(F.col("band") * width + place, "element")) for place in range(width)
     )
     buckets = (
         chunks.repartition(shuffle_partitions(chunks.sparkSession), "owner", "chunk")
@@ -91,9 +102,8 @@ def _overlaps(candidates: DataFrame, chunks: DataFrame, chunk_size: int) -> Data
     parts = candidates.withColumn("second_chunk", F.explode(second_chunks)).withColumn(
         "first_chunk", F.col("second_chunk") % _chunk_count(F.col("first_size"), chunk_size)
     )
-    for side in ("first", "second"):
-        named = chunks.drop("size").toDF(side, f"{side}_chunk", f"{side}_elements")
-        parts = parts.join(named, [side, f"{side}_chunk"])
+    names = [(side, f"{side}_chunk", f"{side}_elements") for side in ("first", "second")]
+    parts = enrich(parts, *((chunks.drop("size").toDF(*side), side[:2]) for side in names))
     shared = F.sum(F.size(F.array_intersect("first_elements", "second_elements")))
     jaccard = shared / (F.col("first_size") + F.col("second_size") - shared)
     return parts.groupBy(*candidates.columns).agg(shared.alias("shared"), jaccard.alias("jaccard"))
@@ -102,9 +112,11 @@ def _overlaps(candidates: DataFrame, chunks: DataFrame, chunk_size: int) -> Data
 def _with_copies(similar: DataFrame, sets: DataFrame, originals: DataFrame) -> DataFrame:
     """Repeat each pair of originals for all the owners of the same two sets."""
     named = originals.select("content", F.col("owner").alias("original"))
-    copies = lookup_join(sets, named, ["content"]).select("original", "owner")
-    pairs = similar.join(copies.toDF("first", "one"), "first")
-    pairs = pairs.join(copies.toDF("second", "other"), "second")
+    copies = materialize(lookup_join(sets, named, ["content"]).select("original", "owner"))
+    pairs = similar
+    # One set may have a large share of all owners, so the copies are the side that is spread.
+    for original, owner in (("first", "one"), ("second", "other")):
+        pairs = lookup_join(copies.toDF(original, owner), materialize(pairs), [original])
     return pairs.select(
         F.least("one", "other").alias("first"),
         F.greatest("one", "other").alias("second"),
