@@ -1,8 +1,12 @@
 """Song recommendations from what listeners discover at about the same time.
 
-The model has two tables: weighted links from each song to those most often first heard next to
-it, and all songs in order of popularity. A song's score for a user is the weight of the links
-that reach it from their history, plus a small popularity term that ranks all the other songs.
+The model has two tables: weighted links from each song to all that were first heard next to it,
+and all songs in order of popularity. A song's score for a user is the weight of the links that
+reach it from their history, plus a small popularity term that ranks all the other songs.
+
+A link's weight comes from the share of the song's listeners who made it, less an L1 penalty. One
+song's shares add up to at most twice the span, so only a bounded number of its links weigh
+anything, however large its audience. Scoring skips just the links of weight 0.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import enrich, lookup_join
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_group
 from playmart.operators.relational import count_by, stack
@@ -22,8 +26,9 @@ from playmart.storage.warehouse import Warehouse
 
 RECOMMENDATIONS_PER_USER = 10
 DISCOVERY_SPAN = 5
-LINKS_PER_SONG = 20
-MIN_LINK_LISTENERS = 2
+# Shares are taken as if each song had this many more listeners, so that a few prove little.
+PRIOR_LISTENERS = 10
+L1_PENALTY = 0.02
 # Hits turn up next to everything, so links to them are discounted by this power of their audience.
 POPULARITY_DISCOUNT = 0.2
 POPULARITY_WEIGHT = 1e-4
@@ -53,20 +58,18 @@ def train(warehouse: Warehouse, history: DataFrame) -> SongModel:
 
     discoveries = OrderedGroups(history, ["user_id"], ["first_heard", "song_id"])
     pairs = discoveries.context_counts("song_id", DISCOVERY_SPAN)
-    pairs = pairs.where(F.col("count") >= MIN_LINK_LISTENERS)
-    for end, listeners in (("item", "own"), ("other", "theirs")):
-        pairs = pairs.join(ranking.select("song_id", "listeners").toDF(end, listeners), end)
-    weight = F.col("count") / F.col("own") / F.pow("theirs", POPULARITY_DISCOUNT)
+    ends = (("item", "own"), ("other", "theirs"))
+    pairs = enrich(pairs, *((ranking.drop("rank").toDF(*end), end[:1]) for end in ends))
+    share = F.col("count") / (F.col("own") + PRIOR_LISTENERS)
+    weight = F.greatest(share - L1_PENALTY, F.lit(0.0)) / F.pow("theirs", POPULARITY_DISCOUNT)
     links = pairs.select("item", "other", weight).toDF("song_id", "linked_song_id", "weight")
-    order = [F.desc("weight"), "linked_song_id"]
-    strongest = top_per_group(links, ["song_id"], order, LINKS_PER_SONG)
-    return SongModel(warehouse.publish("song_model_links", strongest.drop("place")), ranking)
+    return SongModel(warehouse.publish("song_model_links", links), ranking)
 
 
 def recommend(model: SongModel, history: DataFrame, k: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
     """Each user's ``k`` best-scoring songs among all in the model that they have not heard."""
     heard = history.select("user_id", "song_id")
-    linked = lookup_join(heard, model.links, ["song_id"]).select(
+    linked = lookup_join(heard, model.links.where(F.col("weight") > 0), ["song_id"]).select(
         "user_id", F.col("linked_song_id").alias("song_id"), "weight"
     )
     unheard = (
@@ -76,7 +79,7 @@ def recommend(model: SongModel, history: DataFrame, k: int = RECOMMENDATIONS_PER
         .where(F.col("heard") == 0)
     )
     score = F.zeroifnull("weight") + POPULARITY_WEIGHT / F.col("rank")
-    scored = unheard.join(model.ranking, "song_id").withColumn("score", score)
+    scored = enrich(unheard, (model.ranking, ["song_id"])).withColumn("score", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
     return best.select("user_id", "place", "song_id", "score")
 
@@ -87,4 +90,4 @@ def _most_popular(model: SongModel, heard: DataFrame, k: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.col("last"), F.lit(_RANKS_PER_ROW))
     stretch = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "last"))
     ranks = wanted.withColumn("start", F.explode(starts)).withColumn("rank", F.explode(stretch))
-    return ranks.join(model.ranking, "rank").select("user_id", "song_id")
+    return enrich(ranks, (model.ranking, ["rank"])).select("user_id", "song_id")

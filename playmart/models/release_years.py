@@ -2,57 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import with_key
 from playmart.runtime.scratch import materialize
 
-# Careers are short next to the catalogue's span, so one dated song outweighs the wider average.
-PRIOR_SONGS = 0.1
-
 # A song's peers, from the loosest kind to the closest.
 _PEERS = ("artist_name", "artist_id")
+_EVERY_SONG = "catalogue"
 
 
 def estimate_release_years(staged_songs: DataFrame) -> DataFrame:
     """Each song's ``known_year``, if any, and an ``estimated_year`` that does not use it.
 
-    The estimate starts at the catalogue's mean year. It moves to the mean of the songs credited
-    to the same name, then of those under the same artist id, as far as there are any. The song
-    itself is left out of every mean, so songs with a known year test the estimate honestly.
+    The estimate starts at the catalogue's median year. It moves to the median of the songs
+    credited to the same name, then of those under the same artist id, as far as there are any, so
+    a stray year moves it little. The song itself is left out of every median, so songs with a known
+    year test the estimate honestly.
     """
     known_year = F.min(F.when(F.col("year") > 0, F.col("year"))).alias("known_year")
     peers = (F.min(F.nullif(name, F.lit(""))).alias(name) for name in _PEERS)
     versions = with_key(staged_songs, "song_id").groupBy("song_id")
-    songs = materialize(versions.agg(known_year, *peers))
+    songs = materialize(versions.agg(known_year, *peers, F.lit(True).alias(_EVERY_SONG)))
 
-    tally = F.struct(
-        F.sum("known_year").alias("sum"),
-        F.count("known_year").alias("count"),
-        F.min("known_year").alias("first"),
-        F.max("known_year").alias("last"),
-    )
-    described = songs.withColumn("catalogue", songs.agg(tally).scalar())
-    estimate = F.try_divide(*_of_others("catalogue"))
-    for name in _PEERS:
-        tallies = songs.groupBy(name).agg(tally.alias(f"same_{name}"))
-        described = lookup_join(described, tallies, [name], "left")
-        years, count = _of_others(f"same_{name}")
-        closer = (years + PRIOR_SONGS * estimate) / (count + PRIOR_SONGS)
-        estimate = F.coalesce(closer, estimate)
-
-    # A mean cannot leave the range of known years, but its floating-point value can.
-    in_range = F.least(F.greatest(estimate, "catalogue.first"), "catalogue.last")
-    estimated_year = F.when(estimate.isNotNull(), in_range).alias("estimated_year")
-    return described.select("song_id", "known_year", estimated_year)
-
-
-def _of_others(tally: str) -> tuple[Column, Column]:
-    """The sum and number of the known years in a tally, without the song's own."""
-    own = F.col("known_year")
-    return (
-        F.col(f"{tally}.sum") - F.zeroifnull(own),
-        F.col(f"{tally}.count") - own.isNotNull().cast("int"),
+    described, estimate = songs, F.lit(None).cast("double")
+    for name in (_EVERY_SONG, *_PEERS):
+        described = lookup_join(described, _middle_years(songs, name), [name], "left")
+        low, high = _of_others(0), _of_others(1)
+        # Of an even number of years, any between the middle two is a median.
+        closer = F.least(F.greatest(estimate, low), high)
+        described = materialize(described.withColumn("estimate", closer).drop("middle"))
+        estimate = F.col("estimate")
+    return described.select("song_id", "known_year", estimate.alias("estimated_year"))
+
+
+def _middle_years(songs: DataFrame, peers: str) -> DataFrame:
+    """For each group, the known years around its ``middle``. Only its histogram is sorted."""
+    histogram = with_key(songs, "known_year").groupBy(peers, "known_year").count()
+    group = Window.partitionBy(peers)
+    ranked = histogram.withColumns(
+        {
+            "songs": F.sum("count").over(group),
+            "up_to": F.sum("count").over(group.orderBy("known_year")),
+        }
     )
+
+    def year(halves: int) -> Column:
+        rank = F.floor((F.col("songs") + halves) / 2)
+        return F.min(F.when((F.col("up_to") >= rank) & (rank > 0), F.col("known_year")))
+
+    return materialize(ranked.groupBy(peers).agg(F.array(*map(year, range(4))).alias("middle")))
+
+
+def _of_others(place: int) -> Column:
+    """The lower (0) or upper (1) middle year of a group without the song's own, if any is left.
+
+    ``middle[h]`` is the year of rank ``(n + h) // 2`` among the group's n. Taking out a year moves
+    all later ones down a rank.
+    """
+    own, middle = F.col("known_year"), F.col("middle")
+    others = F.when(middle[place] < own, middle[place]).otherwise(middle[place + 2])
+    return F.when(own.isNull(), middle[place + 1]).when(middle[0].isNotNull(), others)

@@ -56,5 +56,5 @@ def _fit(points: DataFrame, k: int, wanted: int) -> KMeansModel:
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
-            break
-    return model
+            return model
+    raise RuntimeError(f"{_MAX_STARTS} fits each left one of the {wanted} segments empty")

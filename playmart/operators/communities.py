@@ -14,7 +14,7 @@ from playmart.operators.joins import lookup_join, repeated_lookups
 from playmart.runtime.scratch import materialize
 from playmart.runtime.session import fits_broadcast
 
-MAX_TURNS = 12
+# Turns go on while they gain this much. Modularity is at most 1, so they come to an end.
 MIN_MODULARITY_GAIN = 0.01
 
 
@@ -37,7 +37,7 @@ def item_communities(rows: DataFrame, member: str, item: str) -> DataFrame:
         repeated_lookups(edges, "member", broadcast=small) as edges_of_members,
         repeated_lookups(edges, "item", broadcast=small) as edges_of_items,
     ):
-        for _ in range(MAX_TURNS):
+        while True:
             items = _choose("item", edges_of_members(_with_volumes(members, "member")), total)
             reached = items.agg(sum_or_zero("surplus")).first()[0] / total
             if reached - modularity < MIN_MODULARITY_GAIN:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -212,3 +213,43 @@ def test_song_vectors_predict_what_unseen_users_play_next(spark, large_data_dir)
     played, next_played = (np.stack(steps[name].map(vectors)) for name in steps)
     true, shuffled = ((played * other).sum(axis=1) for other in (next_played, next_played[::-1]))
     assert area_under_curve(true, shuffled) > 0.72
+
+
+def test_a_song_that_is_only_ever_played_alone_has_a_vector(spark):
+    plays = [(1, 1, 1, "a"), (1, 1, 2, "b"), (2, 1, 1, "alone")]
+    facts = table(spark, plays, user_id="int", session_id="int", start_time="int", song_id="string")
+    assert {row.song_id for row in embeddings.song_vectors(facts).collect()} == {"a", "b", "alone"}
+
+
+def test_recommendations_equal_scoring_every_song_by_every_link(spark, warehouse):
+    rng = random.Random(2)
+    heard = [{f"{int(150 * rng.random() ** 2):03d}" for _ in range(12)} for _ in range(300)]
+    rows = [(user, song_id, rng.random()) for user, own in enumerate(heard) for song_id in own]
+    history = table(spark, rows, user_id="bigint", song_id="string", first_heard="double")
+    model = recommendations.train(warehouse, history)
+    links, ranking = model.links.collect(), model.ranking.collect()
+    assert {link.weight > 0 for link in links} == {False, True}
+
+    expected = []
+    for user, own in enumerate(heard[:40]):
+        scores = {row.song_id: recommendations.POPULARITY_WEIGHT / row.rank for row in ranking}
+        for song_id, linked_song_id, weight in links:
+            scores[linked_song_id] += weight * (song_id in own)
+        best = sorted(scores.keys() - own, key=scores.get, reverse=True)[:10]
+        expected += [(user, place, name, scores[name]) for place, name in enumerate(best, start=1)]
+    found = recommendations.recommend(model, history).where("user_id < 40")
+    assert_same_rows(found.collect(), expected)
+
+
+def test_estimates_are_medians_of_the_other_songs_whatever_a_stray_year_says(spark):
+    rng = random.Random(4)
+    years = [(f"A{rng.randrange(12)}", rng.choice([0, *range(1990, 1996)])) for _ in range(60)]
+    years += [("big", year) for year in (2000, 2001, 2002, 2003, 9999)]
+    records = [song(song_id=str(n), artist_id=a, year=year) for n, (a, year) in enumerate(years)]
+    for row in release_years.estimate_release_years(songs(spark, *records)).collect():
+        own = int(row.song_id)
+        others = [y for n, (a, y) in enumerate(years) if y and a == years[own][0] and n != own]
+        assert row.estimated_year < 2004
+        if others:
+            low, high = statistics.median_low(others), statistics.median_high(others)
+            assert low <= row.estimated_year <= high

@@ -186,7 +186,8 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_the_edit_distance_join_misses_no_pair(spark, rng):
+@pytest.mark.parametrize("crowded_above", [0, 1000])
+def test_the_edit_distance_join_misses_no_pair(spark, rng, crowded_above):
     letters = "abé\U0001f3b5"
     titles = {"".join(rng.choices(letters, k=rng.randrange(18))) for _ in range(120)}
     typed = set()
@@ -198,7 +199,7 @@ def test_the_edit_distance_join_misses_no_pair(spark, rng):
 
     rows = table(spark, product([1], typed), key="int", typed="string")
     candidates = table(spark, product([1, 2], titles), key="int", title="string")
-    found = within_two_edits(rows, candidates, "key", "typed", "title").distinct()
+    found = within_two_edits(rows, candidates, "key", "typed", "title", crowded_above).distinct()
     measured = ((1, *pair, edit_distance(*pair)) for pair in product(typed, titles))
     assert_same_rows(found.collect(), [row for row in measured if row[-1] <= 2])
 
@@ -232,17 +233,18 @@ def test_similar_sets_are_exact_in_chunks_and_include_all_copies(spark, rng):
     assert {pair for pair in expected if pair[-1] == 1} <= set(found) <= expected
 
 
-@pytest.mark.parametrize(("searched_cells", "least_recall"), [(1000, 1.0), (8, 0.95)])
-def test_vector_search_finds_the_true_neighbours(spark, searched_cells, least_recall):
+@pytest.mark.parametrize("first_cells", [1, 1000])
+def test_vector_search_finds_the_true_neighbours(spark, first_cells):
     generator = np.random.default_rng(7)
     points = generator.normal(size=(10, 8)).repeat(90, axis=0) + generator.normal(0, 0.5, (900, 8))
+    points[::9] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6]
+    cosines = (points @ points.T).round(12) - 3 * np.eye(900)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
 
-    vectors = pa.table({"key": list(map(str, range(900))), "vector": points.tolist()})
+    vectors = pa.table({"key": [f"{key:03d}" for key in range(900)], "vector": points.tolist()})
+    neighbours = nearest_vectors(spark.createDataFrame(vectors), 5, first_cells, tile_size=40)
     found = defaultdict(list)
-    for row in nearest_vectors(spark.createDataFrame(vectors), 5, searched_cells, 40).collect():
-        found[int(row.key)].append(int(row.other))
-    assert all(len(found[key]) == 5 for key in range(900))
-    hits = sum(len(set(found[key]) & set(nearest[key])) for key in range(900))
-    assert hits >= least_recall * nearest.size
+    for row in sorted(neighbours.collect()):
+        found[row.key].append(int(row.other))
+    assert list(found.values()) == nearest.tolist()

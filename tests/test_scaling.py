@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,19 +13,24 @@ from pyspark.sql import functions as F
 
 from playmart.cli import named_queries
 from playmart.incremental.dimensions import CURRENT_USERS, upsert_users
+from playmart.models import recommendations
 from playmart.operators import joins
+from playmart.operators.crowds import Crowds
+from playmart.operators.near_matches import signature_matches
 from playmart.operators.numbering import number_rows
 from playmart.operators.sequences import SLICE_ROWS, OrderedGroups
+from playmart.operators.similar_sets import banding
 from playmart.plain_sql import plain_sql
 from playmart.reports.queries import user_top_songs
 from playmart.runtime.scratch import materialize
+from playmart.runtime.session import estimated_bytes
 from playmart.schemas import TableSpec
 from playmart.star.queries import top_artists
 from playmart.storage.warehouse import Warehouse
 from tests.support.background import started_ahead
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import final_plan, largest_partition_share
-from tests.support.rows import event, events, write_data_folder
+from tests.support.rows import event, events, table, write_data_folder
 
 SESSION_STATEMENTS = {
     "page_transitions": "page_transitions",
@@ -95,7 +102,7 @@ def test_a_small_batch_updates_a_large_dimension(spark, tmp_path):
     warehouse = Warehouse(session, str(tmp_path))
     upsert_users(warehouse, events(session, *(event(userid=n, ts=1) for n in range(500))), "first")
     upsert_users(warehouse, events(session, event(userid=7, ts=2), event(userid=500, ts=2)), "next")
-    stored = warehouse.snapshot(CURRENT_USERS).read()["user_id", "last_ts"].collect()
+    stored = warehouse.keyed(CURRENT_USERS).read()["user_id", "last_ts"].collect()
     assert sorted(stored) == [(n, 2 if n in (7, 500) else 1) for n in range(501)]
 
 
@@ -161,3 +168,45 @@ def test_the_log_scan_is_filtered_and_pruned_even_when_salted(wide_spark, data_d
 def test_top_lists_are_cut_before_the_shuffle(wide_spark, data_dir):
     plan = final_plan(user_top_songs(wide_spark, data_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize("grown", ["wide", "explode(sequence(1, 2000)) AS wide"])
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, grown):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    stored = materialize(session.range(500).selectExpr("id", "repeat('a', 5000) AS wide"))
+    lookup = stored.selectExpr("id", grown)
+    assert estimated_bytes(lookup) < 1 << 20
+    joined = joins.lookup_join(session.range(499, 100_000), lookup, ["id"])
+    assert re.search(r"SortMergeJoin.*\[id#", final_plan(joined))
+
+
+def test_titles_with_a_common_stem_are_not_all_paired(spark):
+    rng = random.Random(1)
+    tails = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(2000)]
+    titles = [(1, f"Live at the Town Hall {tail}") for tail in tails]
+    typed = table(spark, [(1, f"{title[:-1]}?") for _, title in titles], key="int", typed="string")
+    candidates = table(spark, titles, key="int", title="string")
+    met = signature_matches(typed, candidates, "key", "typed", "title").distinct().collect()
+    assert sum(row.typed[:-1] == row.title[:-1] for row in met) == len(titles)
+    assert len(met) < 30 * len(titles)
+
+
+def test_large_baskets_that_all_differ_give_few_contenders(spark):
+    rows = spark.range(40_000).selectExpr("id % 20 AS basket", "id div 20 AS item", "hash(id) AS h")
+    # The 20 baskets of about 1000 items hold 10 million pairs.
+    contenders = Crowds(rows.where("h > 0").drop("h"), ["basket"]).contenders(9, 2)
+    assert contenders.count() < 300_000
+
+
+@pytest.mark.parametrize("sets", [10**3, 10**6, 10**9])
+def test_unrelated_sets_meet_a_bounded_number_of_others_per_band(sets):
+    bands, width = banding(sets, 0.5)
+    assert sets * 0.125**width <= 1 and (1 - 0.5**width) ** bands <= 0.01
+
+
+def test_recommending_spreads_the_songs_that_everyone_is_offered(wide_spark):
+    ranking = wide_spark.range(1, 100).selectExpr("id AS rank", "string(id) AS song_id")
+    model = recommendations.SongModel(wide_spark.range(0), ranking)
+    heard = wide_spark.range(10_000).selectExpr("id AS user_id", "'1' AS song_id")
+    assert largest_partition_share(recommendations._most_popular(model, heard, 2)) < 0.1
