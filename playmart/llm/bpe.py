@@ -8,6 +8,7 @@ those. The tokenizer, whose size is fixed, is read once and broadcast.
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -24,8 +25,8 @@ from playmart.llm.blocks import as_lists, block_function
 from playmart.llm.bpe_trie import MergeTable, spelt_bytes
 from playmart.llm.words import split_words
 
-# Larger blocks repeat more of their words, but a task needs about ten times this much memory.
-BLOCK_BYTES = 12 << 20
+# Larger blocks repeat more of their words, but a task needs twenty times this much memory.
+BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 10_000
 
 _STRINGS_AT_ONCE = 50_000
@@ -47,25 +48,19 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        settings = json.loads(Path(path).read_text(encoding="utf-8"))
-        model = settings["model"]
+        # Only the file's text is shipped. Each task builds the far larger tables for itself.
+        self._file_text = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(self._file_text)
         normalizers = (settings["normalizer"] or {}).get("normalizers")
-        word_end = model.get("end_of_word_suffix")
-        if normalizers != _NORMALIZERS or settings["decoder"] or not word_end:
+        self._word_end = settings["model"].get("end_of_word_suffix")
+        if normalizers != _NORMALIZERS or settings["decoder"] or not self._word_end:
             raise ValueError(f"{path} is no lower-casing BPE tokenizer with word ends")
-        self._merges = MergeTable(model["vocab"], model["merges"], word_end)
 
-        special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self._special_ids = {text.encode(): [number] for text, number in special.items()}
-        longest_first = sorted(map(regex.escape, special), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(map(re.escape, self._special_ids), key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         split, _ = settings["pre_tokenizer"]["pretokenizers"]
         self._word = regex.compile(split["pattern"]["Regex"])
-        without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._splitter_settings = json.dumps(settings | without_model)
-
-        spellings = {number: text for text, number in (model["vocab"] | special).items()}
-        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -95,10 +90,22 @@ class WordTokenizer:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
+    @cached_property
+    def _merges(self) -> MergeTable:
+        model = json.loads(self._file_text)["model"]
+        return MergeTable(model["vocab"], model["merges"], self._word_end)
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        ids = json.loads(self._file_text)["model"]["vocab"] | self._special_ids
+        spellings = {number: text for text, number in ids.items()}
+        return pa.array(map(spellings.get, range(max(spellings) + 1)))
+
     @cached_property
     def _splitter(self) -> Tokenizer:
         """The library's own normaliser and splitter, for text on which Unicode versions differ."""
-        return Tokenizer.from_str(self._splitter_settings)
+        without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        return Tokenizer.from_str(json.dumps(json.loads(self._file_text) | without_model))
 
     def _split(self, strings: pa.Array) -> pa.ListArray:
         words = [self._words(string) for string in strings.to_numpy(zero_copy_only=False)]
@@ -116,7 +123,8 @@ class WordTokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         words = words.to_numpy(zero_copy_only=False)
-        encoded = self._merges.encode_words(words) | self._special_ids
+        encoded = self._merges.encode_words(words)
+        encoded.update((text.encode(), [number]) for text, number in self._special_ids.items())
         return pa.array([encoded[word] for word in words], pa.list_(pa.int32()))
 
 

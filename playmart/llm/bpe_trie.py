@@ -19,7 +19,10 @@ _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)),
 
 _WORD_END = -1
 _UNMERGED = (-1, None, None)
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED = 1 << 15
+
+# Tokens with their lengths, longest first.
+_Candidates = list[tuple[int, int]]
 
 
 def spelt_bytes(spelling: str) -> bytes:
@@ -55,40 +58,53 @@ class MergeTable:
         for text in reachable:
             tokens = self._final if text.endswith(word_end) else self._inner
             tokens[spelt_bytes(text.removesuffix(word_end))] = vocabulary[text]
-        self._longest = max(map(len, [*self._inner, *self._final]))
+        spelt = [*self._inner, *self._final]
+        self._stems = {token[:length] for token in spelt for length in range(len(token))}
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """The token ids of each word. None may be empty."""
-        may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+        may_follow, endings = map(lru_cache(_REMEMBERED), (self._may_follow, self._endings))
         # For each prefix along the current path: its last token, and the length before that token.
         path: list[tuple[int, int]] = [(_WORD_END, 0)]
 
-        def last_token(tail: bytes, tokens: Mapping[bytes, int]) -> tuple[int, int]:
-            for cut, before in enumerate(range(len(path) - len(tail), len(path))):
-                token = tokens.get(tail[cut:])
-                if token is not None and (not before or may_follow(path[before][0], token)):
+        def last_token(candidates: _Candidates, depth: int) -> tuple[int, int]:
+            for token, length in candidates:
+                before = depth - length
+                if not before or may_follow(path[before][0], token):
                     return token, before
-            raise ValueError(f"no token of the vocabulary ends {tail!r}")
+            raise ValueError("the merges allow no token at the end of a prefix")
 
         encoded = {}
-        pending = [(1, bytes((byte,)), node) for byte, node in _trie(words).items()]
+        pending = [(1, b"", byte, node) for byte, node in _trie(words).items()]
         while pending:
-            depth, tail, node = pending.pop()
+            depth, stem, byte, node = pending.pop()
             del path[depth:]
+            stem, inner, final = endings(stem, byte)
             if word := node.pop(_WORD_END, None):
-                token, before = last_token(tail, self._final)
+                token, before = last_token(final, depth)
                 ids = encoded[word] = [token]
                 while before:
                     token, before = path[before]
                     ids.append(token)
                 ids.reverse()
             if node:
-                path.append(last_token(tail, self._inner))
-                tail = tail[-self._longest :]
+                path.append(last_token(inner, depth))
                 for byte, child in node.items():
-                    pending.append((depth + 1, b"%b%c" % (tail, byte), child))
+                    pending.append((depth + 1, stem, byte, child))
         return encoded
 
+    def _endings(self, stem: bytes, byte: int) -> tuple[bytes, _Candidates, _Candidates]:
+        """The next stem, and the inner and final tokens that end a prefix once ``byte`` is added.
+
+        A prefix's ``stem`` is its longest ending that can still grow into a token.
+        """
+        suffixes = [b"%b%c" % (stem[cut:], byte) for cut in range(len(stem) + 1)]
+        inner, final = (
+            [(tokens[suffix], len(suffix)) for suffix in suffixes if suffix in tokens]
+            for tokens in (self._inner, self._final)
+        )
+        return next((suffix for suffix in suffixes if suffix in self._stems), b""), inner, final
+
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether no merge ever reaches across the border of two tokens while they are formed.
 
