@@ -22,7 +22,7 @@ from playmart.llm.blocks import as_matrix, block_function, rows_as_lists
 from playmart.llm.words import Words, shingles, split_words
 from playmart.runtime.scratch import materialize
 
-# The most labelled documents that are fitted and broadcast. Each takes 3 kB while fitting.
+# The most labelled documents that are fitted, in one task at 3 kB each, and then broadcast.
 MAX_EXAMPLES = 8192
 DIMENSIONS = 32
 NEIGHBOURS = 15
@@ -36,7 +36,7 @@ _WORD_LENGTHS = (3, 5, 9)
 _SHAPES = (len(_CHARACTER_KINDS) + 1, len(_CHARACTER_KINDS) + 1, 2, len(_WORD_LENGTHS) + 1)
 # Where the classes of distances and multiplicities begin.
 _SCALE = (1, 2, 3, 5, 9, 17)
-_TERMS = _WORD_TERMS + int(np.prod(_SHAPES)) + 2 * (len(_SCALE) + 1)
+_FITTED = ["centre", "basis", "examples", "labels"]
 
 
 @dataclass(frozen=True)
@@ -79,13 +79,25 @@ def fit_quality(
     of that id. Null ids and labels, labels without a document and texts without words are left
     out. Several labels of one id count as their mean, and repeated rows as one.
     """
-    terms, targets = _examples(docs, labels, max_examples)
-    centre = terms.sum(axis=0) / max(len(terms), 1)
-    terms -= centre
-    # The right singular vectors of the terms are the eigenvectors of their Gram matrix.
-    basis = np.linalg.eigh((terms.T @ terms).astype(np.float64)).eigenvectors[:, -dimensions:]
-    latent = (terms @ basis.astype(np.float32)).astype(np.float64)
-    return QualityModel(centre, basis, _unit(latent), targets, neighbours)
+
+    def decompose(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("doc_id")
+        terms = as_matrix(examples["terms"])
+        centre = terms.mean(axis=0)
+        terms = terms - centre
+        # The right singular vectors of the terms are the eigenvectors of their Gram matrix.
+        basis = np.linalg.eigh((terms.T @ terms).astype(np.float64)).eigenvectors[:, -dimensions:]
+        latent = (terms @ basis.astype(np.float32)).astype(np.float64)
+        parts = centre.astype(np.float64), basis, _unit(latent), examples["label"].to_numpy()
+        return pa.table([rows_as_lists(part.reshape(1, -1)) for part in parts], _FITTED)
+
+    schema = ", ".join(f"{name} array<double>" for name in _FITTED)
+    fitted = _examples(docs, labels, max_examples).groupBy().applyInArrow(decompose, schema)
+    centre, basis, examples, targets = (
+        part.combine_chunks().flatten().to_numpy() for part in fitted.toArrow().columns
+    )
+    basis, examples = basis.reshape(-1, dimensions), examples.reshape(-1, dimensions)
+    return QualityModel(centre, basis, examples, targets, neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -125,8 +137,8 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
     return block_function(spark, model.scores, "double")("text")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The term weights and labels of the examples. Only their ids pass through a shuffle."""
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The ``label`` and ``terms`` of at most ``limit`` documents. No text is shuffled."""
     chosen = (
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
@@ -140,16 +152,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarra
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = materialize(labelled.select("doc_id", "label", weights("text").alias("terms")))
-    table = (
-        described.where(F.array_max("terms") > 0)
-        .groupBy("doc_id", "label")
-        .agg(F.max("terms").alias("terms"))
-        .toArrow()
-    )
-    if not table.num_rows:
-        return np.zeros((0, _TERMS), np.float32), np.zeros(0)
-    order = np.argsort(table["doc_id"].to_numpy())
-    return as_matrix(table["terms"])[order], table["label"].to_numpy()[order]
+    with_words = described.where(F.array_max("terms") > 0)
+    return with_words.groupBy("doc_id", "label").agg(F.max("terms").alias("terms"))
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
