@@ -18,7 +18,7 @@ from playmart.llm.mixing import Mix
 from playmart.llm.near_duplicates import drop_near_duplicates
 from playmart.llm.quality import keep_good
 from playmart.llm.queries import MIX_RECIPE, default_tokenizer, quality_model
-from playmart.runtime.scratch import materialize
+from playmart.runtime.scratch import scratch_location, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +73,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a folder's documents through all stages, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = scratch_location(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
