@@ -19,7 +19,8 @@ _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)),
 
 _WORD_END = -1
 _UNMERGED = (-1, None, None)
-_REMEMBERED = 1 << 15
+_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_STEMS = 1 << 15
 
 # Tokens with their lengths, longest first.
 _Candidates = list[tuple[int, int]]
@@ -60,10 +61,14 @@ class MergeTable:
             tokens[spelt_bytes(text.removesuffix(word_end))] = vocabulary[text]
         spelt = [*self._inner, *self._final]
         self._stems = {token[:length] for token in spelt for length in range(len(token))}
+        self._lookups = (
+            lru_cache(_REMEMBERED_PAIRS)(self._may_follow),
+            lru_cache(_REMEMBERED_STEMS)(self._endings),
+        )
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """The token ids of each word. None may be empty."""
-        may_follow, endings = map(lru_cache(_REMEMBERED), (self._may_follow, self._endings))
+        may_follow, endings = self._lookups
         # For each prefix along the current path: its last token, and the length before that token.
         path: list[tuple[int, int]] = [(_WORD_END, 0)]
 
