@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.runtime.scratch import checkpoint, materialize
+from playmart.runtime.scratch import materialize
 from playmart.runtime.session import broadcast_limit, fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
@@ -27,25 +29,29 @@ _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 class HotKeys:
     """The keys that hold more than ``1 / pieces`` of some rows, and how far to split each.
 
-    Fewer than ``pieces`` keys can be that large, which bounds what is broadcast here. They are
+    Fewer than ``pieces`` keys can be that large, which bounds what is collected here. They are
     told from a sample of fixed size. It decides only where rows are sent, never a result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], pieces: int | None = None) -> None:
         pieces = pieces or _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        self._key_hash = F.xxhash64(*keys)
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         self.row_count = rows.count()
         sampled = min(self.row_count, _SAMPLED_ROWS_PER_PIECE * pieces)
-        hashes = rows.select(self._key_hash.alias(_KEY_HASH))
+        per_piece = max(sampled / pieces, 1)
+        hashes = rows.selectExpr(f"{key_hash} AS {_KEY_HASH}")
         counts = hashes.sample(sampled / max(self.row_count, 1), seed=0).groupBy(_KEY_HASH).count()
-        salts = F.ceil(F.col("count") * pieces / max(sampled, pieces))
-        hot = counts.select(_KEY_HASH, salts.alias(SALTS)).where(F.col(SALTS) > 1)
-        self._hot = F.broadcast(checkpoint(hot.coalesce(1)))
+
+        # Keys are cut into a power of two of pieces, so a few set lookups tell each row's.
+        hot = defaultdict(list)
+        for value, count in counts.where(F.col("count") > per_piece).coalesce(1).collect():
+            hot[2 ** math.ceil(math.log2(count / per_piece))].append(f"{value}L")
+        cases = (f"if({key_hash} IN ({', '.join(hot[salts])}), {salts}, NULL)" for salts in hot)
+        self._salts = F.coalesce(*map(F.expr, cases), F.lit(1)).cast("long")
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SALTS``: the number of pieces for the row's key, 1 unless it is hot."""
-        marked = rows.withColumn(_KEY_HASH, self._key_hash).join(self._hot, _KEY_HASH, "left")
-        return marked.select(*rows.columns, F.coalesce(SALTS, F.lit(1)).alias(SALTS))
+        return rows.withColumn(SALTS, self._salts)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SALT``, which deals the rows of each hot key out over its pieces."""
