@@ -8,8 +8,8 @@
 4. Slots are joined to blocks by index.
 
 A token is a run of characters other than ASCII white space. The plan holds ids and offsets only,
-and everything in it follows from the data and the seed, whatever the partitioning. One row per
-source is sorted in a single task; nothing else is gathered by source.
+and everything in it follows from the data and the seed, whatever the partitioning. Only subtotals
+are gathered by source, and only the list of the sources is sorted in a single task.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ SHARD_BLOCKS = 4096
 
 _BEFORE_TOKEN = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 _IDENTITY = ("doc_id", "source", "text")
-_SHUFFLE_ROUNDS = 24
-_TICKETS_PER_ROW = 4096
+_SHUFFLE_TURNS = 24
+_RUN_LENGTH = 4096
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
         swap = F.xxhash64(turn, F.greatest(value, partner), *key) < 0
         return F.when(swap, partner).otherwise(value)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index, swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_TURNS)), index, swap_or_not)
 
 
 def _measured(docs: DataFrame, seed: int) -> DataFrame:
@@ -139,10 +139,12 @@ def _measured(docs: DataFrame, seed: int) -> DataFrame:
         F.struct("source").alias("origin"),
         F.regexp_count(or_empty("text"), F.lit(TOKEN)).cast("long").alias("size"),
     )
+    runs, copies = _in_runs(F.lit(1), F.col("count"))
     return (
         rows.groupBy(*rows.columns)
         .count()
-        .select(*rows.columns, F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+        .withColumn("run", runs)
+        .select(*rows.columns, copies.alias("copy"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy"))
     )
 
@@ -217,15 +219,13 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     The urn holds a ticket for every slot of every source, and is emptied in pseudorandom order.
     """
-    last = F.col("first_ticket") + F.col("slots") - 1
-    runs = F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW))
-    tickets = F.sequence("run", F.least(F.col("run") + _TICKETS_PER_ROW - 1, last))
+    runs, tickets = _in_runs(F.col("first_ticket"), F.col("first_ticket") + F.col("slots") - 1)
     drawn_at = permuted(F.col("ticket"), F.col("tickets"), F.lit(recipe.seed))
     return (
         sources.where(F.col("slots") > 0)
-        .withColumn("run", F.explode(runs))
+        .withColumn("run", runs)
         .repartition(shuffle_partitions(sources.sparkSession), "run")
-        .withColumn("ticket", F.explode(tickets))
+        .withColumn("ticket", tickets)
         .groupBy("origin", _div(drawn_at, recipe.shard_blocks).alias("shard"))
         .count()
     )
@@ -260,6 +260,12 @@ def _filled(slots: DataFrame, pieces: DataFrame) -> DataFrame:
     return joined.withColumn("n_tokens", fitting).where(F.col("n_tokens") > 0).drop("room")
 
 
+def _in_runs(first: Column, last: Column) -> tuple[Column, Column]:
+    """Count from ``first`` to ``last`` without a long array: each ``run``, then its numbers."""
+    numbers = F.sequence("run", F.least(F.col("run") + _RUN_LENGTH - 1, last))
+    return F.explode(F.sequence(first, last, F.lit(_RUN_LENGTH))), F.explode(numbers)
+
+
 def _div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
