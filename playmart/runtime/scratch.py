@@ -16,7 +16,7 @@ from playmart.runtime import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
-_scoped_root: ContextVar[str | None] = ContextVar("scoped_root", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,19 +37,20 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     key = (spark.sparkContext.applicationId, parent)
     if key not in _scratch_roots:
         _scratch_roots[key] = folders.new_temporary_folder(spark, parent)
-    return f"{_scoped_root.get() or _scratch_roots[key]}/{label}-{uuid.uuid4().hex}"
+    return _scoped(f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, release the scratch locations that this thread has taken meanwhile."""
-    root = folders.claim(scratch_location(spark, "scope"))
-    token = _scoped_root.set(root)
+    """On leaving, release the scratch locations and checkpoints that this thread made meanwhile."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _scoped_root.reset(token)
-        folders.discard_if_own(spark, root)
+        _made_in_scope.reset(token)
+        for folder in made:
+            folders.discard_if_own(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _scoped(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -84,6 +87,12 @@ def parquet_location(rows: DataFrame) -> str:
     return location
 
 
+def _scoped(new_folder: str) -> str:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folders.claim(new_folder))
+    return new_folder
+
+
 def _plain_files(rows: DataFrame, root: str) -> set[str]:
     """The files that a reader without options finds at ``root``, leaving out subfolders."""
     files = rows.sparkSession.read.schema(rows.schema).parquet(root).inputFiles()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.functions.times import MINUTE_MS
 from playmart.plain_sql import plain_sql
+from playmart.runtime.scratch import shared_folder
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources.dataset import LOG_LINES
 from playmart.storage.tables import Table
@@ -118,3 +121,16 @@ def test_a_backlog_is_cut_into_batches_and_lost_progress_skips_nothing(spark, wa
     replace(job, name="without_saved_progress").catch_up(warehouse)
     assert len(hours.loads()) == 3
     assert hours.read().drop("hour_start").collect() == [(2, 2, 1, 1)]
+
+
+def test_batches_leave_no_scratch_files_behind(spark, warehouse, tmp_path):
+    def scratch_files():
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*"))
+
+    before, source = scratch_files(), tmp_path / "events"
+    for minute in range(3):
+        deliver(source, STAGING_EVENTS, minute, [event(ts=minute * MINUTE_MS)])
+    stream = parquet_stream(spark, str(source), STAGING_EVENTS, files_per_batch=1)
+    visits.listening_visits(stream).catch_up(warehouse)
+    assert [visit.events for visit in visits.stored_visits(warehouse).collect()] == [3]
+    assert scratch_files() <= before
