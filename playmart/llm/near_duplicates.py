@@ -4,8 +4,8 @@ Two texts are *linked* if the weighted Jaccard similarity of their word shingles
 threshold, and a class is a connected component of such links. No bucket is expanded into its pairs:
 
 1. Identical texts become one node, and nodes that share a band of their signatures share a bucket.
-2. Each node is compared with a single *leader*, the most central node in any of its buckets. That
-   gathers a family of near copies, of any size, into a star with one comparison per member.
+2. Each bucket is headed by its most central node, and each node is compared with at most two heads.
+   These links gather a family of near copies, of any size, into one connected *star*.
 3. A bucket is settled if all its nodes are in one star. The nodes of all other buckets go through
    an exact prefix filter, which proposes the pairs from different stars that can still be linked.
    Texts that merely share a popular passage end here without being paired.
@@ -121,16 +121,15 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough verified links to connect any two nodes of one bucket that are linked."""
     members = _bucket_members(nodes)
-    leaders = _leaders(members)
-    wanted = nodes.join(leaders, "node", "left_semi").select("node", "content")
-    candidates = sifted(texts.select("content", "text"), wanted, ["content"], leaders.count())
+    wanted = materialize(nodes.select("node", "content").join(members, "node", "left_semi"))
+    candidates = sifted(texts.select("content", "text"), wanted, ["content"], wanted.count())
     candidates = materialize(
         candidates.dropDuplicates(["content"]).join(wanted, "content").select("node", "text")
     )
 
-    spokes = _verified(leaders.where(F.col("node") != F.col("other")), candidates, likeness)
-    unsettled = _unsettled(members, spokes).join(candidates, "node")
-    return spokes.union(_verified(_prefix_pairs(unsettled, likeness), candidates, likeness))
+    stars = smallest_connected(_verified(_head_pairs(members), candidates, likeness))
+    unsettled = _unsettled(members, stars).join(candidates, "node")
+    return stars.union(_verified(_prefix_pairs(unsettled, likeness), candidates, likeness))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -142,28 +141,37 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(members.select("bucket", "node", company.alias("company")))
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """For each ``node``, the one with the most company in its buckets, as ``other``.
+def _head_pairs(members: DataFrame) -> DataFrame:
+    """Each ``node`` with two ``other`` heads of its buckets: the most central and the commonest.
 
-    The original of a family shares more bands with its near copies than they do with each other.
+    The original of a family shares more bands with its near copies than they do with each other,
+    and so has most company. Where families overlap, a node meets its own original most often.
     """
     heads = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("head"))
-    offers = lookup_join(members.select("bucket", "node"), heads, ["bucket"])
-    return materialize(offers.groupBy("node").agg(F.max("head")["node"].alias("other")))
+    choices = F.array(F.max("head"), F.max(F.struct("count", "head"))["head"])
+    return (
+        lookup_join(members.select("bucket", "node"), heads, ["bucket"])
+        .where(F.col("node") != F.col("head.node"))
+        .groupBy("node", "head")
+        .count()
+        .groupBy("node")
+        .agg(F.array_distinct(choices["node"]).alias("others"))
+        .select("node", F.explode("others").alias("other"))
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those stored pairs of ``node`` and ``other`` that are linked."""
+    """Those pairs of ``node`` and ``other`` that are linked."""
     linked = block_function(pairs.sparkSession, likeness.linked, "boolean")
     both = enrich(pairs, (texts, ["node"]), (texts.toDF("other", "other_text"), ["other"]))
     return materialize(both.where(linked(F.struct("text", "other_text"))).select("node", "other"))
 
 
-def _unsettled(members: DataFrame, spokes: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """Each ``node``, with its ``star``, that shares a bucket with a node of another star."""
     starred = materialize(
-        members.join(spokes, "node", "left").select(
-            "bucket", "node", F.coalesce("other", "node").alias("star")
+        members.join(stars, "node", "left").select(
+            "bucket", "node", F.coalesce("smallest", "node").alias("star")
         )
     )
     mixed = _shared_between_stars(starred, "bucket").select("bucket")

@@ -61,7 +61,7 @@ def test_families_chains_and_odd_texts_match_all_pairs(shuffling_spark):
     assert sorted(map(tuple, near_duplicate_classes(docs).collect())) == expected
 
 
-def test_a_large_family_and_a_popular_passage_take_linear_work(spark, monkeypatch):
+def test_large_families_and_a_popular_passage_take_linear_work(spark, monkeypatch):
     compared, verified = [], near_duplicates._verified
 
     def counting(pairs, *rest):
@@ -71,8 +71,11 @@ def test_a_large_family_and_a_popular_passage_take_linear_work(spark, monkeypatc
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     texts = [prose(1, 150), *(edited(prose(1, 150), seed, 3) for seed in range(1_000))]
     texts += [f"{prose(2, 80)} {prose(seed, 30)}" for seed in range(1_000, 2_000)]
+    # Two more families share bands with the first: one is linked to it, and one is not.
+    for original in (prose(1, 175), f"{prose(1, 120)} {prose(3, 30)}"):
+        texts += [original, *(edited(original, seed, 1) for seed in range(2_000, 2_399))]
     rows = near_duplicate_classes(frame(spark, "documents", enumerate(texts))).collect()
-    assert Counter(row.class_size for row in rows) == {1_001: 1_001, 1: 1_000}
+    assert Counter(row.class_size for row in rows) == {1_401: 1_401, 400: 400, 1: 1_000}
     assert sum(compared) <= 2 * len(texts)
 
 
