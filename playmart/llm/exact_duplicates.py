@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
     f"{_ROCKSDB}.boundedMemoryUsage": "true",
     f"{_ROCKSDB}.maxMemoryUsageMB": "256",
+    # Otherwise every partition's store reserves megabytes of disk, however little it holds.
+    f"{_ROCKSDB}.allowFAllocate": "false",
 }
 
 _LOCATOR = "struct<file: string, row: bigint>"
