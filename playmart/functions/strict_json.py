@@ -43,7 +43,7 @@ def object_values(body: Column, keys: Sequence[str]) -> Column:
 
 def may_be_reprinted(value: Column) -> Column:
     """Whether one of the :func:`object_values` may be or hold a number, which parsing respells."""
-    return F.contains(F.lit('0123456789-"[{'), F.left(value, F.lit(1)))
+    return value.rlike(r'\A[-0-9"\[{]')
 
 
 def values_as_written(body: Column, keys: Sequence[str]) -> Column:
