@@ -256,7 +256,8 @@ def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _filled(slots: DataFrame, pieces: DataFrame) -> DataFrame:
     fitting = F.least(F.col("size") - F.col("first_token"), F.col("room") - F.col("block_offset"))
-    joined = slots.join(pieces, ["origin", "block"])
+    # Spark sizes the slots by the few counts that they are exploded from, and would broadcast them.
+    joined = slots.hint("merge").join(pieces, ["origin", "block"])
     return joined.withColumn("n_tokens", fitting).where(F.col("n_tokens") > 0).drop("room")
 
 
