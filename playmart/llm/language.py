@@ -127,13 +127,17 @@ def _examples(docs: DataFrame, per_language: int) -> tuple[list[str], DataFrame]
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "lang", F.xxhash64("doc_id", "text").alias("draw"), "text"
     )
-    draws = labelled.select("lang", "draw").distinct()
-    chosen = materialize(top_per_group(draws, ["lang"], ["draw"], per_language))
-    firsts = chosen.where(F.col("place") == 1).limit(MAX_LANGUAGES + 1).collect()
-    if len(firsts) > MAX_LANGUAGES:
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    counts = draws.groupBy("lang").count()
+    languages = sorted(row.lang for row in counts.limit(MAX_LANGUAGES + 1).collect())
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"at most {MAX_LANGUAGES} languages can be learned")
+    # Draws are uniform, so each tells its rough rank. Only the lowest need to meet in one task.
+    rough_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    lowest = draws.join(F.broadcast(counts), "lang").where(rough_rank <= 2 * per_language + 30)
+    chosen = materialize(top_per_group(lowest.drop("count"), ["lang"], ["draw"], per_language))
     examples = labelled.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    return sorted(row.lang for row in firsts), materialize(examples)
+    return languages, materialize(examples)
 
 
 def _landmarks(examples: DataFrame, count: int) -> np.ndarray:
