@@ -33,6 +33,8 @@ def block_function(
         compute_block = cloudpickle.loads(shipped.value)
         for batch in batches:
             yield from map(compute_block, _blocks(batch, max_rows, max_bytes))
+            # A worker outlives its task, and would otherwise keep its peak memory while idle.
+            pa.default_memory_pool().release_unused()
 
     # This only keeps the optimizer from running the function again for a filter on its result.
     return in_blocks.asNondeterministic()

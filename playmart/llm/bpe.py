@@ -29,7 +29,7 @@ from playmart.llm.words import split_words
 BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 10_000
 
-_STRINGS_AT_ONCE = 50_000
+_STRINGS_AT_ONCE = 10_000
 # What a tokenizer file must ask for, apart from its vocabulary and its pattern for words.
 _NORMALIZERS = [
     {"type": "NFC"},
