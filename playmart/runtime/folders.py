@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # The folders that this process has made. It never removes any other.
 _own_folders: set[str] = set()
+_DRAFT = "_draft-"
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -49,13 +50,19 @@ def hidden_draft(spark: SparkSession, parent: str) -> Iterator[str]:
 
     Its name starts with an underscore, so Spark's readers skip it.
     """
-    draft = claim(f"{parent}/_draft-{uuid.uuid4().hex}")
+    draft = claim(f"{parent}/{_DRAFT}{uuid.uuid4().hex}")
     try:
         yield draft
     finally:
         discard_if_own(spark, draft)
 
 
+def abandoned_drafts(spark: SparkSession, parent: str) -> list[str]:
+    """The drafts in ``parent`` that are not this process's, such as those of a killed job."""
+    drafts = (f"{parent}/{name}" for name in child_names(spark, parent, f"{_DRAFT}*"))
+    return [draft for draft in drafts if draft not in _own_folders]
+
+
 def publish(spark: SparkSession, draft: str, folder: str) -> None:
     """Rename a finished ``draft`` to ``folder``, so that readers see all of it or nothing."""
     file_system, draft_path = _resolve(spark, draft)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -33,6 +34,10 @@ _LOAD_FOLDER = re.compile(rf"load=(\d+)-({_LOAD_NAME})")
 _QUARANTINE = "_quarantine/rows"
 _MONTH = "filed_month"
 _WHOLE = "_whole"
+_BUCKETS = "_buckets-"
+# A load of this name holds the rows of all earlier ones, each with the load that it came from.
+_COMPACTED = "compacted."
+_ORIGIN = "first_load"
 
 
 class Load(NamedTuple):
@@ -42,6 +47,11 @@ class Load(NamedTuple):
     name: str
     folder: str
 
+    @property
+    def label(self) -> str:
+        """The number and the name, as the load's folder shows them."""
+        return f"{self.number:06d}-{self.name}"
+
 
 class Table:
     """A table whose rows are those of all its loads."""
@@ -64,6 +74,13 @@ class Table:
         """Whether a load of this name is committed."""
         return bool(self._named(name))
 
+    def buckets(self) -> int | None:
+        """Over how many buckets every load spreads the distribution key, if the table does so."""
+        if self.spec.distribution_key is None:
+            return None
+        marks = folders.child_names(self.spark, self.folder, f"{_BUCKETS}*")
+        return int(marks[0].removeprefix(_BUCKETS)) if marks else None
+
     def commit(self, name: str, rows: DataFrame, quarantine: DataFrame | None = None) -> None:
         """Store ``rows``, matched to the columns by name, together with those set aside."""
         with folders.hidden_draft(self.spark, self.folder) as draft:
@@ -92,22 +109,63 @@ class Table:
             quarantine = set_aside(self.spark.read.schema(rows.schema).parquet(written))
             self._publish(accepted, load_folder, quarantine)
 
+    def copy_compacted(self, folder: str, buckets: int | None = None) -> None:
+        """Write the table to a new ``folder`` in few files, by default in the buckets it has.
+
+        The copy knows all loads by name and can still tell their rows apart.
+        """
+        copy = self._empty_copy(folder, buckets or self.buckets())
+        if self.loads():
+            rows = self._scan(self.loads()).withColumn(_ORIGIN, _first_load())
+            if not (copy.buckets() or self.spec.dated_by):
+                rows = rows.hint("rebalance")
+            copy.commit(f"{_COMPACTED}{self.next_load_no()}", rows, self.read_quarantine())
+
+    def copy_filtered(
+        self, folder: str, keep: Callable[[DataFrame], DataFrame], quarantine: DataFrame | None
+    ) -> None:
+        """Write the rows that ``keep`` returns to a new ``folder``, each in the load it is in."""
+        copy = self._empty_copy(folder, self.buckets())
+        copy._write_files(keep(self._scan(self.loads())), folder, "load")
+        if quarantine is not None:
+            quarantine.hint("rebalance").write.parquet(f"{copy.loads()[-1].folder}/{_QUARANTINE}")
+
+    def is_compact(self) -> bool:
+        """Whether one load holds all rows."""
+        loads = self.loads()
+        return len(loads) <= 1 or loads[-1].name.startswith(_COMPACTED)
+
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self._scan(self._current_loads()).select(*self.spec.columns)
 
     def read_load(self, name: str) -> DataFrame:
         """The rows that one load has stored; none before it is committed."""
-        return self._scan(self._named(name)).select(*self.spec.columns)
+        return self.read_loads(self._named(name))
+
+    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows that some loads have stored, even if they have been compacted since."""
+        first = min((load.number for load in loads), default=None)
+        compacted = self._matching(f"load=*-{_COMPACTED}*")[-1:] if loads else []
+        if not compacted or compacted[0].number < first:
+            return self._scan(loads).select(*self.spec.columns)
+        wanted = _first_load().isin([load.label for load in loads])
+        return self._scan(sorted({*loads, *compacted})).where(wanted).select(*self.spec.columns)
+
+    def read_with_position(self) -> DataFrame:
+        """The table, followed by each row's ``data_file`` and its ``row_in_file``, from 0."""
+        return self._scan(self._current_loads(), positions=True).select(
+            *self.spec.columns, "data_file", "row_in_file"
+        )
 
     def read_with_load_no(self) -> DataFrame:
         """The table, led by the number of the load that stored each row."""
-        load_no = F.substring_index("load", "-", 1).cast("int").alias("load_no")
+        load_no = F.substring_index(_first_load(), "-", 1).cast("int").alias("load_no")
         return self._scan(self._current_loads()).select(load_no, *self.spec.columns)
 
     def read_with_load_name(self) -> DataFrame:
         """The table, followed by the name of the load that stored each row."""
-        load_name = F.regexp_replace("load", r"^\d+-", "").alias("load_name")
+        load_name = F.regexp_replace(_first_load(), r"^\d+-", "").alias("load_name")
         return self._scan(self._current_loads()).select(*self.spec.columns, load_name)
 
     def read_since(self, first_day: dt.date) -> DataFrame:
@@ -168,26 +226,60 @@ class Table:
         return F.col(self.spec.dated_by).cast("date")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
-        )
-        order = self.spec.sort_key or self.spec.distribution_key or self.spec.dated_by
-        if self.spec.dated_by is None:
-            (rows.sortWithinPartitions(order) if order else rows).write.parquet(folder)
+        self._write_files(rows, folder)
+
+    def _write_files(self, rows: DataFrame, folder: str, *filed_by: str) -> None:
+        """Write ``rows`` in the table's layout, below a folder for each value of ``filed_by``."""
+        spec, buckets = self.spec, self.buckets()
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items())
+        rows = self._gathered(rows.selectExpr(*typed, *filed_by), buckets)
+        if spec.dated_by:
+            rows = rows.withColumn(_MONTH, F.trunc(self._day(), "month"))
+            filed_by += (_MONTH,)
+        order = spec.sort_key or spec.distribution_key or spec.dated_by
+        if not buckets:
+            rows = rows.sortWithinPartitions(*filed_by, order) if order else rows
+            rows.write.parquet(folder, "append", list(filed_by))
             return
-        # Rebalancing gathers each day into few files, and splits a day too large for one task.
-        by_day = rows.withColumn("_day", self._day()).hint("rebalance", "_day")
-        filed = by_day.withColumn(_MONTH, F.trunc("_day", "month")).drop("_day")
-        filed.sortWithinPartitions(_MONTH, order).write.partitionBy(_MONTH).parquet(folder)
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        # Spark names bucket files only for a catalog table. Dropping an external one keeps them.
+        name = f"playmart_draft_{uuid.uuid4().hex}"
+        writer = rows.write.bucketBy(buckets, spec.distribution_key).sortBy(order)
+        try:
+            writer.saveAsTable(name, "parquet", "append", list(filed_by), path=folder)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _gathered(self, rows: DataFrame, buckets: int | None) -> DataFrame:
+        """Bring the rows of a file together. Rebalancing splits a group too large for one task."""
+        spec = self.spec
+        if buckets:
+            group = [F.pmod(F.hash(spec.distribution_key), F.lit(buckets))]
+            group += [F.trunc(self._day(), "month")] if spec.dated_by else []
+        elif spec.dated_by:
+            group = [self._day()]
+        else:
+            return rows
+        return rows.withColumn("_group", F.hash(*group)).hint("rebalance", "_group").drop("_group")
+
+    def _empty_copy(self, folder: str, buckets: int | None) -> Table:
+        """A table in ``folder`` with this one's loads but no rows, which stores rows' origins."""
+        marks = [f"{_BUCKETS}{buckets}"] if buckets else []
+        for name in (*marks, *(f"load={load.label}" for load in self.loads())):
+            folders.make(self.spark, f"{folder}/{name}")
+        columns = {**self.spec.columns, _ORIGIN: "string"}
+        return Table(self.spark, folder, replace(self.spec, columns=columns))
+
+    def _scan(self, loads: Sequence[Load], *, positions: bool = False) -> DataFrame:
         from_folders = {"load": "string"} | ({_MONTH: "date"} if self.spec.dated_by else {})
-        stored = replace(self.spec, columns={**self.spec.columns, **from_folders})
+        columns = {**self.spec.columns, _ORIGIN: "string", **from_folders}
         if not loads:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in stored.columns.items())
+            columns |= {"data_file": "string", "row_in_file": "bigint"} if positions else {}
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(stored.ddl).option("basePath", self.folder)
-        return reader.parquet(*(load.folder for load in loads))
+        reader = self.spark.read.schema(replace(self.spec, columns=columns).ddl)
+        rows = reader.option("basePath", self.folder).parquet(*(load.folder for load in loads))
+        place = ("_metadata.file_path AS data_file", "_metadata.row_index AS row_in_file")
+        return rows.selectExpr("*", *place) if positions else rows
 
     def _scan_since(self, loads: Sequence[Load], first_day: dt.date) -> DataFrame:
         dated_by = self.spec.dated_by
@@ -255,3 +347,8 @@ class KeyedTable(Table):
         others = enrich(self.read(), (rows.select(key).distinct(), [key]), how="left_anti")
         super()._write(rows.unionByName(others), folder)
         folders.make(self.spark, f"{folder}/{_WHOLE}")
+
+
+def _first_load() -> Column:
+    """The label of the load that brought a scanned row."""
+    return F.coalesce(_ORIGIN, "load")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,34 @@ class Warehouse:
         folders.make(self.spark, f"{self.location}/{_RESETS}/{self.reset_count() + 1}")
         return leftovers
 
+    @contextmanager
+    def replacing(self, spec: TableSpec) -> Iterator[str]:
+        """Yield a folder to write a table anew, and then switch to it with a single rename.
+
+        The loads that this process wrote to the old folder are removed. Any others stay where they
+        are, as :meth:`superseded_folders`.
+        """
+        old, generation = self.table(spec), self._generation(spec.name) + 1
+        with folders.hidden_draft(self.spark, self.location) as draft:
+            yield draft
+            folders.publish(self.spark, draft, self._folder_of(spec.name, generation))
+        for load in self.table(spec).loads():
+            folders.claim(load.folder)
+        if self.spark.catalog.tableExists(self.catalog_name(spec)):
+            self._point_catalog_at(spec, generation)
+        for load in old.loads():
+            folders.discard_if_own(self.spark, load.folder)
+        if old.loads():
+            logger.warning("%s is no longer part of the warehouse", old.folder)
+
+    def superseded_folders(self, spec: TableSpec) -> list[str]:
+        """The loads that are still stored although a reset or a rewrite has replaced the table."""
+        return [
+            load.folder
+            for generation in range(1, self._generation(spec.name))
+            for load in Table(self.spark, self._folder_of(spec.name, generation), spec).loads()
+        ]
+
     def sql(self, statement: str) -> DataFrame:
         """Answer a SQL question in which the seven tables go by their plain names."""
         self.create_tables()
@@ -158,12 +187,18 @@ class Warehouse:
         if generation > 1 or folders.child_names(self.spark, folder):
             statement += f" LOCATION {sql_text(folder)}"
         self.spark.sql(statement)
+        if generation > 1:
+            self._point_catalog_at(spec, generation)
+
+    def _point_catalog_at(self, spec: TableSpec, generation: int) -> None:
+        folder = sql_text(self._folder_of(spec.name, generation))
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(spec)} SET LOCATION {folder}")
 
     def _table_folder(self, spec: TableSpec) -> str:
         return self.bookkeeping_folder(spec.name) if spec.bookkeeping else self.folder(spec.name)
 
     def _generation(self, name: str) -> int:
-        """1, unless a reset had to start the table over in ``<name>.2``, ``<name>.3``, ..."""
+        """1, unless a reset or a rewrite moved the table on to ``<name>.2``, ``<name>.3``, ..."""
         later = folders.child_names(self.spark, self.location, f"{name}.*")
         suffixes = (folder.removeprefix(f"{name}.") for folder in later)
         return max((int(suffix) for suffix in suffixes if suffix.isdigit()), default=1)
