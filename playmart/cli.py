@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 import sys
@@ -18,23 +19,27 @@ from playmart.incremental import queries as incremental
 from playmart.models import queries as models
 from playmart.plans import queries as plans
 from playmart.plans.acceptance import standard_report
+from playmart.plans.erasure import erase
 from playmart.plans.etl import load_warehouse
+from playmart.plans.nightly import DAILY_REPORTS, apply_day
 from playmart.plans.outcomes import quarantine_summary
 from playmart.quality import queries as quality
 from playmart.reports import queries as reports
 from playmart.runtime.session import build_session
-from playmart.schemas import STAR_TABLES
+from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources import queries as sources
 from playmart.sources.feeds import read_json_paths
 from playmart.star import queries as star
 from playmart.star import steps
-from playmart.star.filling import add_staged_loads
 from playmart.star.layout import StarLayout
+from playmart.star.maintenance import compact_star, distribute_star
 from playmart.star.questions import row_counts
+from playmart.star.transform import transform_staged
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import queries as streaming
 from playmart.streaming.jobs import log_file_stream
 from playmart.streaming.loads import event_loading
+from playmart.streaming.song_files import sync_songs
 
 _QUERY_MODULES = (
     plans,
@@ -108,10 +113,41 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.create_tables()
-    add_staged_loads(warehouse)
+    transform_staged(warehouse)
     return row_counts(warehouse.read_tables())
 
 
+def _sync_songs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_tables()
+    sync_songs(warehouse, args.songs)
+    return row_counts(warehouse.read_tables())
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_tables()
+    events, songs = (
+        spark.read.schema(spec.ddl).parquet(*paths)
+        for spec, paths in ((STAGING_EVENTS, args.events), (STAGING_SONGS, args.songs))
+    )
+    apply_day(warehouse, args.day, events, songs)
+    report = warehouse.table(DAILY_REPORTS).read_load(args.day.isoformat())
+    return report.orderBy("section", "place")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.buckets is not None:
+        distribute_star(warehouse, args.buckets)
+    compact_star(warehouse)
+    return row_counts(warehouse.read_tables(STAR_TABLES))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return erase(Warehouse(spark, args.warehouse), spark.read.parquet(args.users))
+
+
 def _layout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     layout = StarLayout.write(warehouse, buckets=args.buckets)
@@ -164,6 +200,16 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--run-name", required=True, help="reuse a name to resume that run")
     etl.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     command("transform", _transform, "fill the star from the staged loads that it still lacks")
+    sync = command("sync-songs", _sync_songs, "load the song files that are new, each once")
+    sync.add_argument("--songs", required=True, help="the folder of song JSON files")
+    nightly = command("nightly", _nightly, "apply one day's deliveries to all seven tables")
+    nightly.add_argument("--day", required=True, type=dt.date.fromisoformat, help="as YYYY-MM-DD")
+    nightly.add_argument("--events", nargs="*", default=[], help="the day's events, as Parquet")
+    nightly.add_argument("--songs", nargs="*", default=[], help="the day's songs, as Parquet")
+    compact = command("compact", _compact, "merge the loads of each star table into few files")
+    compact.add_argument("--buckets", type=int, help="distribute facts and artists from now on")
+    erasing = command("erase", _erase, "erase users, and list the files that could not be cleared")
+    erasing.add_argument("--users", required=True, help="a Parquet table with a column user_id")
     layout = command("layout", _layout, "store a copy of the star co-located by artist")
     layout.add_argument("--buckets", type=int, help="by default, chosen from the number of facts")
     command("report", _report, "answer the ten standard questions")

@@ -7,11 +7,17 @@ or to scratch space; run again on the same location, they apply only what is new
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.incremental import archive, backfill, dimensions, facts, level_history
 from playmart.incremental.deliveries import backlog, in_delivery_order
-from playmart.schemas import SONGPLAYS
+from playmart.runtime.scratch import materialize
+from playmart.schemas import ARTISTS, SONGPLAYS
 from playmart.sources.dataset import Dataset
+from playmart.star.filling import add_songs
+from playmart.star.layout import buckets_for
+from playmart.star.maintenance import compact_star, distribute_star, is_distributed
+from playmart.star.questions import with_dimension_rows
 from playmart.star.rows import offered_songplays, track_ids
 from playmart.storage.inserts import insert
 from playmart.storage.tables import INITIAL_LOAD
@@ -46,6 +52,32 @@ def merge_songplays(spark: SparkSession, data_dir: str, location: str | None = N
     return facts.facts_with_first_batch(warehouse)
 
 
+def maintain_star_layout(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Merge the deliveries into a star that is distributed by artist, and then compact it.
+
+    Returns each fact with its file and its place there, both as 'loaded' and as 'compacted'.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    if not is_distributed(warehouse):
+        distribute_star(warehouse, buckets_for(data.events().count()))
+    add_songs(warehouse, data.songs(), INITIAL_LOAD)
+    facts.store_initial_facts(warehouse, *data.staging())
+    facts.merge_deliveries(warehouse, data.incoming_events(), data.songs())
+
+    def placed_facts(stage: str) -> DataFrame:
+        counted = {"artist_rows": (warehouse.table(ARTISTS).read(), ARTISTS.primary_key)}
+        placed = with_dimension_rows(warehouse.table(SONGPLAYS).read_with_position(), counted)
+        return placed.select(
+            F.lit(stage).alias("stage"), *SONGPLAYS.columns, *counted, "data_file", "row_in_file"
+        )
+
+    loaded = materialize(placed_facts("loaded"))
+    compact_star(warehouse)
+    return loaded.unionByName(placed_facts("compacted"))
+
+
 def refresh_daily_song_plays(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

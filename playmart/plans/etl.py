@@ -19,8 +19,7 @@ from playmart.schemas import (
 )
 from playmart.sources.feeds import Feeds, read_feeds
 from playmart.sources.loading import load_events, load_songs
-from playmart.star.filling import StarLoad, add_staged_loads
-from playmart.storage.tables import STREAMED
+from playmart.star.filling import StarLoad, add_streamed_loads
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -65,7 +64,7 @@ class EtlRun:
             due = [spec for spec in phase if spec in missing]
             map_together(self.warehouse.spark, self._write, due)
         if stop_after is None:
-            add_staged_loads(self.warehouse, STREAMED)
+            add_streamed_loads(self.warehouse)
         return [spec.name for spec in missing]
 
     def _write(self, spec: TableSpec) -> None:

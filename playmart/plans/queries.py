@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.relational import stack
-from playmart.plans import outcomes
+from playmart.plans import erasure, nightly, outcomes
 from playmart.plans.acceptance import rebuild_and_report
 from playmart.plans.etl import EtlRun
-from playmart.schemas import SONGPLAYS, STAGING_TABLES, TIME
-from playmart.sources.dataset import Dataset
-from playmart.storage.inserts import insert
+from playmart.runtime.scratch import materialize
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_TABLES, TIME, USERS
+from playmart.sources.dataset import LOG_LINES, Dataset
+from playmart.sources.loading import load_songs
+from playmart.star.questions import with_dimension_rows
+from playmart.star.transform import transform_staged
+from playmart.storage.inserts import days_of, insert
 from playmart.storage.tables import INITIAL_LOAD
 from playmart.storage.warehouse import Warehouse
+from playmart.streaming.jobs import parquet_stream
+from playmart.streaming.loads import event_loading
+
+# A user without any event from this UTC day on is dormant.
+ACTIVE_SINCE = dt.date(2024, 12, 30)
 
 
 def run_etl(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -89,3 +100,51 @@ def strict_star_inserts(
 def acceptance_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Reset, load and transform, then answer the ten standard check and analytic questions."""
     return rebuild_and_report(Warehouse(spark, location), Dataset(spark, data_dir).feeds())
+
+
+def fill_star_from_staging(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Stage streamed and bulk loads, transform them in one run, and return the stored facts.
+
+    Each fact comes with the number of rows that its key has in each dimension.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    log_lines = parquet_stream(spark, data.stream_source(LOG_LINES), LOG_LINES)
+    event_loading(log_lines, data.json_paths()).catch_up(warehouse)
+    load_songs(warehouse, data.song_files(), "song-files")
+    nightly.stage(warehouse, *data.staging(), INITIAL_LOAD)
+    insert(warehouse.table(STAGING_EVENTS), data.incoming_events(), "deliveries")
+    transform_staged(warehouse)
+
+    dimensions = {"user_rows": USERS, "song_rows": SONGS, "artist_rows": ARTISTS, "time_rows": TIME}
+    tables = warehouse.read_tables()
+    counted = {name: (tables[spec.name], spec.primary_key) for name, spec in dimensions.items()}
+    return with_dimension_rows(tables[SONGPLAYS.name], counted)
+
+
+def refresh_warehouse_daily(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Apply each day's deliveries to all seven tables, and return the report after every day."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    nightly.stage(warehouse, *data.staging(), INITIAL_LOAD)
+    transform_staged(warehouse)
+    incoming = data.incoming_events(), data.incoming_songs()
+    for day in days_of(stack(rows.select("batch_date") for rows in incoming), "batch_date"):
+        events, songs = (rows.where(F.col("batch_date") == day) for rows in incoming)
+        nightly.apply_day(warehouse, day, events, songs)
+    return warehouse.table(nightly.DAILY_REPORTS).read()
+
+
+def erase_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load a warehouse, erase its dormant users, and count rows and users before and after."""
+    warehouse = Warehouse(spark, location)
+    nightly.stage(warehouse, *Dataset(spark, data_dir).staging(), INITIAL_LOAD)
+    transform_staged(warehouse)
+    before = materialize(erasure.user_census(warehouse))
+    events = warehouse.table(STAGING_EVENTS).read()
+    erasure.erase(warehouse, erasure.dormant_users(events, ACTIVE_SINCE))
+    after = erasure.user_census(warehouse).toDF("table_name", "rows_after", "users_after")
+    both = before.toDF("table_name", "rows_before", "users_before").join(after, "table_name")
+    return both.select("table_name", "rows_before", "rows_after", "users_before", "users_after")

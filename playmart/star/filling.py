@@ -20,7 +20,7 @@ from playmart.schemas import (
 )
 from playmart.star import rows
 from playmart.storage.inserts import insert, insert_new
-from playmart.storage.tables import INITIAL_LOAD, Table
+from playmart.storage.tables import INITIAL_LOAD, STREAMED, Table
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -89,8 +89,8 @@ def add_songs(warehouse: Warehouse, songs: DataFrame, load: str) -> None:
     insert_new(warehouse.table(ARTISTS), rows.artist_rows(songs), load)
 
 
-def add_staged_loads(warehouse: Warehouse, name_prefix: str = "") -> None:
-    """Bring the star up to date with the staging loads that have not reached it yet.
+def add_streamed_loads(warehouse: Warehouse) -> None:
+    """Take the loads that streams have staged into the star, if they have not reached it yet.
 
     Plays are matched to all staged songs, and nothing that the star holds is stored again.
     """
@@ -98,7 +98,7 @@ def add_staged_loads(warehouse: Warehouse, name_prefix: str = "") -> None:
     def waiting(staged: Table, filled_last: TableSpec) -> list[str]:
         done = {load.name for load in warehouse.table(filled_last).loads()}
         names = (load.name for load in staged.loads())
-        return [name for name in names if name.startswith(name_prefix) and name not in done]
+        return [name for name in names if name.startswith(STREAMED) and name not in done]
 
     events, songs = warehouse.table(STAGING_EVENTS), warehouse.table(STAGING_SONGS)
     for name in waiting(songs, ARTISTS):

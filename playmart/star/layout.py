@@ -57,8 +57,7 @@ class StarLayout:
         version = "" if star else _star_version(warehouse)
         star = star or warehouse.read_tables(STAR_TABLES)
         if buckets is None:
-            needed = math.ceil(star[SONGPLAYS.name].count() / FACTS_PER_BUCKET)
-            buckets = min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
+            buckets = buckets_for(star[SONGPLAYS.name].count())
         spark = warehouse.spark
         copies = folders.child_names(spark, warehouse.folder(_COPIES))
         copy_no = max((int(name) for name in copies if name.isdigit()), default=0) + 1
@@ -161,7 +160,13 @@ class StarLayout:
         return gathered.drop("_bucket")
 
 
+def buckets_for(facts: int) -> int:
+    """The number of buckets that suits so many facts."""
+    return min(max(math.ceil(facts / FACTS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+
+
 def _star_version(warehouse: Warehouse) -> str:
-    """A checksum that changes with every load of the star's tables, and with every reset."""
-    loads = [[load[:2] for load in warehouse.table(spec).loads()] for spec in STAR_TABLES]
+    """A checksum that changes with every load, rewrite and reset of the star's tables."""
+    stored = (load for spec in STAR_TABLES for load in warehouse.table(spec).loads())
+    loads = [load.folder.removeprefix(warehouse.location) for load in stored]
     return hashlib.sha256(f"{warehouse.reset_count()} {loads}".encode()).hexdigest()

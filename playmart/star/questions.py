@@ -54,6 +54,14 @@ def plays_with_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     return enrich(songplays, (songs.drop("artist_id"), ["song_id"]))
 
 
+def with_dimension_rows(
+    songplays: DataFrame, counted: Mapping[str, tuple[DataFrame, str]]
+) -> DataFrame:
+    """Add a column for each ``(dimension, key)``: its rows with the fact's key, 0 if none."""
+    counts = [(count_by(rows, key, name=name), [key]) for name, (rows, key) in counted.items()]
+    return enrich(songplays, *counts, how="left").fillna(0, list(counted))
+
+
 def _most_played(
     songplays: DataFrame, labels: DataFrame, key: str, label: str, k: int
 ) -> DataFrame:

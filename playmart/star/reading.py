@@ -12,6 +12,7 @@ from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
 from playmart.sources.dataset import Dataset
 from playmart.star import questions, rows
 from playmart.star.layout import StarLayout
+from playmart.star.maintenance import colocated_plays_with_artists, is_distributed
 
 
 class Star:
@@ -43,6 +44,8 @@ class Star:
 
     def plays_with_artists(self) -> DataFrame:
         """Each fact with every row of its artist, joined in place if there is a current layout."""
+        if is_distributed(self.data.as_warehouse):
+            return colocated_plays_with_artists(self.data.as_warehouse).drop(SONGPLAYS.identity)
         if layout := StarLayout.current(self.data.as_warehouse):
             return layout.plays_with_artists().drop(SONGPLAYS.identity)
         return questions.plays_with_artists(self.facts(without=()), self.artists())

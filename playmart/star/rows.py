@@ -53,10 +53,15 @@ def play_rows(events: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def track_versions(songs: DataFrame, *carried: str) -> DataFrame:
+    """Each song record's track, if complete, under the log's names, with ``carried`` columns."""
+    tracks = project(songs, TRACK_COLUMNS | {name: name for name in carried})
+    return tracks.where(all_present(TRACK))
+
+
 def catalog_tracks(songs: DataFrame, *carried: str) -> DataFrame:
     """The catalogue's different tracks under the log's names, with the ``carried`` columns."""
-    tracks = project(songs, TRACK_COLUMNS | {name: name for name in carried})
-    return tracks.where(all_present(TRACK)).distinct()
+    return track_versions(songs, *carried).distinct()
 
 
 def track_ids(songs: DataFrame) -> DataFrame:
