@@ -79,7 +79,8 @@ def _bucket_of(file_path: str) -> Column:
 def _bucketed(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """All committed loads of a table, through a catalog entry that tells Spark its buckets."""
     spark, table = warehouse.spark, warehouse.table(spec)
-    name = f"{warehouse.database}.bucketed_{table.folder.rpartition('/')[2].replace('.', '_')}"
+    version = table.folder.rpartition("/")[2].replace(".", "_")
+    name = f"{warehouse.database}.{version}_in_{table.buckets()}_buckets"
     warehouse.create_database()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) "

@@ -114,7 +114,8 @@ class Table:
 
         The copy knows all loads by name and can still tell their rows apart.
         """
-        copy = self._empty_copy(folder, buckets or self.buckets())
+        copy = self._with_origins(folder)
+        self._mark_copy(folder, buckets or self.buckets())
         if self.loads():
             rows = self._scan(self.loads()).withColumn(_ORIGIN, _first_load())
             if not (copy.buckets() or self.spec.dated_by):
@@ -125,8 +126,9 @@ class Table:
         self, folder: str, keep: Callable[[DataFrame], DataFrame], quarantine: DataFrame | None
     ) -> None:
         """Write the rows that ``keep`` returns to a new ``folder``, each in the load it is in."""
-        copy = self._empty_copy(folder, self.buckets())
-        copy._write_files(keep(self._scan(self.loads())), folder, "load")
+        copy = self._with_origins(folder)
+        copy._write_files(keep(self._scan(self.loads())), folder, self.buckets(), "load")
+        self._mark_copy(folder, self.buckets())
         if quarantine is not None:
             quarantine.hint("rebalance").write.parquet(f"{copy.loads()[-1].folder}/{_QUARANTINE}")
 
@@ -226,11 +228,13 @@ class Table:
         return F.col(self.spec.dated_by).cast("date")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self._write_files(rows, folder)
+        self._write_files(rows, folder, self.buckets())
 
-    def _write_files(self, rows: DataFrame, folder: str, *filed_by: str) -> None:
+    def _write_files(
+        self, rows: DataFrame, folder: str, buckets: int | None, *filed_by: str
+    ) -> None:
         """Write ``rows`` in the table's layout, below a folder for each value of ``filed_by``."""
-        spec, buckets = self.spec, self.buckets()
+        spec = self.spec
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items())
         rows = self._gathered(rows.selectExpr(*typed, *filed_by), buckets)
         if spec.dated_by:
@@ -239,13 +243,13 @@ class Table:
         order = spec.sort_key or spec.distribution_key or spec.dated_by
         if not buckets:
             rows = rows.sortWithinPartitions(*filed_by, order) if order else rows
-            rows.write.parquet(folder, "append", list(filed_by))
+            rows.write.parquet(folder, partitionBy=list(filed_by))
             return
         # Spark names bucket files only for a catalog table. Dropping an external one keeps them.
         name = f"playmart_draft_{uuid.uuid4().hex}"
         writer = rows.write.bucketBy(buckets, spec.distribution_key).sortBy(order)
         try:
-            writer.saveAsTable(name, "parquet", "append", list(filed_by), path=folder)
+            writer.saveAsTable(name, "parquet", partitionBy=list(filed_by), path=folder)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -261,11 +265,14 @@ class Table:
             return rows
         return rows.withColumn("_group", F.hash(*group)).hint("rebalance", "_group").drop("_group")
 
-    def _empty_copy(self, folder: str, buckets: int | None) -> Table:
-        """A table in ``folder`` with this one's loads but no rows, which stores rows' origins."""
+    def _mark_copy(self, folder: str, buckets: int | None) -> None:
+        """Give a copy its buckets and all this table's loads, even those left without rows."""
         marks = [f"{_BUCKETS}{buckets}"] if buckets else []
         for name in (*marks, *(f"load={load.label}" for load in self.loads())):
             folders.make(self.spark, f"{folder}/{name}")
+
+    def _with_origins(self, folder: str) -> Table:
+        """A table like this one in ``folder``, which also stores the load each row came from."""
         columns = {**self.spec.columns, _ORIGIN: "string"}
         return Table(self.spark, folder, replace(self.spec, columns=columns))
 

@@ -99,8 +99,7 @@ class Warehouse:
         self.create_database()
         leftovers = []
         for spec in WAREHOUSE_TABLES:
-            for load in self.table(spec).loads():
-                folders.discard_if_own(self.spark, load.folder)
+            self._discard_own_contents(self.folder(spec.name))
             self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(spec)}")
             generation = self._generation(spec.name)
             folder = self._folder_of(spec.name, generation)
@@ -121,15 +120,16 @@ class Warehouse:
         are, as :meth:`superseded_folders`.
         """
         old, generation = self.table(spec), self._generation(spec.name) + 1
+        folder = self._folder_of(spec.name, generation)
         with folders.hidden_draft(self.spark, self.location) as draft:
             yield draft
-            folders.publish(self.spark, draft, self._folder_of(spec.name, generation))
-        for load in self.table(spec).loads():
-            folders.claim(load.folder)
+            written = folders.child_names(self.spark, draft)
+            folders.publish(self.spark, draft, folder)
+        for name in written:
+            folders.claim(f"{folder}/{name}")
         if self.spark.catalog.tableExists(self.catalog_name(spec)):
             self._point_catalog_at(spec, generation)
-        for load in old.loads():
-            folders.discard_if_own(self.spark, load.folder)
+        self._discard_own_contents(old.folder)
         if old.loads():
             logger.warning("%s is no longer part of the warehouse", old.folder)
 
@@ -190,6 +190,10 @@ class Warehouse:
         if generation > 1:
             self._point_catalog_at(spec, generation)
 
+    def _discard_own_contents(self, folder: str) -> None:
+        for name in folders.child_names(self.spark, folder):
+            folders.discard_if_own(self.spark, f"{folder}/{name}")
+
     def _point_catalog_at(self, spec: TableSpec, generation: int) -> None:
         folder = sql_text(self._folder_of(spec.name, generation))
         self.spark.sql(f"ALTER TABLE {self.catalog_name(spec)} SET LOCATION {folder}")

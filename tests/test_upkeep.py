@@ -21,7 +21,7 @@ from playmart.runtime import folders
 from playmart.schemas import ARTISTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from playmart.sources.loading import load_events
 from playmart.star.filling import add_plays, add_songs
-from playmart.star.maintenance import compact_star, distribute_star
+from playmart.star.maintenance import compact_star, distribute_star, is_distributed
 from playmart.star.reading import Star
 from playmart.star.rows import track_ids
 from playmart.star.transform import transform_staged
@@ -224,6 +224,19 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_row_on_disk(
             assert '"userId": 77' not in (row.get("body") or "")
 
 
+def test_an_erasure_keeps_the_layout_and_a_reset_drops_it(spark, loaded, tmp_path):
+    distribute_star(loaded, 4)
+    names = [load.name for load in loaded.table(SONGPLAYS).loads()]
+    erase(loaded, table(spark, [(77,)], user_id="int"))
+
+    assert is_distributed(loaded)
+    assert [load.name for load in loaded.table(SONGPLAYS).loads()] == names
+    assert [fact.user_id for fact in loaded.table(SONGPLAYS).read_load(names[0]).collect()] == [1]
+    assert Star(spark, loaded.location).plays_with_artists().count() == 1
+    assert loaded.reset() == [] and not is_distributed(loaded)
+    assert not list(tmp_path.glob("warehouse/songplays*/**/*.parquet"))
+
+
 def test_an_erasure_reports_what_it_may_not_remove(spark, loaded, tmp_path):
     loaded.publish("profiles", table(spark, [(77,)], user_id="bigint"))
     loaded.publish("other_profiles", table(spark, [(1,)], user_id="bigint"))
