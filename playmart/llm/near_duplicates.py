@@ -9,6 +9,7 @@ threshold, and a class is a connected component of such links. No bucket is expa
 3. A bucket is settled if all its nodes are in one star. The nodes of all other buckets go through
    an exact prefix filter, which proposes the pairs from different stars that can still be linked.
    Texts that merely share a popular passage end here without being paired.
+4. The links among those pairs join stars into classes. Nodes take no part in that contraction.
 
 Every link is verified on the whole texts, so there are no false ones. Only a pair that shares no
 band can be missed: with the defaults 1 in 17,000 at the threshold, and 1 in 3 million at 0.85.
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm import darts
@@ -30,6 +31,7 @@ from playmart.operators.components import smallest_connected
 from playmart.operators.joins import enrich, lookup_join, sifted
 from playmart.runtime.scratch import materialize
 
+_IDENTITY = ("doc_id", "text")
 _SIGNED_AT_ONCE = 64
 # Sums of weights depend a little on their order. This keeps a pair at the threshold linked.
 _ROUNDING = 1e-9
@@ -75,70 +77,90 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     rows each get a result and count towards the size. Columns other than ``doc_id`` and ``text``
     are ignored, and no rows give no rows.
     """
-    return _classified(docs, likeness).select("doc_id", "class_id", "class_size", "kept")
+    rows = _signed(docs, likeness)
+    nodes = materialize(_rooted_nodes(rows, docs, likeness))
+    classes = nodes.groupBy("root").agg(
+        F.min("first.doc_id").alias("class_id"), F.sum("copies").alias("class_size")
+    )
+    # Most rows are alone in their class, and have nothing to look up.
+    classes = classes.where(F.col("class_size") > 1)
+    contents = lookup_join(nodes.select("content", "root"), classes, ["root"]).drop("root")
+    return (
+        lookup_join(rows.select("content", "doc_id"), contents, ["content"], "left")
+        .select(
+            "doc_id",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        )
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one unchanged row of each of the :func:`near_duplicate_classes`: a kept one."""
-    kept = _classified(docs, likeness).where("kept")
-    keys = kept.groupBy("root").agg(F.min("key").alias("key"))
-    return boxed_rows(docs, ["doc_id", "text"]).join(keys, "key", "left_semi").select("row.*")
+    nodes = _rooted_nodes(_signed(docs, likeness), docs, likeness)
+    keys = nodes.groupBy("root").agg(F.min("first")["key"].alias("key"))
+    return boxed_rows(docs, _IDENTITY).join(keys, "key", "left_semi").select("row.*")
 
 
-def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = docs.select(
-        fingerprint("doc_id", "text").alias("key"),
-        fingerprint("text").alias("content"),
-        "doc_id",
-        "text",
-    )
+def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each row's ``doc_id``, its ``buckets``, and fingerprints: its ``key`` and its ``content``."""
     buckets = block_function(docs.sparkSession, likeness.buckets, "array<bigint>", _SIGNED_AT_ONCE)
-    rows = materialize(texts.withColumn("buckets", buckets("text")).drop("text"))
+    key = fingerprint(*_IDENTITY).alias("key")
+    return materialize(docs.select("doc_id", buckets("text").alias("buckets"), key, _content()))
+
+
+def _content() -> Column:
+    return fingerprint("text").alias("content")
+
+
+def _rooted_nodes(rows: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``content`` with its ``first`` row, its ``copies`` and the ``root`` of its class."""
+    nulls_last = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     nodes = materialize(
         rows.groupBy("content")
         .agg(
             F.any_value("buckets").alias("buckets"),
-            F.min("doc_id").alias("first_id"),
+            F.min(nulls_last).alias("first"),
             F.count("*").alias("copies"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    roots = smallest_connected(_links(nodes, texts, likeness))
-    rooted = materialize(
-        nodes.join(roots, "node", "left").select(
-            "content", "first_id", "copies", F.coalesce("smallest", "node").alias("root")
-        )
-    )
-    classes = rooted.groupBy("root").agg(
-        F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
+    roots = _roots(_bucket_members(nodes), docs, likeness)
+    return nodes.join(roots, "node", "left").select(
+        "content", "first", "copies", F.coalesce("root", "node").alias("root")
     )
-    contents = lookup_join(rooted.select("content", "root"), classes, ["root"])
-    classified = lookup_join(rows.drop("buckets"), contents, ["content"])
-    return classified.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
-
-
-def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Enough verified links to connect any two nodes of one bucket that are linked."""
-    members = _bucket_members(nodes)
-    wanted = materialize(nodes.select("node", "content").join(members, "node", "left_semi"))
-    candidates = sifted(texts.select("content", "text"), wanted, ["content"], wanted.count())
-    candidates = materialize(
-        candidates.dropDuplicates(["content"]).join(wanted, "content").select("node", "text")
-    )
-
-    stars = smallest_connected(_verified(_head_pairs(members), candidates, likeness))
-    unsettled = _unsettled(members, stars).join(candidates, "node")
-    return stars.union(_verified(_prefix_pairs(unsettled, likeness), candidates, likeness))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of every shared ``bucket``, with the ``company`` they have in all their buckets."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    """Each ``node`` and ``content`` that shares ``buckets``, with the ``company`` it has there."""
+    entries = _by_bucket(nodes, "node")
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    members = enrich(sifted(entries, shared, ["bucket"], shared.count()), (shared, ["bucket"]))
-    company = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    return materialize(members.select("bucket", "node", company.alias("company")))
+    entries = enrich(sifted(entries, shared, ["bucket"], shared.count()), (shared, ["bucket"]))
+    members = entries.groupBy("node").agg(
+        F.collect_list("bucket").alias("buckets"), F.sum(F.col("count") - 1).alias("company")
+    )
+    return materialize(members.join(nodes.select("node", "content").hint("merge"), "node"))
+
+
+def _by_bucket(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.select(F.explode("buckets").alias("bucket"), *columns)
+
+
+def _roots(members: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """A ``root`` for each ``node`` among ``members``, the same for all that links connect."""
+    texts = sifted(docs.select(_content(), "text"), members, ["content"], members.count())
+    texts = texts.dropDuplicates(["content"]).join(members, "content")
+    texts = materialize(texts.select("node", "text"))
+
+    stars = smallest_connected(_verified(_head_pairs(members), texts, likeness))
+    star = F.coalesce("smallest", "node").alias("star")
+    starred = materialize(members.join(stars, "node", "left").select("node", "buckets", star))
+
+    pairs = _prefix_pairs(_unsettled(starred).join(texts, "node"), likeness)
+    joined = smallest_connected(_verified(pairs, texts, likeness).select("star", "other_star"))
+    roots = lookup_join(starred.drop("buckets"), joined.toDF("star", "root"), ["star"], "left")
+    return roots.select("node", F.coalesce("root", "star").alias("root"))
 
 
 def _head_pairs(members: DataFrame) -> DataFrame:
@@ -147,11 +169,14 @@ def _head_pairs(members: DataFrame) -> DataFrame:
     The original of a family shares more bands with its near copies than they do with each other,
     and so has most company. Where families overlap, a node meets its own original most often.
     """
-    heads = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("head"))
+    entries = _by_bucket(members, "node", "company")
+    heads = entries.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("head"))
     choices = F.array(F.max("head"), F.max(F.struct("count", "head"))["head"])
     return (
-        lookup_join(members.select("bucket", "node"), heads, ["bucket"])
+        lookup_join(entries.drop("company"), heads, ["bucket"])
         .where(F.col("node") != F.col("head.node"))
+        # A node has at most a row per band, and one shuffle serves both groupings.
+        .repartition("node")
         .groupBy("node", "head")
         .count()
         .groupBy("node")
@@ -161,25 +186,21 @@ def _head_pairs(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those pairs of ``node`` and ``other`` that are linked."""
+    """Those ``pairs`` whose ``node`` and ``other`` are linked."""
     linked = block_function(pairs.sparkSession, likeness.linked, "boolean")
     both = enrich(pairs, (texts, ["node"]), (texts.toDF("other", "other_text"), ["other"]))
-    return materialize(both.where(linked(F.struct("text", "other_text"))).select("node", "other"))
+    return both.where(linked(F.struct("text", "other_text"))).select(*pairs.columns)
 
 
-def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
+def _unsettled(starred: DataFrame) -> DataFrame:
     """Each ``node``, with its ``star``, that shares a bucket with a node of another star."""
-    starred = materialize(
-        members.join(stars, "node", "left").select(
-            "bucket", "node", F.coalesce("smallest", "node").alias("star")
-        )
-    )
-    mixed = _shared_between_stars(starred, "bucket").select("bucket")
-    return lookup_join(starred, mixed, ["bucket"], "left_semi").select("node", "star").distinct()
+    entries = _by_bucket(starred, "node", "star")
+    mixed = _shared_between_stars(entries, "bucket").select("bucket")
+    return lookup_join(entries, mixed, ["bucket"], "left_semi").select("node", "star").distinct()
 
 
 def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of ``node`` and ``other`` from different stars, among them all that are linked.
+    """Pairs of a ``node`` of one ``star`` and an ``other`` of an ``other_star``; no link is missed.
 
     Shingles are ordered from rare to common. Two texts share at most the weight that either has
     ``remaining`` from their first common shingle on, and linked ones share a fixed part of their
@@ -208,14 +229,14 @@ def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
         "shingle", F.struct("node", "star", "total", "remaining").alias("visitor")
     )
     visitor = F.col("visitor")
+    ends = F.struct("node", "star"), visitor.dropFields("total", "remaining")
     return (
         lookup_join(hopeful, visitors, ["shingle"])
         .where(F.col("star") != visitor["star"])
         .where(F.least(remaining, visitor["remaining"]) >= part * (total + visitor["total"]))
-        .select(
-            F.least("node", visitor["node"]).alias("node"),
-            F.greatest("node", visitor["node"]).alias("other"),
-        )
+        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .select("low.*", "high.*")
+        .toDF("node", "star", "other", "other_star")
         .distinct()
     )
 
