@@ -14,7 +14,7 @@ from playmart.sources.feeds import read_feeds
 from playmart.star.questions import row_counts
 from playmart.storage.tables import Table
 from tests.support.compare import assert_same_rows
-from tests.support.rows import JSON_PATHS, event, log_line, song
+from tests.support.rows import JSON_PATHS, event, events, log_line, song, table
 
 FULL_COUNTS = {
     "staging_events": 3,
@@ -51,9 +51,9 @@ def test_a_crashed_run_resumes_without_losing_or_repeating(spark, warehouse, inp
     run = EtlRun(warehouse, read_feeds(spark, *inputs), "monday")
     write = Table._write
 
-    def crash_on_users(table, rows, folder):
-        write(table, rows, folder)
-        if table.spec.name == "users":
+    def crash_on_users(target, rows, folder):
+        write(target, rows, folder)
+        if target.spec.name == "users":
             raise OSError("lost the connection")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the connection"):
@@ -143,3 +143,19 @@ def test_followed_events_become_facts_once_and_again_after_a_reset(command, inpu
     assert dict(command("transform", *target)) == FULL_COUNTS
     command("reset", *target)
     assert dict(command(*follow))["staging_events"] == 3
+
+
+def test_the_command_line_syncs_updates_compacts_and_erases(spark, command, inputs, tmp_path):
+    target = ("--warehouse", str(tmp_path / "warehouse"))
+    delivery, requests = str(tmp_path / "delivery"), str(tmp_path / "requests")
+    events(spark, event(), event(userid=2), event(userid=None, page="Home")).write.parquet(delivery)
+    table(spark, [(2,)], user_id="bigint").write.parquet(requests)
+
+    assert dict(command("sync-songs", *target, "--songs", inputs[2]))["staging_songs"] == 2
+    # No songs are delivered on this day, so its plays must find the synced ones.
+    report = command("nightly", *target, "--day", "2024-12-02", "--events", delivery)
+    assert ("top_songs", 1, "One", 2) in [row[1:] for row in report]
+    star_counts = {name: count for name, count in FULL_COUNTS.items() if "staging" not in name}
+    assert dict(command("compact", *target, "--buckets", "2")) == star_counts
+    assert command("erase", *target, "--users", requests) == []
+    assert command("sql", *target, "SELECT user_id FROM songplays") == [(1,)]
