@@ -4,7 +4,7 @@ Inner products obey no triangle inequality, so each vector gets one more coordin
 onto a common sphere, and each query is scaled onto that sphere with a 0 there. The nearest points
 are then those with the largest products (Bachrach et al., 2014). A node splits its points at their
 median distance from a vantage point (Yianilos, 1993). All queries walk the tree together, so each
-node costs one matrix product.
+node costs one matrix product. No distance tells equal vectors apart, so they share one point.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from playmart.llm.words import enumerate_runs
+
 LEAF_SIZE = 256
 
 # The rounding errors, on the unit sphere, of a matrix product and of a distance derived from it.
@@ -35,7 +37,7 @@ class _Branch(NamedTuple):
     halves: tuple[_Node, ...]
 
 
-# A leaf is the array of its members' places.
+# A leaf is an array with the place of each member's first copy.
 _Node = _Branch | np.ndarray
 
 
@@ -43,13 +45,14 @@ class VantageTree:
     """An index of non-zero, finite ``vectors`` with distinct ``ids``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
-        order = np.argsort(ids)
+        order, self._copies = _equal_runs(ids, vectors)
         self._ids, self._vectors = ids[order], vectors[order]
         lengths = np.linalg.norm(self._vectors, axis=1)
         self._radius = lengths.max()
         lift = np.sqrt(1 - (lengths / self._radius) ** 2)
         points = np.column_stack([self._vectors / self._radius, lift])
-        self._root = _grow(points, np.arange(len(ids)), leaf_size)
+        self._root = _grow(points, np.flatnonzero(self._copies), leaf_size)
+        self._leaf_size = leaf_size
         self.comparisons = 0
 
     def search(
@@ -69,7 +72,8 @@ class VantageTree:
             """Without ``at_home``, go to each query's nearest leaf; with it, to all the others."""
             if not isinstance(node, _Branch):
                 active = active if at_home is None else active[~at_home]
-                self._compare(node, active, query_ids, queries, scales, best)
+                for places in self._contenders(node, k):
+                    self._compare(places, active, query_ids, queries, scales, best)
                 return
             away = _distances(queries[active] @ node.vantage[:-1] / lengths[active])
             outer = away > node.shells[0, 1]
@@ -87,6 +91,15 @@ class VantageTree:
         visit(self._root, everyone, np.ones(len(queries), bool))
         return best
 
+    def _contenders(self, leaf: np.ndarray, k: int) -> list[np.ndarray]:
+        """The places of the copies in a leaf that can be among ``k`` matches, in bounded parts.
+
+        Ties go to the smaller id, and a query passes over no id but its own.
+        """
+        members, copies = enumerate_runs(np.minimum(self._copies[leaf], k + 1))
+        places = leaf[members] + copies
+        return np.split(places, range(self._leaf_size, len(places), self._leaf_size))
+
     def _compare(
         self,
         leaf: np.ndarray,
@@ -122,6 +135,15 @@ class VantageTree:
         best.ids[changed], best.scores[changed] = ids[kept], scores[kept]
 
 
+def _equal_runs(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal vectors in a run by id, and each run's length at its first place."""
+    spelt = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    _, kinds, counts = np.unique(spelt, return_inverse=True, return_counts=True)
+    lengths = np.zeros(len(ids), np.int64)
+    lengths[np.cumsum(counts) - counts] = counts
+    return np.lexsort((ids, kinds)), lengths
+
+
 def _grow(points: np.ndarray, members: np.ndarray, leaf_size: int) -> _Node:
     if len(members) <= leaf_size:
         return members

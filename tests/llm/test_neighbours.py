@@ -50,6 +50,18 @@ def test_relaxation_trades_recall_for_comparisons():
     assert recall[0] == 1 and recall[1] >= 0.98 and recall[2] < recall[1]
 
 
+def test_a_crowd_of_equal_vectors_is_searched_exactly_without_pairing_it():
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-9, 10, (30_000, 64)) + 0.5
+    vectors[::3] = 20.0
+    ids = draw.permutation(len(vectors))
+    crowd = np.sort(ids[::3])
+    tree = VantageTree(ids, vectors, leaf_size=32)
+    found = tree.search(crowd, vectors[::3], 10).ids
+    assert found.tolist() == [[n for n in crowd[:11] if n != own][:10] for own in crowd]
+    assert tree.comparisons < 300 * len(crowd)
+
+
 def test_repeated_ids_null_ids_and_other_lengths(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 0]), (1, [3, 0])]
     rows += [(None, [9, 9]), (2, [-1, 0]), (3, [5])]
