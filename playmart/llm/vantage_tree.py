@@ -60,9 +60,12 @@ class VantageTree:
     ) -> Matches:
         """The ``k`` vectors with the largest product for each query, but for that of its own id.
 
-        A half is skipped if the triangle inequality puts it beyond the distance of the k-th match
-        divided by ``relaxation``. So 1 is exact, and otherwise no match is more than that factor
-        further away than the true one of its rank.
+        A half is skipped if the triangle inequality puts it beyond the distance of the k-th match.
+        ``relaxation`` divides only the part of that distance that varies: its excess over the first
+        match's, up to the thickness of the half's shell. Points that crowd far from a query, as
+        short vectors do beside a long one, share the rest, and dividing it would skip them all. So
+        1 is exact, and otherwise no match is more than that factor further away than the true one
+        of its rank.
         """
         best = Matches(np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf))
         lengths = np.linalg.norm(queries, axis=1)
@@ -80,7 +83,8 @@ class VantageTree:
             for side, (half, (nearest, furthest)) in enumerate(zip(node.halves, node.shells)):
                 going = outer == side
                 if at_home is not None:
-                    reach = _distances(best.scores[active, -1] / scales[active]) / relaxation
+                    cosines = best.scores[active] / scales[active, None]
+                    reach = _reach(cosines, furthest - nearest, relaxation)
                     going = np.maximum(nearest - away, away - furthest) <= reach + _DISTANCE_ERROR
                 if going.any():
                     stays = None if at_home is None else (at_home & (outer == side))[going]
@@ -156,5 +160,11 @@ def _grow(points: np.ndarray, members: np.ndarray, leaf_size: int) -> _Node:
     return _Branch(vantage, shells, subtrees)
 
 
+def _reach(cosines: np.ndarray, thickness: float, relaxation: float) -> np.ndarray:
+    """How far to search, given the ``cosines`` of each query's matches; endless beside a gap."""
+    first, last = _distances(np.maximum(cosines[:, 0], -1)), _distances(cosines[:, -1])
+    return last - np.minimum(last - first, thickness) * (1 - 1 / relaxation)
+
+
 def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

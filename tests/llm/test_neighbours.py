@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from playmart.llm.neighbours import RELAXATION, nearest_neighbours
+from playmart.llm.neighbours import RELAXATION, SHARD_ROWS, nearest_neighbours
 from playmart.llm.queries import embedding_neighbours
 from playmart.llm.vantage_tree import VantageTree
 from playmart.plain_sql import plain_sql
@@ -50,6 +50,24 @@ def test_relaxation_trades_recall_for_comparisons():
     assert recall[0] == 1 and recall[1] >= 0.98 and recall[2] < recall[1]
 
 
+@pytest.mark.parametrize("dimensions", [3, 64])
+@pytest.mark.parametrize("shape", ["one 10x", "one 1000x", "log-normal", "narrow cone"])
+def test_recall_on_a_full_shard_whose_points_crowd_far_from_the_queries(shape, dimensions):
+    draw = np.random.default_rng(4)
+    vectors, queries = (draw.normal(size=(rows, dimensions)) for rows in (SHARD_ROWS, 100))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = {
+        "one 10x": np.vstack([10 * vectors[0], vectors[1:]]),
+        "one 1000x": np.vstack([1000 * vectors[0], vectors[1:]]),
+        "log-normal": vectors * draw.lognormal(size=(SHARD_ROWS, 1)),
+        "narrow cone": vectors + 20 * vectors[0],
+    }[shape]
+    truth = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
+    tree = VantageTree(np.arange(SHARD_ROWS), vectors)
+    found = tree.search(np.full(len(queries), -1), queries, 20, RELAXATION).ids
+    assert np.mean([np.isin(*pair) for pair in zip(truth, found)]) >= 0.99
+
+
 def test_a_crowd_of_equal_vectors_is_searched_exactly_without_pairing_it():
     draw = np.random.default_rng(3)
     vectors = draw.integers(-9, 10, (30_000, 64)) + 0.5
