@@ -6,7 +6,8 @@ the template. A verbatim copy puts all its votes on one diagonal, and each inser
 moves the remaining votes to the next one, so neighbouring diagonals are merged into spans. Spans
 with enough votes are then verified by their edit distance to the template, counted in words.
 
-A hit carries the few words that follow it, from which its span is pieced together again. Texts are
+The hits at either end of an unedited run carry the words around it, as far as an edited copy can
+reach, and the span is the stretch of those words that is closest to the template. Texts are
 therefore read once and never shuffled, and no group is larger than one document's hits.
 """
 
@@ -14,8 +15,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,7 @@ MAX_DRIFT = 12
 # This bounds the broadcast index, which has one row for each word of each template.
 MAX_TEMPLATE_WORDS = 500_000
 
-# Words are spelt as single characters from here on, where none is a surrogate.
-_FIRST_SYMBOL = 0x10000
+_STRETCH = ("first_word", "last_word", "edits")
 
 
 def scan_licenses(
@@ -54,7 +55,7 @@ def scan_licenses(
     found = materialize(_hits(docs, wordings, gram_words))
     hits = found.where(F.col("template").isNotNull())
     spans = _verified(_merged(_diagonals(hits)), wordings, gram_words)
-    in_order = F.sort_array(F.collect_list("span")).alias("spans")
+    in_order = F.sort_array(F.collect_set("span")).alias("spans")
     listed = materialize(spans.groupBy("key").agg(in_order))
 
     rows = found.where(F.col("template").isNull()).select("key", "doc_id", "n_words")
@@ -77,7 +78,6 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], gram_words: in
                 "label": template.label,
                 "words": words,
                 "max_edits": len(words) - math.ceil(round(template.min_similarity * len(words), 9)),
-                "symbols": [chr(_FIRST_SYMBOL + place) for place in range(len(words) + 1)],
             }
         )
     if not 0 < sum(len(row["words"]) for row in rows) <= MAX_TEMPLATE_WORDS:
@@ -95,26 +95,43 @@ def _with_grams(rows: DataFrame, gram_words: int, first: int) -> DataFrame:
 
 def _hits(docs: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
     """Every gram that a template shares, and one row without a template for each document."""
+    position = F.col("position")
+    before, after = F.get("words", position - 1), F.get("words", position + gram_words)
     index = _with_grams(wordings, gram_words, first=0).select(
-        "gram", "template", "max_edits", F.col("position").alias("template_position")
+        "gram",
+        "template",
+        "max_edits",
+        position.alias("template_position"),
+        before.alias("before"),
+        after.alias("after"),
+        _margin(position, gram_words).alias("lead"),
+        _margin(F.size("words") - gram_words - position, gram_words).alias("trail"),
     )
     words = F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(WORD), 0)
     split = docs.select(fingerprint("doc_id", "text").alias("key"), "doc_id", words.alias("words"))
-    following = F.slice("words", F.greatest("position", F.lit(0)) + 1, gram_words + MAX_DRIFT)
+    lead = F.when(before == F.col("before"), 0).otherwise(F.col("lead"))
+    trail = F.when(after == F.col("after"), 0).otherwise(F.col("trail"))
+    start, end = F.greatest(position - lead, F.lit(0)), position + gram_words + trail
+    piece = F.struct(start.alias("start"), F.slice("words", start + 1, end - start).alias("words"))
     is_hit = F.col("template").isNotNull()
     return (
         _with_grams(split, gram_words, first=-1)
         .join(F.broadcast(index), "gram", "left")
         .where(is_hit | (F.col("position") < 0))
         .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("following", F.when(is_hit, following))
-        .drop("words", "gram")
+        .withColumn("piece", F.when(is_hit, piece))
+        .drop("words", "gram", "before", "after", "lead", "trail")
     )
 
 
+def _margin(remaining: Column, gram_words: int) -> Column:
+    """How many words a copy can go on without a hit, with ``remaining`` template words to go."""
+    return F.least(remaining + F.col("max_edits"), gram_words * F.col("max_edits")).cast("int")
+
+
 def _diagonals(hits: DataFrame) -> DataFrame:
     diagonal = (F.col("position") - F.col("template_position")).alias("diagonal")
-    vote = F.struct("position", "template_position", "following")
+    vote = F.struct("template_position", "piece")
     return hits.groupBy("key", "template", "max_edits", diagonal).agg(
         F.collect_set(vote).alias("votes")
     )
@@ -128,47 +145,60 @@ def _merged(diagonals: DataFrame) -> DataFrame:
         diagonals.withColumn("apart", step > F.least("max_edits", F.lit(MAX_DRIFT)))
         .withColumn("band", F.count_if("apart").over(in_order))
         .groupBy("key", "template", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(F.flatten(F.collect_list("votes")).alias("votes"))
     )
 
 
 def _verified(candidates: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
     # An edit spoils at most ``gram_words`` of a template's grams.
     needed = F.size("words") - gram_words + 1 - gram_words * F.col("max_edits")
-    positions = F.col("votes.position")
-    span = F.struct(
-        F.array_min(positions).cast("long").alias("first_word"),
-        (F.array_max(positions) + gram_words - 1).cast("long").alias("last_word"),
-        "template",
-        "label",
-        (1 - F.col("edits") / F.size("words")).alias("similarity"),
-    )
-    return (
+    voted = (
         candidates.join(F.broadcast(wordings), "template")
         .where(F.size(F.array_distinct("votes.template_position")) >= needed)
-        .withColumn("edits", F.levenshtein(_spelt(_span_words(gram_words)), _spelt(F.col("words"))))
+        .select("key", "template", "label", "max_edits", "words", "votes.piece")
+        .withColumn("length", F.size("words"))
+    )
+    added = dict.fromkeys(_STRETCH, F.lit(None).cast("long"))
+    schema = voted.drop("words", "piece").withColumns(added).schema
+    similarity = (1 - F.col("edits") / F.col("length")).alias("similarity")
+    span = F.struct("first_word", "last_word", "template", "label", similarity)
+    return (
+        voted.mapInArrow(_with_stretches, schema)
         .where(F.col("edits") <= F.col("max_edits"))
         .select("key", span.alias("span"))
     )
 
 
-def _span_words(gram_words: int) -> Column:
-    """The words from a span's first vote to its last; null for any that no vote has carried."""
-
-    def up_to_next(vote: Column, place: Column) -> Column:
-        distance = F.get("votes", place + 1)["position"] - vote["position"]
-        offsets = F.slice(F.sequence(F.lit(0), distance), 1, distance)
-        carried = F.transform(offsets, lambda offset: F.get(vote["following"], offset))
-        return F.coalesce(carried, F.slice(vote["following"], 1, gram_words))
+def _with_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = np.zeros((len(_STRETCH), batch.num_rows), np.int64)
+        for row, (pieces, wording) in enumerate(zip(batch["piece"], batch["words"])):
+            found[:, row] = _closest_stretch(pieces.as_py(), wording.as_py())
+        kept = batch.drop_columns(["words", "piece"])
+        yield pa.record_batch([*kept.columns, *found], [*kept.schema.names, *_STRETCH])
 
-    return F.flatten(F.transform("votes", up_to_next))
 
+def _closest_stretch(pieces: list[dict], wording: list[str]) -> tuple[int, int, int]:
+    """The first word, last word and edits of the shortest stretch with the fewest edits.
 
-def _spelt(words: Column) -> Column:
-    """One character per word, so that edits of characters are edits of words."""
-
-    def symbol(word: Column) -> Column:
-        place = F.coalesce(F.array_position("words", word), F.lit(0))
-        return F.get("symbols", place.cast("int"))
-
-    return F.array_join(F.transform(words, symbol), "")
+    This is the edit distance with a free start and end in the text (Sellers, 1980). A word that
+    lies in no piece is too far from every hit to belong to a copy, and matches nothing.
+    """
+    known = {}
+    for piece in pieces:
+        known.update(enumerate(piece["words"], piece["start"]))
+    first = min(known)
+    text = np.array([known.get(place) for place in range(first, max(known) + 1)], object)
+
+    # A stretch costs 1 for each of its words, and an edit costs more than all words together.
+    edit = len(text) + 1
+    inserted = np.arange(edit) * (edit + 1)
+    costs = np.zeros(edit, np.int64)
+    for word in wording:
+        paired = costs[:-1] + 1 + edit * (text != word)
+        costs += edit
+        costs[1:] = np.minimum(costs[1:], paired)
+        costs = np.minimum.accumulate(costs - inserted) + inserted
+    end = int(costs.argmin())
+    edits, length = divmod(int(costs[end]), edit)
+    return first + end - length, first + end - 1, edits

@@ -62,6 +62,33 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
     }
 
 
+def test_an_edit_near_an_end_of_a_notice_counts_once(spark):
+    # Edited notices, made up for the test.
+    texts = {
+        "This is free and unencumbered software released into public domain": (0, 9),
+        "so This is free and unencumbered software released into public domain by me": (1, 10),
+        "so This free and unencumbered software released into the public domain": (1, 10),
+        "This is gratis and unencumbered software released into the public domain": (0, 10),
+        "so This is now free and unencumbered software released into the public domain": (1, 12),
+        "This is free and unencumbered software released into the wide public domain": (0, 11),
+    }
+    scanned = scan_licenses(frame(spark, "documents", enumerate(texts))).orderBy("doc_id")
+    spans = [
+        [(s.first_word, s.last_word, s.label, round(s.similarity, 2)) for s in row.spans]
+        for row in scanned.collect()
+    ]
+    assert spans == [[(*ends, "unlicense", 0.91)] for ends in texts.values()]
+
+
+def test_intact_words_far_from_any_hit_are_no_edits(spark):
+    replaced = [range(2, 24, 3), range(8, 30, 3), range(16, 38, 3), range(2, 27, 3)]
+    texts = (" ".join("x" if n in at else word for n, word in enumerate(NOTICE)) for at in replaced)
+    docs = frame(spark, "documents", enumerate(texts))
+    scanned = scan_licenses(docs, [Template("made-up", " ".join(NOTICE), 0.8)]).orderBy("doc_id")
+    spans = [[tuple(span) for span in row.spans] for row in scanned.collect()]
+    assert spans == 3 * [[(0, 39, 0, "made-up", 0.8)]] + [[]]
+
+
 def test_repeated_rows_and_shared_or_null_ids_keep_their_own_results(spark):
     rows = [(1, "cc by nc"), (1, "cc by nc"), (1, "under the mit"), (1, "x the mit license")]
     docs = with_clashing_columns(frame(spark, "documents", [*rows, (None, "a cc by nc")]))
