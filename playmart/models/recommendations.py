@@ -4,9 +4,10 @@ The model has two tables: weighted links from each song to all that were first h
 and all songs in order of popularity. A song's score for a user is the weight of the links that
 reach it from their history, plus a small popularity term that ranks all the other songs.
 
-A link's weight comes from the share of the song's listeners who made it, less an L1 penalty. One
-song's shares add up to at most twice the span, so only a bounded number of its links weigh
-anything, however large its audience. Scoring skips just the links of weight 0.
+A link's weight comes from the share of the song's listeners who made it, and every link counts.
+Hits are linked to almost everything, so following all links would pair each user with each song.
+Links too light to lift a song into a user's list on their own are therefore put off, and looked up
+only for the songs that can still get there. The lists are those of scoring by every link.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ RECOMMENDATIONS_PER_USER = 10
 DISCOVERY_SPAN = 5
 # Shares are taken as if each song had this many more listeners, so that a few prove little.
 PRIOR_LISTENERS = 10
-L1_PENALTY = 0.02
 # Hits turn up next to everything, so links to them are discounted by this power of their audience.
 POPULARITY_DISCOUNT = 0.2
 POPULARITY_WEIGHT = 1e-4
 
 _RANKS_PER_ROW = 1000
+# The relative rounding error that a sum of weights stays within.
+_SUM_ERROR = 1e-9
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def train(warehouse: Warehouse, history: DataFrame) -> SongModel:
     ends = (("item", "own"), ("other", "theirs"))
     pairs = enrich(pairs, *((ranking.drop("rank").toDF(*end), end[:1]) for end in ends))
     share = F.col("count") / (F.col("own") + PRIOR_LISTENERS)
-    weight = F.greatest(share - L1_PENALTY, F.lit(0.0)) / F.pow("theirs", POPULARITY_DISCOUNT)
+    weight = share / F.pow("theirs", POPULARITY_DISCOUNT)
     links = pairs.select("item", "other", weight).toDF("song_id", "linked_song_id", "weight")
     return SongModel(warehouse.publish("song_model_links", links), ranking)
 
@@ -69,21 +71,77 @@ def train(warehouse: Warehouse, history: DataFrame) -> SongModel:
 def recommend(model: SongModel, history: DataFrame, k: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
     """Each user's ``k`` best-scoring songs among all in the model that they have not heard."""
     heard = history.select("user_id", "song_id")
-    linked = lookup_join(heard, model.links.where(F.col("weight") > 0), ["song_id"]).select(
-        "user_id", F.col("linked_song_id").alias("song_id"), "weight"
+    popular = _most_popular(model, heard, k)
+    links = model.links.withColumn("tier", F.ceil(F.log2("weight")))
+    tiers = materialize(links.groupBy("song_id", "tier").agg(F.max("weight").alias("heaviest")))
+    limits = _light_limits(model, heard, popular, k)
+    offered = materialize(enrich(heard, (limits, ["user_id"]), (tiers, ["song_id"])))
+    is_light = F.col("heaviest") <= F.col("limit")
+
+    followed = lookup_join(offered.where(~is_light), links, ["song_id", "tier"])
+    partial = materialize(_scores(model, heard, popular, followed))
+    light = offered.where(is_light).groupBy("user_id", "song_id")
+    put_off = materialize(light.agg(F.max("heaviest").alias("heaviest")))
+    contenders = _contenders(partial, put_off, k)
+
+    targets = contenders.select("user_id", F.col("song_id").alias("linked_song_id"))
+    pairs = lookup_join(put_off, targets, ["user_id"])
+    rest = (
+        enrich(pairs, (model.links, ["song_id", "linked_song_id"]))
+        .where(F.col("weight") <= F.col("heaviest"))
+        .selectExpr("user_id", "linked_song_id AS song_id", "weight AS score")
     )
+    parts = stack([contenders, rest]).groupBy("user_id", "song_id")
+    return _best(parts.agg(F.sum("score").alias("score")), k)
+
+
+def _light_limits(model: SongModel, heard: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """For each user, a ``limit``: no song gets into their list by links that weigh at most that.
+
+    The strongest few links of each song give a floor for the k-th score. One light link from every
+    heard song makes up only half of what a song needs besides popularity, so few songs stay close.
+    """
+    strongest = top_per_group(model.links, ["song_id"], [F.desc("weight"), "linked_song_id"], 2 * k)
+    followed = lookup_join(heard, materialize(strongest), ["song_id"])
+    floors = _floors(_scores(model, heard, popular, followed), k)
+    limit = (F.col("floor") - POPULARITY_WEIGHT) / (2 * F.col("songs"))
+    users = floors.join(count_by(heard, "user_id", name="songs"), "user_id")
+    return materialize(users.select("user_id", limit.alias("limit")))
+
+
+def _contenders(partial: DataFrame, put_off: DataFrame, k: int) -> DataFrame:
+    """The ``partial`` scores that the links ``put_off`` could raise to the user's k-th."""
+    gains = put_off.groupBy("user_id").agg(F.sum("heaviest").alias("gain"))
+    bar = F.col("floor") * (1 - _SUM_ERROR) - F.zeroifnull("gain")
+    bars = _floors(partial, k).join(gains, "user_id", "left").select("user_id", bar.alias("bar"))
+    judged = lookup_join(partial, materialize(bars), ["user_id"])
+    return materialize(judged.where(F.col("score") >= F.col("bar")).drop("bar"))
+
+
+def _scores(
+    model: SongModel, heard: DataFrame, popular: DataFrame, followed: DataFrame
+) -> DataFrame:
+    """Scores by the ``followed`` links, for the unheard songs they reach and ``popular`` ones."""
+    linked = followed.select("user_id", F.col("linked_song_id").alias("song_id"), "weight")
     unheard = (
-        stack([linked, _most_popular(model, heard, k), heard.withColumn("heard", F.lit(True))])
+        stack([linked, popular, heard.withColumn("heard", F.lit(True))])
         .groupBy("user_id", "song_id")
         .agg(F.sum("weight").alias("weight"), F.count("heard").alias("heard"))
         .where(F.col("heard") == 0)
     )
-    score = F.zeroifnull("weight") + POPULARITY_WEIGHT / F.col("rank")
-    scored = enrich(unheard, (model.ranking, ["song_id"])).withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], k)
+    score = (F.zeroifnull("weight") + POPULARITY_WEIGHT / F.col("rank")).alias("score")
+    return enrich(unheard, (model.ranking, ["song_id"])).select("user_id", "song_id", score)
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "song_id"], k)
     return best.select("user_id", "place", "song_id", "score")
 
 
+def _floors(scores: DataFrame, k: int) -> DataFrame:
+    return _best(scores, k).groupBy("user_id").agg(F.min("score").alias("floor"))
+
+
 def _most_popular(model: SongModel, heard: DataFrame, k: int) -> DataFrame:
     """For a user who has heard n songs, the top n + k: these hold their k most popular unheard."""
     wanted = heard.groupBy("user_id").agg((F.count("*") + k).alias("last"))

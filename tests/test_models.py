@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 import statistics
@@ -26,6 +27,7 @@ from playmart.models import (
 from playmart.plain_sql import plain_sql
 from playmart.sources.dataset import Dataset
 from playmart.star.rows import songplay_facts
+from playmart.storage.warehouse import Warehouse
 from tests.support.background import started_ahead
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import event, events, song, songs, table
@@ -228,7 +230,7 @@ def test_recommendations_equal_scoring_every_song_by_every_link(spark, warehouse
     history = table(spark, rows, user_id="bigint", song_id="string", first_heard="double")
     model = recommendations.train(warehouse, history)
     links, ranking = model.links.collect(), model.ranking.collect()
-    assert {link.weight > 0 for link in links} == {False, True}
+    assert {link.weight > 0 for link in links} == {True}
 
     expected = []
     for user, own in enumerate(heard[:40]):
@@ -241,6 +243,34 @@ def test_recommendations_equal_scoring_every_song_by_every_link(spark, warehouse
     assert_same_rows(found.collect(), expected)
 
 
+def test_links_that_few_listeners_of_a_hit_made_count_in_full(shuffling_spark, tmp_path):
+    rng = random.Random(3)
+    drawn = ([f"{int(200 * rng.random() ** 4):03d}" for _ in range(1 + n % 9)] for n in range(600))
+    heard = [list(dict.fromkeys(own)) for own in drawn]
+    listeners = Counter(name for own in heard for name in own)
+    chart = sorted(listeners, key=lambda name: (-listeners[name], name))
+    weights = Counter()
+    for own in heard:
+        for (here, one), (there, other) in itertools.permutations(enumerate(own), 2):
+            if abs(here - there) <= recommendations.DISCOVERY_SPAN:
+                discount = listeners[other] ** recommendations.POPULARITY_DISCOUNT
+                share = 1 / (listeners[one] + recommendations.PRIOR_LISTENERS)
+                weights[one, other] += share / discount
+
+    expected = []
+    for user, own in enumerate(heard):
+        scores = {
+            name: sum(weights[one, name] for one in own) + recommendations.POPULARITY_WEIGHT / rank
+            for rank, name in enumerate(chart, start=1)
+        }
+        best = sorted(scores.keys() - own, key=scores.get, reverse=True)[:10]
+        expected += [(user, place, name, scores[name]) for place, name in enumerate(best, start=1)]
+    rows = [(user, name, time) for user, own in enumerate(heard) for time, name in enumerate(own)]
+    history = table(shuffling_spark, rows, user_id="bigint", song_id="string", first_heard="int")
+    model = recommendations.train(Warehouse(shuffling_spark, str(tmp_path)), history)
+    assert_same_rows(recommendations.recommend(model, history).collect(), expected)
+
+
 def test_estimates_are_medians_of_the_other_songs_whatever_a_stray_year_says(spark):
     rng = random.Random(4)
     years = [(f"A{rng.randrange(12)}", rng.choice([0, *range(1990, 1996)])) for _ in range(60)]
