@@ -6,18 +6,20 @@ reach it from their history, plus a small popularity term that ranks all the oth
 
 A link's weight comes from the share of the song's listeners who made it, and every link counts.
 Hits are linked to almost everything, so following all links would pair each user with each song.
-Links too light to lift a song into a user's list on their own are therefore put off, and looked up
-only for the songs that can still get there. The lists are those of scoring by every link.
+Songs are therefore scored in bands, the most popular first. A user's list so far sets a floor that
+spares most links into the next band. The lists are those of scoring by every link.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import enrich, lookup_join
+from playmart.operators.link_scores import best_linked
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_group
 from playmart.operators.relational import count_by, stack
@@ -34,17 +36,27 @@ POPULARITY_DISCOUNT = 0.2
 POPULARITY_WEIGHT = 1e-4
 
 _RANKS_PER_ROW = 1000
-# The relative rounding error that a sum of weights stays within.
-_SUM_ERROR = 1e-9
+# The ranks after which a new band begins. They decide how the lists are found, never the result.
+_BAND_EDGES = (0, 64, 2048)
 
 
 @dataclass(frozen=True)
 class SongModel:
-    """``links`` (song_id, linked_song_id, weight) and ``ranking`` (rank, song_id, listeners)."""
+    """What :func:`train` has learned.
 
-    links: DataFrame
+    Attributes:
+        ranked_links: The :attr:`links`, with the ``rank`` and ``linked_rank`` of their songs.
+        ranking: ``rank``, ``song_id`` and ``listeners``.
+    """
+
+    ranked_links: DataFrame
     ranking: DataFrame
 
+    @property
+    def links(self) -> DataFrame:
+        """The ``weight`` of the link from each ``song_id`` to each ``linked_song_id``."""
+        return self.ranked_links.select("song_id", "linked_song_id", "weight")
+
 
 def listening_history(facts: DataFrame) -> DataFrame:
     """When each user first heard each song."""
@@ -58,88 +70,45 @@ def train(warehouse: Warehouse, history: DataFrame) -> SongModel:
     ranking = number_rows(audiences.orderBy(F.desc("listeners"), "song_id"), "rank", first=1)
     ranking = warehouse.publish("song_model_ranking", ranking)
 
-    discoveries = OrderedGroups(history, ["user_id"], ["first_heard", "song_id"])
-    pairs = discoveries.context_counts("song_id", DISCOVERY_SPAN)
-    ends = (("item", "own"), ("other", "theirs"))
-    pairs = enrich(pairs, *((ranking.drop("rank").toDF(*end), end[:1]) for end in ends))
+    # Pairs far outnumber songs, so they are counted by rank, which is much shorter than an id.
+    discoveries = OrderedGroups(_ranked(history, ranking), ["user_id"], ["first_heard", "song_id"])
+    pairs = discoveries.context_counts("rank", DISCOVERY_SPAN)
+    ends = (("item", "song_id", "own"), ("other", "linked_song_id", "theirs"))
+    pairs = enrich(pairs, *((ranking.toDF(*end), end[:1]) for end in ends))
     share = F.col("count") / (F.col("own") + PRIOR_LISTENERS)
     weight = share / F.pow("theirs", POPULARITY_DISCOUNT)
-    links = pairs.select("item", "other", weight).toDF("song_id", "linked_song_id", "weight")
+    links = pairs.select("song_id", "linked_song_id", weight.alias("weight"), "item", "other")
+    links = links.withColumnsRenamed({"item": "rank", "other": "linked_rank"})
     return SongModel(warehouse.publish("song_model_links", links), ranking)
 
 
 def recommend(model: SongModel, history: DataFrame, k: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
     """Each user's ``k`` best-scoring songs among all in the model that they have not heard."""
-    heard = history.select("user_id", "song_id")
-    popular = _most_popular(model, heard, k)
-    links = model.links.withColumn("tier", F.ceil(F.log2("weight")))
-    tiers = materialize(links.groupBy("song_id", "tier").agg(F.max("weight").alias("heaviest")))
-    limits = _light_limits(model, heard, popular, k)
-    offered = materialize(enrich(heard, (limits, ["user_id"]), (tiers, ["song_id"])))
-    is_light = F.col("heaviest") <= F.col("limit")
-
-    followed = lookup_join(offered.where(~is_light), links, ["song_id", "tier"])
-    partial = materialize(_scores(model, heard, popular, followed))
-    light = offered.where(is_light).groupBy("user_id", "song_id")
-    put_off = materialize(light.agg(F.max("heaviest").alias("heaviest")))
-    contenders = _contenders(partial, put_off, k)
-
-    targets = contenders.select("user_id", F.col("song_id").alias("linked_song_id"))
-    pairs = lookup_join(put_off, targets, ["user_id"])
-    rest = (
-        enrich(pairs, (model.links, ["song_id", "linked_song_id"]))
-        .where(F.col("weight") <= F.col("heaviest"))
-        .selectExpr("user_id", "linked_song_id AS song_id", "weight AS score")
-    )
-    parts = stack([contenders, rest]).groupBy("user_id", "song_id")
-    return _best(parts.agg(F.sum("score").alias("score")), k)
-
-
-def _light_limits(model: SongModel, heard: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """For each user, a ``limit``: no song gets into their list by links that weigh at most that.
-
-    The strongest few links of each song give a floor for the k-th score. One light link from every
-    heard song makes up only half of what a song needs besides popularity, so few songs stay close.
-    """
-    strongest = top_per_group(model.links, ["song_id"], [F.desc("weight"), "linked_song_id"], 2 * k)
-    followed = lookup_join(heard, materialize(strongest), ["song_id"])
-    floors = _floors(_scores(model, heard, popular, followed), k)
-    limit = (F.col("floor") - POPULARITY_WEIGHT) / (2 * F.col("songs"))
-    users = floors.join(count_by(heard, "user_id", name="songs"), "user_id")
-    return materialize(users.select("user_id", limit.alias("limit")))
-
-
-def _contenders(partial: DataFrame, put_off: DataFrame, k: int) -> DataFrame:
-    """The ``partial`` scores that the links ``put_off`` could raise to the user's k-th."""
-    gains = put_off.groupBy("user_id").agg(F.sum("heaviest").alias("gain"))
-    bar = F.col("floor") * (1 - _SUM_ERROR) - F.zeroifnull("gain")
-    bars = _floors(partial, k).join(gains, "user_id", "left").select("user_id", bar.alias("bar"))
-    judged = lookup_join(partial, materialize(bars), ["user_id"])
-    return materialize(judged.where(F.col("score") >= F.col("bar")).drop("bar"))
-
-
-def _scores(
-    model: SongModel, heard: DataFrame, popular: DataFrame, followed: DataFrame
-) -> DataFrame:
-    """Scores by the ``followed`` links, for the unheard songs they reach and ``popular`` ones."""
-    linked = followed.select("user_id", F.col("linked_song_id").alias("song_id"), "weight")
-    unheard = (
-        stack([linked, popular, heard.withColumn("heard", F.lit(True))])
-        .groupBy("user_id", "song_id")
-        .agg(F.sum("weight").alias("weight"), F.count("heard").alias("heard"))
-        .where(F.col("heard") == 0)
-    )
-    score = (F.zeroifnull("weight") + POPULARITY_WEIGHT / F.col("rank")).alias("score")
-    return enrich(unheard, (model.ranking, ["song_id"])).select("user_id", "song_id", score)
+    heard = materialize(_ranked(history, model.ranking).select("user_id", "rank"))
+    known = heard.where(F.col("rank").isNotNull()).groupBy("user_id")
+    users = materialize(known.agg(F.collect_list(F.col("rank").cast("int")).alias("items")))
+    links = model.ranked_links.selectExpr("rank AS source", "linked_rank AS target", "weight")
 
+    popular = _most_popular(model, heard, k).join(heard, ["user_id", "rank"], "left_anti")
+    unlinked = popular.select("user_id", "rank", POPULARITY_WEIGHT / F.col("rank"))
+    best = _best(unlinked.toDF("user_id", "item", "score"), k)
+    songs = model.ranking.count()
+    for after, last in pairwise([*(edge for edge in _BAND_EDGES if edge < songs), songs]):
+        floors = best.groupBy("user_id").agg(F.min("score").alias("floor"))
+        band = links.where(F.col("target").between(after + 1, last))
+        linked = best_linked(users.join(floors, "user_id"), band, k, POPULARITY_WEIGHT)
+        offers = stack([best, linked]).groupBy("user_id", "item")
+        best = _best(offers.agg(F.max("score").alias("score")), k)
+    named = lookup_join(best.withColumnRenamed("item", "rank"), model.ranking, ["rank"])
+    return named.select("user_id", "place", "song_id", "score")
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "song_id"], k)
-    return best.select("user_id", "place", "song_id", "score")
+
+def _ranked(history: DataFrame, ranking: DataFrame) -> DataFrame:
+    return lookup_join(history, ranking.select("song_id", "rank"), ["song_id"], "left")
 
 
-def _floors(scores: DataFrame, k: int) -> DataFrame:
-    return _best(scores, k).groupBy("user_id").agg(F.min("score").alias("floor"))
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return materialize(top_per_group(scores, ["user_id"], [F.desc("score"), "item"], k))
 
 
 def _most_popular(model: SongModel, heard: DataFrame, k: int) -> DataFrame:
@@ -148,4 +117,4 @@ def _most_popular(model: SongModel, heard: DataFrame, k: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.col("last"), F.lit(_RANKS_PER_ROW))
     stretch = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "last"))
     ranks = wanted.withColumn("start", F.explode(starts)).withColumn("rank", F.explode(stretch))
-    return enrich(ranks, (model.ranking, ["rank"])).select("user_id", "song_id")
+    return enrich(ranks, (model.ranking, ["rank"])).select("user_id", "rank")
