@@ -5,12 +5,19 @@ A feed is read as text, one record per row, so that a bad record can be reported
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.sources.file_trees import list_files, mounted_folder, read_files
+
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)$"
+_ESCAPED_IN_URI = r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]'
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -39,7 +46,20 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file at any depth below ``location``. Spark packs small files into tasks."""
+    """One row per file at any depth below ``location``.
+
+    A mounted folder is listed and read by the executors alone. Patterns, remote stores and
+    compressed files need Spark's own reader, which keeps the file names on the driver.
+    """
+    if root := mounted_folder(spark, location):
+        paths = list_files(spark, root)
+        if paths.where(F.col("file_path").rlike(_COMPRESSED)).isEmpty():
+
+            @F.udf("string", useArrow=True)
+            def uri(path: str) -> str:
+                return re.sub(_ESCAPED_IN_URI, lambda found: quote(found[0]), f"file:{root}/{path}")
+
+            return read_files(paths, root).select(uri("file_path").alias("file_path"), "body")
     files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     return files.select("_metadata.file_path", F.col("value").alias("body"))
 
