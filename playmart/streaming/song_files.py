@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import literal_rows
+from playmart.operators.relational import literal_rows, stack
 from playmart.runtime import folders
-from playmart.runtime.scratch import materialize
+from playmart.runtime.scratch import materialize, scratch_scope
+from playmart.runtime.session import overridden
 from playmart.schemas import STAGING_SONGS, TableSpec
+from playmart.sources.file_trees import list_files, mounted_folder, read_files
 from playmart.sources.loading import rejected_records
 from playmart.sources.records import LOADED, SKIPPED, has_verdict, parse_records
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.jobs import StreamJob, file_reader
+from playmart.streaming.jobs import StreamJob, file_reader, parquet_stream
 
 # The song staging table, with the file that a synchronised row came from.
 TRACED_STAGING_SONGS = TableSpec(
@@ -23,6 +25,8 @@ SONG_FILE_LOADS = TableSpec(
     {"file_path": "string", "run_no": "int", "size_bytes": "bigint", "outcome": "string"},
     bookkeeping=True,
 )
+# The files found in a mounted folder, each once. The loading stream follows this table.
+SONG_FILE_ARRIVALS = TableSpec("song_file_arrivals", {"file_path": "string"}, bookkeeping=True)
 # One load per finished run, so that a stopped run goes on under its own number.
 SONG_SYNC_RUNS = TableSpec("song_sync_runs", {"run_no": "int"}, bookkeeping=True)
 
@@ -36,22 +40,29 @@ def sync_songs(warehouse: Warehouse, root: str, files_per_batch: int | None = No
     rejected ones are quarantined with their path, and both are recorded. Blank files leave no
     trace. Names that start with ``_`` or ``.`` count as unfinished uploads and are not taken.
     A warehouse follows one root, in which files must appear whole and not change afterwards.
+
+    A mounted folder is listed, compared with earlier runs and read by the executors alone. A remote
+    store needs Spark's file source, which keeps the file names on the driver.
     """
     spark, runs = warehouse.spark, warehouse.table(SONG_SYNC_RUNS)
-    run_no = runs.next_load_no()
+    run_no, mounted = runs.next_load_no(), mounted_folder(spark, root)
 
     def apply_batch(warehouse: Warehouse, files: DataFrame, load: str) -> None:
         songs, record = warehouse.table(TRACED_STAGING_SONGS), warehouse.table(SONG_FILE_LOADS)
         if record.has_load(load):
             return
-        parsed = materialize(parse_records(files, STAGING_SONGS).hint("rebalance"))
+        documents = read_files(files, mounted) if mounted else files
+        parsed = materialize(parse_records(documents, STAGING_SONGS).hint("rebalance"))
         if not songs.has_load(load):
             songs.commit(load, parsed.where(has_verdict(LOADED)), rejected_records(parsed))
         outcomes = {"run_no": F.lit(run_no), "outcome": F.col("verdict")}
         record.commit(load, parsed.where(~has_verdict(SKIPPED)).withColumns(outcomes))
 
-    documents = _document_stream(spark, root, files_per_batch)
-    StreamJob("song_loading", documents, apply_batch, fills_main_tables=True).catch_up(warehouse)
+    if mounted:
+        name, files = "song_arrival_loading", _arrival_stream(warehouse, mounted, files_per_batch)
+    else:
+        name, files = "song_loading", _document_stream(spark, root, files_per_batch)
+    StreamJob(name, files, apply_batch, fills_main_tables=True).catch_up(warehouse)
     runs.commit(f"run-{run_no}", literal_rows(spark, [(run_no,)], list(SONG_SYNC_RUNS.columns)))
     return run_no
 
@@ -62,6 +73,23 @@ def synced_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SONG_FILE_LOADS).read().join(songs, "file_path", "left")
 
 
+def _arrival_stream(warehouse: Warehouse, root: str, files_per_batch: int | None) -> DataFrame:
+    """Record the files that are new below ``root``, and return the stream of recorded paths."""
+    spark, arrivals = warehouse.spark, warehouse.table(SONG_FILE_ARRIVALS)
+    # Files that came through Spark's file source are recorded or staged without having arrived.
+    traces = warehouse.read_tables((SONG_FILE_ARRIVALS, SONG_FILE_LOADS, TRACED_STAGING_SONGS))
+    known = stack(rows.select("file_path") for rows in traces.values())
+    batch_size = {"spark.sql.files.maxRecordsPerFile": str(files_per_batch or 0)}
+    with scratch_scope(spark):
+        found = list_files(spark, root)
+        new = materialize(found.join(known.hint("merge"), "file_path", "left_anti"))
+        if not (arrivals.loads() and new.isEmpty()):
+            with overridden(spark, batch_size):
+                arrivals.commit(f"listing-{arrivals.next_load_no()}", new)
+    lists_per_batch = 1 if files_per_batch else None
+    return parquet_stream(spark, arrivals.load_pattern, SONG_FILE_ARRIVALS, lists_per_batch)
+
+
 def _document_stream(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
     root = folders.qualified(spark, root).rstrip("/")
     reader = file_reader(spark, files_per_batch).format("binaryFile").schema(_WHOLE_FILES)
