@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import enrich
 from playmart.operators.ranking import CHART_SIZE, top_k
 from playmart.operators.relational import count_by, stack
+from playmart.runtime.scratch import materialize
 
 # What an artist's columns are called next to those of a fact, which has a location of its own.
 BESIDE_A_FACT = {"name": "artist_name", "location": "artist_location"}
@@ -57,9 +58,20 @@ def plays_with_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
 def with_dimension_rows(
     songplays: DataFrame, counted: Mapping[str, tuple[DataFrame, str]]
 ) -> DataFrame:
-    """Add a column for each ``(dimension, key)``: its rows with the fact's key, 0 if none."""
-    counts = [(count_by(rows, key, name=name), [key]) for name, (rows, key) in counted.items()]
-    return enrich(songplays, *counts, how="left").fillna(0, list(counted))
+    """Add a column for each ``(dimension, key)``: its rows with the fact's key, 0 if none.
+
+    Most keys have just one row, so only the others are looked up, which seldom needs a shuffle of
+    the facts. Their key columns are read first, so ``songplays`` should be cheap to read again.
+    """
+    exceptions = []
+    for name, (rows, key) in counted.items():
+        sides = [songplays.selectExpr(key, "true AS _used"), rows.selectExpr(key, "true AS _row")]
+        counts = stack(sides).groupBy(key).agg(F.count("_row"), F.max("_used"))
+        unusual = counts.toDF(key, name, "_used").where(F.col("_used") & (F.col(name) != 1))
+        exceptions.append((materialize(unusual.drop("_used")), [key]))
+    usual = {name: F.col(key).isNotNull().cast("bigint") for name, (_, key) in counted.items()}
+    joined = enrich(songplays, *exceptions, how="left")
+    return joined.withColumns({name: F.coalesce(name, count) for name, count in usual.items()})
 
 
 def _most_played(

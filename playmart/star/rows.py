@@ -88,7 +88,8 @@ def offered_songplays(
     plays = play_rows(events)
     matches = match_plays(narrowed(plays, plays.drop(*without).columns), tracks)
     returned = [name for name in SONGPLAYS.supplied_columns if name not in without]
-    return matches.drop(*TRACK).distinct().select(*returned)
+    matches = matches.drop(*TRACK)
+    return (matches.distinct() if without else _distinct_by_session(matches)).select(*returned)
 
 
 def songplay_facts(events: DataFrame, songs: DataFrame, without: Sequence[str] = ()) -> DataFrame:
@@ -139,3 +140,14 @@ def star_around(songplays: DataFrame, events: DataFrame, songs: DataFrame) -> di
         ARTISTS.name: artist_rows(songs),
         TIME.name: time_rows(songplays),
     }
+
+
+def _distinct_by_session(facts: DataFrame) -> DataFrame:
+    """The distinct ``facts``, with those of a session's hour side by side.
+
+    These share their widest values, so every later shuffle and file of them compresses far better.
+    """
+    hour = F.unix_date(F.col("start_time").cast("date")).cast("bigint") * 24 + F.hour("start_time")
+    grouped = facts.withColumn("_hour", hour).repartition("user_id", "session_id", "_hour")
+    distinct = grouped.distinct().drop("_hour")
+    return distinct.sortWithinPartitions("user_id", "session_id", "start_time")
