@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.errors import MissingValuesError
 from playmart.functions.nulls import all_present
-from playmart.operators.relational import stack
+from playmart.operators.relational import literal_rows, stack
 from playmart.plans.etl import EtlRun
-from playmart.runtime.scratch import checkpoint
+from playmart.runtime.scratch import checkpoint, materialize, scratch_scope
 from playmart.schemas import STAR_TABLES, WAREHOUSE_TABLES
 from playmart.star.filling import StarLoad
 from playmart.star.questions import row_counts
@@ -77,25 +77,26 @@ def fill_strictly_and_report(
     rows are counted for skipped inserts too, so one attempt shows all there is to repair.
     """
     load = StarLoad(warehouse, events, songs, strict=True)
-    outcomes = {}
-    try:
-        for spec in STAR_TABLES:
-            load.fill(spec)
-            outcomes[spec.name] = "committed"
-    except MissingValuesError as failure:
-        logger.info("strict fill stopped: %s", failure)
-        outcomes[failure.table] = "failed"
-
-    steps = stack(
-        load.offered(spec).agg(
-            F.lit(step_no).alias("step_no"),
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("offered_rows"),
-            F.count_if(~all_present(spec.checked_columns)).alias("violating_rows"),
-            F.lit(outcomes.get(spec.name, "skipped")).alias("outcome"),
-        )
-        for step_no, spec in enumerate(STAR_TABLES, start=1)
-    )
+    reports, outcome = [], "committed"
+    for step_no, spec in enumerate(STAR_TABLES, start=1):
+        with scratch_scope(warehouse.spark):
+            offered = load.offered(spec)
+            if outcome != "committed":
+                outcome = "skipped"
+            else:
+                # The insert and its report share one derivation of the rows.
+                offered = materialize(offered)
+                try:
+                    load.fill(spec, offered)
+                except MissingValuesError as failure:
+                    logger.info("strict fill stopped: %s", failure)
+                    outcome = "failed"
+            violating = F.count_if(~all_present(spec.checked_columns))
+            (counts,) = offered.agg(F.count("*"), violating).collect()
+        reports.append((step_no, spec.name, *(F.lit(n).cast("bigint") for n in counts), outcome))
+
+    names = ["step_no", "table_name", "offered_rows", "violating_rows", "outcome"]
+    steps = literal_rows(warehouse.spark, reports, names)
     stored = row_counts(warehouse.read_tables(STAR_TABLES)).toDF("table_name", "stored_rows")
     return steps.join(stored, "table_name").select(*steps.columns, "stored_rows")
 

@@ -58,15 +58,19 @@ class StarLoad:
         }
         return offers[spec.name]()
 
-    def fill(self, spec: TableSpec) -> Table:
-        """Append this load to one table, whole or not at all, and return the table."""
+    def fill(self, spec: TableSpec, offered: DataFrame | None = None) -> Table:
+        """Append this load to one table, whole or not at all, and return the table.
+
+        A caller that has stored the :meth:`offered` rows passes them, to spare deriving them again.
+        """
         if spec is TIME and not self.warehouse.table(SONGPLAYS).has_load(self.name):
             self.fill(SONGPLAYS)
         table = self.warehouse.table(spec)
         if table.has_load(self.name):
             logger.warning("%s already has the load %s, which is skipped", spec.name, self.name)
         else:
-            insert(table, self.offered(spec), self.name, strict=self.strict)
+            offered = self.offered(spec) if offered is None else offered
+            insert(table, offered, self.name, strict=self.strict)
         return table
 
 
