@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from playmart.incremental import archive, backfill, dimensions, facts, level_history
 from playmart.incremental.deliveries import backlog, in_delivery_order
 from playmart.runtime.scratch import materialize
-from playmart.schemas import ARTISTS, SONGPLAYS
+from playmart.schemas import SONGPLAYS
 from playmart.sources.dataset import Dataset
 from playmart.star.filling import add_songs
 from playmart.star.layout import buckets_for
-from playmart.star.maintenance import compact_star, distribute_star, is_distributed
-from playmart.star.questions import with_dimension_rows
+from playmart.star.maintenance import (
+    compact_star,
+    distribute_star,
+    is_distributed,
+    placed_facts_with_artist_rows,
+)
 from playmart.star.rows import offered_songplays, track_ids
 from playmart.storage.inserts import insert
 from playmart.storage.tables import INITIAL_LOAD
@@ -67,11 +71,7 @@ def maintain_star_layout(
     facts.merge_deliveries(warehouse, data.incoming_events(), data.songs())
 
     def placed_facts(stage: str) -> DataFrame:
-        counted = {"artist_rows": (warehouse.table(ARTISTS).read(), ARTISTS.primary_key)}
-        placed = with_dimension_rows(warehouse.table(SONGPLAYS).read_with_position(), counted)
-        return placed.select(
-            F.lit(stage).alias("stage"), *SONGPLAYS.columns, *counted, "data_file", "row_in_file"
-        )
+        return placed_facts_with_artist_rows(warehouse).select(F.lit(stage).alias("stage"), "*")
 
     loaded = materialize(placed_facts("loaded"))
     compact_star(warehouse)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.relational import count_by
 from playmart.runtime.concurrency import map_together
 from playmart.schemas import ARTISTS, SONGPLAYS, STAR_TABLES, TableSpec
 from playmart.star import questions
+from playmart.storage.tables import Table
 from playmart.storage.warehouse import Warehouse, sql_text
 
 # A bucket with this many times its fair share of the facts is not left to one task.
@@ -59,10 +61,7 @@ def colocated_plays_with_artists(warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(SONGPLAYS)
     facts, bucket = table.read_with_position(), _bucket_of("data_file")
-    # The number of buckets bounds what is collected here.
-    sizes = dict(facts.groupBy("data_file").count().groupBy(bucket).sum("count").collect())
-    limit = CROWDED * sum(sizes.values()) / table.buckets()
-    crowded = [number for number, size in sizes.items() if size > limit]
+    crowded = _crowded_buckets(table)
 
     others = _bucketed(warehouse, SONGPLAYS).where(~_bucket_of("_metadata.file_path").isin(crowded))
     artists = _bucketed(warehouse, ARTISTS).withColumnsRenamed(questions.BESIDE_A_FACT)
@@ -71,6 +70,34 @@ def colocated_plays_with_artists(warehouse: Warehouse) -> DataFrame:
     return questions.plays_with_artists(hits, warehouse.table(ARTISTS).read()).unionByName(in_place)
 
 
+def placed_facts_with_artist_rows(warehouse: Warehouse) -> DataFrame:
+    """Each fact of a distributed warehouse with ``artist_rows``, ``data_file`` and ``row_in_file``.
+
+    The rows of a fact's artist are counted bucket by bucket, except where a bucket is crowded.
+    """
+    table, key = warehouse.table(SONGPLAYS), SONGPLAYS.distribution_key
+    crowded = _crowded_buckets(table)
+    is_crowded = _bucket_of("data_file").isin(crowded)
+    place = "_metadata.file_path AS data_file", "_metadata.row_index AS row_in_file"
+    others = _bucketed(warehouse, SONGPLAYS).selectExpr("*", *place).where(~is_crowded)
+    counts = count_by(_bucketed(warehouse, ARTISTS), key, name="artist_rows")
+    # A hash join spares the facts a sort by artist.
+    placed = others.join(counts.hint("shuffle_hash"), key, "left").fillna(0, "artist_rows")
+    if crowded:
+        hits = table.read_with_position().where(is_crowded)
+        counted = {"artist_rows": (warehouse.table(ARTISTS).read(), key)}
+        placed = placed.unionByName(questions.with_dimension_rows(hits, counted))
+    return placed.select(*SONGPLAYS.columns, "artist_rows", "data_file", "row_in_file")
+
+
+def _crowded_buckets(table: Table) -> list[str]:
+    files = table.read_with_position().groupBy("data_file").count()
+    # The number of buckets bounds what is collected here.
+    sizes = dict(files.groupBy(_bucket_of("data_file")).sum("count").collect())
+    limit = CROWDED * sum(sizes.values()) / table.buckets()
+    return [number for number, size in sizes.items() if size > limit]
+
+
 def _bucket_of(file_path: str) -> Column:
     """The bucket number that Spark puts at the end of a file's name."""
     return F.regexp_extract(file_path, r"_(\d+)\.[^/]*$", 1)
